@@ -14,6 +14,8 @@ from studyloom.session import configure
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -26,6 +26,10 @@ from studyloom.sources.files import Folder
 MAX_PATCHES = 16
 
 
+class MissingTableError(LookupError):
+    """A table was asked for before the job that writes it has run."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The rows of ``parts``, in which each patch replaces the rows that have one of its keys."""
@@ -57,7 +61,7 @@ class Version:
     def read(self, name: str) -> DataFrame:
         """A table's rows, unordered. Later versions do not affect them."""
         if name not in self:
-            raise LookupError(f"no table {name} has been published to {self.location}")
+            raise MissingTableError(f"no table {name} has been published to {self.location}")
         table = self.tables[name]
         rows = self._scan(table, table.parts)
         if not table.patches:
