@@ -14,6 +14,7 @@ from studyloom.operators.statistics import value_counts
 from studyloom.plans.applications import (
     APPLICATION_COLUMNS,
     name_opportunity,
+    with_applicant,
     with_known_learner,
     with_stated_date,
 )
@@ -44,7 +45,7 @@ def date_consistency_audit(
 ) -> DataFrame:
     """Per check: the cleaned rows that have both dates, and those with them in the wrong order."""
     created, applied = F.col("user_create_date"), F.col("apply_date").cast("timestamp_ntz")
-    dated = lookup(with_stated_date(applications), accounts, {"enrollment_id": "user_id"}, "left")
+    dated = with_applicant(with_stated_date(applications), accounts, "user_id", "left")
     dated = lookup(dated, cohorts, {"assigned_cohort": "cohort_code"}, "left")
     account_checks = {
         "modified_before_created": F.col("user_last_modified_date") < created,
@@ -66,12 +67,13 @@ def date_consistency_audit(
 def campaign_metric_audit(raw_campaigns: DataFrame) -> DataFrame:
     """Per ad account: the raw report rows whose figures contradict each other."""
     spent, results = F.col("amount_spent"), F.col("results")
+    views, clicks = F.col("landing_page_views"), F.col("outbound_clicks")
     difference = F.abs(money_units(F.col("cost_per_result")) * results - money_units(spent))
     # The difference is a whole number of units, so the allowance may be rounded down to one.
     allowance = F.floor(F.abs(spent) * F.lit(Decimal(int(COST_TOLERANCE.scaleb(MONEY_SCALE)))))
     return raw_campaigns.groupBy("ad_account_name").agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("landing_page_views") > F.col("outbound_clicks")).alias("views_over_clicks"),
+        F.count_if(views > clicks).alias("views_over_clicks"),
         F.count_if(spent < 0).alias("negative_spend"),
         F.count_if((spent > 0) & (results == 0)).alias("spend_without_results"),
         F.count_if(difference > allowance).alias("cost_mismatches"),

@@ -6,60 +6,62 @@ from pyspark.sql import functions as F
 from studyloom.functions.arithmetic import ratio
 from studyloom.functions.text import normalize_case
 from studyloom.operators.joins import lookup, with_totals
-from studyloom.operators.projection import stack_columns, union_labelled
-from studyloom.operators.statistics import value_counts
+from studyloom.operators.projection import stack_columns, union_all
 from studyloom.plans.master import PARTNER_FLAGS, LearnerTables, match_partners
 from studyloom.sources.scratch import materialize
 
-KeyColumn = tuple[str, str]
-
-# Each link leads from a table's column to the key that it refers to.
-LINKS: dict[str, tuple[KeyColumn, KeyColumn]] = {
-    "application_account": (("applications", "enrollment_id"), ("accounts", "user_id")),
-    "application_profile": (("applications", "enrollment_id"), ("profiles", "learner_id")),
-    "application_cohort": (("applications", "assigned_cohort"), ("cohorts", "cohort_code")),
-    "application_opportunity": (("applications", "learner_id"), ("opportunities", "opportunity_id")),
-    "profile_account": (("profiles", "learner_id"), ("accounts", "user_id")),
-    "account_profile": (("accounts", "user_id"), ("profiles", "learner_id")),
+# Each link leads from a column of keys to the primary key that it refers to; see ``_count_keys``.
+LINKS = {
+    "application_account": ("applicant", "account"),
+    "application_profile": ("applicant", "profile"),
+    "application_cohort": ("assigned_cohort", "cohort"),
+    "application_opportunity": ("chosen_opportunity", "opportunity"),
+    "profile_account": ("profile", "account"),
+    "account_profile": ("account", "profile"),
 }
 
 
 def join_loss_audit(tables: LearnerTables) -> DataFrame:
     """Count the applications by which of their four partners exist; all four lead to the master."""
-    outcomes = match_partners(tables).groupBy(*PARTNER_FLAGS).agg(F.count("*").alias("applications"))
+    matched = match_partners(tables)
+    outcomes = matched.groupBy(*PARTNER_FLAGS).agg(F.count("*").alias("applications"))
     share = ratio("applications", "total").alias("share")
     return with_totals(outcomes, "applications", total=[]).select(*outcomes.columns, share)
 
 
 def orphan_keys(tables: LearnerTables) -> DataFrame:
     """Per link: the keys without a partner, ``repairable`` if only case or padding is to blame."""
-    keys = materialize(_count_keys(tables))
-    sources = _link_ends(keys, {link: source for link, (source, _) in LINKS.items()})
-    targets = _link_ends(keys, {link: target for link, (_, target) in LINKS.items()})
-    orphans = sources.join(targets, ["link", "key_value"], "left_anti")
-    loose_key = normalize_case(F.col("key_value")).alias("loose_key")
-    repairs = targets.select("link", loose_key).distinct().withColumn("repairable", F.lit(True))
-    judged = lookup(orphans.select("*", loose_key), repairs, ["link", "loose_key"], "left")
-    return judged.fillna({"repairable": False}).drop("loose_key")
+    loose_key = normalize_case(F.col("key_value"))
+    keys = materialize(_count_keys(tables)).withColumn("loose_key", loose_key)
+    unmatched_rows = [
+        F.when(F.col(target) == 0, F.col(source)).alias(link)
+        for link, (source, target) in LINKS.items()
+    ]
+    orphans = keys.unpivot(["key_value", "loose_key"], unmatched_rows, "link", "row_count")
+    loose_matches = keys.groupBy("loose_key").agg(
+        *((F.max(target) > 0).alias(link) for link, (_, target) in LINKS.items())
+    )
+    repairable = F.coalesce(*(F.when(F.col("link") == link, F.col(link)) for link in LINKS))
+    checked = lookup(orphans.where(F.col("row_count") > 0), loose_matches, ["loose_key"])
+    return checked.select("link", "key_value", "row_count", repairable.alias("repairable"))
 
 
 def _count_keys(tables: LearnerTables) -> DataFrame:
-    """Count the values of all linked columns, cleaning each table only once."""
-    linked = sorted({end for ends in LINKS.values() for end in ends})
-    stacked = {
-        name: stack_columns(rows, [column for table, column in linked if table == name])
-        for name, rows in tables._asdict().items()
+    """One row per key, with how often each linked column holds it; one shuffle serves all links."""
+    foreign_keys = {
+        "applicant": F.col("enrollment_id"),
+        "assigned_cohort": F.col("assigned_cohort"),
+        "chosen_opportunity": F.col("learner_id"),
     }
-    keys = union_labelled(stacked, "table_name")
-    return value_counts(keys, keys.columns)
-
-
-def _link_ends(keys: DataFrame, ends: dict[str, KeyColumn]) -> DataFrame:
-    """The counted keys at one end of every link."""
-    links = [
-        F.when((F.col("table_name") == table) & (F.col("column_name") == column), link)
-        for link, (table, column) in ends.items()
-    ]
-    link = F.explode(F.array(*links)).alias("link")
-    at_ends = keys.select(link, F.col("raw_value").alias("key_value"), "row_count")
-    return at_ends.where(F.isnotnull("link"))
+    keys = union_all(
+        [
+            stack_columns(tables.applications, foreign_keys),
+            stack_columns(tables.accounts, {"account": F.col("user_id")}),
+            stack_columns(tables.profiles, {"profile": F.col("learner_id")}),
+            stack_columns(tables.cohorts, {"cohort": F.col("cohort_code")}),
+            stack_columns(tables.opportunities, {"opportunity": F.col("opportunity_id")}),
+        ]
+    )
+    columns = sorted({column for ends in LINKS.values() for column in ends})
+    counts = (F.count_if(F.col("column_name") == column).alias(column) for column in columns)
+    return keys.groupBy(F.col("raw_value").alias("key_value")).agg(*counts)

@@ -15,7 +15,10 @@ from studyloom.plans.source import Source
 from studyloom.session import in_parallel
 from studyloom.sources.tables import read_input
 
-RAW_RULES = {f"raw_{name}": rules for name, rules in {**STAGING_RULES, "campaigns": CAMPAIGNS}.items()}
+RAW_RULES = {
+    **{f"raw_{name}": rules for name, rules in STAGING_RULES.items()},
+    "raw_campaigns": CAMPAIGNS,
+}
 
 VOTED_COLUMNS = {
     "raw_accounts": ("gender", "city", "zip", "state"),

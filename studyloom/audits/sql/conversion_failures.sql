@@ -3,7 +3,8 @@ WITH failed (table_name, column_name, raw_value) AS (
     SELECT 'raw_accounts', unnest(failures, recursive := true)
     FROM account_versions WHERE update_id IS NULL AND NOT dropped
     UNION ALL
-    SELECT 'raw_applications', 'apply_date', raw.apply_date FROM examined_applications WHERE bad_date
+    SELECT 'raw_applications', 'apply_date', raw.apply_date
+    FROM examined_applications WHERE bad_date
     UNION ALL
     SELECT 'raw_applications', 'status', raw.status FROM examined_applications WHERE bad_status
     UNION ALL

@@ -8,10 +8,12 @@ WITH checks (check_name, faults) AS (
     SELECT 'ends_before_start', list(end_date < start_date) FROM clean_cohorts
     UNION ALL
     SELECT 'applied_before_signup', list(apply_date < user_create_date)
-    FROM flagged_applications JOIN clean_accounts ON user_id = enrollment_id AND NOT date_filled
+    FROM flagged_applications JOIN clean_accounts ON user_id = enrollment_id
+    WHERE NOT date_filled
     UNION ALL
     SELECT 'applied_after_end', list(apply_date > end_date)
-    FROM flagged_applications JOIN clean_cohorts ON cohort_code = assigned_cohort AND NOT date_filled
+    FROM flagged_applications JOIN clean_cohorts ON cohort_code = assigned_cohort
+    WHERE NOT date_filled
 )
 SELECT
     check_name,

@@ -34,7 +34,9 @@ def money_units(amount: Column) -> Column:
     return F.try_multiply(amount, F.lit(Decimal(10**MONEY_SCALE))).cast("decimal(38,0)")
 
 
-def exceeds_rate(amount: Column, count: Column, other_amount: Column, other_count: Column) -> Column:
+def exceeds_rate(
+    amount: Column, count: Column, other_amount: Column, other_count: Column
+) -> Column:
     """Whether ``amount / count`` is above ``other_amount / other_count``, for positive counts.
 
     The fractions are compared exactly, and as doubles only if a product outgrows 38 digits.

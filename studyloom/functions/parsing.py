@@ -56,7 +56,7 @@ def parse_guarded_date(text: Column) -> Column:
 
 def parse_iso_timestamp(text: Column) -> Column:
     """Read ``yyyy-mm-ddThh:mm:ss[.fff]Z`` as wall-clock time."""
-    return F.when(matches(text, _ISO_UTC_TIME), _without_utc_mark(text).try_cast("timestamp_ntz"))
+    return F.when(matches(text, _ISO_UTC_TIME), text.try_cast("timestamp_ntz"))
 
 
 def parse_instant(text: Column) -> Column:
@@ -66,8 +66,8 @@ def parse_instant(text: Column) -> Column:
     """
     # Spark reads an offset only after the seconds, so they are supplied on a second attempt.
     with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0)
-    attempts = (attempt.try_cast("timestamp") for attempt in (_without_utc_mark(text), with_seconds))
-    return F.when(matches(text, _ISO_INSTANT), F.coalesce(*attempts))
+    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
+    return F.when(matches(text, _ISO_INSTANT), instant)
 
 
 def parse_epoch_millis(text: Column) -> Column:
@@ -78,8 +78,3 @@ def parse_epoch_millis(text: Column) -> Column:
     # A double holds every millisecond of that range, but not every microsecond.
     micros = (millis.try_cast("decimal(18,3)") * 1000).cast("bigint")
     return F.when(valid, F.timestamp_micros(micros).cast("timestamp_ntz"))
-
-
-def _without_utc_mark(text: Column) -> Column:
-    """Remove the ``Z``, which the cast would look up as a zone name on every row."""
-    return F.substring_index(text, "Z", 1)

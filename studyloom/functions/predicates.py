@@ -39,7 +39,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 def all_of(tests: Iterable[Column]) -> Column:
     """Every one of ``tests`` holds; true if there are none."""
-    return reduce(operator.and_, tests, F.lit(True))
+    return reduce(operator.and_, list(tests) or [F.lit(True)])
 
 
 def count_true(tests: Iterable[Column]) -> Column:

@@ -41,15 +41,15 @@ def append_campaigns(
             return
         draft.loads[load] = 0
     fills = CAMPAIGNS.fill_values(raw)
-    cleaning = Cleaning(raw, CAMPAIGNS, fills)
-    if strict:
-        require_no_rejects(draft.spark, {CAMPAIGN_TABLE: cleaning})
+    loaded, rejected = Cleaning(raw, CAMPAIGNS, fills).split()
     writes = [
-        lambda: draft.append(CAMPAIGN_TABLE, cleaning.loaded()),
-        lambda: draft.append(quarantine_of(CAMPAIGN_TABLE), cleaning.rejected()),
+        lambda: draft.append(quarantine_of(CAMPAIGN_TABLE), rejected),
+        lambda: draft.append(CAMPAIGN_TABLE, loaded),
         lambda: store_fills(draft, CAMPAIGN_TABLE, fills),
     ]
-    in_parallel(draft.spark, writes)
+    quarantined, *_ = in_parallel(draft.spark, writes)
+    if strict:
+        require_no_rejects({CAMPAIGN_TABLE: quarantined})
 
 
 def publish_duplicates(spark: SparkSession, target: str) -> Version:

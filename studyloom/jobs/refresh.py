@@ -17,7 +17,9 @@ MASTER = "master"
 LEARNER_TABLES = (*STAGING_RULES, MASTER)
 
 
-def refresh_learners(spark: SparkSession, source: str, target: str, strict: bool = False) -> Version:
+def refresh_learners(
+    spark: SparkSession, source: str, target: str, strict: bool = False
+) -> Version:
     """Rebuild all learner tables. A run that stops leaves the previous version readable.
 
     With ``strict``, any rejected row aborts the refresh with ``RejectedRowsError``.
@@ -30,14 +32,15 @@ def refresh_learners(spark: SparkSession, source: str, target: str, strict: bool
 def write_learner_tables(draft: Draft, source: str, strict: bool = False) -> None:
     """Write the staging tables, then join and number their rows as the master."""
     stage_tables(draft, source, list(STAGING_RULES), strict)
-    draft.replace(MASTER, add_surrogate_key(master_rows(staged_tables(draft)), MASTER_KEY))
+    # Time order within each file lets a date filter skip most of it, and needs no shuffle.
+    rows = master_rows(staged_tables(draft)).sortWithinPartitions("apply_date")
+    draft.replace(MASTER, add_surrogate_key(rows, MASTER_KEY))
     require_primary_key(draft.read(MASTER), [MASTER_KEY])
 
 
-def staged_tables(version: Version, **replacements: DataFrame) -> LearnerTables:
-    """The five staging tables of a version, with any given frames in place of stored ones."""
-    stored = {name: version.read(name) for name in STAGING_RULES if name not in replacements}
-    return LearnerTables(**stored, **replacements)
+def staged_tables(version: Version) -> LearnerTables:
+    """The five staging tables of a version."""
+    return LearnerTables(**{name: version.read(name) for name in STAGING_RULES})
 
 
 def number_new_master_rows(version: Version, rows: DataFrame) -> DataFrame:
@@ -55,17 +58,11 @@ def account_for_rows(version: Version, source: str) -> DataFrame:
     figures = {}
     for name, rules in STAGING_RULES.items():
         raw = read_input(version.spark, source, f"raw_{name}")
-        figures[name] = [
-            row_count(raw, "input_rows"),
-            row_count(rules.keep(raw), "kept_rows"),
-            rejected_rows(version.read(quarantine_of(name))),
-            row_count(version.read(name), "loaded_rows"),
-        ]
-    figures[MASTER] = [
-        row_count(version.read("applications"), "input_rows"),
-        row_count(version.read(MASTER), "loaded_rows").withColumn("kept_rows", F.col("loaded_rows")),
-    ]
-    tables = union_labelled({name: union_all(parts) for name, parts in figures.items()}, "table_name")
+        counts = _count_steps(raw, rules.keep(raw), version.read(name))
+        figures[name] = union_all([counts, rejected_rows(version.read(quarantine_of(name)))])
+    master = version.read(MASTER)
+    figures[MASTER] = _count_steps(version.read("applications"), master, master)
+    tables = union_labelled(figures, "table_name")
     return tables.groupBy("table_name").agg(
         F.sum("input_rows").alias("input_rows"),
         (F.sum("input_rows") - F.sum("kept_rows")).alias("dropped_rows"),
@@ -91,3 +88,8 @@ def try_strict_refresh(spark: SparkSession, source: str, target: str) -> DataFra
         for name in LEARNER_TABLES
     }
     return union_labelled(reports, "table_name")
+
+
+def _count_steps(source: DataFrame, kept: DataFrame, loaded: DataFrame) -> DataFrame:
+    steps = {"input_rows": source, "kept_rows": kept, "loaded_rows": loaded}
+    return union_all(row_count(rows, name) for name, rows in steps.items())

@@ -1,6 +1,7 @@
 -- uses: valid_account_versions
 WITH versions AS (
-    SELECT user_id, user_last_modified_date AS valid_from, {city: city, zip: zip, state: state} AS place
+    SELECT user_id, user_last_modified_date AS valid_from,
+           {city: city, zip: zip, state: state} AS place
     FROM valid_account_versions
     WHERE valid_from IS NOT NULL
     QUALIFY 1 = row_number() OVER (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studyloom.operators.cleaning import Cleaning
 from studyloom.operators.imputation import FillValues
 from studyloom.operators.joins import as_literals
-from studyloom.operators.projection import constant_row, named
+from studyloom.operators.projection import constant_row, named, union_labelled
 from studyloom.operators.statistics import sum_or_zero
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.session import in_parallel
@@ -46,25 +46,20 @@ def load_staging(
 def stage_tables(draft: Draft, source: str, tables: Sequence[str], strict: bool = False) -> None:
     """Clean the raw tables behind ``tables`` side by side and write them with their quarantines.
 
-    With ``strict``, a single rejected or surplus row raises ``RejectedRowsError`` instead.
+    With ``strict``, a single rejected or surplus row raises ``RejectedRowsError``, so that the
+    draft is never published.
     """
-    prepared = in_parallel(draft.spark, [partial(_prepare, draft, source, name) for name in tables])
-    cleanings = dict(zip(tables, prepared, strict=True))
+    in_parallel(draft.spark, [partial(_stage_table, draft, source, table) for table in tables])
     if strict:
-        require_no_rejects(draft.spark, cleanings)
-    writes = [
-        partial(write, draft, name, cleaning)
-        for name, cleaning in cleanings.items()
-        for write in (_write_table, _write_quarantine)
-    ]
-    in_parallel(draft.spark, writes)
+        require_no_rejects({table: draft.read(quarantine_of(table)) for table in tables})
 
 
-def require_no_rejects(spark: SparkSession, cleanings: Mapping[str, Cleaning]) -> None:
-    """Raise ``RejectedRowsError``, with the full count of every table, if any rejects a row."""
-    counts = in_parallel(spark, [partial(_count_rejected, each) for each in cleanings.values()])
-    if any(counts):
-        raise RejectedRowsError(dict(zip(cleanings, counts, strict=True)))
+def require_no_rejects(quarantines: Mapping[str, DataFrame]) -> None:
+    """Raise ``RejectedRowsError``, with the full count of every table, if any rejected a row."""
+    counts = {table: rejected_rows(quarantine) for table, quarantine in quarantines.items()}
+    blocking_rows = dict(union_labelled(counts, "table_name").take(len(counts)))
+    if any(blocking_rows.values()):
+        raise RejectedRowsError(blocking_rows)
 
 
 def rejected_rows(quarantine: DataFrame) -> DataFrame:
@@ -74,7 +69,8 @@ def rejected_rows(quarantine: DataFrame) -> DataFrame:
 
 def store_fills(draft: Draft, table: str, fills: FillValues) -> None:
     """Keep a table's fill values, so that rows which arrive later are filled alike."""
-    draft.replace(f"{table}_fills", constant_row(draft.spark, *named(fills)))
+    if fills:
+        draft.replace(f"{table}_fills", constant_row(draft.spark, *named(fills)))
 
 
 def stored_fills(version: Version, table: str) -> FillValues:
@@ -82,21 +78,13 @@ def stored_fills(version: Version, table: str) -> FillValues:
     return as_literals(version.read(f"{table}_fills"))
 
 
-def _prepare(draft: Draft, source: str, table: str) -> Cleaning:
+def _stage_table(draft: Draft, source: str, table: str) -> None:
     raw, rules = read_input(draft.spark, source, f"raw_{table}"), STAGING_RULES[table]
     fills = rules.fill_values(raw)
-    if fills:
-        store_fills(draft, table, fills)
-    return Cleaning(raw, rules, fills)
-
-
-def _write_table(draft: Draft, table: str, cleaning: Cleaning) -> None:
-    draft.replace(table, cleaning.loaded())
-
-
-def _write_quarantine(draft: Draft, table: str, cleaning: Cleaning) -> None:
-    draft.replace(quarantine_of(table), cleaning.rejected())
-
-
-def _count_rejected(cleaning: Cleaning) -> int:
-    return rejected_rows(cleaning.rejected()).first()[0]
+    loaded, rejected = Cleaning(raw, rules, fills).split()
+    writes = [
+        lambda: draft.replace(table, loaded),
+        lambda: draft.replace(quarantine_of(table), rejected),
+        lambda: store_fills(draft, table, fills),
+    ]
+    in_parallel(draft.spark, writes)

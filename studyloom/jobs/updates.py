@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from studyloom.jobs.refresh import MASTER, number_new_master_rows, staged_tables
 from studyloom.jobs.staging import quarantine_of, stored_fills
 from studyloom.operators.cleaning import Cleaning
-from studyloom.operators.joins import lookup
 from studyloom.operators.keys import newer_rows
 from studyloom.operators.projection import union_labelled
+from studyloom.operators.skew import salted_lookup
 from studyloom.plans.account_versions import ACCOUNT_UPDATES, RECENCY, location_history
 from studyloom.plans.learner_rules import ACCOUNTS
 from studyloom.plans.master import ACCOUNT_DETAILS, MASTER_KEY, master_rows
@@ -46,14 +46,15 @@ def publish_location_history(spark: SparkSession, source: str, target: str) -> V
 
 
 def _merge_into_accounts(draft: Draft, raw_updates: DataFrame) -> None:
-    updates = Cleaning(raw_updates, ACCOUNT_UPDATES, stored_fills(draft, "accounts"))
+    fills = stored_fills(draft, "accounts")
+    updates, rejected = Cleaning(raw_updates, ACCOUNT_UPDATES, fills).split()
     stored = draft.read("accounts")
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("bigint"))
-    winners = newer_rows(updates.loaded().select(*stored.columns), stored, ["user_id"], RECENCY)
+    winners = newer_rows(updates.select(*stored.columns), stored, ["user_id"], RECENCY)
     writes = [
         lambda: draft.upsert("accounts", winners, ["user_id"]),
-        lambda: draft.upsert(quarantine_of("account_updates"), updates.rejected(), ["update_id"]),
+        lambda: draft.upsert(quarantine_of("account_updates"), rejected, ["update_id"]),
     ]
     in_parallel(draft.spark, writes)
 
@@ -80,13 +81,14 @@ def _merge_into_master(draft: Draft) -> None:
 
 def _changed_master_rows(master: DataFrame, accounts: DataFrame) -> DataFrame:
     details = F.struct(*ACCOUNT_DETAILS)
-    current = accounts.select("user_id", details.alias("current"))
-    outdated = lookup(master, current, {"learner_id": "user_id"}).where(details != F.col("current"))
+    current = accounts.select(F.col("user_id").alias("learner_id"), details.alias("current"))
+    compared = salted_lookup(master, current, "learner_id", spread_by=MASTER_KEY)
+    outdated = compared.where(details != F.col("current"))
     return outdated.drop(*ACCOUNT_DETAILS).select("*", "current.*").select(*master.columns)
 
 
 def _new_master_rows(draft: Draft, accounts: DataFrame) -> DataFrame:
     """The applications that lacked nothing but one of these accounts."""
     present = draft.read(MASTER).select(F.col("learner_id").alias("user_id")).distinct()
-    tables = staged_tables(draft, accounts=accounts.join(present, "user_id", "left_anti"))
+    tables = staged_tables(draft)._replace(accounts=accounts.join(present, "user_id", "left_anti"))
     return number_new_master_rows(draft, master_rows(tables))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.matching.components import link_within_groups, with_component
-from studyloom.operators.joins import lookup
+from studyloom.operators.skew import salted_lookup
 from studyloom.sources.scratch import materialize
 
 
@@ -26,4 +26,5 @@ def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
     alone = details.where(~has_mailbox).select(
         "user_id", F.col("user_id").alias("cluster_id"), F.lit(1).alias("cluster_size")
     )
-    return lookup(members, clusters, ["component"]).drop("component").unionByName(alone)
+    clustered = salted_lookup(members, clusters, "component", spread_by="user_id")
+    return clustered.drop("component").unionByName(alone)

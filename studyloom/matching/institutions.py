@@ -52,8 +52,8 @@ def resolve_institutions(raw_profiles: DataFrame) -> DataFrame:
     - ``ambiguous``, ``unresolved`` and ``no answer`` have no entity: initials without such a
       majority, sentences that mention no known name, and placeholders.
     """
-    answers = keep_not_null(raw_profiles, "institution").groupBy(F.col("institution").alias("answer"))
-    answers = answers.agg(F.count("*").alias("profiles"))
+    stated = keep_not_null(raw_profiles, "institution").withColumnRenamed("institution", "answer")
+    answers = stated.groupBy("answer").agg(F.count("*").alias("profiles"))
     answers = materialize(answers.withColumn("institution", _standard_form(F.col("answer"))))
     form, no_answer = F.col("institution"), F.col("institution").isin(*NON_ANSWERS)
     forms = answers.where(~no_answer).groupBy(form).agg(*sums("profiles"))

@@ -60,5 +60,6 @@ def _cut(stretches: DataFrame, key: str) -> DataFrame:
 def _with_shared_context(blocks: DataFrame) -> DataFrame:
     """Keep the blocks that can still lead to a link: it takes two, one of them of full width."""
     full_width = F.length("stretch") == F.col("width")
-    contexts = blocks.groupBy(*CONTEXT).agg(((F.count("*") > 1) & F.bool_or(full_width)).alias("open"))
-    return lookup(blocks, contexts.where("open"), CONTEXT, "left_semi")
+    promising = (F.count("*") > 1) & F.bool_or(full_width)
+    contexts = blocks.groupBy(*CONTEXT).agg(promising.alias("promising")).where("promising")
+    return lookup(blocks, contexts, CONTEXT, "left_semi")

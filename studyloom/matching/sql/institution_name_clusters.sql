@@ -1,7 +1,8 @@
 -- uses: clean_profiles
 -- Two names are linked if they fit one pattern, in which a character is replaced or inserted.
 WITH RECURSIVE names AS (
-    SELECT institution, count(*) AS profiles FROM clean_profiles WHERE institution <> '' GROUP BY ALL
+    SELECT institution, count(*) AS profiles
+    FROM clean_profiles WHERE institution <> '' GROUP BY ALL
 ),
 patterns AS (
     SELECT institution, institution[:cut] AS head,

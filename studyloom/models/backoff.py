@@ -9,9 +9,11 @@ from studyloom.operators.joins import attach_statistics, lookup
 
 Estimator = Callable[[Sequence[str]], DataFrame]
 
+MIN_SUPPORT = 30
+
 
 def with_backoff_estimate(
-    rows: DataFrame, levels: Sequence[Sequence[str]], estimate_by: Estimator, min_support: int
+    rows: DataFrame, levels: Sequence[Sequence[str]], estimate_by: Estimator
 ) -> DataFrame:
     """Add each row's ``estimate`` from the first of ``levels`` at which its group is well known.
 
@@ -21,8 +23,9 @@ def with_backoff_estimate(
     result, candidates = rows, []
     for number, level in enumerate(levels):
         candidate = f"_estimate_{number}"
-        known = estimate_by(level).where(F.col("support") >= min_support)
-        result = lookup(result, known.select(*level, F.col("estimate").alias(candidate)), level, "left")
+        known = estimate_by(level).where(F.col("support") >= MIN_SUPPORT)
+        estimates = known.select(*level, F.col("estimate").alias(candidate))
+        result = lookup(result, estimates, level, "left")
         candidates.append(candidate)
     result = attach_statistics(result, estimate_by([]).select("estimate"))
     return result.select(*rows.columns, F.coalesce(*candidates, "estimate").alias("estimate"))

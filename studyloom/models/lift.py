@@ -74,7 +74,8 @@ def _effects_per_click(days: DataFrame) -> DataFrame:
         *((F.col(name) - F.avg(name).over(alike)).alias(name) for name in ("exposure", *OUTCOMES)),
         (1 - 1 / F.count("*").over(alike)).alias("freedom"),
     )
-    return deviations.agg(*(figure for outcome in OUTCOMES for figure in _slope_and_margin(outcome)))
+    figures = (figure for outcome in OUTCOMES for figure in _slope_and_margin(outcome))
+    return deviations.agg(*figures)
 
 
 def _slope_and_margin(outcome: str) -> tuple[Column, Column]:

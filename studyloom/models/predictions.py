@@ -10,9 +10,8 @@ from studyloom.functions.arithmetic import ratio
 from studyloom.functions.text import normalize_case
 from studyloom.models.backoff import with_backoff_estimate
 from studyloom.operators.filters import keep_not_null
-from studyloom.operators.joins import lookup
 from studyloom.operators.statistics import most_frequent, sums, value_counts
-from studyloom.plans.applications import in_catalogue, with_stated_date
+from studyloom.plans.applications import in_catalogue, with_applicant, with_stated_date
 from studyloom.sources.scratch import materialize
 
 STATUS_LEVELS = (
@@ -22,7 +21,6 @@ STATUS_LEVELS = (
     ("category",),
 )
 VIEW_RATE_LEVELS = (("result_kind", "campaign"), ("result_kind",))
-MIN_TRAINING_ROWS = 30
 
 
 def predict_application_status(
@@ -34,7 +32,7 @@ def predict_application_status(
     where those are rare. ``confidence`` is its share of that group.
     """
     rows = in_catalogue(with_stated_date(applications), opportunities)
-    rows = lookup(rows, profiles.select("learner_id", "degree"), {"enrollment_id": "learner_id"})
+    rows = with_applicant(rows, profiles, "learner_id")
     stated = F.when(~F.col("status_filled"), F.col("status")).alias("stated_status")
     features = ["opportunity_id", "category", "degree"]
     rows = materialize(rows.select("enrollment_id", "apply_date", stated, *features))
@@ -45,12 +43,14 @@ def predict_application_status(
         estimate = F.struct(
             most_frequent(F.col("stated_status")).alias("predicted_status"),
             ratio(F.max("row_count"), F.sum("row_count")).alias("confidence"),
-        )
+        ).alias("estimate")
         votes = cells.groupBy(*by, "stated_status").agg(*sums("row_count"))
-        return votes.groupBy(*by).agg(estimate.alias("estimate"), F.sum("row_count").alias("support"))
+        return votes.groupBy(*by).agg(estimate, F.sum("row_count").alias("support"))
 
-    scored = with_backoff_estimate(rows.where(~trains), STATUS_LEVELS, usual_status, MIN_TRAINING_ROWS)
-    return scored.select("enrollment_id", "opportunity_id", "apply_date", "stated_status", "estimate.*")
+    scored = with_backoff_estimate(rows.where(~trains), STATUS_LEVELS, usual_status)
+    return scored.select(
+        "enrollment_id", "opportunity_id", "apply_date", "stated_status", "estimate.*"
+    )
 
 
 def predict_landing_page_views(raw_campaigns: DataFrame, cutoff: datetime.date) -> DataFrame:
@@ -74,7 +74,7 @@ def predict_landing_page_views(raw_campaigns: DataFrame, cutoff: datetime.date)
         rate = F.when(clicks == 0, 0.0).otherwise(ratio(F.sum("landing_page_views"), clicks))
         return cells.groupBy(*by).agg(rate.alias("estimate"), *sums("support"))
 
-    scored = with_backoff_estimate(rows.where(~trains), VIEW_RATE_LEVELS, view_rate, MIN_TRAINING_ROWS)
+    scored = with_backoff_estimate(rows.where(~trains), VIEW_RATE_LEVELS, view_rate)
     views = F.col("estimate") * F.col("outbound_clicks")
     return scored.select(
         "ad_account_name",

@@ -1,4 +1,4 @@
-"""Each model fitted and applied from a source folder, with the later rows held out to judge it."""
+"""Each model fitted and applied from a source folder, with the later rows held out to test it."""
 
 import datetime
 

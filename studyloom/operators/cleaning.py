@@ -6,6 +6,7 @@ so those cannot drift apart.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from studyloom.operators.imputation import (
     unchanged,
 )
 from studyloom.operators.joins import lookup
-from studyloom.operators.keys import summarize_keys, undisputed_rows
+from studyloom.operators.keys import check_primary_key, summarize_keys, undisputed_rows
 from studyloom.operators.projection import constant_row, named, with_pinned_columns
 from studyloom.sources.scratch import materialize
 
@@ -96,6 +97,17 @@ class TableRules:
         return constant_row(raw.sparkSession, *named(self.fill_values(raw, only)))
 
 
+class Outcome(NamedTuple):
+    """What becomes of the rows that are not dropped.
+
+    ``rejected`` holds rows as delivered, with a ``reason`` and the ``row_count`` of their copies.
+    The surplus copies of a loaded row are shown by one of them.
+    """
+
+    loaded: DataFrame
+    rejected: DataFrame
+
+
 class Cleaning:
     """The rules of a table applied to raw rows, giving the rows to load and those to quarantine.
 
@@ -103,18 +115,23 @@ class Cleaning:
     """
 
     def __init__(self, raw: DataFrame, rules: TableRules, fills: FillValues) -> None:
+        self._raw = raw
         self._rules = rules
         source_columns = [name for name in raw.columns if not name.startswith(GROUP_FILL)]
-        conversions = {
-            _converted(rule): rule.clean(F.col(rule.name)) for rule in rules.columns if rule.converts
-        }
         values = {name: F.col(name) for name in source_columns}
-        faults = []
+        conversions, faults = {}, []
         for rule in rules.columns:
-            missing, fill = rule.missing(F.col(rule.name)), _fill_value(rule, fills)
-            cleaned = F.col(_converted(rule)) if rule.converts else rule.clean(F.col(rule.name))
+            text, fill = values[rule.name], _fill_value(rule, fills)
+            missing, cleaned = rule.missing(text), rule.clean(text)
+            if rule.converts:
+                # Pinned, since both the check and the output need the costly conversion.
+                conversions[f"_typed_{rule.name}"] = cleaned
+                cleaned = F.col(f"_typed_{rule.name}")
+                faults.append(F.when(cleaned.isNull() & ~missing, f"invalid {rule.name}"))
+            if rule.max_length is not None:
+                length = F.length(F.when(missing, fill).otherwise(text))
+                faults.append(F.when(length > rule.max_length, f"{rule.name} too long"))
             values[rule.name] = F.when(missing, fill).otherwise(cleaned)
-            faults += _faults(rule, missing, fill)
             if rule.flag:
                 values[rule.flag] = missing
         faults += [F.when(values[name].isNull(), f"missing {name}") for name in rules.never_null]
@@ -132,35 +149,36 @@ class Cleaning:
         return self._checked.where(F.col("_fault").isNull()).drop("_raw", "_fault")
 
     def loaded(self) -> DataFrame:
-        """The cleaned table."""
+        """The cleaned table, as a plan of one scan that writes nothing."""
         rows = self.convertible()
         if self._rules.key:
             return undisputed_rows(rows, self._rules.key)
         return rows.distinct() if self._rules.distinct else rows
 
-    def rejected(self) -> DataFrame:
-        """The rejected rows as delivered, with a ``reason`` and the ``row_count`` of their copies.
+    def split(self) -> Outcome:
+        """The cleaned table together with its quarantine, for a job that writes both."""
+        if self._rules.key:
+            return self._split_by_key(self._rules.key)
+        return Outcome(self.loaded(), _quarantine(self._checked, F.lit(None)))
+
+    def _split_by_key(self, key: str) -> Outcome:
+        """Shuffle only the keys to find those that repeat, and compare only their rows.
 
-        The surplus copies of a loaded row are shown by one of them.
+        Both steps are written, so that Spark can see how small they are and leave all other rows
+        where they were read.
         """
-        rows = self._with_key_faults() if self._rules.key else self._checked
-        surplus = F.col("reason") == SURPLUS_COPY
-        return (
-            rows.where(F.col("_fault").isNotNull())
-            .withColumnRenamed("_fault", "reason")
-            .groupBy("reason", self._rules.key or F.lit(None), F.when(~surplus, F.col("_raw")))
-            .agg(F.min("_raw").alias("_raw"), F.count("*").alias("_copies"))
-            .select("_raw.*", "reason", (F.col("_copies") - surplus.cast("int")).alias("row_count"))
-        )
+        raw_keys = self._raw.select(self._rules[key].clean(F.col(key)).alias(key))
+        repeated = materialize(check_primary_key(raw_keys, [key]).select(key))
+        rows = self.convertible()
+        compared = materialize(summarize_keys(lookup(rows, repeated, [key], "left_semi"), key))
 
-    def _with_key_faults(self) -> DataFrame:
-        key = self._rules.key
-        repeated = summarize_keys(self.convertible(), key).where(F.col("row_count") > 1)
-        verdict = F.when(F.col("agree"), SURPLUS_COPY).otherwise(SHARED_KEY)
-        # Written first: if Spark sees that these keys are few, it need not shuffle the raw rows.
-        verdicts = materialize(repeated.select(key, verdict.alias("_verdict")))
-        fault = F.coalesce("_fault", "_verdict")
-        return lookup(self._checked, verdicts, [key], "left").withColumn("_fault", fault)
+        settled = compared.where("agree").select(key, "row.*")
+        loaded = lookup(rows, repeated, [key], "left_anti").unionByName(settled)
+        verdict = F.when(~F.col("agree"), SHARED_KEY).when(F.col("row_count") > 1, SURPLUS_COPY)
+        verdicts = compared.select(key, verdict.alias("_verdict"))
+        keyed = lookup(self._checked, verdicts, [key], "left")
+        keyed = keyed.withColumn("_fault", F.coalesce("_fault", "_verdict"))
+        return Outcome(loaded, _quarantine(keyed, F.col(key)))
 
 
 def clean_table(raw: DataFrame, rules: TableRules) -> DataFrame:
@@ -182,23 +200,16 @@ def rejected_value(rule: ColumnRule) -> Column:
     return F.when(bad & ~rule.missing(raw), raw)
 
 
-def _converted(rule: ColumnRule) -> str:
-    return f"_converted_{rule.name}"
+def _quarantine(checked: DataFrame, key: Column) -> DataFrame:
+    surplus = F.col("reason") == SURPLUS_COPY
+    return (
+        checked.where(F.isnotnull("_fault"))
+        .withColumnRenamed("_fault", "reason")
+        .groupBy("reason", key, F.when(~surplus, F.col("_raw")))
+        .agg(F.min("_raw").alias("_raw"), F.count("*").alias("_copies"))
+        .select("_raw.*", "reason", (F.col("_copies") - surplus.cast("int")).alias("row_count"))
+    )
 
 
-def _fill_value(rule: ColumnRule, fills: FillValues) -> Column:
-    if isinstance(rule.fill, Constant):
-        return F.lit(rule.fill.value)
-    return fills.get(rule.name, F.lit(None))
-
-
-def _faults(rule: ColumnRule, missing: Column, fill: Column) -> list[Column]:
-    """One expression per check of the rule, giving the reason where it fails and else null."""
-    faults = []
-    if rule.converts:
-        failed = F.col(_converted(rule)).isNull() & ~missing
-        faults.append(F.when(failed, f"invalid {rule.name}"))
-    if rule.max_length is not None:
-        text = F.when(missing, fill).otherwise(F.col(rule.name))
-        faults.append(F.when(F.length(text) > rule.max_length, f"{rule.name} too long"))
-    return faults
+def _fill_value(rule: ColumnRule, fills: FillValues) -> Column | None:
+    return F.lit(rule.fill.value) if isinstance(rule.fill, Constant) else fills.get(rule.name)

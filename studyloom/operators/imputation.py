@@ -73,8 +73,12 @@ def table_fill_values(df: DataFrame, statistics: Mapping[str, Statistic]) -> Fil
     Constants can be stored and used by any number of writes, merges and streams without another
     pass over the table.
     """
-    steps = [lambda make=make: as_literals(make()) for make in _statistic_frames(df, statistics, ())]
-    rows = in_parallel(df.sparkSession, steps)
+
+    def evaluate(make_frame: Callable[[], DataFrame]) -> FillValues:
+        return as_literals(make_frame())
+
+    frames = _statistic_frames(df, statistics, by=())
+    rows = in_parallel(df.sparkSession, [partial(evaluate, make) for make in frames])
     values = {name: value for row in rows for name, value in row.items()}
     return {name: statistic.finish(values[name]) for name, statistic in statistics.items()}
 

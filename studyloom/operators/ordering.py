@@ -88,6 +88,8 @@ def top_rows(df: DataFrame, order: Order, count: int, by: Sequence[str] = ()) ->
 
     Spark applies the limit in every task before the shuffle, so a large group sends few rows.
     """
+    if not by:
+        df = df.orderBy(*order).limit(count)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 

@@ -33,7 +33,8 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
     """Per column: its nulls, blanks, NULL words and real values, which add up to the rows."""
     value = F.col("raw_value")
     present = ~is_blank(value) & ~is_null_text(value)
-    return _counted_values(df).groupBy("column_name").agg(
+    columns = _counted_values(df).groupBy("column_name")
+    return columns.agg(
         F.sum("row_count").alias("row_count"),
         _rows_where(value.isNull()).alias("null_count"),
         _rows_where(value.isNotNull() & is_blank(value)).alias("blank_count"),
@@ -46,7 +47,8 @@ def missing_value_profile(df: DataFrame) -> DataFrame:
 def control_totals(df: DataFrame) -> DataFrame:
     """Per column: figures that change if a transfer loses, trims or confuses values."""
     value = F.col("raw_value")
-    return _counted_values(df).groupBy("column_name").agg(
+    columns = _counted_values(df).groupBy("column_name")
+    return columns.agg(
         F.sum("row_count").alias("row_count"),
         _rows_where(value.isNull()).alias("null_count"),
         _rows_where(value == "").alias("empty_count"),
@@ -128,7 +130,10 @@ def mode_fill_impact(raw: DataFrame, rules: TableRules) -> DataFrame:
             )
         )
     rows, filled, stated = F.col("row_count"), F.col("filled_rows"), F.col("stated_rows")
-    shares = {"share_before": ratio(stated, rows - filled), "share_after": ratio(stated + filled, rows)}
+    shares = {
+        "share_before": ratio(stated, rows - filled),
+        "share_after": ratio(stated + filled, rows),
+    }
     return _one_row_each(raw, figures).withColumns(shares)
 
 
@@ -151,7 +156,7 @@ def _one_row_each(df: DataFrame, figures: Sequence[Column]) -> DataFrame:
 
 
 def _counted_values(df: DataFrame) -> DataFrame:
-    """Count each column's values as text, nulls included; an empty table still lists its columns."""
+    """Count each column's values as text, nulls included; an empty table keeps its columns."""
     as_text = df.select(*(F.col(column).cast("string") for column in df.columns))
     cells = as_text.unpivot([], df.columns, "column_name", "raw_value")
     names = F.explode(F.lit(df.columns)).alias("column_name")

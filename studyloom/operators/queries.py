@@ -130,7 +130,7 @@ def with_total_count(spark: SparkSession, source: str) -> DataFrame:
 
 
 def global_row_number(spark: SparkSession, source: str) -> DataFrame:
-    """The rank of every stated birthdate in text order, which the standard fill takes its median of."""
+    """The rank of every stated birthdate in text order, the order of the standard fill."""
     accounts = filters.keep_not_null(read_input(spark, source, "raw_accounts"), "birthdate")
     order = ["birthdate", "user_id"]
     return ordering.global_row_number(accounts.select(*order), order)
@@ -174,12 +174,12 @@ def impute_mode(spark: SparkSession, source: str) -> DataFrame:
 
 
 def impute_numeric_mode(spark: SparkSession, source: str) -> DataFrame:
-    """Each sign-up's zip as a number, the mode if it is not all digits; oversized ones are rejected."""
+    """Each sign-up's zip as a number, or else the mode; oversized ones are rejected."""
     return _fill(read_input(spark, source, "raw_accounts"), ACCOUNTS, "user_id", "zip")
 
 
 def impute_median(spark: SparkSession, source: str) -> DataFrame:
-    """Each sign-up's birthdate, the median text if it is misshapen; impossible ones are rejected."""
+    """Each sign-up's birthdate, the median text if misshapen; impossible ones are rejected."""
     return _fill(read_input(spark, source, "raw_accounts"), ACCOUNTS, "user_id", "birthdate")
 
 

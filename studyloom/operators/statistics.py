@@ -1,17 +1,24 @@
-"""Exact frequencies, modes, means and quantiles, all pre-aggregated before any shuffle."""
+"""Frequencies, modes, means and quantiles, all pre-aggregated before any shuffle."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import rounded_quotient
+from studyloom.functions.predicates import all_of
 from studyloom.operators.filters import keep_not_null
+from studyloom.operators.joins import lookup
 from studyloom.operators.ordering import running_total, top_rows
-from studyloom.operators.projection import stack_columns
+from studyloom.operators.projection import constant_row, stack_columns
+from studyloom.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
+FEW_VALUES = 100_000
+
+# With this many counters, a sketched frequency is off by less than 0.025% of all rows.
+_TRACKED_VALUES = 10_000
 
 
 def row_count(df: DataFrame, name: str = "row_count") -> DataFrame:
@@ -36,6 +43,11 @@ def most_frequent(value: Column, frequency: str = "row_count") -> Column:
     return F.min(F.when(value.isNotNull(), ranked))["value"]
 
 
+def frequent_items(value: Column, count: int) -> Column:
+    """Aggregate to the ``count`` leading ``(item, count)`` estimates, in fixed memory."""
+    return F.call_function("approx_top_k", value, F.lit(count), F.lit(_TRACKED_VALUES))
+
+
 def modes(df: DataFrame, ballots: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """The modes of several expressions of one type, from a single scan; nulls do not vote.
 
@@ -66,22 +78,41 @@ def rank_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame
 
 def value_at(column: str, fraction: Fraction) -> Column:
     """Aggregate ``rank_values`` rows to the value at rank ``ceil(n * fraction)``."""
-    last_rank = F.col("total_before") + F.col("row_count")
-    reached = last_rank * fraction.denominator >= F.col("group_total") * fraction.numerator
-    return F.min(F.when(reached, F.col(column)))
+    return F.min(F.when(_holds_rank(fraction), F.col(column)))
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, fractions: Mapping[str, Fraction], by: Sequence[str] = ()
+    df: DataFrame,
+    column: str,
+    fractions: Mapping[str, Fraction],
+    by: Sequence[str] = (),
+    bucket: Column | None = None,
 ) -> DataFrame:
-    """Quantiles of any ordered type, never interpolated, beside the group's ``value_count``."""
+    """Quantiles of any ordered type, never interpolated, beside the group's ``value_count``.
+
+    For a column whose values are nearly all distinct, give a ``bucket`` that rises with the value,
+    such as the day of a time. Then only the buckets that hold a quantile are ever sorted.
+    """
+    if bucket is None:
+        ranked = rank_values(df, column, by)
+    else:
+        ranked = _rank_near_quantiles(df, column, fractions.values(), by, bucket)
     quantiles = (value_at(column, fraction).alias(name) for name, fraction in fractions.items())
-    ranked = rank_values(df, column, by)
     return ranked.groupBy(*by).agg(sum_or_zero("row_count").alias("value_count"), *quantiles)
 
 
 def lower_median(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """The middle non-null value of a column, or the lower of the two middle ones."""
+    """The middle non-null value of a column, or the lower of the two middle ones.
+
+    A column such as a birthdate has few distinct values at any scale, and one small task can rank
+    their counts. That is tried first; if the values prove too many, they are ranked in slices.
+    """
+    if not by:
+        ranked = _rank_in_one_task(df, column, FEW_VALUES + 1)
+        values, median = ranked.agg(F.count("*"), value_at(column, MEDIAN).cast("string")).first()
+        if values <= FEW_VALUES:
+            typed = F.lit(median).cast(df.schema[column].dataType)
+            return constant_row(df.sparkSession, typed.alias(column))
     return exact_quantiles(df, column, {column: MEDIAN}, by).drop("value_count")
 
 
@@ -93,3 +124,37 @@ def sum_or_zero(number: Column | str) -> Column:
 def sums(*columns: str) -> list[Column]:
     """Aggregate each column to its sum, under its own name."""
     return [F.sum(column).alias(column) for column in columns]
+
+
+def _holds_rank(fraction: Fraction) -> Column:
+    """Whether a ranked row occupies rank ``ceil(n * fraction)``, for a fraction above 0."""
+    before, wanted = F.col("total_before"), F.col("group_total") * fraction.numerator
+    through = before + F.col("row_count")
+    return (before * fraction.denominator < wanted) & (wanted <= through * fraction.denominator)
+
+
+def _rank_in_one_task(df: DataFrame, column: str, max_values: int) -> DataFrame:
+    """Like ``rank_values``, but right only if fewer than ``max_values`` rows come back."""
+    counts = value_counts(keep_not_null(df, column), [column]).limit(max_values)
+    so_far = Window.orderBy(column)
+    everything = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {
+            "total_before": F.sum("row_count").over(so_far) - F.col("row_count"),
+            "group_total": F.sum("row_count").over(everything),
+        }
+    )
+
+
+def _rank_near_quantiles(
+    df: DataFrame, column: str, fractions: Iterable[Fraction], by: Sequence[str], bucket: Column
+) -> DataFrame:
+    """Like ``rank_values``, but a bucket that holds no quantile counts as its least value."""
+    values, key = keep_not_null(df, column).withColumn("_bucket", bucket), [*by, "_bucket"]
+    buckets = values.groupBy(*key).agg(F.min(column).alias(column), F.count("*").alias("row_count"))
+    buckets = materialize(running_total(buckets, "row_count", [column], by))
+    passed_over = all_of(~_holds_rank(fraction) for fraction in fractions)
+    near = lookup(values, buckets.where(~passed_over), key, "left_semi", match_nulls=True)
+    counts = value_counts(near, [*by, column])
+    counts = counts.unionByName(buckets.where(passed_over).select(*counts.columns))
+    return running_total(counts, "row_count", [column], by)

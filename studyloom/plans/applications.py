@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.predicates import has_text
 from studyloom.operators.joins import lookup
+from studyloom.operators.skew import salted_lookup
 from studyloom.sources.schemas import RAW_APPLICATIONS
 
 APPLICATION_COLUMNS = tuple(RAW_APPLICATIONS.names)
@@ -29,3 +30,11 @@ def in_catalogue(applications: DataFrame, opportunities: DataFrame) -> DataFrame
     """The applications to a listed opportunity, with its ``opportunity_id`` and ``category``."""
     catalogue = opportunities.select("opportunity_id", "category")
     return lookup(name_opportunity(applications), catalogue, ["opportunity_id"])
+
+
+def with_applicant(
+    applications: DataFrame, learners: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join a table that has one row per learner ``key``, salting very active learners."""
+    keyed = learners.withColumnRenamed(key, "enrollment_id")
+    return salted_lookup(applications, keyed, "enrollment_id", spread_by="apply_date", how=how)

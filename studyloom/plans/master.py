@@ -1,15 +1,18 @@
 """The master table: one row per application that has an account, profile, cohort and opportunity.
 
-Keys match exactly, case and spaces included, and repeated applications stay repeated. Learners,
-cohorts and opportunities can all be hot keys, so applications meet each through ``lookup``.
+Keys match exactly, case and spaces included, and repeated applications stay repeated. The cohort
+and opportunity catalogues are usually small enough for Spark to broadcast. The learners never are,
+so that join is the one shuffle of the applications, and very active learners are salted in it.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.operators.joins import lookup
+from studyloom.operators.skew import salted_lookup
 from studyloom.sources.schemas import MASTER_SCHEMA
 
 MASTER_KEY = "index_no"
@@ -19,13 +22,17 @@ PARTNER_FLAGS = ("has_account", "has_profile", "has_cohort", "has_opportunity")
 
 
 class LearnerTables(NamedTuple):
-    """The five cleaned tables that the master is made of."""
+    """The five cleaned tables that the master is made of.
+
+    ``busy_learners`` are the hot keys among the applicants, where they are known already.
+    """
 
     accounts: DataFrame
     profiles: DataFrame
     applications: DataFrame
     cohorts: DataFrame
     opportunities: DataFrame
+    busy_learners: Sequence[str] | None = None
 
 
 def name_application_keys(applications: DataFrame) -> DataFrame:
@@ -42,9 +49,15 @@ def join_accounts(profiles: DataFrame, accounts: DataFrame, how: str = "inner")
     return profiles.join(accounts.withColumnRenamed("user_id", "learner_id"), "learner_id", how)
 
 
-def join_applications(learners: DataFrame, applications: DataFrame, how: str = "inner") -> DataFrame:
+def join_applications(
+    learners: DataFrame,
+    applications: DataFrame,
+    how: str = "inner",
+    busy_learners: Sequence[str] | None = None,
+) -> DataFrame:
     """Put the learner beside each application."""
-    return lookup(name_application_keys(applications), learners, ["learner_id"], how)
+    keyed = name_application_keys(applications)
+    return salted_lookup(keyed, learners, "learner_id", "apply_date", how, busy_learners)
 
 
 def join_cohorts(applications: DataFrame, cohorts: DataFrame, how: str = "inner") -> DataFrame:
@@ -62,19 +75,22 @@ def join_opportunities(
 def master_rows(tables: LearnerTables) -> DataFrame:
     """The master without its row numbers, which no report needs."""
     learners = join_accounts(tables.profiles, tables.accounts)
-    rows = join_cohorts(join_applications(learners, tables.applications), tables.cohorts)
-    return join_opportunities(rows, tables.opportunities).select(*MASTER_COLUMNS)
+    return _join_partners(learners, tables, "inner").select(*MASTER_COLUMNS)
 
 
 def match_partners(tables: LearnerTables) -> DataFrame:
     """Every application with the partners that it has, and a flag for each of the four."""
     found = F.lit(True)
-    learners = join_accounts(
-        tables.profiles.withColumn("has_profile", found),
-        tables.accounts.withColumn("has_account", found),
-        "full",
+    flagged = tables._replace(
+        accounts=tables.accounts.withColumn("has_account", found),
+        profiles=tables.profiles.withColumn("has_profile", found),
+        cohorts=tables.cohorts.withColumn("has_cohort", found),
+        opportunities=tables.opportunities.withColumn("has_opportunity", found),
     )
-    rows = join_applications(learners, tables.applications, "left")
-    rows = join_cohorts(rows, tables.cohorts.withColumn("has_cohort", found), "left")
-    rows = join_opportunities(rows, tables.opportunities.withColumn("has_opportunity", found), "left")
-    return rows.fillna(False, list(PARTNER_FLAGS))
+    learners = join_accounts(flagged.profiles, flagged.accounts, "full")
+    return _join_partners(learners, flagged, "left").fillna(False, list(PARTNER_FLAGS))
+
+
+def _join_partners(learners: DataFrame, tables: LearnerTables, how: str) -> DataFrame:
+    rows = join_applications(learners, tables.applications, how, tables.busy_learners)
+    return join_opportunities(join_cohorts(rows, tables.cohorts, how), tables.opportunities, how)

@@ -65,5 +65,5 @@ def impute_cohort_by_time(spark: SparkSession, source: str) -> DataFrame:
 
 
 def impute_means_by_campaign(spark: SparkSession, source: str) -> DataFrame:
-    """Every report row's clicks, views and cost per click, with its campaign's means in the gaps."""
+    """Every report row's clicks, views and cost per click, filled with its campaign's means."""
     return better_fills.impute_means_by_campaign(read_input(spark, source, "raw_campaigns"))

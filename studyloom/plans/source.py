@@ -3,8 +3,10 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studyloom.operators.cleaning import Cleaning, TableRules
+from studyloom.operators.skew import hot_keys
 from studyloom.plans.campaign_rules import CAMPAIGNS
 from studyloom.plans.learner_rules import ACCOUNTS, APPLICATIONS, COHORTS, OPPORTUNITIES, PROFILES
 from studyloom.plans.master import LearnerTables, master_rows
@@ -53,13 +55,20 @@ class Source:
 
     def learner_tables(self) -> LearnerTables:
         """All five learner tables, with their statistics computed side by side."""
-        steps = [self.accounts, self.profiles, self.applications, self.cohorts, self.opportunities]
-        return LearnerTables(*in_parallel(self._spark, steps))
+        tables = [self.accounts, self.profiles, self.applications, self.cohorts, self.opportunities]
+        return LearnerTables(*in_parallel(self._spark, [*tables, self._busy_learners]))
 
     def master(self) -> DataFrame:
         """The matched applications with everything known about them."""
         return master_rows(self.learner_tables())
 
-    def _clean(self, name: str, rules: TableRules, fill: Collection[str] | None = None) -> DataFrame:
+    def _busy_learners(self) -> list[str]:
+        """Found on the raw key column, which is far cheaper than cleaning the applications."""
+        learner = APPLICATIONS["enrollment_id"].clean(F.col("enrollment_id"))
+        return hot_keys(self.raw("raw_applications"), learner)
+
+    def _clean(
+        self, name: str, rules: TableRules, fill: Collection[str] | None = None
+    ) -> DataFrame:
         raw = self.raw(name)
         return Cleaning(raw, rules, rules.fill_values(raw, fill)).loaded()

@@ -15,7 +15,8 @@ SELECT
     ) AS iso,
     if(iso['day'] > '0001', make_timestamp(epoch_us(try_cast(
         iso['day'] || ' ' || if(iso['clock'] = '', '00:00', iso['clock'])
-            || if(iso['seconds'] = '', ':00', iso['seconds']) || if(iso['shift'] = '', '+00', iso['shift'])
+            || if(iso['seconds'] = '', ':00', iso['seconds'])
+            || if(iso['shift'] = '', '+00', iso['shift'])
         AS TIMESTAMPTZ))), NULL) AS stated_date,
     if(regexp_full_match(r.status, ' *[+-]?\d+ *'), try_cast(r.status AS INT), NULL)
         AS stated_status,

@@ -1,12 +1,15 @@
 -- uses: flagged_applications
-WITH donations AS (
+WITH gaps AS (
+    SELECT DISTINCT learner_id, apply_date FROM flagged_applications WHERE cohort_filled
+),
+donations AS (
     SELECT
         learner_id,
         gap.apply_date,
         true AS cohort_filled,
         false AS date_filled,
         first(donor.assigned_cohort ORDER BY donor.apply_date DESC, donor.assigned_cohort) AS given
-    FROM (SELECT DISTINCT learner_id, apply_date FROM flagged_applications WHERE cohort_filled) AS gap
+    FROM gaps AS gap
     JOIN flagged_applications AS donor USING (learner_id)
     WHERE donor.apply_date <= gap.apply_date AND NOT donor.cohort_filled AND NOT donor.date_filled
         AND upper(donor.assigned_cohort) <> 'NULL'

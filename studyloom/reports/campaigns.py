@@ -59,7 +59,7 @@ def click_to_view_funnel(campaigns: DataFrame, by: str = "campaign_name") -> Dat
 
 
 def campaign_cost_efficiency(campaigns: DataFrame) -> DataFrame:
-    """Cost per click, cost per result and results per unit spent, by campaign and kind of result."""
+    """Cost per click and per result, and results per unit spent, by campaign and result type."""
     figures = sums("amount_spent", "outbound_clicks", "results")
     rates = {
         "cost_per_click": ratio("amount_spent", "outbound_clicks"),

@@ -13,11 +13,16 @@ from studyloom.functions.dates import (
     week_start,
 )
 from studyloom.operators.filters import keep_not_null
-from studyloom.operators.joins import lookup, with_total_count
+from studyloom.operators.joins import with_total_count
 from studyloom.operators.ordering import global_row_number
 from studyloom.operators.projection import union_all
 from studyloom.operators.statistics import lower_median, sum_or_zero
-from studyloom.plans.applications import APPLICATION_COLUMNS, with_known_learner, with_stated_date
+from studyloom.plans.applications import (
+    APPLICATION_COLUMNS,
+    with_applicant,
+    with_known_learner,
+    with_stated_date,
+)
 from studyloom.sources.scratch import materialize
 
 FIRST_WEEK_SECONDS = 7 * 24 * 3600
@@ -43,7 +48,7 @@ def signup_conversion(
     )
     waited = epoch_micros("apply_date") - F.col("created")
     waits = (
-        lookup(with_stated_date(applications), signups, {"enrollment_id": "user_id"})
+        with_applicant(with_stated_date(applications), signups, "user_id")
         .where(waited >= 0)
         .groupBy(F.col("enrollment_id").alias("user_id"))
         .agg(F.floor(F.min(waited).cast("decimal(18,0)") / MICROS_PER_SECOND).alias("wait"))

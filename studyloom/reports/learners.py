@@ -15,7 +15,7 @@ from studyloom.functions.text import UNKNOWN, normalize_case
 from studyloom.operators.joins import with_totals
 from studyloom.operators.ordering import top_rows
 from studyloom.operators.statistics import most_frequent, sum_or_zero, sums
-from studyloom.operators.subtotals import drill_down
+from studyloom.operators.subtotals import cube_within, drill_down, each_within
 
 AGE_BANDS = ((0, 17), (18, 24), (25, 34), (35, 99))
 
@@ -56,8 +56,8 @@ def underserved_regions(master: DataFrame, country_regions: DataFrame, count: in
 def geography_drill_down(master: DataFrame) -> DataFrame:
     """Learners, applications and opportunities from the world down to country, state and city."""
     place = ["country", "state", "city"]
-    by_learner, by_opportunity = [*place, "learner_id"], [*place, "opportunity_name"]
-    grains = master.groupingSets([by_learner, by_opportunity], *by_learner, "opportunity_name")
+    # Counting learners and opportunities per place first leaves the rollup few rows to multiply.
+    grains = each_within(master, place, ["learner_id", "opportunity_name"])
     measures = [
         F.count("learner_id").alias("learners"),
         sum_or_zero(F.when(F.isnotnull("learner_id"), F.col("count"))).alias("applications"),
@@ -73,26 +73,22 @@ def learner_filter_cube(master: DataFrame) -> DataFrame:
     Only the two filters that vary within a learner are cubed per learner. The other two are cubed
     over the counts per institution, so the master is multiplied by 4 rather than 48.
     """
-    person = ["country", "gender", "institution"]
-    learner = ["learner_id", *person]
-    choices = [["category", "apply_year"], ["category"], ["apply_year"], []]
-    per_learner = (
-        master.withColumn("apply_year", F.year("apply_date"))
-        .groupingSets([[*learner, *choice] for choice in choices], *learner, *choices[0])
-        .agg(F.grouping_id().alias("choice_mask"), F.count("*").alias("applications"))
+    personal, chosen = ["country", "gender"], ["category", "apply_year"]
+    rows = master.withColumn("apply_year", F.year("apply_date"))
+    per_learner = cube_within(rows, ["learner_id", "institution", *personal], chosen).agg(
+        F.grouping_id().alias("low_bits"), F.count("*").alias("applications")
     )
-    choice = ["choice_mask", "category", "apply_year"]
-    per_institution = per_learner.groupBy(*choice, *person).agg(
+    per_institution = per_learner.groupBy("low_bits", "institution", *personal, *chosen).agg(
         *sums("applications"), F.count("*").alias("learners")
     )
-    people = [["country", "gender"], ["country"], ["gender"], []]
-    cube = per_institution.groupingSets([[*choice, *who] for who in people], *choice, *people[0]).agg(
-        (F.grouping_id() * len(choices) + F.col("choice_mask")).cast("int").alias("unused_mask"),
+    mask = F.shiftleft(F.grouping_id(), len(chosen)) + F.col("low_bits")
+    cube = cube_within(per_institution, ["low_bits", *chosen], personal).agg(
+        mask.cast("int").alias("unused_mask"),
         *sums("applications", "learners"),
         F.count_distinct("institution").alias("institutions"),
     )
-    filters = ["country", "gender", "category", "apply_year"]
-    return cube.select("unused_mask", *filters, "applications", "learners", "institutions")
+    figures = ["applications", "learners", "institutions"]
+    return cube.select("unused_mask", *personal, *chosen, *figures)
 
 
 def learner_demographics(master: DataFrame, on: datetime.date | None = None) -> DataFrame:
@@ -117,8 +113,7 @@ def learner_summary(master: DataFrame) -> DataFrame:
     Of equally late applications the highest status is the latest.
     """
     learner = ["learner_id", "country"]
-    by_category, by_opportunity = [*learner, "category"], [*learner, "opportunity_name"]
-    grains = master.groupingSets([by_category, by_opportunity], *by_category, "opportunity_name").agg(
+    grains = each_within(master, learner, ["category", "opportunity_name"]).agg(
         (F.grouping("category") == 0).alias("per_category"),
         F.count("*").alias("row_count"),
         F.min("apply_date").alias("first"),

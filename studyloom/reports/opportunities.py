@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import ratio
-from studyloom.functions.dates import MICROS_PER_DAY, epoch_micros, month_number, numbered_month
+from studyloom.functions.dates import (
+    MICROS_PER_DAY,
+    epoch_micros,
+    month_number,
+    numbered_month,
+    week_start,
+)
 from studyloom.operators.filters import keep_not_null
 from studyloom.operators.joins import attach_statistics, lookup, with_totals
 from studyloom.operators.ordering import with_previous
@@ -71,7 +77,8 @@ def median_apply_date_by_opportunity(applications: DataFrame) -> DataFrame:
     """Exact quartiles of application times per opportunity, and overall under a null id."""
     groups = F.explode(F.array("learner_id", F.lit(None))).alias("opportunity_id")
     times = keep_not_null(with_stated_date(applications), "learner_id").select(groups, "apply_date")
-    quartiles = exact_quantiles(times, "apply_date", QUARTILES, by=["opportunity_id"])
+    week = week_start("apply_date")
+    quartiles = exact_quantiles(times, "apply_date", QUARTILES, ["opportunity_id"], bucket=week)
     return quartiles.withColumnRenamed("value_count", "applications")
 
 

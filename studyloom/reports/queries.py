@@ -170,9 +170,13 @@ def campaign_kpis(spark: SparkSession, source: str) -> DataFrame:
 
 
 def filtered_kpis(spark: SparkSession, source: str) -> DataFrame:
-    """The campaign totals under dashboard filters: running or completed, in the reporting period."""
-    values, ranges = {"delivery_status": ["Active", "Completed"]}, {"reporting_starts": REPORTING_PERIOD}
-    return campaigns.campaign_kpis(keep_selection(Source(spark, source).campaigns(), values, ranges))
+    """The campaign totals under dashboard filters: active or completed, in the reporting period."""
+    selection = keep_selection(
+        Source(spark, source).campaigns(),
+        values={"delivery_status": ["Active", "Completed"]},
+        ranges={"reporting_starts": REPORTING_PERIOD},
+    )
+    return campaigns.campaign_kpis(selection)
 
 
 def top_campaigns(

@@ -33,6 +33,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     prefer_settings(spark, PREFERRED_SETTINGS)
+    # Spark's 200 suits neither end: streams keep a state store per partition even on one machine,
+    # and adaptive execution can merge a cluster's partitions but never add any.
+    context = spark.sparkContext
+    cores = context.defaultParallelism
+    partitions = cores if context.master.startswith("local") else max(3 * cores, 200)
+    prefer_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     return spark
 
 
@@ -48,6 +54,8 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One refresh compiles more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Parquet keeps no usable statistics for the legacy default, so filters could not skip.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
             **(settings or {}),
         }
     )

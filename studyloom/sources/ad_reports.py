@@ -32,15 +32,15 @@ def parse_exports(exports: DataFrame, required: Sequence[str] = ()) -> DataFrame
         column.name: _convert(_unquote(field_of[column.name]), column.dataType)
         for column in RAW_CAMPAIGNS
     }
+    typed = [column.name for column in RAW_CAMPAIGNS if column.dataType != TEXT]
     reason = F.coalesce(
         F.when(F.array_join(fields, ",") != line, "broken quoting"),
         F.when(F.size(fields) != len(RAW_CAMPAIGNS), "wrong field count"),
-        *(F.when(F.isnull(name) & (field_of[name] != ""), f"invalid {name}") for name in values),
+        *(F.when(F.isnull(name) & (field_of[name] != ""), f"invalid {name}") for name in typed),
         *(F.when(F.isnull(name), f"missing {name}") for name in required),
     )
-    records = _record_lines(exports)
-    for columns in ({"_fields": cut}, values, {"reason": reason}):
-        records = with_pinned_columns(records, columns)
+    records = with_pinned_columns(_record_lines(exports), {"_fields": cut}).withColumns(values)
+    records = with_pinned_columns(records, {"reason": reason})
     return records.withColumn("line", F.when(F.isnotnull("reason"), line)).drop("_fields")
 
 

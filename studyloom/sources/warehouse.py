@@ -95,11 +95,12 @@ class Draft(Version):
         """Make ``rows`` the whole table."""
         self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if it is absent."""
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, creating it if it is absent, and return them as written."""
         table = self._accepting(name, rows)
         parts = [*table.parts, self._write(name, rows)]
         self.tables[name] = StoredTable(rows.schema.jsonValue(), parts, table.key, table.patches)
+        return self._scan(self.tables[name], parts[-1:])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows``, one per key, replace all stored rows of their keys; null is a key too.

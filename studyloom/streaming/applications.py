@@ -11,10 +11,11 @@ from studyloom.functions.predicates import all_of, has_text
 from studyloom.jobs.refresh import MASTER, number_new_master_rows, staged_tables
 from studyloom.jobs.staging import quarantine_of, stored_fills
 from studyloom.operators.cleaning import Cleaning, TableRules
+from studyloom.operators.joins import lookup
 from studyloom.operators.keys import latest_per_key
 from studyloom.plans.applications import name_opportunity, with_known_learner, with_stated_date
 from studyloom.plans.learner_rules import ACCOUNTS, APPLICATIONS
-from studyloom.plans.master import MASTER_COLUMNS, PARTNER_FLAGS, match_partners
+from studyloom.plans.master import PARTNER_FLAGS, master_rows, match_partners
 from studyloom.session import in_parallel
 from studyloom.sources.schemas import MASTER_SCHEMA
 from studyloom.sources.scratch import materialize
@@ -24,7 +25,7 @@ from studyloom.streaming.sinks import append_stream, publish_batches, upsert_str
 
 CURRENT_APPLICATIONS = "current_applications"
 EARLY_APPLICATIONS = "early_applications"
-UNMATCHED_APPLICATIONS = "unmatched_applications"
+UNMATCHED = "unmatched_applications"
 
 
 def append_master_rows(
@@ -33,7 +34,8 @@ def append_master_rows(
     """Add arriving applications to their staging table and, where they match, to the master.
 
     The warehouse must hold the other four staging tables and the applications' fills. Every batch
-    sees their newest version. Rejected and unmatched applications go to side tables.
+    sees their newest version. Rejected and unmatched applications go to side tables. Applications
+    have no key, so the stream must carry only those that the last refresh did not load.
     """
     return publish_batches(
         raw_applications, target, MASTER, _append_applications, MASTER_SCHEMA, every=every
@@ -68,21 +70,21 @@ def match_early_applications(
     state instead, at the price of ignoring rows that arrive later than that.
     """
 
-    def distinct(stream: DataFrame, time: str) -> DataFrame:
+    def prepared(stream: DataFrame, time: str) -> DataFrame:
         thinned = thin_copies(stream)
-        return (thinned.withWatermark(time, max_delay) if max_delay else thinned).dropDuplicates()
+        return thinned.withWatermark(time, max_delay) if max_delay else thinned
 
     def period(time: str) -> Column:
         return F.floor(epoch_micros(time) / (within // datetime.timedelta(microseconds=1)))
 
-    signups = distinct(_signups(raw_accounts), "created")
+    signups = prepared(_signups(raw_accounts), "created").dropDuplicates()
     applications = _dated_applications(raw_applications)
     applications = applications.select("enrollment_id", "opportunity_id", "apply_date")
     # A match lies in the sign-up's period or the next. Joining on it as well spreads a very active
     # learner over many partitions and keeps each row from meeting the learner's whole history.
     periods = F.explode(F.array(period("created"), period("created") + 1))
     matches = signups.withColumn("period", periods).join(
-        distinct(applications, "apply_date"),
+        prepared(applications, "apply_date"),
         [
             F.col("user_id") == F.col("enrollment_id"),
             F.col("period") == period("apply_date"),
@@ -91,30 +93,33 @@ def match_early_applications(
         ],
     )
     rows = matches.select("user_id", "user_create_date", "opportunity_id", "apply_date")
-    return append_stream(rows, target, EARLY_APPLICATIONS, every)
+    # Repeated applications are removed here, where only the few that match need to be remembered.
+    return append_stream(rows.dropDuplicates(), target, EARLY_APPLICATIONS, every)
 
 
 def _append_applications(draft: Draft, batch: DataFrame) -> None:
-    cleaning = Cleaning(batch, APPLICATIONS, stored_fills(draft, "applications"))
+    loaded, rejected = Cleaning(batch, APPLICATIONS, stored_fills(draft, "applications")).split()
     writes = [
-        lambda: draft.append("applications", cleaning.loaded()),
-        lambda: draft.append(quarantine_of("applications"), cleaning.rejected()),
-        lambda: _append_matches(draft, cleaning.loaded()),
+        lambda: _append_matches(draft, draft.append("applications", loaded)),
+        lambda: draft.append(quarantine_of("applications"), rejected),
     ]
     in_parallel(draft.spark, writes)
 
 
 def _append_matches(draft: Draft, applications: DataFrame) -> None:
-    rows = match_partners(staged_tables(draft, applications=applications))
-    rows = materialize(rows.select(*MASTER_COLUMNS, "opportunity_id", *PARTNER_FLAGS))
-    complete = all_of(F.col(flag) for flag in PARTNER_FLAGS)
-    matched = rows.where(complete).select(*MASTER_COLUMNS)
-    unmatched = rows.where(~complete).select(
-        "learner_id", "opportunity_id", "cohort_code", "apply_date", "status", *PARTNER_FLAGS
+    """The learner tables are first cut down to the batch's applicants, to keep the joins small."""
+    applicants = materialize(applications.select("enrollment_id").distinct())
+    stored = staged_tables(draft)
+    tables = stored._replace(
+        applications=applications,
+        accounts=lookup(stored.accounts, applicants, {"user_id": "enrollment_id"}, "left_semi"),
+        profiles=lookup(stored.profiles, applicants, {"learner_id": "enrollment_id"}, "left_semi"),
     )
+    complete = all_of(F.col(flag) for flag in PARTNER_FLAGS)
+    shown = ["learner_id", "opportunity_id", "cohort_code", "apply_date", "status", *PARTNER_FLAGS]
     writes = [
-        lambda: draft.append(MASTER, number_new_master_rows(draft, matched)),
-        lambda: draft.append(UNMATCHED_APPLICATIONS, unmatched),
+        lambda: draft.append(MASTER, number_new_master_rows(draft, master_rows(tables))),
+        lambda: draft.append(UNMATCHED, match_partners(tables).where(~complete).select(*shown)),
     ]
     in_parallel(draft.spark, writes)
 

@@ -43,7 +43,7 @@ def load_arriving_exports(
 def keep_export_quality(
     campaign_exports: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the deliveries, files, records, rejected lines and nulls of each export month current."""
+    """Keep the deliveries, files, records, rejected lines and nulls per export month current."""
     nothing = campaign_exports.sparkSession.createDataFrame([], CAMPAIGN_EXPORTS)
     schema = _quality_figures(nothing, nothing).schema
     return publish_batches(
@@ -55,10 +55,10 @@ def _load_files(draft: Draft, batch: DataFrame) -> None:
     parsed = materialize(parse_exports(claim_new_exports(draft, batch, EXPORTED_CAMPAIGNS)))
     records = valid_records(parsed).select(*_LOADED_SCHEMA.names)
     records, fills = with_group_fill_values(records, CAMPAIGNS.statistics, by=["export_id"])
-    cleaning = Cleaning(records, CAMPAIGNS, fills)
+    loaded, rejected = Cleaning(records, CAMPAIGNS, fills).split()
     writes = [
-        lambda: draft.append(EXPORTED_CAMPAIGNS, cleaning.loaded()),
-        lambda: draft.append(quarantine_of(EXPORTED_CAMPAIGNS), cleaning.rejected()),
+        lambda: draft.append(EXPORTED_CAMPAIGNS, loaded),
+        lambda: draft.append(quarantine_of(EXPORTED_CAMPAIGNS), rejected),
         lambda: draft.append(quarantine_of(EXPORT_LINES), rejected_lines(parsed)),
     ]
     in_parallel(draft.spark, writes)
@@ -75,10 +75,11 @@ def _add_quality_figures(draft: Draft, batch: DataFrame) -> None:
 def _quality_figures(deliveries: DataFrame, new_deliveries: DataFrame) -> DataFrame:
     """What a batch adds to each month: all its deliveries, and the contents of its new files."""
     month, valid = month_start("exported_at").alias("export_month"), F.isnull("reason")
+    filled_columns = list(CAMPAIGNS.statistics)
     contents = [
         F.count_if(valid).alias("records"),
         F.count_if(~valid).alias("rejected_lines"),
-        *(F.count_if(valid & F.isnull(name)).alias(f"{name}_nulls") for name in CAMPAIGNS.statistics),
+        *(F.count_if(valid & F.isnull(name)).alias(f"{name}_nulls") for name in filled_columns),
     ]
     return union_all(
         [

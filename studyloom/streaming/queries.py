@@ -1,4 +1,4 @@
-"""Each stream run over all of a source folder into a scratch warehouse, with its table read back."""
+"""Each stream run over a whole source folder into a scratch warehouse, and its table read back."""
 
 from collections.abc import Callable
 
@@ -76,10 +76,11 @@ def stream_signup_applications(spark: SparkSession, source: str) -> DataFrame:
 def stream_master_rows(spark: SparkSession, source: str) -> DataFrame:
     """The master rows of all applications, appended as they arrive to an empty master."""
     target = scratch_folder(spark)
+    partners = ["accounts", "profiles", "cohorts", "opportunities"]
     raw = read_input(spark, source, "raw_applications")
     with Warehouse(spark, target).publish() as draft:
         preparations = [
-            lambda: stage_tables(draft, source, ["accounts", "profiles", "cohorts", "opportunities"]),
+            lambda: stage_tables(draft, source, partners),
             lambda: store_fills(draft, "applications", APPLICATIONS.fill_values(raw)),
         ]
         in_parallel(spark, preparations)

@@ -171,7 +171,8 @@ def _export(pick, export_id):
         if pick.random() < 0.3:
             damage = ['"open', 'a"b', '"a"b', '""', '"7"', "n/a", '"12,400"', "1e3", " 5", "x,y"]
             fields[pick.randrange(len(fields))] = pick.choice([*damage, "2024-02-30", "9" * 19])
-        return pick.value([",".join(fields)], ["", " ", header, ",".join(fields[:7]), "," * 12], 0.1)
+        odd_lines = ["", " ", header, ",".join(fields[:7]), "," * 12]
+        return pick.value([",".join(fields)], odd_lines, 0.1)
 
     header = ",".join(RAW_CAMPAIGNS.names)
     lines = pick.with_repeats([line() for _ in range(pick.choice([0, 1, 2, 20, 30]))])

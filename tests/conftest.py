@@ -27,7 +27,7 @@ def sample_source():
 
 @pytest.fixture(scope="session")
 def large_source():
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure the accuracy of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

@@ -109,18 +109,25 @@ def test_campaigns_round_their_means_up_and_merge_after_title_casing(example):
 
 def test_a_fill_that_is_too_long_rejects_the_rows_that_it_fills(spark, tmp_path):
     names = ["x" * 151, "x" * 151, None, "short"]
-    source = write_source(tmp_path, raw_campaigns=[report(name, "", None, 1, "1") for name in names])
-    campaigns = Source(spark, source).campaigns()
+    reports = [report(name, "", None, 1, "1") for name in names]
+    campaigns = Source(spark, write_source(tmp_path, raw_campaigns=reports)).campaigns()
     assert rows(campaigns.select("campaign_name", "outbound_clicks")) == [("Short", None)]
 
 
 def test_every_rejected_row_is_quarantined_as_delivered_with_its_reason(spark, tmp_path):
-    sizes = {"copied": ["1", " 1", "1"], "disputed": ["1", "2", "2"], "rescued": ["1", "x"], None: ["1"]}
+    sizes = {
+        "copied": ["1", " 1", "1"],
+        "disputed": ["1", "2", "2"],
+        "rescued": ["1", "x"],
+        None: ["1"],
+    }
     records = [("H", code, None, None, size) for code in sizes for size in sizes[code]]
     raw = Source(spark, write_source(tmp_path, raw_cohorts=records)).raw("raw_cohorts")
     cleaning = Cleaning(raw, COHORTS, fills={})
-    assert rows(cleaning.loaded().select("cohort_code", "size")) == [("copied", 1), ("rescued", 1)]
-    assert rows(cleaning.rejected().select("cohort_code", "size", "reason", "row_count")) == in_order(
+    loaded, rejected = cleaning.split()
+    assert rows(loaded) == rows(cleaning.loaded())
+    assert rows(loaded.select("cohort_code", "size")) == [("copied", 1), ("rescued", 1)]
+    assert rows(rejected.select("cohort_code", "size", "reason", "row_count")) == in_order(
         [
             ("copied", " 1", "surplus copy", 2),
             ("disputed", "1", "shared key", 1),

@@ -42,7 +42,10 @@ CASES = {
         partial(text.recode_values, mapping={"a": "b", "b": "c"}),
         {"a": "b", "b": "c", "ab": "ab"},
     ),
-    "replace_junk": (partial(text.replace_junk, junk=["nil"]), {" Nil ": "UNKNOWN", "nile": "NILE"}),
+    "replace_junk": (
+        partial(text.replace_junk, junk=["nil"]),
+        {" Nil ": "UNKNOWN", "nile": "NILE"},
+    ),
     "text_shape": (text.text_shape, {"05-01-2000": "99-99-9999", "aé1٢ Z": "Aé9٢ A", "": ""}),
     "parse_digits": (
         parsing.parse_digits,
@@ -50,7 +53,14 @@ CASES = {
     ),
     "parse_integer": (
         parsing.parse_integer,
-        {" -7 ": -7, "+7": 7, "2147483647": 2**31 - 1, "2147483648": None, "2.0": None, "7\t": None},
+        {
+            " -7 ": -7,
+            "+7": 7,
+            "2147483647": 2**31 - 1,
+            "2147483648": None,
+            "2.0": None,
+            "7\t": None,
+        },
     ),
     "parse_decimal": (
         partial(parsing.parse_decimal, target=MONEY),
@@ -149,7 +159,8 @@ def test_tests_for_missing_values_are_never_null(spark, test, holds_for):
 @settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.text("aB1éЖ生 _-'\t$\\\U0001f600"), min_size=50))
 def test_title_case_capitalises_every_run_of_letters_and_digits(spark, values):
-    expected = {value: re.sub(r"[^\W_]+", lambda run: run[0].capitalize(), value) for value in values}
+    runs = re.compile(r"[^\W_]+")
+    expected = {value: runs.sub(lambda run: run[0].capitalize(), value) for value in values}
     assert applied(spark, text.title_case, values) == expected
 
 
@@ -162,7 +173,8 @@ def test_halves_are_rounded_away_from_zero(spark):
 def test_quotients_just_beside_a_half_are_rounded_only_once(spark, scale):
     count, step = 3_000_001, Decimal(1).scaleb(-scale)
     half = count * step * Decimal("7.5")
-    amounts = [sign * (half + Decimal(nudge)) for sign in (1, -1) for nudge in ("-1e-10", 0, "1e-10")]
+    nudges = [Decimal("-1e-10"), 0, Decimal("1e-10")]
+    amounts = [sign * (half + nudge) for sign in (1, -1) for nudge in nudges]
     with localcontext(prec=60):
         expected = {amount: (amount / count).quantize(step, ROUND_HALF_UP) for amount in amounts}
     divide = partial(arithmetic.rounded_quotient, count=F.lit(count).cast("bigint"), scale=scale)

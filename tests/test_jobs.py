@@ -97,15 +97,17 @@ def test_campaign_loads_add_up_unless_they_repeat_an_id_or_fail(spark, example_s
     assert published.read("campaigns").count() == 8
     assert rows(published.read("campaign_duplicates").select("duplicate_count")) == [(2,)] * 4
 
-    quarantine = campaigns.load_campaigns(spark, example_source, target).read("campaigns_quarantine")
+    lenient = campaigns.load_campaigns(spark, example_source, target)
+    quarantine = lenient.read("campaigns_quarantine")
     assert rows(quarantine.select("reason", "row_count")) == [("campaign_name too long", 1)]
 
 
 def test_the_dashboard_job_appends_campaigns_once_across_stops_and_reruns(
     spark, example_source, target, monkeypatch
 ):
+    failing_page = dashboard.Page("fifth", stop, "master", "applications")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(dashboard, "PAGES", [*dashboard.PAGES, dashboard.Page("x", stop, "master", "")])
+        patch.setattr(dashboard, "PAGES", [*dashboard.PAGES, failing_page])
         dashboard.publish_dashboard(spark, example_source, target)
     assert Warehouse(spark, target).current().tables == {}
     for _ in range(2):
@@ -131,7 +133,8 @@ def test_landed_extracts_equal_their_originals_and_serve_as_a_source(
 
     sizes = [cohort[-1] for cohort in originals["raw_cohorts"]]
     stated = [size for size in sizes if size is not None]
-    totals = (len(sizes), sizes.count(None), sizes.count(""), len(set(stated)), len("".join(stated)))
+    characters = len("".join(stated))
+    totals = (len(sizes), sizes.count(None), sizes.count(""), len(set(stated)), characters)
     assert ("raw_cohorts", "size", *totals) in rows(landed_totals(published))
 
 

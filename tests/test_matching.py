@@ -47,7 +47,7 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
 
 def test_groups_hold_exactly_the_texts_that_are_one_edit_apart(spark):
     pick, alphabet = random.Random(6), "ab é\U0001f600"
-    texts = {"".join(letters) for size in range(5) for letters in itertools.product("ab", repeat=size)}
+    texts = {"".join(word) for size in range(5) for word in itertools.product("ab", repeat=size)}
     for length in (7, 8, 9, 15, 16, 17, 63, 64, 65, 200):
         text = "".join(pick.choices(alphabet, k=length))
         for _ in range(25):

@@ -24,9 +24,12 @@ BEFORE_ALL_DATA = datetime.date(2000, 1, 1)
 
 def baskets(source, period):
     """Each learner's opportunities before (``<``) or from (``>=``) the cutoff."""
-    condition = f"WHERE enrollment_id <> '' AND NOT date_filled AND apply_date {period} '{TRAINING_CUTOFF}'"
+    columns = "enrollment_id, opportunity_id"
+    condition = (
+        f"WHERE enrollment_id <> '' AND NOT date_filled AND apply_date {period} '{TRAINING_CUTOFF}'"
+    )
     chosen = defaultdict(set)
-    for learner, item in select_from(source, "listed_applications", "enrollment_id, opportunity_id", condition):
+    for learner, item in select_from(source, "listed_applications", columns, condition):
         chosen[learner].add(item)
     return chosen
 
@@ -48,7 +51,8 @@ def test_empty_tables_give_no_rows(spark, empty_source, query):
 
 def test_the_forecast_beats_last_years_mean(spark, large_source):
     columns = "category, date_trunc('week', apply_date)::DATE"
-    weekly = Counter(select_from(large_source, "listed_applications", columns, "WHERE NOT date_filled"))
+    dated = select_from(large_source, "listed_applications", columns, "WHERE NOT date_filled")
+    weekly = Counter(dated)
     categories = {category for category, week in weekly if week < FORECAST_CUTOFF}
     weeks = [FORECAST_CUTOFF + datetime.timedelta(weeks=number) for number in range(-52, 26)]
     means = {each: np.mean([weekly[each, week] for week in weeks[:52]]) for each in categories}
@@ -123,11 +127,13 @@ def test_predicted_statuses_depend_on_training_rows_only(spark, awkward_source):
     tables = Source(spark, awkward_source).learner_tables()
 
     def predictions(applications, cutoff=TRAINING_CUTOFF):
-        result = predict_application_status(applications, tables.profiles, tables.opportunities, cutoff)
+        partners = tables.profiles, tables.opportunities
+        result = predict_application_status(applications, *partners, cutoff)
         return rows(result.drop("stated_status"))
 
     held_out = F.col("status_filled") | (F.col("apply_date") >= TRAINING_CUTOFF)
-    altered = tables.applications.withColumn("status", F.when(held_out, 99).otherwise(F.col("status")))
+    other_status = F.when(held_out, 99).otherwise(F.col("status"))
+    altered = tables.applications.withColumn("status", other_status)
     usual = predictions(tables.applications)
     assert predictions(altered) == usual
     assert usual and all(None not in row for row in usual)
@@ -183,7 +189,8 @@ def test_segments_halve_the_spread_and_report_true_distances(spark, request, sou
 
 
 def test_learners_with_one_mix_form_one_segment(spark):
-    master = frame(spark, [("a", "X"), ("b", "X"), ("b", "X")], "learner_id string, category string")
+    records = [("a", "X"), ("b", "X"), ("b", "X")]
+    master = frame(spark, records, "learner_id string, category string")
     assert rows(learner_segments(master)) == [("a", 1, 0, 0.0), ("b", 2, 0, 0.0)]
 
 
@@ -197,11 +204,12 @@ def test_lift_finds_a_planted_effect_and_is_not_misled_by_the_season(spark):
         exposure = sum(report[-1] * weight for report, weight in recent)
         signups += [(day,)] * (10 * season + pick.randrange(5))
         applied += [(day, False)] * round(10 * season + 0.1 * exposure + pick.randrange(5))
+    applied += [(day, True)] * 500
     columns = "reporting_starts timestamp_ntz, amount_spent decimal(28,10), outbound_clicks int"
     [lift] = campaign_lift_on_applications(
         frame(spark, reports, f"campaign_name string, {columns}"),
         frame(spark, [*signups, (None,)], "user_create_date timestamp_ntz"),
-        frame(spark, applied + [(day, True)] * 500, "apply_date timestamp_ntz, date_filled boolean"),
+        frame(spark, applied, "apply_date timestamp_ntz, date_filled boolean"),
     ).collect()
     planted = 0.1 * lift.outbound_clicks
     assert lift.extra_applications == pytest.approx(planted, rel=0.1)

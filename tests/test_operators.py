@@ -71,11 +71,13 @@ def test_previous_values_carry_across_slices_that_have_none(spark, events, desce
         if value is not None:
             last[team] = value
     order = [F.desc("step") if descending else "step"]
-    result = ordering.with_previous(frame(spark, events, EVENTS), F.col("value"), "last", order, ["team"])
+    df = frame(spark, events, EVENTS)
+    result = ordering.with_previous(df, F.col("value"), "last", order, ["team"])
     assert rows(result.select("step", "last")) == in_order(expected)
 
 
-def test_quantiles_are_values_at_exact_ranks(spark, events):
+@pytest.mark.parametrize("bucket_width", [None, 7, 1000])
+def test_quantiles_are_values_at_exact_ranks(spark, events, bucket_width):
     fractions = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     records = [(team, step // 3) for team, step, _ in events] + [("hot", None)]
     expected = []
@@ -84,14 +86,18 @@ def test_quantiles_are_values_at_exact_ranks(spark, events):
         ranks = [math.ceil(len(values) * fraction) for fraction in fractions.values()]
         expected.append((team, len(values), *(values[rank - 1] for rank in ranks)))
     df = frame(spark, records, "team string, value int")
-    assert rows(statistics.exact_quantiles(df, "value", fractions, ["team"])) == in_order(expected)
+    bucket = bucket_width and F.floor(F.col("value") / bucket_width)
+    quantiles = statistics.exact_quantiles(df, "value", fractions, ["team"], bucket)
+    assert rows(quantiles) == in_order(expected)
 
 
 @pytest.mark.parametrize(
     ("values", "median"),
     [("dcba", "b"), ("cab", "b"), ("aaaz", "a"), ([None], None), ([], None)],
 )
-def test_the_median_is_never_interpolated(spark, values, median):
+@pytest.mark.parametrize("few_values", [0, 3, 100])
+def test_the_median_is_never_interpolated(spark, monkeypatch, values, median, few_values):
+    monkeypatch.setattr(statistics, "FEW_VALUES", few_values)
     df = frame(spark, [(value,) for value in values], "value string")
     assert rows(statistics.lower_median(df, "value")) == [(median,)]
 
@@ -99,7 +105,8 @@ def test_the_median_is_never_interpolated(spark, values, median):
 def test_modes_break_ties_by_code_point_and_are_null_without_voters(spark):
     values = ["\U0001f600", "\uffee", "\U0001f600", "\uffee", "a", None, None, None]
     df = frame(spark, [(value, None) for value in values], "voted string, silent string")
-    assert rows(statistics.modes(df, {name: F.col(name) for name in df.columns})) == [("\uffee", None)]
+    ballots = {name: F.col(name) for name in df.columns}
+    assert rows(statistics.modes(df, ballots)) == [("\uffee", None)]
 
 
 @pytest.mark.parametrize(("match_nulls", "null_label"), [(False, None), (True, "none")])
@@ -132,9 +139,10 @@ def test_rows_that_differ_only_by_a_null_dispute_their_key(spark):
 def test_only_newer_versions_are_merged(spark):
     schema = "id string, version int, value string"
     stored = frame(spark, [("a", 2, "old"), ("b", 2, "old"), ("c", None, "old")], schema)
-    incoming = [("a", 1, "stale"), ("a", 2, "again"), ("b", 3, "new"), ("c", 0, "new"), ("d", None, "new")]
+    newer = [("b", 3, "new"), ("c", 0, "new"), ("d", None, "new")]
+    incoming = [("a", 1, "stale"), ("a", 2, "again"), *newer]
     winners = keys.newer_rows(frame(spark, incoming, schema), stored, ["id"], ["version"])
-    assert rows(winners) == incoming[2:]
+    assert rows(winners) == newer
 
 
 def test_a_fingerprint_depends_on_the_rows_but_not_their_order(spark):
@@ -154,7 +162,8 @@ def test_conforming_casts_by_name_and_refuses_long_text(spark):
 
 
 def test_selections_have_open_ends_and_never_pass_nulls(spark):
-    df = frame(spark, [("a", 1), ("a", 2), ("a", None), ("b", 1), (None, 1)], "kind string, day int")
+    records = [("a", 1), ("a", 2), ("a", None), ("b", 1), (None, 1)]
+    df = frame(spark, records, "kind string, day int")
     assert rows(keep_selection(df, {"kind": ["a"]}, {"day": (None, 2)})) == [("a", 1)]
     assert rows(keep_selection(df, {"kind": []})) == []
     assert rows(keep_selection(df)) == rows(df)
@@ -168,13 +177,16 @@ def test_subtotals_tell_a_null_value_from_a_total(spark):
 
 
 def test_overlapping_spans_count_their_member_once(spark):
-    pick = random.Random(2)
-    starts = [(pick.choice("xy"), pick.randrange(6), pick.randrange(90)) for _ in range(60)]
-    spans = [(kind, member, first, first + pick.choice([0, 1, 5, 12])) for kind, member, first in starts]
-    present = {(kind, period, member) for kind, member, first, last in spans for period in range(first, last + 1)}
+    pick, spans, present = random.Random(2), [], set()
+    for _ in range(60):
+        kind, member, first = pick.choice("xy"), pick.randrange(6), pick.randrange(90)
+        last = first + pick.choice([0, 1, 5, 12])
+        spans.append((kind, member, first, last))
+        present.update((kind, period, member) for period in range(first, last + 1))
     expected = Counter((kind, period) for kind, period, _ in present)
     df = frame(spark, spans, "kind string, member int, first int, last int")
-    assert rows(count_active(df, "member", ["kind"])) == in_order((*key, n) for key, n in expected.items())
+    active = count_active(df, "member", ["kind"])
+    assert rows(active) == in_order((*key, count) for key, count in expected.items())
 
 
 def test_shared_members_are_complete_for_baskets_of_any_length(spark):
@@ -190,7 +202,13 @@ def test_shared_members_are_complete_for_baskets_of_any_length(spark):
 
 
 def test_answers_are_cleaned_by_the_callers_rules(spark):
-    records = [(1, " tea\t", "-"), (2, "TEA", "a  b"), (3, "milk", "x"), (4, None, "x"), (5, "-", None)]
+    records = [
+        (1, " tea\t", "-"),
+        (2, "TEA", "a  b"),
+        (3, "milk", "x"),
+        (4, None, "x"),
+        (5, "-", None),
+    ]
     df = frame(spark, records, "id int, drink string, note string")
     cleaned = clean_answers(df, {"drink": Mode(), "note": Constant("?")}, ["-"], ["drink", "note"])
     assert rows(cleaned) == [

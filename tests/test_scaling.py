@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from studyloom.operators.filters import keep_selection
 from studyloom.operators.joins import lookup
 from studyloom.operators.keys import undisputed_rows
 from studyloom.operators.ordering import global_row_number, top_rows
+from studyloom.operators.skew import hot_keys, salted_lookup
 from studyloom.plans.source import Source
 from studyloom.reports.learners import learner_kpis
 from studyloom.sources.warehouse import Warehouse
-from tests.support import final_plan
+from tests.support import assert_matches_definition, deliver, final_plan, rows
 
 ROWS = 60_000
 
@@ -39,8 +41,9 @@ def skewed(spark):
 
 
 def largest_partition(df):
-    sizes = df.groupBy(F.spark_partition_id()).agg(F.count(F.concat_ws("", *df.columns)), F.max(F.hash("*")))
-    return max(row[1] for row in sizes.collect())
+    """The most rows that one task produces; all columns are fetched, so nothing is pruned away."""
+    tasks = Counter(row[0] for row in rows(df.select(F.spark_partition_id(), "*")))
+    return max(tasks.values())
 
 
 @pytest.mark.usefixtures("large_tables")
@@ -51,6 +54,25 @@ def test_a_lookup_into_an_aggregate_splits_its_hot_key(skewed, how):
     assert largest_partition(lookup(skewed, totals, ["key"], how)) < ROWS / 5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_copies_that_look_small_to_spark(skewed, set_conf, many_partitions, how):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copies = skewed.withColumn("payload", F.lit("same"))
+    table = skewed.where(F.col("key") % 2 == int(how == "left_anti")).groupBy("key").count()
+    plain = lookup(copies, table, ["key"], how)
+    salted = salted_lookup(copies, table, "key", "payload", how)
+    assert hot_keys(copies, F.col("key")) == [0]
+    assert rows(salted) == rows(plain)
+    assert largest_partition(salted) < ROWS / 5 < ROWS / 3 < largest_partition(plain)
+
+
+def test_a_very_active_learner_is_salted_in_the_master(spark, example_source):
+    deliver(example_source, "raw_applications", [("L#u2", "O#1", "C1", None, "10")] * 2000)
+    master = Source(spark, example_source).master()
+    assert "_salt" in final_plan(master)
+    assert_matches_definition(master, example_source, "master_rows")
+
+
 @pytest.mark.usefixtures("large_tables")
 def test_equal_rows_are_numbered_by_many_tasks(skewed):
     assert largest_partition(global_row_number(skewed.select("key"), ["key"])) < ROWS / 5
@@ -80,7 +102,9 @@ def test_dashboard_filters_and_columns_reach_the_stored_master(spark, sample_sou
     with Warehouse(spark, target).publish() as draft:
         draft.replace("master", Source(spark, sample_source).master())
     ranges = {"apply_date": (datetime.date(2024, 1, 1), None)}
-    plan = final_plan(learner_kpis(keep_selection(draft.read("master"), {"gender": ["MALE"]}, ranges)))
+    selection = keep_selection(draft.read("master"), {"gender": ["MALE"]}, ranges)
+    plan = final_plan(learner_kpis(selection))
     scan = next(line for line in plan.splitlines() if "FileScan" in line)
-    assert re.search(r"PushedFilters: .*EqualTo\(gender,MALE\), GreaterThanOrEqual\(apply_date", scan)
+    pushed = scan.partition("PushedFilters")[2]
+    assert "EqualTo(gender,MALE), GreaterThanOrEqual(apply_date" in pushed
     assert "major" not in scan

@@ -95,8 +95,9 @@ def test_csv_extracts_come_back_unchanged(spark, tmp_path):
     texts = [None, "x" * 50_000, *{"".join(parts) for parts in itertools.product(atoms, repeat=3)}]
     records = [row for text in texts for row in ((text, text), (text, None), (None, text))]
     original = frame(spark, records, "one string, two string")
-    write_extract(original, str(tmp_path / "extract"))
-    assert rows(read_extract(spark, str(tmp_path / "extract"), original.schema)) == in_order(records)
+    location = str(tmp_path / "extract")
+    write_extract(original, location)
+    assert rows(read_extract(spark, location, original.schema)) == in_order(records)
 
 
 @pytest.mark.parametrize("content", ["value,id\n1,a\n", "id,value\na,1,extra\n", "id,value\na\n"])
@@ -124,17 +125,19 @@ def test_report_lines_are_parsed_strictly_and_rejected_with_a_reason(spark):
         ",,,,,,,,,,,,2023-02-29": "invalid reporting_starts",
     }
     made = datetime.datetime(2024, 3, 1)
-    parsed = parse_exports(frame(spark, [(7, made, "\r\n".join(lines))] * 2, CAMPAIGN_EXPORTS.toDDL()))
+    delivered_twice = [(7, made, "\r\n".join(lines))] * 2
+    parsed = parse_exports(frame(spark, delivered_twice, CAMPAIGN_EXPORTS.toDDL()))
     figures = (-1, 2, None, None, None, Decimal("1.5"), None, None, datetime.datetime(2024, 2, 29))
     assert rows(valid_records(parsed)) == [(7, made, 2, "", name, None, " x ", *figures)]
     assert rows(rejected_lines(parsed)) == [
-        (7, number, line, reason) for number, (line, reason) in enumerate(lines.items(), 1) if reason
+        (7, number, line, lines[line]) for number, line in enumerate(lines, 1) if lines[line]
     ]
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     written = scratch.materialize(spark.range(3))
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    shared = configured or spark.sparkContext.getCheckpointDir()
     assert all(str(Path(shared.removeprefix("file:"))) in file for file in written.inputFiles())
     assert rows(written) == [(0,), (1,), (2,)]
 

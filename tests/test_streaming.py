@@ -22,7 +22,11 @@ STREAMS = {
     "stream_campaign_load": (exports.load_arriving_exports, FILES, "exported_campaigns"),
     "stream_export_quality": (exports.keep_export_quality, FILES, "export_quality"),
     "stream_campaign_totals": (totals.keep_campaign_totals, ["raw_campaigns"], "campaign_totals"),
-    "stream_application_counts": (totals.keep_application_counts, APPLICATIONS, "application_counts"),
+    "stream_application_counts": (
+        totals.keep_application_counts,
+        APPLICATIONS,
+        "application_counts",
+    ),
     "stream_master_rows": (applications.append_master_rows, APPLICATIONS, "master"),
     "stream_current_applications": (
         applications.keep_current_applications,
@@ -91,9 +95,10 @@ def test_arriving_applications_extend_a_refreshed_master(spark, example_source,
     current = Warehouse(spark, target).current()
     added = current.read("master").where("year(apply_date) = 2025")
     assert rows(added.select("index_no", "cohort_code", "status")) == [(5, "C1", 10)]
-    unmatched = current.read("unmatched_applications")
-    assert rows(unmatched.select("learner_id", "has_account", "has_cohort")) == [("nobody", False, True)]
-    assert rows(current.read("applications_quarantine").select("reason")) == [("invalid apply_date",)]
+    shown = ["learner_id", "has_account", "has_cohort"]
+    assert rows(current.read("unmatched_applications").select(*shown)) == [("nobody", False, True)]
+    quarantine = current.read("applications_quarantine")
+    assert rows(quarantine.select("reason")) == [("invalid apply_date",)]
     assert current.read("applications").count() == 9
 
 
@@ -101,7 +106,9 @@ def test_arriving_applications_extend_a_refreshed_master(spark, example_source,
 def test_only_a_maximum_delay_lets_late_matches_go(spark, tmp_path, target, max_delay, learners):
     source = write_source(tmp_path / "arriving")
     streams = [stream_input(spark, source, name) for name in ("raw_accounts", "raw_applications")]
-    query = applications.match_early_applications(*streams, target, "0 seconds", max_delay=max_delay)
+    query = applications.match_early_applications(
+        *streams, target, every="0 seconds", max_delay=max_delay
+    )
     try:
         for learner, year in (("u1", 2025), ("late", 2020)):
             signup = {"user_id": learner, "user_create_date": f"{year}-01-01T12:00:00Z"}
