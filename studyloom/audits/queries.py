@@ -132,9 +132,9 @@ def date_consistency_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def join_loss_audit(spark: SparkSession, source: str) -> DataFrame:
     """The applications by which partners they have, to explain those missing from the master."""
-    return links.join_loss_audit(Source(spark, source).learner_tables())
+    return links.join_loss_audit(Source(spark, source).learner_tables(fill=[]))
 
 
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """The keys that have no partner in the table which they refer to."""
-    return links.orphan_keys(Source(spark, source).learner_tables())
+    return links.orphan_keys(Source(spark, source).learner_tables(fill=[]))

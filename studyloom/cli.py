@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from studyloom.catalog import all_queries, all_reports, tables_read_by
 from studyloom.jobs import campaigns, dashboard, exports, landing, refresh, sketches, updates
-from studyloom.jobs.staging import RejectedRowsError
+from studyloom.jobs.staging import RejectedRowsError, load_staging
+from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.session import build_session
 from studyloom.sources.schemas import INPUT_SCHEMAS
 from studyloom.sources.tables import read_input, stream_input
@@ -19,6 +21,7 @@ from studyloom.streaming.exports import keep_export_quality, load_arriving_expor
 
 JOBS = {
     "land": landing.land_extracts,
+    "stage": load_staging,
     "refresh": refresh.refresh_learners,
     "load-campaigns": campaigns.load_campaigns,
     "dashboard": dashboard.publish_dashboard,
@@ -47,6 +50,8 @@ _ARGUMENTS = {
     "source": {"help": "the folder of input tables"},
     "target": {"help": "the warehouse folder"},
     "table": {"help": "the name of a published table"},
+    "statement": {"help": "a SELECT over the published tables"},
+    "--tables": {"nargs": "+", "required": True, "choices": list(STAGING_RULES)},
     "--source": {"help": "the folder of any input tables that the warehouse does not hold"},
     "--strict": {"action": "store_true", "help": "publish nothing if any row is rejected"},
     "--load-id": {"help": "skip the load if one with this id has been published"},
@@ -58,6 +63,8 @@ _ARGUMENTS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("studyloom").setLevel(logging.INFO)
     try:
         options.run(options)
     except (RejectedRowsError, MissingTableError) as error:
@@ -85,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     add("report", _run_report, "target", "--source", "--output", names=all_reports())
     add("query", _run_query, "source", "--output", names=all_queries())
     add("show", _show_table, "table", "target", "--output")
+    add("sql", _run_sql, "statement", "target", "--output")
     add("compact", _compact_table, "table", "target")
     add("list", _list_names)
     return parser
@@ -128,6 +136,13 @@ def _show_table(options: argparse.Namespace) -> None:
     _emit(Warehouse(build_session(), options.target).current().read(options.table), options.output)
 
 
+def _run_sql(options: argparse.Namespace) -> None:
+    """Run Spark SQL over the published tables of a warehouse."""
+    spark = build_session()
+    Warehouse(spark, options.target).current().create_views()
+    _emit(spark.sql(options.statement), options.output)
+
+
 def _compact_table(options: argparse.Namespace) -> None:
     """Rewrite a table that many appends or merges have left in small pieces."""
     with Warehouse(build_session(), options.target).publish() as draft:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studyloom.jobs import campaigns, dashboard, exports, refresh, staging, updates
 from studyloom.plans.applications import APPLICATION_COLUMNS
+from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.sources.schemas import RAW_CAMPAIGNS
 from studyloom.sources.scratch import scratch_folder
 from studyloom.sources.tables import read_input
@@ -34,6 +35,13 @@ def clean_opportunities(spark: SparkSession, source: str) -> DataFrame:
     return _staged(spark, source, "opportunities")
 
 
+def quarantine_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """Stage the five learner tables and count their quarantined rows by reason."""
+    tables = list(STAGING_RULES)
+    published = staging.load_staging(spark, source, scratch_folder(spark), tables)
+    return staging.quarantine_reasons(published, tables)
+
+
 def build_master(spark: SparkSession, source: str) -> DataFrame:
     """The published master: one numbered row per application that has all four partners."""
     return refresh.refresh_learners(spark, source, scratch_folder(spark)).read(refresh.MASTER)

@@ -13,7 +13,7 @@ from studyloom.operators.cleaning import Cleaning
 from studyloom.operators.imputation import FillValues
 from studyloom.operators.joins import as_literals
 from studyloom.operators.projection import constant_row, named, union_labelled
-from studyloom.operators.statistics import sum_or_zero
+from studyloom.operators.statistics import sum_or_zero, sums
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.session import in_parallel
 from studyloom.sources.tables import read_input
@@ -67,6 +67,15 @@ def rejected_rows(quarantine: DataFrame) -> DataFrame:
     return quarantine.agg(sum_or_zero("row_count").alias("rejected_rows"))
 
 
+def quarantine_reasons(version: Version, tables: Sequence[str]) -> DataFrame:
+    """How many input rows each table rejected for each reason; a row counts under its first."""
+    reasons = {
+        table: version.read(quarantine_of(table)).groupBy("reason").agg(*sums("row_count"))
+        for table in tables
+    }
+    return union_labelled(reasons, "table_name")
+
+
 def store_fills(draft: Draft, table: str, fills: FillValues) -> None:
     """Keep a table's fill values, so that rows which arrive later are filled alike."""
     if fills:

@@ -49,7 +49,7 @@ def predict_landing_page_views(
 
 def learner_segments(spark: SparkSession, source: str) -> DataFrame:
     """Every learner with one of six segments, by the kinds of opportunity that they apply to."""
-    return segments.learner_segments(Source(spark, source).master())
+    return segments.learner_segments(Source(spark, source).master(fill=[]))
 
 
 def campaign_lift_on_applications(spark: SparkSession, source: str) -> DataFrame:

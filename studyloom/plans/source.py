@@ -1,6 +1,7 @@
 """Cleaned views of a source folder, for asking a question without loading a warehouse first."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,19 @@ class Source:
         """Distinct ad report rows."""
         return self._clean("raw_campaigns", CAMPAIGNS, fill)
 
-    def learner_tables(self) -> LearnerTables:
-        """All five learner tables, with their statistics computed side by side."""
-        tables = [self.accounts, self.profiles, self.applications, self.cohorts, self.opportunities]
+    def learner_tables(self, fill: Collection[str] | None = None) -> LearnerTables:
+        """All five learner tables, their statistics computed side by side.
+
+        Here ``fill`` concerns the applications. Their cohort is always filled, as it is a join key.
+        """
+        filled = None if fill is None else ["assigned_cohort", *fill]
+        applications = partial(self.applications, filled)
+        tables = [self.accounts, self.profiles, applications, self.cohorts, self.opportunities]
         return LearnerTables(*in_parallel(self._spark, [*tables, self._busy_learners]))
 
-    def master(self) -> DataFrame:
+    def master(self, fill: Collection[str] | None = None) -> DataFrame:
         """The matched applications with everything known about them."""
-        return master_rows(self.learner_tables())
+        return master_rows(self.learner_tables(fill))
 
     def _busy_learners(self) -> list[str]:
         """Found on the raw key column, which is far cheaper than cleaning the applications."""

@@ -91,13 +91,15 @@ def opportunity_pairs(applications: DataFrame, opportunities: DataFrame) -> Data
         audiences = choices.groupBy("opportunity_id").agg(F.count("*").alias(f"learners_{side}"))
         pairs = lookup(pairs, audiences, {f"item_{side}": "opportunity_id"})
     everyone = choices.agg(F.count_distinct("enrollment_id").alias("all_learners"))
+    observed = F.col("shared").cast("double") * F.col("all_learners")
+    by_chance = F.col("learners_a").cast("double") * F.col("learners_b")
     return attach_statistics(pairs, everyone).select(
         F.col("item_a").alias("opportunity_a"),
         F.col("item_b").alias("opportunity_b"),
         F.col("shared").alias("shared_learners"),
         "learners_a",
         "learners_b",
-        (ratio("shared", "learners_a") * ratio("all_learners", "learners_b")).alias("lift"),
+        ratio(observed, by_chance).alias("lift"),
     )
 
 

@@ -19,7 +19,7 @@ REPORTING_PERIOD = (datetime.date(2024, 1, 1), datetime.date(2025, 1, 1))
 
 def learner_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Applications, learners, countries, opportunities, institutions and cohorts."""
-    return learners.learner_kpis(Source(spark, source).master())
+    return learners.learner_kpis(Source(spark, source).master(fill=[]))
 
 
 def filtered_learner_kpis(
@@ -37,18 +37,18 @@ def filtered_learner_kpis(
 
 def learners_by_country(spark: SparkSession, source: str) -> DataFrame:
     """Learners, applications and share of learners per country."""
-    return learners.learners_by_country(Source(spark, source).master())
+    return learners.learners_by_country(Source(spark, source).master(fill=[]))
 
 
 def underserved_regions(spark: SparkSession, source: str) -> DataFrame:
     """The three regions with the fewest learners."""
     tables = Source(spark, source)
-    return learners.underserved_regions(tables.master(), tables.raw("country_regions"))
+    return learners.underserved_regions(tables.master(fill=[]), tables.raw("country_regions"))
 
 
 def geography_drill_down(spark: SparkSession, source: str) -> DataFrame:
     """Learners and applications with subtotals by country, state and city."""
-    return learners.geography_drill_down(Source(spark, source).master())
+    return learners.geography_drill_down(Source(spark, source).master(fill=[]))
 
 
 def drill_down(spark: SparkSession, source: str) -> DataFrame:
@@ -58,7 +58,7 @@ def drill_down(spark: SparkSession, source: str) -> DataFrame:
         subtotals.count_rows().alias("applications"),
         F.count_distinct("learner_id").alias("learners"),
     ]
-    return subtotals.drill_down(Source(spark, source).master(), levels, measures)
+    return subtotals.drill_down(Source(spark, source).master(fill=[]), levels, measures)
 
 
 def learner_filter_cube(spark: SparkSession, source: str) -> DataFrame:
@@ -68,12 +68,12 @@ def learner_filter_cube(spark: SparkSession, source: str) -> DataFrame:
 
 def learner_demographics(spark: SparkSession, source: str) -> DataFrame:
     """Learners by gender, degree and their age band on the reporting day."""
-    return learners.learner_demographics(Source(spark, source).master(), REPORTING_DAY)
+    return learners.learner_demographics(Source(spark, source).master(fill=[]), REPORTING_DAY)
 
 
 def top_institutions_by_country(spark: SparkSession, source: str) -> DataFrame:
     """The five institutions with the most learners in each country."""
-    return learners.top_institutions_by_country(Source(spark, source).master())
+    return learners.top_institutions_by_country(Source(spark, source).master(fill=[]))
 
 
 def learner_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -83,17 +83,17 @@ def learner_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def average_cohort_size(spark: SparkSession, source: str) -> DataFrame:
     """The mean cohort size, weighted by application and once per cohort."""
-    return cohorts.average_cohort_size(Source(spark, source).master())
+    return cohorts.average_cohort_size(Source(spark, source).master(fill=[]))
 
 
 def cohort_trend(spark: SparkSession, source: str) -> DataFrame:
     """Cohort count and size per start year, with the change from the year before."""
-    return cohorts.cohort_trend(Source(spark, source).master())
+    return cohorts.cohort_trend(Source(spark, source).master(fill=[]))
 
 
 def peak_year_decline(spark: SparkSession, source: str) -> DataFrame:
     """The year of peak cohort size and the fall since."""
-    return cohorts.peak_year_decline(Source(spark, source).master())
+    return cohorts.peak_year_decline(Source(spark, source).master(fill=[]))
 
 
 def cohort_utilization(spark: SparkSession, source: str) -> DataFrame:
@@ -105,7 +105,7 @@ def cohort_utilization(spark: SparkSession, source: str) -> DataFrame:
 
 def active_learners_by_month(spark: SparkSession, source: str) -> DataFrame:
     """The learners and cohorts in session per category and month."""
-    return cohorts.active_learners_by_month(Source(spark, source).master())
+    return cohorts.active_learners_by_month(Source(spark, source).master(fill=[]))
 
 
 def opportunity_status_mix(spark: SparkSession, source: str) -> DataFrame:
@@ -213,7 +213,7 @@ def campaign_cost_spikes(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_learner_kpis(spark: SparkSession, source: str) -> DataFrame:
     """Estimated learners, institutions and cities, per country and overall."""
-    return estimates.approx_learner_kpis(Source(spark, source).master())
+    return estimates.approx_learner_kpis(Source(spark, source).master(fill=[]))
 
 
 def approx_rolling_learners(spark: SparkSession, source: str) -> DataFrame:

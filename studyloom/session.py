@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -50,7 +51,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Recording a Python call site for every expression triples the time to build a plan.
+            # Recording a Python call site costs several calls to the JVM for every expression.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One refresh compiles more classes than the default cache holds.
             "spark.sql.codegen.cache.maxEntries": "2000",
@@ -67,9 +68,13 @@ def build_session(
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 
-    All steps have ended when this returns or raises, and they inherit the caller's job group.
+    All steps have ended when this returns or raises, and they inherit the caller's job group and
+    context variables.
     """
     steps = list(steps)
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
     return [future.result() for future in futures]

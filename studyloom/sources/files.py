@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +16,10 @@ class Folder:
         self._path = self._make_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob, if any does."""
+        matches = self._files.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """Read a small file."""
@@ -39,13 +40,25 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise FileExistsError(f"{self.location}/{name} was created by another writer")
 
-    def make_temporary_folder(self, prefix: str) -> str:
+    def make_temporary_folder(self) -> str:
         """Create a uniquely named folder in this one, to be removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        created = self._child(name)
-        self._files.mkdirs(created)
-        self._files.deleteOnExit(created)
+        name = self._make_unique_folder()
+        self._files.deleteOnExit(self._child(name))
         return f"{self.location}/{name}"
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Create a uniquely named folder in this one, and remove it after the block."""
+        name = self._make_unique_folder()
+        try:
+            yield f"{self.location}/{name}"
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def _make_unique_folder(self) -> str:
+        name = f"studyloom-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._child(name))
+        return name
+
     def _child(self, name: str):
         return self._make_path(self._path, name)

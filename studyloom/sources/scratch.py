@@ -1,6 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,10 +12,29 @@ from studyloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create an empty folder that all executors can reach; it lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary_folder("studyloom")
+    """An unused folder that all executors can reach.
+
+    It lasts as long as the application, or as the ``scratch_scope`` that it is asked for in.
+    """
+    scope = _scope.get()
+    if scope:
+        return f"{scope}/{uuid.uuid4().hex}"
+    return Folder(spark, _shared_folder(spark)).make_temporary_folder()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, for work that repeats for good."""
+    with Folder(spark, _shared_folder(spark)).temporary_folder() as location:
+        outer = _scope.set(location)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:

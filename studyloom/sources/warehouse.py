@@ -7,6 +7,7 @@ deleted. A warehouse takes one writer at a time; any number may read.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from studyloom.sources.files import Folder
 # Every patch costs readers a little, so a table with this many is rewritten in one piece.
 MAX_PATCHES = 16
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
     """A table was asked for before the job that writes it has run."""
@@ -70,6 +73,11 @@ class Version:
         untouched = lookup(rows, patched_keys, table.key, "left_anti", match_nulls=True)
         return untouched.unionByName(self._newest_patch_rows(table))
 
+    def create_views(self) -> None:
+        """Offer every table to ``spark.sql`` as a temporary view of the same name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
     def _newest_patch_rows(self, table: StoredTable) -> DataFrame:
         if len(table.patches) == 1:
             return self._scan(table, table.patches)
@@ -134,6 +142,7 @@ class Draft(Version):
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.number:08d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.location}/{folder}")
+        _log.info("wrote %s/%s", self.location, folder)
         return folder
 
 
@@ -147,10 +156,10 @@ class Warehouse:
 
     def current(self) -> Version:
         """The newest published version; number 0, without tables, if there is none."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        newest = self._manifests.last_name("*.json")
+        if newest is None:
             return Version(self._spark, self._location)
-        manifest = json.loads(self._manifests.read_text(names[-1]))
+        manifest = json.loads(self._manifests.read_text(newest))
         tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
         return Version(self._spark, self._location, manifest["number"], tables, manifest["loads"])
 
@@ -169,3 +178,4 @@ class Warehouse:
         tables = {name: asdict(table) for name, table in draft.tables.items()}
         manifest = {"number": draft.number, "tables": tables, "loads": draft.loads}
         self._manifests.create_text(f"{draft.number:012d}.json", json.dumps(manifest))
+        _log.info("published version %d of %s", draft.number, self._location)

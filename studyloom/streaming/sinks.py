@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from studyloom.session import prefer_settings
+from studyloom.sources.scratch import scratch_scope
 from studyloom.sources.warehouse import Draft, Warehouse
 
 # No row is ever too late, so state grows with the keys. These settings keep it off the heap and
@@ -38,7 +39,8 @@ def publish_batches(
     load = f"stream:{table}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with Warehouse(batch.sparkSession, target).publish() as draft:
+        spark = batch.sparkSession
+        with scratch_scope(spark), Warehouse(spark, target).publish() as draft:
             if batch_id > draft.loads.get(load, -1):
                 write(draft, batch)
                 draft.loads[load] = batch_id

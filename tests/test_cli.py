@@ -22,6 +22,12 @@ def test_a_refreshed_warehouse_can_be_reported_on(spark, example_source, target,
     assert "South" in capsys.readouterr().out
 
 
+def test_a_staged_table_can_be_queried_in_sql(example_source, target, capsys):
+    assert main(["stage", example_source, target, "--tables", "cohorts"]) == 0
+    assert main(["sql", "SELECT sum(size) FROM cohorts", target]) == 0
+    assert "140|" in capsys.readouterr().out
+
+
 def test_streams_and_queries_run_by_name(example_source, target, capsys):
     assert main(["stream", "application-counts", example_source, target]) == 0
     assert main(["show", "application_counts", target]) == 0

@@ -5,9 +5,11 @@ import itertools
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
+from studyloom.session import in_parallel
 from studyloom.sources import scratch, warehouse
 from studyloom.sources.ad_reports import parse_exports, rejected_lines, valid_records
 from studyloom.sources.extracts import read_extract, write_extract
@@ -142,6 +144,17 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert rows(written) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_its_own_intermediate_tables_only(spark):
+    def files_exist(df):
+        return [Path(urlparse(file).path).exists() for file in df.inputFiles()]
+
+    lasting = scratch.materialize(spark.range(1, numPartitions=1))
+    with scratch.scratch_scope(spark):
+        [passing] = in_parallel(spark, [lambda: scratch.materialize(lasting)])
+        assert files_exist(passing) == [True]
+    assert (files_exist(passing), files_exist(lasting)) == ([False], [True])
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
