@@ -67,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("studyloom").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (RejectedRowsError, MissingTableError) as error:
+    except (RejectedRowsError, MissingTableError, FileExistsError) as error:
         print(f"studyloom: {error}", file=sys.stderr)
         return 1
     return 0

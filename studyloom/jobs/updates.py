@@ -82,7 +82,7 @@ def _merge_into_master(draft: Draft) -> None:
 def _changed_master_rows(master: DataFrame, accounts: DataFrame) -> DataFrame:
     details = F.struct(*ACCOUNT_DETAILS)
     current = accounts.select(F.col("user_id").alias("learner_id"), details.alias("current"))
-    compared = salted_lookup(master, current, "learner_id", spread_by=MASTER_KEY)
+    compared = salted_lookup(master, current, "learner_id", spread_by=[MASTER_KEY])
     outdated = compared.where(details != F.col("current"))
     return outdated.drop(*ACCOUNT_DETAILS).select("*", "current.*").select(*master.columns)
 

@@ -26,5 +26,5 @@ def duplicate_account_clusters(accounts: DataFrame) -> DataFrame:
     alone = details.where(~has_mailbox).select(
         "user_id", F.col("user_id").alias("cluster_id"), F.lit(1).alias("cluster_size")
     )
-    clustered = salted_lookup(members, clusters, "component", spread_by="user_id")
+    clustered = salted_lookup(members, clusters, "component", spread_by=["user_id"])
     return clustered.drop("component").unionByName(alone)

@@ -31,8 +31,9 @@ ABBREVIATIONS = {
     "UNI": "UNIVERSITY",
     "UNIV": "UNIVERSITY",
 }
-# An answer with more words than this is a sentence, which may mention a name, rather than a name.
+# An answer with more words than this, or that opens with one of these, is a sentence.
 MAX_NAME_WORDS = 8
+SENTENCE_OPENERS = ("AT", "CURRENTLY", "I", "IM", "MY", "STUDIED", "STUDYING")
 
 
 def institution_name_clusters(profiles: DataFrame) -> DataFrame:
@@ -58,7 +59,8 @@ def resolve_institutions(raw_profiles: DataFrame) -> DataFrame:
     form, no_answer = F.col("institution"), F.col("institution").isin(*NON_ANSWERS)
     forms = answers.where(~no_answer).groupBy(form).agg(*sums("profiles"))
 
-    is_sentence = F.size(_words(form)) > MAX_NAME_WORDS
+    words = _words(form)
+    is_sentence = (F.size(words) > MAX_NAME_WORDS) | words[0].isin(*SENTENCE_OPENERS)
     names = materialize(_cluster_spellings(forms.where(~is_sentence)))
     readings = union_all([_read_names(names), _read_sentences(forms.where(is_sentence), names)])
     method = F.coalesce("method", F.when(no_answer, "no answer").otherwise("unresolved"))

@@ -120,16 +120,19 @@ class Cleaning:
         source_columns = [name for name in raw.columns if not name.startswith(GROUP_FILL)]
         values = {name: F.col(name) for name in source_columns}
         conversions, faults = {}, []
+        self._key_of_raw_row = values.get(rules.key)
         for rule in rules.columns:
-            text, fill = values[rule.name], _fill_value(rule, fills)
-            missing, cleaned = rule.missing(text), rule.clean(text)
+            stated, fill = values[rule.name], _fill_value(rule, fills)
+            missing, cleaned = rule.missing(stated), rule.clean(stated)
+            if rule.name == rules.key:
+                self._key_of_raw_row = F.when(missing, fill).otherwise(cleaned)
             if rule.converts:
                 # Pinned, since both the check and the output need the costly conversion.
                 conversions[f"_typed_{rule.name}"] = cleaned
                 cleaned = F.col(f"_typed_{rule.name}")
                 faults.append(F.when(cleaned.isNull() & ~missing, f"invalid {rule.name}"))
             if rule.max_length is not None:
-                length = F.length(F.when(missing, fill).otherwise(text))
+                length = F.length(F.when(missing, fill).otherwise(stated))
                 faults.append(F.when(length > rule.max_length, f"{rule.name} too long"))
             values[rule.name] = F.when(missing, fill).otherwise(cleaned)
             if rule.flag:
@@ -167,7 +170,7 @@ class Cleaning:
         Both steps are written, so that Spark can see how small they are and leave all other rows
         where they were read.
         """
-        raw_keys = self._raw.select(self._rules[key].clean(F.col(key)).alias(key))
+        raw_keys = self._raw.select(self._key_of_raw_row.alias(key))
         repeated = materialize(check_primary_key(raw_keys, [key]).select(key))
         rows = self.convertible()
         compared = materialize(summarize_keys(lookup(rows, repeated, [key], "left_semi"), key))

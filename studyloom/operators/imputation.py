@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.operators.joins import as_literals, lookup
+from studyloom.operators.joins import as_literals
 from studyloom.operators.projection import named
+from studyloom.operators.skew import salted_lookup
 from studyloom.operators.statistics import lower_median, modes, rounded_mean
 from studyloom.session import in_parallel
 
@@ -84,16 +85,16 @@ def table_fill_values(df: DataFrame, statistics: Mapping[str, Statistic]) -> Fil
 
 
 def with_group_fill_values(
-    df: DataFrame, statistics: Mapping[str, Statistic], by: Sequence[str]
+    df: DataFrame, statistics: Mapping[str, Statistic], by: str
 ) -> tuple[DataFrame, FillValues]:
     """Compute each column's fill per group; a row with a null in ``by`` has no group.
 
     Returns ``df`` with its groups' statistics beside it, and the fills as expressions over that.
     """
     hidden = {name: GROUP_FILL + name for name in statistics}
-    joined = df
-    for make in _statistic_frames(df, statistics, by):
-        joined = lookup(joined, make().withColumnsRenamed(hidden), by, "left")
+    frames = [make() for make in _statistic_frames(df, statistics, [by])]
+    groups = reduce(lambda left, right: left.join(right, by, "full"), frames)
+    joined = salted_lookup(df, groups.withColumnsRenamed(hidden), by, list(statistics), "left")
     return joined, {name: statistics[name].finish(F.col(alias)) for name, alias in hidden.items()}
 
 

@@ -6,7 +6,7 @@ each task before they are shuffled.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.predicates import all_of
@@ -79,9 +79,14 @@ def newer_rows(
     return candidates.where(newer).select(*incoming.columns)
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """A 128-bit stand-in for a row, as a struct of two differently seeded hashes."""
+    # The hash skips nulls, so where they lie is hashed too.
+    parts = [*columns, *(F.isnull(column) for column in columns)]
+    return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
+
+
 def fingerprint(df: DataFrame) -> str:
     """A short text that identifies a bag of rows, whatever their order or file layout."""
-    # The hash skips nulls, so where they lie is hashed too.
-    row_hash = F.xxhash64(*df.columns, *(F.isnull(column) for column in df.columns))
-    rows, checksum = df.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"{rows}/{checksum}"
+    checksum = F.sum(row_digest(df.columns)["low"].cast("decimal(38,0)"))
+    return df.agg(F.concat_ws("/", F.count("*"), checksum)).first()[0]

@@ -6,6 +6,7 @@ on by itself and then corrected by what the earlier slices hand on. That hand-ov
 rows per shuffle partition, which is why it can be broadcast.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -120,9 +121,13 @@ def _freeze_positions(df: DataFrame) -> DataFrame:
 
 def _number_rows(sliced: DataFrame, name: str, first: int) -> DataFrame:
     """Positions are consecutive within a slice, so one shift per slice closes the gaps."""
-    sizes = sliced.groupBy(_SLICE).agg(F.count("*").alias("rows"), F.min(_POSITION).alias("start"))
-    rows_before = F.sum("rows").over(Window.orderBy(_SLICE)) - F.col("rows")
-    shifts = sizes.select(_SLICE, (rows_before + first - F.col("start")).alias("_shift"))
-    return sliced.join(F.broadcast(shifts), _SLICE).select(
-        (F.col(_POSITION) + F.col("_shift")).alias(name), *sliced.drop(_SLICE, _POSITION).columns
-    )
+    sizes = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*"))
+    shifts, number = {}, first
+    # One row per partition, however many rows the table has.
+    for slice_id, start, rows in sorted(sizes.collect()):
+        shifts[slice_id] = number - start
+        number += rows
+    by_slice = [shifts.get(slice_id) for slice_id in range(max(shifts, default=0) + 1)]
+    shift = F.from_json(F.lit(json.dumps(by_slice)), "array<bigint>")[F.col(_SLICE)]
+    columns = sliced.drop(_SLICE, _POSITION).columns
+    return sliced.select((F.col(_POSITION) + shift).alias(name), *columns)

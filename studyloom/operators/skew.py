@@ -20,36 +20,37 @@ _INSPECTED_SHARE = 0.05
 
 
 def hot_keys(df: DataFrame, key: Column) -> list:
-    """The values of ``key`` that would each fill more than about half a shuffle partition.
+    """The values of ``key``, null included, that would each fill over half a shuffle partition.
 
     They only guide where rows are sent, so a share of the rows is enough to find them.
     """
-    inspected = df.sample(_INSPECTED_SHARE, seed=0).select(key.alias("key")).dropna()
-    leaders, rows = inspected.agg(frequent_items(F.col("key"), MAX_HOT_KEYS), F.count("*")).first()
+    inspected, value = df.sample(_INSPECTED_SHARE, seed=0).select(key.alias("key")), F.col("key")
+    leaders, rows = inspected.agg(frequent_items(value, MAX_HOT_KEYS), F.count("*")).first()
     threshold = max(rows / _shuffle_partitions(df) / 2, MIN_HOT_ROWS * _INSPECTED_SHARE)
-    return [value for value, frequency in leaders if frequency > threshold]
+    return [leader for leader, frequency in leaders if frequency > threshold]
 
 
 def salted_lookup(
     facts: DataFrame,
     table: DataFrame,
     key: str,
-    spread_by: str,
+    spread_by: Sequence[str],
     how: str = "inner",
     hot: Sequence | None = None,
 ) -> DataFrame:
     """``lookup`` with the rows of each hot key spread over all partitions.
 
     Only the hot keys' rows of ``table`` are copied, and without hot keys nothing changes. A row's
-    salt comes from its ``spread_by`` column and its input partition, so copies spread too and a
+    salt comes from its ``spread_by`` columns and its input partition, so copies spread too and a
     retried task salts alike. Unless ``hot`` is given, finding the keys takes a pass over ``facts``.
     The result never depends on them.
     """
     hot = hot_keys(facts, F.col(key)) if hot is None else hot
     if not hot:
         return lookup(facts, table, [key], how)
-    is_hot, salts = F.col(key).isin(*hot), _SALTS_PER_PARTITION * _shuffle_partitions(facts)
-    own_salt = F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts))
+    is_hot = F.isnull(key) | F.col(key).isin(*hot)
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(facts)
+    own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     spread = facts.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(all_salts))

@@ -37,4 +37,4 @@ def with_applicant(
 ) -> DataFrame:
     """Join a table that has one row per learner ``key``, salting very active learners."""
     keyed = learners.withColumnRenamed(key, "enrollment_id")
-    return salted_lookup(applications, keyed, "enrollment_id", spread_by="apply_date", how=how)
+    return salted_lookup(applications, keyed, "enrollment_id", spread_by=["apply_date"], how=how)

@@ -55,7 +55,7 @@ def impute_state_by_city(raw_accounts: DataFrame) -> DataFrame:
         null_if_token(normalize_case(F.col("state")), ("", "NULL")).alias("state"),
     )
     statistics = {"state": Mode()}
-    places_with_fills, by_city = with_group_fill_values(places, statistics, by=["city"])
+    places_with_fills, by_city = with_group_fill_values(places, statistics, by="city")
     by_table = table_fill_values(places, statistics)
     origin = F.when(F.isnotnull("state"), "stated").when(by_city["state"].isNotNull(), "city")
     return places_with_fills.select(
@@ -88,7 +88,7 @@ def impute_means_by_campaign(raw_campaigns: DataFrame) -> DataFrame:
     metrics = ("outbound_clicks", "landing_page_views", "cpc")
     statistics = {name: CAMPAIGNS[name].fill for name in metrics}
     rows = raw_campaigns.withColumn("campaign", F.upper("campaign_name"))
-    rows, by_campaign = with_group_fill_values(rows, statistics, by=["campaign"])
+    rows, by_campaign = with_group_fill_values(rows, statistics, by="campaign")
     by_table = table_fill_values(raw_campaigns, statistics)
     return rows.select(
         "ad_account_name",

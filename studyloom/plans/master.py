@@ -57,7 +57,7 @@ def join_applications(
 ) -> DataFrame:
     """Put the learner beside each application."""
     keyed = name_application_keys(applications)
-    return salted_lookup(keyed, learners, "learner_id", "apply_date", how, busy_learners)
+    return salted_lookup(keyed, learners, "learner_id", ["apply_date"], how, busy_learners)
 
 
 def join_cohorts(applications: DataFrame, cohorts: DataFrame, how: str = "inner") -> DataFrame:

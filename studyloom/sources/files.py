@@ -16,6 +16,10 @@ class Folder:
         self._path = self._make_path(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __contains__(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._child(name))
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in the folder that matches a glob, if any does."""
         matches = self._files.globStatus(self._child(pattern))

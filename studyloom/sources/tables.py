@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from studyloom.session import configure
+from studyloom.sources.files import Folder
 from studyloom.sources.schemas import INPUT_SCHEMAS
 from studyloom.sources.warehouse import Warehouse
 
 
-def table_path(source: str, name: str) -> str:
-    """Where the input table ``name`` lies in a source folder."""
-    return f"{source}/{name}.parquet"
-
-
 def scan_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Scan Parquet with a declared schema, which spares Spark a job to infer one."""
     return configure(spark).read.schema(schema).parquet(location)
@@ -23,10 +19,10 @@ def scan_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read one input table of a source folder, or of a warehouse in which it has been landed."""
-    landed = Warehouse(spark, source).current()
-    if name in landed:
-        return landed.read(name)
-    return scan_table(spark, table_path(source, name), INPUT_SCHEMAS[name])
+    entry = f"{name}.parquet"
+    if entry in Folder(spark, source):
+        return scan_table(spark, f"{source}/{entry}", INPUT_SCHEMAS[name])
+    return Warehouse(spark, source).current().read(name)
 
 
 def stream_input(
@@ -35,5 +31,5 @@ def stream_input(
     """Read one input table of a source folder as a stream of its files."""
     reader = configure(spark).readStream.schema(INPUT_SCHEMAS[name])
     # The file source refuses a plain path to a single file, but takes a glob that matches it.
-    pattern = table_path(source, f"{{{name}}}")
+    pattern = f"{source}/{{{name}}}.parquet"
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)

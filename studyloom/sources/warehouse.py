@@ -30,7 +30,7 @@ _log = logging.getLogger(__name__)
 
 
 class MissingTableError(LookupError):
-    """A table was asked for before the job that writes it has run."""
+    """A table was asked for that has not been delivered or published."""
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ class Version:
     def read(self, name: str) -> DataFrame:
         """A table's rows, unordered. Later versions do not affect them."""
         if name not in self:
-            raise MissingTableError(f"no table {name} has been published to {self.location}")
+            raise MissingTableError(f"there is no table {name} in {self.location}")
         table = self.tables[name]
         rows = self._scan(table, table.parts)
         if not table.patches:

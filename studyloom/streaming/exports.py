@@ -54,7 +54,7 @@ def keep_export_quality(
 def _load_files(draft: Draft, batch: DataFrame) -> None:
     parsed = materialize(parse_exports(claim_new_exports(draft, batch, EXPORTED_CAMPAIGNS)))
     records = valid_records(parsed).select(*_LOADED_SCHEMA.names)
-    records, fills = with_group_fill_values(records, CAMPAIGNS.statistics, by=["export_id"])
+    records, fills = with_group_fill_values(records, CAMPAIGNS.statistics, by="export_id")
     loaded, rejected = Cleaning(records, CAMPAIGNS, fills).split()
     writes = [
         lambda: draft.append(EXPORTED_CAMPAIGNS, loaded),

@@ -10,6 +10,7 @@ from studyloom.functions.dates import month_start
 from studyloom.jobs.campaigns import CAMPAIGN_TABLE
 from studyloom.jobs.staging import stored_fills
 from studyloom.operators.cleaning import Cleaning
+from studyloom.operators.keys import row_digest
 from studyloom.plans.applications import name_opportunity
 from studyloom.plans.campaign_rules import CAMPAIGNS
 from studyloom.plans.learner_rules import APPLICATIONS
@@ -40,10 +41,11 @@ def keep_campaign_totals(
     """Keep spend, clicks, views and results per ad account and kind of result current.
 
     Gaps take the campaign fills stored in the warehouse. Equal cleaned rows count once, however
-    far apart they arrive.
+    far apart they arrive; the state remembers each by a digest rather than in full.
     """
     fills = stored_fills(Warehouse(raw_campaigns.sparkSession, target).current(), CAMPAIGN_TABLE)
-    rows = thin_copies(Cleaning(raw_campaigns, CAMPAIGNS, fills).convertible()).dropDuplicates()
+    rows = thin_copies(Cleaning(raw_campaigns, CAMPAIGNS, fills).convertible())
+    rows = rows.withColumn("digest", row_digest(rows.columns)).dropDuplicates(["digest"])
     by = ["ad_account_name", "result_type"]
     return keep_running_totals(rows, target, CAMPAIGN_TOTALS, by, headline_totals(), every)
 

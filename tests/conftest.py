@@ -17,7 +17,8 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # A failed task is run once more, as on a cluster.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

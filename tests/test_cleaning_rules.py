@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from studyloom.operators.cleaning import Cleaning
+from studyloom.operators.cleaning import Cleaning, ColumnRule, TableRules
+from studyloom.operators.imputation import Constant
 from studyloom.plans.applications import APPLICATION_COLUMNS
 from studyloom.plans.better_fills import impute_birthdate_by_date
 from studyloom.plans.learner_rules import COHORTS
@@ -13,7 +14,7 @@ from studyloom.plans.source import Source
 from studyloom.reports.cohorts import average_cohort_size
 from studyloom.reports.learners import learner_kpis
 from tests.examples import report
-from tests.support import in_order, rows, write_source
+from tests.support import frame, in_order, rows, write_source
 
 time = datetime.datetime.fromisoformat
 day = datetime.date.fromisoformat
@@ -136,3 +137,13 @@ def test_every_rejected_row_is_quarantined_as_delivered_with_its_reason(spark, t
             (None, "1", "missing cohort_code", 1),
         ]
     )
+
+
+@pytest.mark.parametrize(
+    ("key_rules", "keys"),
+    [([], ["?", "a"]), ([ColumnRule("id", fill=Constant("?"))], ["a"])],
+)
+def test_a_key_is_checked_as_loaded_whether_it_has_no_rule_or_a_fill(spark, key_rules, keys):
+    raw = frame(spark, [("a", 1), ("?", 2), (None, 3)], "id string, value int")
+    loaded, _ = Cleaning(raw, TableRules(key_rules, key="id"), fills={}).split()
+    assert [key for key, _ in rows(loaded)] == keys

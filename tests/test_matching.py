@@ -83,6 +83,7 @@ def test_answers_are_resolved_to_the_institution_that_they_mean(spark):
         "St. Orin's School": (2, school, "name"),
         "Saint Orins School": (1, school, "name"),
         "Well. " * 500 + "I study at St. Orin's School, evenings only.": (1, school, "mention"),
+        "I'm at Univ. of Veldra": (1, university, "mention"),
         "I am not studying anywhere at all just at the moment": (1, None, "unresolved"),
         "Tarn College": (1, "TARN COLLEGE", "name"),
         "Tessik College": (1, "TESSIK COLLEGE", "name"),

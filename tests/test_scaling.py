@@ -5,13 +5,16 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from studyloom.operators.cleaning import Cleaning
 from studyloom.operators.filters import keep_selection
 from studyloom.operators.joins import lookup
 from studyloom.operators.keys import undisputed_rows
-from studyloom.operators.ordering import global_row_number, top_rows
+from studyloom.operators.ordering import add_surrogate_key, global_row_number, top_rows
 from studyloom.operators.skew import hot_keys, salted_lookup
+from studyloom.plans.learner_rules import PROFILES
 from studyloom.plans.source import Source
 from studyloom.reports.learners import learner_kpis
 from studyloom.sources.warehouse import Warehouse
@@ -60,12 +63,22 @@ def test_salting_spreads_copies_that_look_small_to_spark(skewed, set_conf, many_
     copies = skewed.withColumn("payload", F.lit("same"))
     table = skewed.where(F.col("key") % 2 == int(how == "left_anti")).groupBy("key").count()
     plain = lookup(copies, table, ["key"], how)
-    salted = salted_lookup(copies, table, "key", "payload", how)
+    salted = salted_lookup(copies, table, "key", ["payload"], how)
     assert hot_keys(copies, F.col("key")) == [0]
     assert rows(salted) == rows(plain)
     assert largest_partition(salted) < ROWS / 5 < ROWS / 3 < largest_partition(plain)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_rows_without_a_key_are_spread_in_an_outer_lookup(skewed, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    facts = skewed.withColumn("key", F.nullifzero("key"))
+    table = facts.groupBy("key").count()
+    salted = salted_lookup(facts, table, "key", ["payload"], "left")
+    assert rows(salted) == rows(facts.join(table, "key", "left"))
+    assert largest_partition(salted) < ROWS / 5
+
+
 def test_a_very_active_learner_is_salted_in_the_master(spark, example_source):
     deliver(example_source, "raw_applications", [("L#u2", "O#1", "C1", None, "10")] * 2000)
     master = Source(spark, example_source).master()
@@ -78,6 +91,30 @@ def test_equal_rows_are_numbered_by_many_tasks(skewed):
     assert largest_partition(global_row_number(skewed.select("key"), ["key"])) < ROWS / 5
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_row_numbers_stay_gapless_when_tasks_are_lost_and_rerun_in_another_order(skewed):
+    def lose_first_attempt(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            yield next(batches)
+            raise ConnectionError("task lost, as staged by the test")
+        for batch in batches:
+            yield batch.sort_by("payload")
+
+    records = skewed.coalesce(2)
+    flaky = records.mapInArrow(lose_first_attempt, records.schema)
+    expected = [(number, *row) for number, row in enumerate(rows(records), start=1)]
+    assert rows(global_row_number(flaky, records.columns)) == expected
+    numbered = add_surrogate_key(flaky, "number")
+    assert rows(numbered.select("number")) == [row[:1] for row in expected]
+    assert rows(numbered.drop("number")) == [row[1:] for row in expected]
+
+
+def test_a_keyed_load_shuffles_no_whole_rows(spark, sample_source):
+    raw = Source(spark, sample_source).raw("raw_profiles")
+    plan = final_plan(Cleaning(raw, PROFILES, fills={}).split().loaded)
+    assert "hashpartitioning" not in plan
+
+
 def test_the_rows_of_a_key_are_merged_before_the_shuffle(skewed):
     plan = final_plan(undisputed_rows(skewed, "key"))
     assert len(re.findall("Exchange ", plan)) == 1
