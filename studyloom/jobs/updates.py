@@ -11,7 +11,7 @@ from studyloom.operators.projection import union_labelled
 from studyloom.operators.skew import salted_lookup
 from studyloom.plans.account_versions import ACCOUNT_UPDATES, RECENCY, location_history
 from studyloom.plans.learner_rules import ACCOUNTS
-from studyloom.plans.master import ACCOUNT_DETAILS, MASTER_KEY, master_rows
+from studyloom.plans.master import ACCOUNT_DETAILS, MASTER_KEY, master_rows, only_learners
 from studyloom.session import in_parallel
 from studyloom.sources.scratch import materialize
 from studyloom.sources.tables import read_input
@@ -28,9 +28,9 @@ def merge_account_updates(spark: SparkSession, source: str, target: str) -> Vers
     ``master_changes`` lists the learners whose master rows this run changed.
     """
     with Warehouse(spark, target).publish() as draft:
-        _merge_into_accounts(draft, read_input(spark, source, "account_updates"))
+        updated = _merge_into_accounts(draft, read_input(spark, source, "account_updates"))
         if MASTER in draft:
-            _merge_into_master(draft)
+            _merge_into_master(draft, updated)
     return draft
 
 
@@ -45,28 +45,39 @@ def publish_location_history(spark: SparkSession, source: str, target: str) -> V
     return draft
 
 
-def _merge_into_accounts(draft: Draft, raw_updates: DataFrame) -> None:
+def _merge_into_accounts(draft: Draft, raw_updates: DataFrame) -> DataFrame:
+    """Write the updates that win, and return them."""
     fills = stored_fills(draft, "accounts")
     updates, rejected = Cleaning(raw_updates, ACCOUNT_UPDATES, fills).split()
     stored = draft.read("accounts")
     if "update_id" not in stored.columns:
         stored = stored.withColumn("update_id", F.lit(None).cast("bigint"))
-    winners = newer_rows(updates.select(*stored.columns), stored, ["user_id"], RECENCY)
-    writes = [
-        lambda: draft.upsert("accounts", winners, ["user_id"]),
-        lambda: draft.upsert(quarantine_of("account_updates"), rejected, ["update_id"]),
-    ]
-    in_parallel(draft.spark, writes)
 
+    def merge() -> DataFrame:
+        winners = newer_rows(updates.select(*stored.columns), stored, ["user_id"], RECENCY)
+        return draft.upsert("accounts", winners, ["user_id"])
+
+    def set_aside() -> DataFrame:
+        return draft.upsert(quarantine_of("account_updates"), rejected, ["update_id"])
 
-def _merge_into_master(draft: Draft) -> None:
+    updated, _ = in_parallel(draft.spark, [merge, set_aside])
+    return updated
+
+
+def _merge_into_master(draft: Draft, accounts: DataFrame) -> None:
     """Make the master agree with the updated accounts; existing rows keep their numbers."""
-    updated = draft.read("accounts").where(F.isnotnull("update_id"))
-    steps = [
-        lambda: materialize(_changed_master_rows(draft.read(MASTER), updated)),
-        lambda: _new_master_rows(draft, updated),
-    ]
-    changed, new = in_parallel(draft.spark, steps)
+    master, details = draft.read(MASTER), F.struct(*ACCOUNT_DETAILS)
+    current = accounts.select(F.col("user_id").alias("learner_id"), details.alias("current"))
+    affected = materialize(salted_lookup(master, current, "learner_id", spread_by=[MASTER_KEY]))
+    outdated = affected.where(details != F.col("current"))
+    changed = outdated.drop(*ACCOUNT_DETAILS).select("*", "current.*").select(*master.columns)
+
+    # A learner without master rows may have applications that lacked nothing but the account.
+    present = affected.select("learner_id").distinct()
+    newcomers = materialize(current.select("learner_id").join(present, "learner_id", "left_anti"))
+    matched = master_rows(only_learners(staged_tables(draft), newcomers, "learner_id"))
+    new = number_new_master_rows(draft, matched)
+
     summary = (
         union_labelled({"update": changed, "insert": new}, "change_type")
         .groupBy("learner_id", "change_type", *ACCOUNT_DETAILS)
@@ -77,18 +88,3 @@ def _merge_into_master(draft: Draft) -> None:
         lambda: draft.replace(MASTER_CHANGES, summary),
     ]
     in_parallel(draft.spark, writes)
-
-
-def _changed_master_rows(master: DataFrame, accounts: DataFrame) -> DataFrame:
-    details = F.struct(*ACCOUNT_DETAILS)
-    current = accounts.select(F.col("user_id").alias("learner_id"), details.alias("current"))
-    compared = salted_lookup(master, current, "learner_id", spread_by=[MASTER_KEY])
-    outdated = compared.where(details != F.col("current"))
-    return outdated.drop(*ACCOUNT_DETAILS).select("*", "current.*").select(*master.columns)
-
-
-def _new_master_rows(draft: Draft, accounts: DataFrame) -> DataFrame:
-    """The applications that lacked nothing but one of these accounts."""
-    present = draft.read(MASTER).select(F.col("learner_id").alias("user_id")).distinct()
-    tables = staged_tables(draft)._replace(accounts=accounts.join(present, "user_id", "left_anti"))
-    return number_new_master_rows(draft, master_rows(tables))

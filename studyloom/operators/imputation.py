@@ -63,7 +63,10 @@ class Latest(Statistic):
 
 @dataclass(frozen=True, kw_only=True)
 class Mean(Statistic):
-    """Fill a numeric column with its mean, rounded half away from zero to ``scale`` places."""
+    """Fill a numeric column with its mean, rounded half away from zero to ``scale`` places.
+
+    A mean that rounds up beyond the column's type fills nothing.
+    """
 
     scale: int = 0
 
@@ -115,7 +118,7 @@ def _statistic_frames(
             case Latest():
                 aggregates.append(F.max(name).alias(name))
             case Mean(scale=scale):
-                aggregates.append(rounded_mean(F.col(name), scale).cast(kind).alias(name))
+                aggregates.append(rounded_mean(F.col(name), scale).try_cast(kind).alias(name))
             case _:
                 raise TypeError(f"unknown statistic for {name}: {statistic!r}")
     frames += [partial(modes, votes, columns, by) for columns in mode_columns.values()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from studyloom.functions.predicates import all_of
 from studyloom.operators.filters import keep_not_null
 from studyloom.operators.statistics import value_counts
+from studyloom.sources.scratch import materialize
 
 
 class PrimaryKeyError(ValueError):
@@ -26,9 +27,9 @@ def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_primary_key(df: DataFrame, key: Sequence[str]) -> None:
     """Raise ``PrimaryKeyError`` unless ``key`` identifies every row."""
-    violation = check_primary_key(df, key).first()
-    if violation is not None:
-        raise PrimaryKeyError(f"{', '.join(key)} is not a primary key: {violation.asDict()}")
+    violations = check_primary_key(df, key).count()
+    if violations:
+        raise PrimaryKeyError(f"{', '.join(key)} has {violations} null or repeated values")
 
 
 def summarize_keys(df: DataFrame, key: str) -> DataFrame:
@@ -71,12 +72,14 @@ def newer_rows(
 ) -> DataFrame:
     """What a merge must write: each key's latest incoming row, unless ``stored`` is as recent.
 
-    ``stored`` has at most one row per key. Stale and repeated deliveries yield nothing.
+    ``stored`` has at most one row per key. Stale and repeated deliveries yield nothing. The latest
+    rows are written first: if Spark sees that they are few, ``stored`` is scanned but not shuffled.
     """
-    known = stored.select(*key, F.struct(*recency).alias("_stored"))
+    latest = materialize(latest_per_key(incoming, key, recency))
+    touched = stored.join(latest, list(key), "left_semi")
+    known = touched.select(*key, F.struct(*recency).alias("_stored"))
     newer = F.col("_stored").isNull() | (F.struct(*recency) > F.col("_stored"))
-    candidates = latest_per_key(incoming, key, recency).join(known, list(key), "left")
-    return candidates.where(newer).select(*incoming.columns)
+    return latest.join(known, list(key), "left").where(newer).select(*incoming.columns)
 
 
 def row_digest(columns: Sequence[str]) -> Column:

@@ -35,6 +35,22 @@ class LearnerTables(NamedTuple):
     busy_learners: Sequence[str] | None = None
 
 
+def only_learners(tables: LearnerTables, learners: DataFrame, key: str) -> LearnerTables:
+    """Cut the tables down to some learners ahead of the joins.
+
+    If ``learners`` is a small written table, Spark broadcasts it and shuffles only what remains.
+    """
+
+    def cut(table: DataFrame, column: str) -> DataFrame:
+        return lookup(table, learners.select(key), {column: key}, "left_semi")
+
+    return tables._replace(
+        accounts=cut(tables.accounts, "user_id"),
+        profiles=cut(tables.profiles, "learner_id"),
+        applications=cut(tables.applications, "enrollment_id"),
+    )
+
+
 def name_application_keys(applications: DataFrame) -> DataFrame:
     """Call the three keys of an application by what they hold, as their partners do."""
     return (

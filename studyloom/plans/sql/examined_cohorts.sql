@@ -5,7 +5,7 @@ WITH converted AS (
         list_transform([start_date, end_date], lambda t: if(
             regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND try_cast(t AS DOUBLE) BETWEEN -62135596800000 AND 253402300799999,
-            try(make_timestamp((t::DOUBLE::DECIMAL(28, 3) * 1000)::BIGINT)), NULL)) AS times,
+            try(make_timestamp((t::DECIMAL(28, 3) * 1000)::BIGINT)), NULL)) AS times,
         if(regexp_full_match(size, ' *[+-]?\d+ *'), try_cast(size AS INT), NULL) AS places
     FROM raw_cohorts AS r
     WHERE regexp_matches(concat(cohort_id, cohort_code), '[^ ]')

@@ -110,21 +110,21 @@ class Draft(Version):
         self.tables[name] = StoredTable(rows.schema.jsonValue(), parts, table.key, table.patches)
         return self._scan(self.tables[name], parts[-1:])
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows``, one per key, replace all stored rows of their keys; null is a key too.
 
-        Only ``rows`` are written, so the cost follows the change rather than the table.
+        Only ``rows`` are written, and returned as written, so the cost follows the change.
         """
         table = self._accepting(name, rows)
         if not table.parts:
-            self.replace(name, rows)
-            return
+            return self.append(name, rows)
         if table.patches and list(table.key) != list(key):
             raise ValueError(f"{name} is keyed by {list(table.key)}, not by {list(key)}")
         patches = [*table.patches, self._write(name, rows)]
         self.tables[name] = StoredTable(rows.schema.jsonValue(), table.parts, list(key), patches)
         if len(patches) >= MAX_PATCHES:
             self.compact(name)
+        return self._scan(self.tables[name], patches[-1:])
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends or upserts have left in small pieces."""

@@ -11,11 +11,10 @@ from studyloom.functions.predicates import all_of, has_text
 from studyloom.jobs.refresh import MASTER, number_new_master_rows, staged_tables
 from studyloom.jobs.staging import quarantine_of, stored_fills
 from studyloom.operators.cleaning import Cleaning, TableRules
-from studyloom.operators.joins import lookup
 from studyloom.operators.keys import latest_per_key
 from studyloom.plans.applications import name_opportunity, with_known_learner, with_stated_date
 from studyloom.plans.learner_rules import ACCOUNTS, APPLICATIONS
-from studyloom.plans.master import PARTNER_FLAGS, master_rows, match_partners
+from studyloom.plans.master import PARTNER_FLAGS, master_rows, match_partners, only_learners
 from studyloom.session import in_parallel
 from studyloom.sources.schemas import MASTER_SCHEMA
 from studyloom.sources.scratch import materialize
@@ -107,14 +106,9 @@ def _append_applications(draft: Draft, batch: DataFrame) -> None:
 
 
 def _append_matches(draft: Draft, applications: DataFrame) -> None:
-    """The learner tables are first cut down to the batch's applicants, to keep the joins small."""
     applicants = materialize(applications.select("enrollment_id").distinct())
-    stored = staged_tables(draft)
-    tables = stored._replace(
-        applications=applications,
-        accounts=lookup(stored.accounts, applicants, {"user_id": "enrollment_id"}, "left_semi"),
-        profiles=lookup(stored.profiles, applicants, {"learner_id": "enrollment_id"}, "left_semi"),
-    )
+    partners = only_learners(staged_tables(draft), applicants, "enrollment_id")
+    tables = partners._replace(applications=applications)
     complete = all_of(F.col(flag) for flag in PARTNER_FLAGS)
     shown = ["learner_id", "opportunity_id", "cohort_code", "apply_date", "status", *PARTNER_FLAGS]
     writes = [

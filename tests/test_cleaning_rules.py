@@ -115,6 +115,13 @@ def test_a_fill_that_is_too_long_rejects_the_rows_that_it_fills(spark, tmp_path)
     assert rows(campaigns.select("campaign_name", "outbound_clicks")) == [("Short", None)]
 
 
+def test_a_mean_that_outgrows_its_column_does_not_fail_the_load(spark, tmp_path):
+    greatest = "9" * 18 + "." + "9" * 10
+    reports = [report("ads", "", 1, 1, cpc) for cpc in (greatest, None)]
+    campaigns = Source(spark, write_source(tmp_path, raw_campaigns=reports)).campaigns()
+    assert rows(campaigns.select("cpc")) == [(None,), (Decimal(greatest),)]
+
+
 def test_every_rejected_row_is_quarantined_as_delivered_with_its_reason(spark, tmp_path):
     sizes = {
         "copied": ["1", " 1", "1"],
