@@ -29,7 +29,7 @@ def is_placeholder(text: Column, tokens: Sequence[str]) -> Column:
 
 def has_text(text: Column) -> Column:
     """Neither null nor empty; spaces count as text."""
-    return text.isNotNull() & (text != "")
+    return F.coalesce(text != "", F.lit(False))
 
 
 def matches(text: Column, pattern: str) -> Column:

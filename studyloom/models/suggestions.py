@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from studyloom.functions.arithmetic import ratio
 from studyloom.operators.joins import attach_statistics, lookup
 from studyloom.operators.ordering import top_rows
-from studyloom.operators.overlap import count_shared_members
+from studyloom.operators.overlap import collect_baskets, count_members, count_shared_members
 from studyloom.operators.projection import union_all
+from studyloom.operators.statistics import row_count
 from studyloom.plans.applications import in_catalogue, with_known_learner, with_stated_date
 from studyloom.sources.scratch import materialize
 
@@ -26,17 +27,16 @@ def recommend_opportunities(
     """
     rows = in_catalogue(with_known_learner(with_stated_date(applications)), opportunities)
     earlier = rows.where(F.col("apply_date") < cutoff)
-    choices = materialize(earlier.select("enrollment_id", "opportunity_id").distinct())
+    baskets = collect_baskets(earlier, "enrollment_id", "opportunity_id")
 
-    baskets = choices.groupBy("enrollment_id").agg(F.collect_set("opportunity_id").alias("own"))
-    audiences = F.explode(F.array_append("own", F.lit(None).cast("string"))).alias("audience")
-    consulted = lookup(
-        baskets.select("*", audiences), _rankings(choices), ["audience"], match_nulls=True
-    )
-    leaders = F.inline(F.slice("ranking", 1, F.size("own") + count))
+    audiences = F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("audience")
+    # Partitioned by learner now, so that the far more numerous candidates need no shuffle.
+    requests = baskets.repartition("enrollment_id").select("*", audiences)
+    consulted = lookup(requests, _rankings(baskets), ["audience"], match_nulls=True)
+    leaders = F.inline(F.slice("ranking", 1, F.size("items") + count))
     scores = (
-        consulted.select("enrollment_id", "own", leaders)
-        .where(~F.array_contains("own", F.col("opportunity_id")))
+        consulted.select("enrollment_id", "items", leaders)
+        .where(~F.array_contains("items", F.col("opportunity_id")))
         .groupBy("enrollment_id", "opportunity_id")
         .agg(F.max("score").alias("score"))
     )
@@ -45,25 +45,23 @@ def recommend_opportunities(
     return best.select("enrollment_id", "rank_no", "opportunity_id", "score")
 
 
-def _rankings(choices: DataFrame) -> DataFrame:
+def _rankings(baskets: DataFrame) -> DataFrame:
     """Rank the opportunities for the ``audience`` of each opportunity, and for everyone (null).
 
     A ranking is no longer than the catalogue.
     """
-    sizes = choices.groupBy("opportunity_id").agg(F.count("*").alias("learners"))
     both_ways = [
-        F.struct(F.col(own).alias("audience"), F.col(other).alias("opportunity_id"))
+        F.struct(F.col(own).alias("audience"), F.col(other).alias("item"))
         for own, other in (("item_a", "item_b"), ("item_b", "item_a"))
     ]
-    pairs = count_shared_members(choices, "enrollment_id", "opportunity_id")
-    pairs = pairs.select(F.inline(F.array(*both_ways)), "shared")
-    everyone = choices.agg(F.count_distinct("enrollment_id").alias("learners"))
+    pairs = count_shared_members(baskets).select(F.inline(F.array(*both_ways)), "shared")
     shares = union_all(
         [
-            lookup(pairs, sizes, {"audience": "opportunity_id"}),
-            attach_statistics(sizes.withColumnRenamed("learners", "shared"), everyone),
+            lookup(pairs, count_members(baskets, "learners"), {"audience": "item"}),
+            attach_statistics(count_members(baskets, "shared"), row_count(baskets, "learners")),
         ]
     )
-    entry = F.struct(ratio("shared", "learners").alias("score"), "opportunity_id")
+    score = ratio("shared", "learners").alias("score")
+    entry = F.struct(score, F.col("item").alias("opportunity_id"))
     ranking = F.sort_array(F.collect_list(entry), asc=False).alias("ranking")
     return materialize(shares.groupBy("audience").agg(ranking))

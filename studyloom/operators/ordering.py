@@ -68,9 +68,14 @@ def with_previous(
     """
     sliced = _grouped_slices(df, order, by).withColumn(name, value)
     last_value = F.last(name, ignorenulls=True)
+    valued_position = F.when(F.isnotnull(name), F.col(_POSITION))
+    # Only the group of a slice's first row can receive a value, and only its last value can go on.
+    ends = sliced.groupBy(_SLICE).agg(F.array(F.min(_POSITION), F.max(valued_position)).alias("at"))
+    end_positions = F.broadcast(ends.select(F.explode("at").alias(_POSITION)))
     hand_over = (
-        sliced.groupBy(_SLICE, _GROUP)
-        .agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_POSITION))).alias(name))
+        sliced.join(end_positions, _POSITION, "left_semi")
+        .groupBy(_SLICE, _GROUP)
+        .agg(F.max_by(name, valued_position).alias(name))
         .select(
             _SLICE,
             _GROUP,

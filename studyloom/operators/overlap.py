@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.sources.scratch import materialize
+
 # A basket is worked off in pieces that each pair this many of its items with all later ones.
 PIECE_SIZE = 16
 
 
-def count_shared_members(memberships: DataFrame, member: str, item: str) -> DataFrame:
-    """Count the members that have both ``item_a`` and the greater ``item_b``, in ``shared``.
+def collect_baskets(memberships: DataFrame, member: str, item: str) -> DataFrame:
+    """Shrink each member's rows to one sorted array of distinct ``items``, as a written table.
+
+    The catalogue bounds a basket, however many rows its member has.
+    """
+    items = F.sort_array(F.collect_set(item)).alias("items")
+    return materialize(memberships.groupBy(member).agg(items))
+
+
+def count_members(baskets: DataFrame, name: str) -> DataFrame:
+    """Count the baskets that hold each ``item``, in the column ``name``."""
+    items = baskets.select(F.explode("items").alias("item"))
+    return items.groupBy("item").agg(F.count("*").alias(name))
+
+
+def count_shared_members(baskets: DataFrame) -> DataFrame:
+    """Count the baskets that hold both ``item_a`` and the greater ``item_b``, in ``shared``.
 
-    Rows are never paired with each other. A member's rows shrink to one basket of distinct items,
-    which the catalogue bounds however active the member is, and equal baskets are counted once.
-    That same shuffle spreads the pieces of a long basket over many tasks. The combinations are
-    summed as they are produced, so no task sends more than the result holds.
+    Equal baskets are counted once, and the shuffle that merges them also spreads the pieces of a
+    long basket over many tasks. A basket's combinations are summed as they are produced, so no
+    task sends more than the result holds.
     """
-    baskets = memberships.groupBy(member).agg(F.sort_array(F.collect_set(item)).alias("items"))
     size = F.size("items")
     starts = F.explode(F.sequence(F.lit(1), size - 1, F.lit(PIECE_SIZE))).alias("start")
     pieces = (

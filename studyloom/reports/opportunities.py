@@ -16,10 +16,9 @@ from studyloom.functions.dates import (
 from studyloom.operators.filters import keep_not_null
 from studyloom.operators.joins import attach_statistics, lookup, with_totals
 from studyloom.operators.ordering import with_previous
-from studyloom.operators.overlap import count_shared_members
-from studyloom.operators.statistics import MEDIAN, exact_quantiles
+from studyloom.operators.overlap import collect_baskets, count_members, count_shared_members
+from studyloom.operators.statistics import MEDIAN, exact_quantiles, row_count
 from studyloom.plans.applications import in_catalogue, with_known_learner, with_stated_date
-from studyloom.sources.scratch import materialize
 
 QUARTILES = {
     "first_quartile": Fraction(1, 4),
@@ -85,12 +84,11 @@ def median_apply_date_by_opportunity(applications: DataFrame) -> DataFrame:
 def opportunity_pairs(applications: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Which opportunities attract the same learners; a lift above 1 is more than chance."""
     choices = in_catalogue(with_known_learner(applications), opportunities)
-    choices = materialize(choices.select("enrollment_id", "opportunity_id").distinct())
-    pairs = count_shared_members(choices, "enrollment_id", "opportunity_id")
+    baskets = collect_baskets(choices, "enrollment_id", "opportunity_id")
+    pairs = count_shared_members(baskets)
     for side in "ab":
-        audiences = choices.groupBy("opportunity_id").agg(F.count("*").alias(f"learners_{side}"))
-        pairs = lookup(pairs, audiences, {f"item_{side}": "opportunity_id"})
-    everyone = choices.agg(F.count_distinct("enrollment_id").alias("all_learners"))
+        pairs = lookup(pairs, count_members(baskets, f"learners_{side}"), {f"item_{side}": "item"})
+    everyone = row_count(baskets, "all_learners")
     observed = F.col("shared").cast("double") * F.col("all_learners")
     by_chance = F.col("learners_a").cast("double") * F.col("learners_b")
     return attach_statistics(pairs, everyone).select(

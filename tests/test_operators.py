@@ -195,7 +195,7 @@ def test_shared_members_are_complete_for_baskets_of_any_length(spark):
     expected = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
     memberships = [(member, item) for member, basket in enumerate(baskets) for item in basket * 2]
     df = frame(spark, memberships, "member int, item int")
-    shared = overlap.count_shared_members(df, "member", "item")
+    shared = overlap.count_shared_members(overlap.collect_baskets(df, "member", "item"))
     assert rows(shared) == in_order((*pair, count) for pair, count in expected.items())
 
 
