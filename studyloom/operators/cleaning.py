@@ -23,7 +23,7 @@ from studyloom.operators.imputation import (
 from studyloom.operators.joins import lookup
 from studyloom.operators.keys import check_primary_key, summarize_keys, undisputed_rows
 from studyloom.operators.projection import constant_row, named, with_pinned_columns
-from studyloom.sources.scratch import materialize
+from studyloom.sources.scratch import materialize, with_known_size
 
 SHARED_KEY = "shared key"
 SURPLUS_COPY = "surplus copy"
@@ -167,11 +167,10 @@ class Cleaning:
     def _split_by_key(self, key: str) -> Outcome:
         """Shuffle only the keys to find those that repeat, and compare only their rows.
 
-        Both steps are written, so that Spark can see how small they are and leave all other rows
-        where they were read.
+        Where those are few, Spark broadcasts them and leaves all other rows where they were read.
         """
         raw_keys = self._raw.select(self._key_of_raw_row.alias(key))
-        repeated = materialize(check_primary_key(raw_keys, [key]).select(key))
+        repeated = with_known_size(check_primary_key(raw_keys, [key]).select(key))
         rows = self.convertible()
         compared = materialize(summarize_keys(lookup(rows, repeated, [key], "left_semi"), key))
 

@@ -49,6 +49,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def with_known_size(df: DataFrame) -> DataFrame:
+    """Prepare the small side of a join: write it, unless Spark already expects it to be small.
+
+    Spark takes an aggregate to be as large as its input. By the time it knows better, it has
+    shuffled the other side of the join.
+    """
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df if estimate <= threshold else materialize(df)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

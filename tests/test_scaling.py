@@ -109,10 +109,12 @@ def test_row_numbers_stay_gapless_when_tasks_are_lost_and_rerun_in_another_order
     assert rows(numbered.drop("number")) == [row[1:] for row in expected]
 
 
-def test_a_keyed_load_shuffles_no_whole_rows(spark, sample_source):
+def test_a_keyed_load_too_large_to_broadcast_shuffles_no_whole_rows(spark, sample_source, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "16k"})
     raw = Source(spark, sample_source).raw("raw_profiles")
-    plan = final_plan(Cleaning(raw, PROFILES, fills={}).split().loaded)
-    assert "hashpartitioning" not in plan
+    loaded, _ = Cleaning(raw, PROFILES, PROFILES.fill_values(raw)).split()
+    assert "hashpartitioning" not in final_plan(loaded)
+    assert_matches_definition(loaded, sample_source, "clean_profiles")
 
 
 def test_the_rows_of_a_key_are_merged_before_the_shuffle(skewed):
