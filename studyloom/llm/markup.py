@@ -31,7 +31,7 @@ _ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Tags, roles and words in ids or classes by which markup declares that something is not the article.
+# Tags, and words in ids, classes or roles, by which markup declares what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
@@ -52,7 +52,7 @@ def digest(text: str, seed: int = 0) -> int:
 
 @dataclass
 class Element:
-    """A branch of a page. Elements of different pages with one ``path`` are one node of the site."""
+    """A branch of a page. Elements with one ``path`` are one node of their site's tree."""
 
     tag: str
     label: str

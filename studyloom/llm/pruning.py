@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from studyloom.llm.markup import Block, Page, digest
 
-# The weight of a node's children against its own presentation falls by this with each layout it has.
+# The weight of a node's children against its own presentation falls by this with each layout.
 _ATTENUATION = 0.9
 _MAX_LINKED_SHARE = 0.6
 _WITHOUT_DIGITS = str.maketrans("", "", "0123456789")

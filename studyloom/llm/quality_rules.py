@@ -87,7 +87,8 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, columns: Sequence[str]
     """The kept documents without their boilerplate lines: ``doc_id``, ``text`` and ``columns``."""
     rows = one_row_per_id(docs, *columns)
     changes = verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0))
-    changes = checkpoint(changes.select("doc_id", F.struct("kept", "removed_lines").alias("_change")))
+    change = F.struct("kept", "removed_lines").alias("_change")
+    changes = checkpoint(changes.select("doc_id", change))
     kept = rows.join(changes, "doc_id", "left").where(F.coalesce("_change.kept", F.lit(True)))
     cleaned = without_lines(F.col("text"), F.col("_change.removed_lines"))
     return kept.withColumn("text", cleaned).select(*rows.columns)

@@ -47,7 +47,7 @@ def odd_records():
         (7, "b " + prose(8, 90), "books"),
         (None, prose(9, 30), "web"),
         (-8, "\n".join(prose(line, 100) for line in range(100, 400)), "books"),
-        (2**62, "x" * 50_000 + "\x00 \U0001f600 y", "web"),
+        (2**62, "x" * 50_000 + "\x00 \U0001f600\u00a0y", "web"),
     ]
 
 

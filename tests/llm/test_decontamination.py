@@ -4,7 +4,14 @@ import pytest
 
 from studyloom.llm.corpus import read_table
 from studyloom.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpora import by_id, documents, identified, odd_records, prose, with_clashing_columns
+from tests.llm.corpora import (
+    by_id,
+    documents,
+    identified,
+    odd_records,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 ITEMS = "item_id long, text string"
@@ -24,7 +31,9 @@ def test_questions_and_answers_are_found_at_their_places_in_the_original(spark):
 
 def test_ten_words_of_a_long_item_hit_and_nine_do_not(spark):
     words = prose(1, 30).split()
-    docs = documents(spark, [(size, " ".join(["x", *words[7 : 7 + size], "y"])) for size in (9, 10, 15)])
+    docs = documents(
+        spark, [(size, " ".join(["x", *words[7 : 7 + size], "y"])) for size in (9, 10, 15)]
+    )
     hits = find_contamination(docs, frame(spark, [(1, " ".join(words))], ITEMS))
     assert {doc_id: row.n_hit for doc_id, row in by_id(hits).items()} == {9: 0, 10: 10, 15: 15}
     assert set(by_id(drop_contaminated(docs, hits))) == {9}
@@ -45,12 +54,17 @@ def test_a_benchmark_beyond_the_size_bound_gives_the_same_hits(spark, sample_sou
     [
         ([], {}),
         ([(1, None), (2, ""), (3, "?!")], {}),
-        ([(None, "Word"), (7, prose(5, 12)), (7, prose(5, 12))], {4: (1, []), 5: (12, ["7"]), 6: (12, ["7"])}),
+        (
+            [(None, "Word"), (7, prose(5, 12)), (7, prose(5, 12))],
+            {4: (1, []), 5: (12, ["7"]), 6: (12, ["7"])},
+        ),
     ],
 )
 def test_odd_rows_and_items(spark, odd_docs, no_docs, items, expected):
     benchmark = with_clashing_columns(frame(spark, items, ITEMS))
     hits = by_id(find_contamination(odd_docs, benchmark))
     assert set(hits) == set(identified(odd_records()))
-    assert {doc_id: (row.n_hit, row.item_ids) for doc_id, row in hits.items() if row.spans} == expected
+    assert {
+        doc_id: (row.n_hit, row.item_ids) for doc_id, row in hits.items() if row.spans
+    } == expected
     assert find_contamination(no_docs, benchmark).count() == 0

@@ -21,17 +21,25 @@ LEGAL = prose("legal", 150)
 
 # Only the first layout names its parts. The others can be understood only by comparing pages.
 LAYOUTS = {
-    "declared": """<header><h1>Site</h1></header><nav>{menu}</nav><div class="cookie-bar">{legal}</div>
-        <main><article><header><h1>{title}</h1></header>{body}<div class="ad">{other}</div></article>
+    "declared": """
+        <header><h1>Site</h1></header><nav>{menu}</nav><div class="cookie-bar">{legal}</div><main>
+        <article><header><h1>{title}</h1></header>{body}<div class="ad">{other}</div></article>
         <section id="comments"><article><p>{other}</p></article></section></main>
-        <aside><p>{other}</p></aside><form><label>Mail</label><input></form><footer>{legal}</footer>""",
-    "bare": """<div>{menu}</div><div><p>{legal}</p></div><div><h1>{title}</h1>{body}
-        <div>Tell your friends about page {number}</div></div><div><div><p>{other}</p></div></div>""",
-    "flat": """<p class="k1">{legal}</p><h1>{title}</h1>{body}<p>Thank you for reading.</p>
-        <div class="k2"><p>{legal}</p><div>{title}</div></div>""",
-    "split": """<form><div class="c1">{legal}</div><div id="post-{number}"><h1 class="c2">{title}</h1>
-        <div class="c3">{body}</div><ul><li><a href="/x">{other}</a></ul></div></form>""",
-    "table": """<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}<tr><td>{legal}</table>""",
+        <aside><p>{other}</p></aside><form><label>Mail</label><input></form><footer>{legal}</footer>
+    """,
+    "bare": """
+        <div>{menu}</div><div><p>{legal}</p></div><div><h1>{title}</h1>{body}
+        <div>Tell your friends about page {number}</div></div><div><div><p>{other}</p></div></div>
+    """,
+    "flat": """
+        <p class="k1">{legal}</p><h1>{title}</h1>{body}<p>Thank you for reading.</p>
+        <div class="k2"><p>{legal}</p><div>{title}</div></div>
+    """,
+    "split": """
+        <form><div class="c1">{legal}</div><div id="post-{number}"><h1 class="c2">{title}</h1>
+        <div class="c3">{body}</div><ul><li><a href="/x">{other}</a></ul></div></form>
+    """,
+    "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{other}<tr><td>{legal}</table>",
 }
 
 
@@ -48,7 +56,9 @@ def site(name, numbers):
 def assert_extracted(spark, cases):
     pages = with_clashing_columns(frame(spark, [page for page, _ in cases], PAGES))
     found = extract_main_text(pages.repartition(3)).collect()
-    assert sorted(map(tuple, found), key=repr) == sorted(((*page[:2], text) for page, text in cases), key=repr)
+    assert sorted(map(tuple, found), key=repr) == sorted(
+        ((*page[:2], text) for page, text in cases), key=repr
+    )
 
 
 def alone(markup):
@@ -73,11 +83,23 @@ def test_a_hot_site_with_a_mass_of_copies_without_broadcasts(spark, set_conf):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p>a&amp;b &lt;i&gt; &#233;&#x6587;&nbsp;\n c<p>un<b>bro</b>ken<br>next", ["a&b <i> é文 c", "unbroken", "next"]),
-        ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- c --><p title="a>b">kept', ["kept"]),
+        (
+            "<p>a&amp;b &lt;i&gt; &#233;&#x6587;&nbsp;\n c<p>un<b>bro</b>ken<br>next",
+            ["a&b <i> é文 c", "unbroken", "next"],
+        ),
+        (
+            '<title>t</title><script>x="</p>"</script><style>p{}</style><!--c--><p title="a>b">ok',
+            ["ok"],
+        ),
         ('<p>1 < 2<span hidden>no</span><span class="ad"><span>no</span>no</span>!', ["1 < 2!"]),
-        ('<article><h1><a href="/">Title</a></h1>Lead<ul><li>one<li>two</ul>End</article>Rest', ["Title", "Lead", "one", "two", "End"]),
-        ('<div class="has-sidebar"><h1>Title</h1><p>Some text</div><footer>f</footer>', ["Title", "Some text"]),
+        (
+            '<article><h1><a href="/">Title</a></h1>Lead<ul><li>one<li>two</ul>End</article>Rest',
+            ["Title", "Lead", "one", "two", "End"],
+        ),
+        (
+            '<div class="has-sidebar"><h1>Title</h1><p>Some text</div><footer>f</footer>',
+            ["Title", "Some text"],
+        ),
         ('<nav><a href="/">Home</a></nav><div class="ad">Buy</div><article></article>', []),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
@@ -86,7 +108,27 @@ def test_markup_becomes_blocks(markup, blocks):
     assert alone(markup) == blocks
 
 
-@given(st.lists(st.sampled_from([*"<>/\"'=&# a", "<p>", "</p>", "<td>", "<li>", "<h1>", "<![", "<!--", "<a href>", "<svg>", "<article>", "</div>", "<div>"])))
+@given(
+    st.lists(
+        st.sampled_from(
+            [
+                *"<>/\"'=&# a",
+                "<p>",
+                "</p>",
+                "<td>",
+                "<li>",
+                "<h1>",
+                "<![",
+                "<!--",
+                "<a href>",
+                "<svg>",
+                "<article>",
+                "</div>",
+                "<div>",
+            ]
+        )
+    )
+)
 def test_any_tag_soup_is_read(pieces):
     assert all(text == text.strip() != "" for text in alone("".join(pieces)))
 

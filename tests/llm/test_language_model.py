@@ -20,7 +20,9 @@ def phrases(seed):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_window_model(documents(spark, [(n, phrases(n)) for n in range(900)]).repartition(3), SMALL)
+    return train_window_model(
+        documents(spark, [(n, phrases(n)) for n in range(900)]).repartition(3), SMALL
+    )
 
 
 def test_held_out_words_are_predicted_from_both_sides(spark, model):
@@ -36,7 +38,9 @@ def test_a_score_is_the_sum_of_each_hidden_words_log_probability(spark, model):
     embeddings, hidden, hidden_bias, output, output_bias = SMALL.layers(model.weights)
     scored = by_id(score_documents(documents(spark, enumerate(texts)).coalesce(1), model))
     for doc_id, text in enumerate(texts):
-        tokens = model.vocabulary[language_model._tokens(language_model.Words([text.encode()]), SMALL)]
+        tokens = model.vocabulary[
+            language_model._tokens(language_model.Words([text.encode()]), SMALL)
+        ]
         padded, expected = [-1, -1, *tokens["row"], -1, -1], 0
         for at, token in enumerate(tokens):
             window = embeddings[padded[at : at + 2] + padded[at + 3 : at + 5]].reshape(-1, 1)
@@ -56,7 +60,9 @@ def test_the_gradient_is_the_slope_of_the_loss(model):
     contexts, classes = draw.integers(0, 100, (50, 4)), draw.integers(0, 96, 50)
 
     def loss(step):
-        *_, probabilities = language_model._forward(SMALL.layers(weights + step * direction), contexts)
+        *_, probabilities = language_model._forward(
+            SMALL.layers(weights + step * direction), contexts
+        )
         return -np.log(probabilities[classes, np.arange(50)]).sum()
 
     slope = language_model._gradient(SMALL.layers(weights), contexts, classes) @ direction
@@ -71,7 +77,9 @@ def test_every_sample_document_gets_a_finite_score(spark, sample_source):
 
 def test_odd_rows(odd_docs):
     scored = score_documents(odd_docs, train_window_model(odd_docs, SMALL)).collect()
-    assert sorted(row.n_tokens for row in scored) == sorted(len(words_of(row[1])) for row in odd_records())
+    assert sorted(row.n_tokens for row in scored) == sorted(
+        len(words_of(row[1])) for row in odd_records()
+    )
     assert {row[2:] for row in scored if row.doc_id in (1, 2, 3)} == {(0.0, None)}
 
 

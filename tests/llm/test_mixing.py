@@ -23,7 +23,9 @@ def test_weights_go_round_by_code_point_with_null_last(spark):
 
 def test_an_excess_is_reshared_until_no_source_is_over_its_ceiling(spark):
     # Of 1,000 words, "a" can give 30. That lifts "b" from 250 to 647, over its 300.
-    docs = documents(spark, [(1, prose(1, 10), "a"), (2, prose(2, 100), "b"), (3, prose(3, 890), "c")])
+    docs = documents(
+        spark, [(1, prose(1, 10), "a"), (2, prose(2, 100), "b"), (3, prose(3, 890), "c")]
+    )
     assert rows(plan_mix(docs, weights_of(spark, {"a": 5, "b": 2, "c": 1}))) == [
         (1, 10, 10, 30.0, 30),
         (2, 100, 100, 300.0, 300),
@@ -33,21 +35,24 @@ def test_an_excess_is_reshared_until_no_source_is_over_its_ceiling(spark):
 
 def test_a_source_that_spans_partitions_is_cut_once_at_its_budget(spark, many_partitions):
     sources = {n: "hot" if n % 4 else [None, "unlisted"][n // 4 % 2] for n in range(400)}
-    docs = documents(spark, [(n, prose(n, n % 17).replace(" ", "\n ", 1), sources[n]) for n in sources])
+    docs = documents(
+        spark, [(n, prose(n, n % 17).replace(" ", "\n ", 1), sources[n]) for n in sources]
+    )
     weights = weights_of(spark, {"hot": 2, None: 1})
     plan = plan_mix(docs, weights)
     planned = by_id(plan)
     total = sum(row.size for row in planned.values())
     budgets = {"hot": round(total * 2 / 3), None: round(total / 3)}
 
-    texts, mixed = dict(docs.select("doc_id", "text").collect()), take_mix(docs, plan, ["source"]).collect()
+    texts = dict(docs.select("doc_id", "text").collect())
+    mixed = take_mix(docs, plan, ["source"]).collect()
     words = Counter()
     for row in mixed:
         words[row.source] += len(words_of(row.text))
         assert texts[row.doc_id].startswith(row.text)
     assert words == budgets
     assert sum(row.text != texts[row.doc_id] for row in mixed) <= 2
-    assert {n for doc_id, n in Counter(row.doc_id for row in mixed).items() if not sources[doc_id]} == {2, 3}
+    assert set(Counter(row.doc_id for row in mixed if row.source is None).values()) == {2, 3}
     assert rows(plan_mix(docs.repartition(7), weights)) == rows(plan)
     assert rows(plan_mix(docs, weights, seed=1)) != rows(plan)
 

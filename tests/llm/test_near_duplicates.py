@@ -61,14 +61,18 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_lower_cased(spark):
 
 
 def test_a_crowd_of_similar_members_gives_one_link_each(spark):
-    members = spark.range(3000).select(F.lit(7).cast("long").alias("group"), F.col("id").alias("doc_id"))
+    members = spark.range(3000).select(
+        F.lit(7).cast("long").alias("group"), F.col("id").alias("doc_id")
+    )
     payloads = members.select("doc_id", F.lit(b"same").alias("payload"))
 
     def all_similar(block):
         assert len(block) < 200
         return np.ones((len(block), len(block)), bool)
 
-    links = link_members(members.withColumn("weight", F.lit(1)), payloads, all_similar, BlockSize(100))
+    links = link_members(
+        members.withColumn("weight", F.lit(1)), payloads, all_similar, BlockSize(100)
+    )
     assert rows(links) == [(doc_id, 0) for doc_id in range(1, 3000)]
 
 

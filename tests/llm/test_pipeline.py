@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from studyloom.llm.corpus import DOCUMENT_COLUMNS
 from tests.llm.corpora import documents, odd_records, prose, words_of, write_tables
 from tests.support import frame
 
@@ -34,15 +33,21 @@ def test_each_stage_takes_effect_and_the_run_chains_them(spark, source):
         docs = spark.createDataFrame(stage(spark, docs, source).toArrow())
         kept.append(docs.collect())
     clean = set(range(28))
-    assert [{row.doc_id for row in rows} - clean for rows in kept] == [{32, 33, 34}, {34}, set(), set()]
+    assert [{row.doc_id for row in rows} - clean for rows in kept] == [
+        {32, 33, 34}, {34}, set(), set()
+    ]
     assert {row.doc_id: row.text for row in kept[2]} == {n: prose(n, 100) for n in clean}
-    words = {name: sum(len(words_of(row.text)) for row in kept[3] if row.source == name) for name in "ab"}
+    words = {
+        name: sum(len(words_of(row.text)) for row in kept[3] if row.source == name) for name in "ab"
+    }
     assert words == {"a": 2000, "b": 800}
     assert all(row.n_chars == len(row.text) for row in kept[3])
 
     written = sorted(corpus_pipeline.run(spark, source).collect(), key=lambda row: row.start)
     assert [row.doc_id for row in written] == sorted(row.doc_id for row in kept[3])
-    assert [row.start for row in written] == [0, *(row.start + row.n_tokens for row in written[:-1])]
+    assert [row.start for row in written] == [
+        0, *(row.start + row.n_tokens for row in written[:-1])
+    ]
 
 
 @pytest.mark.parametrize(
@@ -58,5 +63,5 @@ def test_each_stage_takes_effect_and_the_run_chains_them(spark, source):
 def test_a_stage_copes_with_odd_rows_and_no_rows(spark, source, odd_docs, no_docs, stage, lost):
     result, nothing = stage(spark, odd_docs, source), stage(spark, no_docs, source)
     assert {row[0] for row in odd_records()} - {row.doc_id for row in result.collect()} == lost
-    assert stage is corpus_pipeline.write_tokens or result.dtypes == no_docs.select(*DOCUMENT_COLUMNS).dtypes
+    assert stage is corpus_pipeline.write_tokens or result.dtypes == no_docs.dtypes
     assert (nothing.dtypes, nothing.count()) == (result.dtypes, 0)

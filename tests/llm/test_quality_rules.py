@@ -13,7 +13,9 @@ def test_measures_of_one_text(spark):
 
 
 def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
-    records = [(n, f"{prose(n, 30)}\n{NOTICE.format(n)}\nend {prose(-n - 1, 3)}", "a") for n in range(4)]
+    records = [
+        (n, f"{prose(n, 30)}\n{NOTICE.format(n)}\nend {prose(-n - 1, 3)}", "a") for n in range(4)
+    ]
     records += [
         (4, f"  {NOTICE.upper()}!\n{prose(4, 14)}", "a"),
         (5, f"{NOTICE}\n{prose(5, 15)}", "a"),
@@ -51,7 +53,9 @@ def test_a_line_must_be_above_both_limits_and_copies_count_once(spark):
 def test_a_line_in_thousands_of_documents_goes_from_all(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = documents(spark, [(n, f"{NOTICE}\n{prose(n, 20)}") for n in range(3000)])
-    assert rows(judge_documents(docs).groupBy("kept", "removed_lines").count()) == [(True, [0], 3000)]
+    assert rows(judge_documents(docs).groupBy("kept", "removed_lines").count()) == [
+        (True, [0], 3000)
+    ]
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):

@@ -20,7 +20,7 @@ from studyloom.llm.token_files import OrcLayout, read_token_files, write_token_f
 from tests.llm.corpora import odd_records
 from tests.support import rows
 
-PIECES = [*" \n\t\r\x0b\x1c\x85  　'aZ9.é文\U0001f600", "'ll", "  ", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'aZ9.é文\U0001f600", "'ll", "  ", "<|endoftext|>"]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
@@ -51,22 +51,32 @@ def test_encoding_by_remembered_pieces_equals_encoding_whole_texts(name, monkeyp
     check()
 
 
-def test_the_sample_reads_back_with_its_places_and_checksums(spark, sample_source, tokenizer, many_partitions):
+def test_the_sample_reads_back_with_its_places_and_checksums(
+    spark, sample_source, tokenizer, many_partitions
+):
     expected, start = [], 0
     for row in pq.read_table(f"{sample_source}/documents.parquet").sort_by("doc_id").to_pylist():
         ids = ids_of(tokenizer, row["text"])
-        expected.append((row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        expected.append(
+            (row["doc_id"], start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        )
         start += len(ids)
     assert rows(token_file_contents(spark, sample_source)) == expected
 
 
-def test_odd_rows_are_all_written_in_order_for_any_orc_reader(spark, odd_docs, tokenizer, target, many_partitions):
+def test_odd_rows_are_all_written_in_order_for_any_orc_reader(
+    spark, odd_docs, tokenizer, target, many_partitions
+):
     write_token_files(odd_docs, target, tokenizer_file(), end_id=2)
     files = sorted(Path(target, "tokens").glob("*.orc"))
-    stored = [(row["doc_id"], row["ids"]) for file in files for row in orc.read_table(file).to_pylist()]
+    stored = [
+        (row["doc_id"], row["ids"]) for file in files for row in orc.read_table(file).to_pylist()
+    ]
     ids = [doc_id for doc_id, _ in stored]
     assert ids == [None, *sorted(ids[1:])]
-    assert sorted(tokenizer.decode(own[:-1]) for _, own in stored) == sorted(row[1] or "" for row in odd_records())
+    assert sorted(tokenizer.decode(own[:-1]) for _, own in stored) == sorted(
+        row[1] or "" for row in odd_records()
+    )
 
     sequence = [token for _, own in stored for token in own]
     read = read_token_files(spark, target).collect()
@@ -76,7 +86,9 @@ def test_odd_rows_are_all_written_in_order_for_any_orc_reader(spark, odd_docs, t
 
 def test_stripes_are_read_side_by_side_and_lookups_skip_row_groups(spark, target, set_conf):
     set_conf({"spark.sql.shuffle.partitions": "1", "spark.sql.files.maxPartitionBytes": "100k"})
-    docs = spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("text"))
+    docs = spark.range(0, 40_000, 2).select(
+        F.col("id").alias("doc_id"), F.md5(F.col("id").cast("string")).alias("text")
+    )
     write_token_files(docs, target, tokenizer_file(), 2, OrcLayout(stripe_bytes=100_000))
     (file,) = Path(target, "tokens").glob("*.orc")
     assert orc.ORCFile(file).nstripes > 2

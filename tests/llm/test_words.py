@@ -10,7 +10,7 @@ from studyloom.llm.words import Words, blocks
 from tests.llm.corpora import identified, odd_records
 from tests.support import rows
 
-TEXTS = st.lists(st.text("ab\x00é \t\n\x0b\x1c ", max_size=40).map(str.encode), max_size=6)
+TEXTS = st.lists(st.text("ab\x00é \t\n\x0b\x1c\u00a0", max_size=40).map(str.encode), max_size=6)
 
 
 @given(TEXTS, st.integers(1, 3), st.integers(0, 1))
