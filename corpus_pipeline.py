@@ -1,9 +1,9 @@
 """From raw documents to token files: filter, de-duplicate, decontaminate, mix and encode.
 
 Every stage takes the documents that the one before kept. All but the last return the columns of
-``documents``, and no others. Up to the mix, a row without an id is dropped and rows that share an id
-are one document. The mix repeats a document once per epoch, and the last stage writes every row. An
-empty table stays empty.
+``documents``, and no others. Up to the mix, a row without an id is dropped and rows that share an
+id are one document. The mix repeats a document once per epoch, and the last stage writes every row.
+An empty table stays empty.
 """
 
 from functools import partial
