@@ -1,9 +1,9 @@
 """Linking the similar members of groups of any size, without ever emitting all pairs.
 
-A group is cut into blocks of bounded size, and its least member, the leader, joins every block. A
-task compares all members of a block and reports only a spanning forest. That settles a crowd of
-near copies in linear time. The strays, which a block could not connect to the leader, then visit
-every block of their group, so no link is lost.
+A group is cut into blocks of bounded size. A task compares all members of a block and reports only
+a spanning forest. A small panel of the group's members joins every block, and from it all blocks
+elect the same leader. That settles a crowd of near copies in linear time. The strays, which a block
+could not connect to the leader, then visit every block of their group, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,6 +22,9 @@ Comparison = Callable[[list[bytes]], np.ndarray]
 
 _TILE = ["group", "block", "visit"]
 _ROWS_PER_BATCH = 10_000
+# A panel has about one member for every so many of a block.
+_MEMBERS_PER_SEAT = 16
+_FOREST = "group long, doc_id long, root long, stray boolean"
 
 
 @dataclass(frozen=True)
@@ -49,30 +52,32 @@ def link_members(
     # Groups with the very same members need to be worked on only once.
     groups = checkpoint(
         members.groupBy("group")
-        .agg(*size.totals(), F.min("doc_id").alias("leader"), checksum)
+        .agg(*size.totals(), F.min("doc_id").alias("least"), checksum)
         .where(F.col("n_rows") > 1)
-        .groupBy("n_rows", "n_blocks", "leader", "checksum")
+        .groupBy("n_rows", "n_blocks", "least", "checksum")
         .agg(F.min("group").alias("group"))
     )
     placed = checkpoint(
         join_totals(members, groups, "group", ["doc_id"])
         .join(payloads, "doc_id")
-        .select("group", "doc_id", "weight", "leader", "n_blocks", "payload")
+        .select("group", "doc_id", "weight", "least", "n_blocks", "payload")
     )
     own_block, all_blocks = _one_of("n_blocks"), _all_of("n_blocks")
-    visited = F.when(F.col("doc_id") == F.col("leader"), all_blocks).otherwise(F.array(own_block))
-    at_home = placed.withColumn("block", F.explode(visited)).withColumn("visit", F.lit(0))
+    is_split = F.col("n_blocks") > 1
+    drawn = F.xxhash64("group", "doc_id") % (_MEMBERS_PER_SEAT * F.col("n_blocks")) == 0
+    visited = F.when(F.col("panel"), all_blocks).otherwise(F.array(own_block))
+    at_home = (
+        placed.withColumn("panel", is_split & (drawn | (F.col("doc_id") == F.col("least"))))
+        .withColumn("block", F.explode(visited))
+        .withColumn("visit", F.lit(0))
+    )
     forests = checkpoint(_spanning_forests(at_home, similar))
-    links = forests.select("doc_id", "root")
-
-    split = placed.where(F.col("n_blocks") > 1)
-    if split.isEmpty():
-        return links
-    settled = forests.withColumnRenamed("root", "leader")
-    followers = split.where(F.col("doc_id") != F.col("leader"))
-    strays = checkpoint(followers.join(settled, ["group", "doc_id", "leader"], "left_anti"))
-    if strays.isEmpty():
+    links, unsettled = forests.select("doc_id", "root"), forests.where("stray")
+    if unsettled.count() == 0:
         return links
+
+    split = placed.where(is_split).withColumn("panel", F.lit(False))
+    strays = checkpoint(split.join(unsettled, ["group", "doc_id"], "left_semi"))
     parties = strays.groupBy("group").agg(*size.totals())
     visits = checkpoint(parties.withColumnRenamed("n_blocks", "visits"))
     hosts = join_totals(split, visits, "group", ["doc_id"]).withColumn("block", own_block)
@@ -98,23 +103,36 @@ def _spanning_forests(tiles: DataFrame, similar: Comparison) -> DataFrame:
         rows = (row for block in blocks(batches, "payload") for row in block.to_pylist())
         found = []
         for (group, *_), tile in groupby(rows, lambda row: [row[name] for name in _TILE]):
-            payloads = {row["doc_id"]: row["payload"] for row in tile}
-            ids = sorted(payloads)
-            roots = _roots(similar([payloads[doc_id] for doc_id in ids]))
-            found += [(group, ids[at], ids[root]) for at, root in enumerate(roots) if at != root]
+            found += [(group, *edge) for edge in _forest(tile, similar)]
             if len(found) >= _ROWS_PER_BATCH:
                 yield _as_batch(found)
                 found = []
         yield _as_batch(found)
 
-    arranged = tiles.select(*_TILE, "doc_id", "payload").repartition(*_TILE)
-    columns = "group long, doc_id long, root long"
-    return arranged.sortWithinPartitions(*_TILE).mapInArrow(link, columns)
+    arranged = tiles.select(*_TILE, "doc_id", "panel", "payload").repartition(*_TILE)
+    return arranged.sortWithinPartitions(*_TILE).mapInArrow(link, _FOREST)
+
 
+def _forest(tile: Iterator[dict], similar: Comparison) -> list[tuple[int, int, bool]]:
+    """The members that have a lesser root or are strays; without a panel there are no strays.
 
-def _as_batch(links: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    columns = np.array(links, np.int64).reshape(-1, 3).T
-    return pa.record_batch(list(columns), names=["group", "doc_id", "root"])
+    The leader is the panel's member that is similar to most of the others, so it is no outlier.
+    """
+    members = {row["doc_id"]: row for row in tile}
+    ids = sorted(members)
+    adjacent = similar([members[doc_id]["payload"] for doc_id in ids])
+    np.fill_diagonal(adjacent, True)
+    roots, strays = _roots(adjacent), np.zeros(len(ids), bool)
+    if panel := [at for at, doc_id in enumerate(ids) if members[doc_id]["panel"]]:
+        leader = panel[adjacent[np.ix_(panel, panel)].sum(axis=1).argmax()]
+        strays = roots != roots[leader]
+    reported = np.flatnonzero(strays | (roots != np.arange(len(ids))))
+    return [(ids[at], ids[roots[at]], strays[at]) for at in reported]
+
+
+def _as_batch(links: list[tuple]) -> pa.RecordBatch:
+    *ids, strays = np.array(links, np.int64).reshape(-1, 4).T
+    return pa.record_batch([*ids, strays > 0], names=["group", "doc_id", "root", "stray"])
 
 
 def _roots(adjacent: np.ndarray) -> np.ndarray:

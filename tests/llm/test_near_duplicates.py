@@ -4,7 +4,6 @@ import random
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from studyloom.llm.components import connected_components
 from studyloom.llm.linking import BlockSize, link_members
@@ -60,20 +59,19 @@ def test_the_threshold_is_inclusive_and_only_ascii_is_lower_cased(spark):
     assert set(by_id(drop_near_duplicates(docs))) == {0, 2, 3, 4, 6}
 
 
-def test_a_crowd_of_similar_members_gives_one_link_each(spark):
-    members = spark.range(3000).select(
-        F.lit(7).cast("long").alias("group"), F.col("id").alias("doc_id")
-    )
-    payloads = members.select("doc_id", F.lit(b"same").alias("payload"))
+def test_a_crowd_takes_linear_work_even_if_its_least_member_is_an_outsider(spark):
+    members = spark.range(3000).selectExpr("7L AS group", "id AS doc_id", "1 AS weight")
+    payloads = members.selectExpr("doc_id", "binary(if(doc_id = 0, 'other', 'same')) AS payload")
+    compared = spark.sparkContext.accumulator(0)
 
-    def all_similar(block):
+    def equal(block):
         assert len(block) < 200
-        return np.ones((len(block), len(block)), bool)
+        compared.add(len(block))
+        return np.equal.outer(block, block)
 
-    links = link_members(
-        members.withColumn("weight", F.lit(1)), payloads, all_similar, BlockSize(100)
-    )
-    assert rows(links) == [(doc_id, 0) for doc_id in range(1, 3000)]
+    links = link_members(members, payloads, equal, BlockSize(100))
+    assert rows(connected_components(links)) == [(doc_id, 1) for doc_id in range(2, 3000)]
+    assert compared.value < 3 * 3000
 
 
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
