@@ -6,6 +6,7 @@ id are one document. The mix repeats a document once per epoch, and the last sta
 An empty table stays empty.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from studyloom.llm.near_duplicates import drop_near_duplicates
 from studyloom.llm.quality_rules import apply_verdicts, judge_documents
 from studyloom.llm.queries import SOURCE_WEIGHTS, round_trip_tokens
 from studyloom.llm.steps import checkpoint, checkpoint_result
+from studyloom.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +44,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return _recounted(take_mix(docs, plan, DOCUMENT_COLUMNS))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the token files, and return each row's place, length and checksum as read from them."""
-    return round_trip_tokens(docs)
+    return round_trip_tokens(docs, output)
 
 
 STAGES = [
@@ -56,14 +60,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written as Parquet and read again by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each written as Parquet and read again by the next.
+
+    The token files go to the new folder ``output``. Without one, they last as long as the session.
+    """
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
     for _, stage in filters:
         docs = checkpoint_result(spark, partial(stage, spark, docs, sf_dir))
-    return checkpoint(last(spark, docs, sf_dir))
+    return checkpoint(last(spark, docs, sf_dir, output))
+
+
+def main() -> None:
+    """Run the pipeline from a shell or with ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.source, options.output)
+    documents, tokens = written.select(F.count("*"), F.sum("n_tokens")).first()
+    print(f"wrote {tokens or 0} tokens of {documents} documents to {options.output}")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
