@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from studyloom.llm.token_files import read_token_files
 from tests.llm.corpora import documents, odd_records, prose, words_of, write_tables
 from tests.support import frame
 
@@ -27,7 +28,7 @@ def source(spark, tmp_path_factory):
     )
 
 
-def test_each_stage_takes_effect_and_the_run_chains_them(spark, source):
+def test_each_stage_takes_effect_and_the_run_chains_them(spark, source, target):
     docs, kept = spark.read.parquet(f"{source}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = spark.createDataFrame(stage(spark, docs, source).toArrow())
@@ -43,7 +44,9 @@ def test_each_stage_takes_effect_and_the_run_chains_them(spark, source):
     assert words == {"a": 2000, "b": 800}
     assert all(row.n_chars == len(row.text) for row in kept[3])
 
-    written = sorted(corpus_pipeline.run(spark, source).collect(), key=lambda row: row.start)
+    reported = corpus_pipeline.run(spark, source, target)
+    written = read_token_files(spark, target).drop("ids").orderBy("start").collect()
+    assert reported.drop("ids_crc32").orderBy("start").collect() == written
     assert [row.doc_id for row in written] == sorted(row.doc_id for row in kept[3])
     assert [row.start for row in written] == [
         0, *(row.start + row.n_tokens for row in written[:-1])
