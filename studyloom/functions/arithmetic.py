@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_SCALE = 10
+# Two numbers of this many digits can be multiplied without overflow.
+_PART_DIGITS = 19
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
@@ -39,11 +41,23 @@ def exceeds_rate(
 ) -> Column:
     """Whether ``amount / count`` is above ``other_amount / other_count``, for positive counts.
 
-    The fractions are compared exactly, and as doubles only if a product outgrows 38 digits.
+    The fractions are cross-multiplied exactly, however large they are.
     """
-    left = F.try_multiply(money_units(amount), other_count)
-    right = F.try_multiply(money_units(other_amount), count)
-    return F.coalesce(left > right, ratio(amount, count) > ratio(other_amount, other_count))
+    return _long_product(amount, other_count) > _long_product(other_amount, count)
+
+
+def _long_product(amount: Column, count: Column) -> Column:
+    """An amount's units times a count, as a high and a low part, since it can exceed 38 digits."""
+
+    def split(number: Column, digits: int) -> tuple[Column, Column]:
+        base = F.lit(Decimal(10**digits))
+        low = F.pmod(number, base)
+        return ((number - low) / base).cast("decimal(20,0)"), low
+
+    high, low = split(amount.cast(f"decimal(38,{MONEY_SCALE})"), _PART_DIGITS - MONEY_SCALE)
+    carry, rest = split(money_units(low) * count, _PART_DIGITS)
+    total = (high * count + carry).cast("decimal(38,0)")
+    return F.when(total.isNotNull(), F.struct(total.alias("high"), rest.alias("low")))
 
 
 def _as_double(number: Column | str) -> Column:

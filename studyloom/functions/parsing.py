@@ -17,7 +17,13 @@ _INTEGER = r"[+-]?\d+"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_UTC_TIME = _ISO_DATE + r"T\d\d:\d\d:\d\d(?:\.\d{3})?Z"
-_ISO_INSTANT = _ISO_DATE + r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?"
+_USUAL_INSTANT = _ISO_DATE + r"(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?"
+_ANY_INSTANT = (
+    r"(?!0000)(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)"
+    r"(?:[T ](?<hour>\d\d)(?::?(?<minute>\d\d)(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    r"(?<offset>Z|[+-]\d\d(?::?\d\d)?)?)?"
+)
+_WALL_CLOCK = r"[+-]?\d{4,6}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6}0*)?)?)?"
 
 # The first and last millisecond of the years 1 to 9999.
 _FIRST_EPOCH_MILLI = -62_135_596_800_000
@@ -59,15 +65,23 @@ def parse_iso_timestamp(text: Column) -> Column:
     return F.when(matches(text, _ISO_UTC_TIME), text.try_cast("timestamp_ntz"))
 
 
+def parse_wall_clock(text: Column) -> Column:
+    """Read ``yyyy-mm-dd``, with or without a time of day, but with no zone."""
+    return F.when(matches(text, _WALL_CLOCK), text.try_cast("timestamp_ntz"))
+
+
 def parse_instant(text: Column) -> Column:
-    """Read an ISO 8601 date or date-time as an instant; without an offset it is in UTC.
+    """Read an ISO 8601 calendar date or date-time as an instant; without an offset it is in UTC.
 
+    It may be padded, lack its separators, end after the hour or minute, or have a decimal comma.
     The session's time zone must be UTC, which ``session.configure`` sees to.
     """
-    # Spark reads an offset only after the seconds, so they are supplied on a second attempt.
-    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0)
-    instant = F.coalesce(text.try_cast("timestamp"), with_seconds.try_cast("timestamp"))
-    return F.when(matches(text, _ISO_INSTANT), instant)
+    trimmed = F.trim(text)
+    usual_layout = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}0${offset}"
+    rewritten = F.regexp_replace(trimmed, rf"\A{_ANY_INSTANT}\z", usual_layout)
+    completed = F.regexp_replace(rewritten, "(?<=[T:])(?=[:.])", "00")
+    usual = F.when(matches(text, _USUAL_INSTANT), text)
+    return usual.when(matches(trimmed, _ANY_INSTANT), completed).try_cast("timestamp")
 
 
 def parse_epoch_millis(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "UNKNOWN"
 
-_SEPARATOR = r"[^\p{javaLetterOrDigit} ]"
+_LETTER = r"\p{javaLetterOrDigit}"
 _WORD_BREAK = "_ "
 _WHITESPACE_RUN = r"[ \t\r\n\u00a0]+"
 
@@ -33,12 +33,21 @@ def squeeze_whitespace(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters and digits: ``not_sent 2ND`` gives ``Not_Sent 2nd``.
 
-    Spark's ``initcap`` starts a word only after a space, so a break that ends in one is put behind
-    every other separator and taken out again. The text cannot imitate that break, since its own
-    underscores are separators too. This is twice as fast as transforming an array of words.
+    The first character is upper-cased, so ``ßeta`` gives ``SSeta``. Spark's ``initcap`` is twice
+    as fast but agrees only on ASCII. It starts a word only after a space, so a break that ends in
+    one is put behind every other separator and taken out again. The text cannot imitate that break,
+    since its own underscores are separators too.
     """
-    spaced = F.regexp_replace(text, _SEPARATOR, f"$0{_WORD_BREAK}")
-    return F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+
+    def recase(run: Column) -> Column:
+        capitalised = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        return F.when(run.rlike(_LETTER), capitalised).otherwise(run)
+
+    spaced = F.regexp_replace(text, f"[^{_LETTER} ]", f"$0{_WORD_BREAK}")
+    ascii_title = F.replace(F.initcap(spaced), F.lit(_WORD_BREAK))
+    runs = F.regexp_extract_all(text, F.lit(f"{_LETTER}+|[^{_LETTER}]+"), 0)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, ascii_title).otherwise(F.array_join(F.transform(runs, recase), ""))
 
 
 def extract_key(text: Column, separator: str = "#") -> Column:

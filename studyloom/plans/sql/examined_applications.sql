@@ -8,14 +8,14 @@ SELECT
     regexp_full_match(r.status, ' *|NULL') IS NOT FALSE AS status_filled,
     if(cohort_filled, NULL, trim(r.assigned_cohort, ' ')) AS stated_cohort,
     regexp_extract(
-        r.apply_date,
-        '^(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?'
+        regexp_replace(trim(r.apply_date, ' '), '^(\d{4})(\d\d)(\d\d)', '\1-\2-\3'),
+        '^(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3])(?::?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?)?'
             || '(?:Z|([+-]\d\d(?::?\d\d)?))?)?$',
-        ['day', 'clock', 'seconds', 'shift']
+        ['day', 'hours', 'minutes', 'seconds', 'shift']
     ) AS iso,
     if(iso['day'] > '0001', make_timestamp(epoch_us(try_cast(
-        iso['day'] || ' ' || if(iso['clock'] = '', '00:00', iso['clock'])
-            || if(iso['seconds'] = '', ':00', iso['seconds'])
+        iso['day'] || ' ' || lpad(iso['hours'], 2, '0') || ':' || lpad(iso['minutes'], 2, '0') || ':'
+            || if(iso['seconds'] = '', '00', replace(iso['seconds'], ',', '.'))
             || if(iso['shift'] = '', '+00', iso['shift'])
         AS TIMESTAMPTZ))), NULL) AS stated_date,
     if(regexp_full_match(r.status, ' *[+-]?\d+ *'), try_cast(r.status AS INT), NULL)

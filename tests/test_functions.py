@@ -28,6 +28,7 @@ CASES = {
             "not_delivering 2ND": "Not_Delivering 2nd",
             "don't miss E-MAIL": "Don'T Miss E-Mail",
             " ÉTÉ | набор ": " Été | Набор ",
+            "ßeta ǆungla ﬁn აბ ⓐⒷ": "SSeta Ǆungla FIn Აბ ⓐⒷ",
             "a_ b__c_": "A_ B__C_",
             "a\tb\nc$d\\e": "A\tB\nC$D\\E",
             "": "",
@@ -108,6 +109,13 @@ CASES = {
             "2024-02-01T10:00Z": time("2024-02-01 10:00"),
             "2024-02-01 10:00:00.000001": time("2024-02-01 10:00:00.000001"),
             "2024-02-01": time("2024-02-01"),
+            " 20240201 ": time("2024-02-01"),
+            "20240201T100000Z": time("2024-02-01 10:00"),
+            "2024-02-01T10:00:00,5Z": time("2024-02-01 10:00:00.5"),
+            "2024-02-01T10+02": time("2024-02-01 08:00"),
+            "2024-0201": None,
+            "20240230": None,
+            "2024-02-01\t": None,
             "2024-02-01T10:00:61Z": None,
             "2024-02-01 10:00:00 CET": None,
             "2024-02": None,
@@ -157,10 +165,13 @@ def test_tests_for_missing_values_are_never_null(spark, test, holds_for):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.text("aB1éЖ生 _-'\t$\\\U0001f600"), min_size=50))
+@given(st.lists(st.text("aB1éЖ生ßǆǅﬁა _-'\t$\\\U0001f600"), min_size=50))
 def test_title_case_capitalises_every_run_of_letters_and_digits(spark, values):
+    def capitalised(run):
+        return run[0].upper() + run[1:].lower()
+
     runs = re.compile(r"[^\W_]+")
-    expected = {value: runs.sub(lambda run: run[0].capitalize(), value) for value in values}
+    expected = {value: runs.sub(lambda run: capitalised(run[0]), value) for value in values}
     assert applied(spark, text.title_case, values) == expected
 
 
@@ -191,6 +202,19 @@ def test_rates_are_compared_beyond_the_precision_of_doubles(spark):
     assert applied(spark, above_usual, expected, "decimal(38,10)") == expected
 
 
+@pytest.mark.parametrize(("usual", "count"), [(9 * 10**18, 4 * 10**9), (-(10**27), 2**61)])
+def test_rates_are_exact_where_their_products_outgrow_a_decimal(spark, usual, count):
+    with localcontext(prec=60):
+        expected = {3 * usual + Decimal(nudge).scaleb(-10): nudge > 0 for nudge in (-1, 0, 1)}
+
+    def above_usual(amount):
+        counts = F.lit(3 * count), F.lit(count)
+        return arithmetic.exceeds_rate(amount, counts[0], F.lit(Decimal(usual)), counts[1])
+
+    expected[None] = None
+    assert applied(spark, above_usual, expected, "decimal(38,10)") == expected
+
+
 def test_calendar_periods(spark):
     sunday, monday = day("2024-12-29"), day("2024-12-30")
     assert applied(spark, dates.week_start, [sunday, monday], "date") == {
