@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import MONEY_SCALE, money_units
 from studyloom.functions.predicates import has_text
-from studyloom.operators.joins import lookup
 from studyloom.operators.profiling import count_faults
 from studyloom.operators.projection import union_all
+from studyloom.operators.skew import keys_to_salt, salted_lookup
 from studyloom.operators.statistics import value_counts
 from studyloom.plans.applications import (
     APPLICATION_COLUMNS,
@@ -46,7 +46,9 @@ def date_consistency_audit(
     """Per check: the cleaned rows that have both dates, and those with them in the wrong order."""
     created, applied = F.col("user_create_date"), F.col("apply_date").cast("timestamp_ntz")
     dated = with_applicant(with_stated_date(applications), accounts, "user_id", "left")
-    dated = lookup(dated, cohorts, {"assigned_cohort": "cohort_code"}, "left")
+    ends = cohorts.select(F.col("cohort_code").alias("assigned_cohort"), "end_date")
+    hot = keys_to_salt(applications, F.col("assigned_cohort"), ends)
+    dated = salted_lookup(dated, ends, "assigned_cohort", ["apply_date"], "left", hot)
     account_checks = {
         "modified_before_created": F.col("user_last_modified_date") < created,
         "born_after_signup": F.col("birthdate") > F.to_date(created),

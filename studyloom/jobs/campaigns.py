@@ -1,6 +1,6 @@
 """The campaign load: clean ad report rows and append them to the campaign table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,16 +40,12 @@ def append_campaigns(
         if load in draft.loads:
             return
         draft.loads[load] = 0
-    fills = CAMPAIGNS.fill_values(raw)
-    loaded, rejected = Cleaning(raw, CAMPAIGNS, fills).split()
-    writes = [
-        lambda: draft.append(quarantine_of(CAMPAIGN_TABLE), rejected),
-        lambda: draft.append(CAMPAIGN_TABLE, loaded),
-        lambda: store_fills(draft, CAMPAIGN_TABLE, fills),
-    ]
-    quarantined, *_ = in_parallel(draft.spark, writes)
-    if strict:
-        require_no_rejects({CAMPAIGN_TABLE: quarantined})
+    _write_load(draft, draft.append, raw, strict)
+
+
+def replace_campaigns(draft: Draft, raw: DataFrame, strict: bool = False) -> None:
+    """Make one load of ``raw`` the whole campaign table, and its rejects the whole quarantine."""
+    _write_load(draft, draft.replace, raw, strict)
 
 
 def publish_duplicates(spark: SparkSession, target: str) -> Version:
@@ -64,3 +60,18 @@ def audit_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
     filled_columns = list(CAMPAIGNS.statistics)
     figures = {stage: load_figures(rows, filled_columns) for stage, rows in stages.items()}
     return union_labelled(figures, "stage")
+
+
+def _write_load(
+    draft: Draft, write: Callable[[str, DataFrame], DataFrame], raw: DataFrame, strict: bool
+) -> None:
+    fills = CAMPAIGNS.fill_values(raw)
+    loaded, rejected = Cleaning(raw, CAMPAIGNS, fills).split()
+    writes = [
+        lambda: write(quarantine_of(CAMPAIGN_TABLE), rejected),
+        lambda: write(CAMPAIGN_TABLE, loaded),
+        lambda: store_fills(draft, CAMPAIGN_TABLE, fills),
+    ]
+    quarantined, *_ = in_parallel(draft.spark, writes)
+    if strict:
+        require_no_rejects({CAMPAIGN_TABLE: quarantined})

@@ -7,15 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studyloom.jobs.campaigns import CAMPAIGN_TABLE, append_campaigns
+from studyloom.jobs.campaigns import CAMPAIGN_TABLE, replace_campaigns
+from studyloom.jobs.exports import RESTATED_CAMPAIGNS
 from studyloom.jobs.refresh import MASTER, write_learner_tables
-from studyloom.operators.keys import fingerprint
 from studyloom.operators.projection import union_all
 from studyloom.operators.statistics import sum_or_zero
 from studyloom.reports.campaigns import campaign_cost_efficiency
 from studyloom.reports.cohorts import cohort_trend
 from studyloom.reports.learners import learner_kpis, learners_by_country
 from studyloom.session import in_parallel
+from studyloom.sources.schemas import RAW_CAMPAIGNS
 from studyloom.sources.tables import read_input
 from studyloom.sources.warehouse import Draft, Version, Warehouse
 
@@ -38,17 +39,21 @@ PAGES = (
 
 
 def publish_dashboard(
-    spark: SparkSession, source: str, target: str, strict: bool = False
+    spark: SparkSession, source: str, target: str, strict: bool = False, restated: bool = False
 ) -> Version:
     """Run both loads and write one extract per page; readers get all of it or none.
 
-    The campaign load is identified by its rows, so neither a restart nor a rerun appends it twice.
+    Every table is replaced, so the outcome depends on the source alone and never on earlier runs.
+    With ``restated``, the report rows are those that ``merge_restatements`` keeps in ``target``.
     """
-    campaigns = read_input(spark, source, "raw_campaigns")
     with Warehouse(spark, target).publish() as draft:
+        if restated:
+            campaigns = draft.read(RESTATED_CAMPAIGNS).select(*RAW_CAMPAIGNS.names)
+        else:
+            campaigns = read_input(spark, source, "raw_campaigns")
         loads = [
             lambda: write_learner_tables(draft, source, strict),
-            lambda: append_campaigns(draft, campaigns, strict, load_id=fingerprint(campaigns)),
+            lambda: replace_campaigns(draft, campaigns, strict),
         ]
         in_parallel(spark, loads)
         in_parallel(spark, [partial(_write_extract, draft, page) for page in PAGES])

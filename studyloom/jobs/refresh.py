@@ -9,13 +9,15 @@ from studyloom.operators.ordering import add_surrogate_key
 from studyloom.operators.projection import union_all, union_labelled
 from studyloom.operators.statistics import row_count, sum_or_zero
 from studyloom.plans.learner_rules import STAGING_RULES
-from studyloom.plans.master import MASTER_KEY, LearnerTables, master_rows
+from studyloom.plans.master import MASTER_KEY, LearnerTables, numbered_master
 from studyloom.sources.tables import read_input
 from studyloom.sources.warehouse import Draft, Version, Warehouse
 
 MASTER = "master"
 LEARNER_TABLES = (*STAGING_RULES, MASTER)
 
+_LAST_NUMBER = f"numbered:{MASTER}"
+
 
 def refresh_learners(
     spark: SparkSession, source: str, target: str, strict: bool = False
@@ -32,9 +34,8 @@ def refresh_learners(
 def write_learner_tables(draft: Draft, source: str, strict: bool = False) -> None:
     """Write the staging tables, then join and number their rows as the master."""
     stage_tables(draft, source, list(STAGING_RULES), strict)
-    # Time order within each file lets a date filter skip most of it, and needs no shuffle.
-    rows = master_rows(staged_tables(draft)).sortWithinPartitions("apply_date")
-    draft.replace(MASTER, add_surrogate_key(rows, MASTER_KEY))
+    draft.replace(MASTER, numbered_master(staged_tables(draft)))
+    draft.loads.pop(_LAST_NUMBER, None)
     require_primary_key(draft.read(MASTER), [MASTER_KEY])
 
 
@@ -43,10 +44,16 @@ def staged_tables(version: Version) -> LearnerTables:
     return LearnerTables(**{name: version.read(name) for name in STAGING_RULES})
 
 
-def number_new_master_rows(version: Version, rows: DataFrame) -> DataFrame:
-    """Give ``rows`` the row numbers that follow those of the stored master."""
-    last = version.read(MASTER).agg(F.max(MASTER_KEY)).first()[0]
-    return add_surrogate_key(rows, MASTER_KEY, first=(last or 0) + 1)
+def number_new_master_rows(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Give ``rows`` the row numbers that follow those of the stored master.
+
+    The last number is published with the draft. After a refresh it is the master's row count, which
+    Parquet knows without reading a column.
+    """
+    last = draft.loads[_LAST_NUMBER] if _LAST_NUMBER in draft.loads else draft.read(MASTER).count()
+    numbered = add_surrogate_key(rows, MASTER_KEY, first=last + 1)
+    draft.loads[_LAST_NUMBER] = last + numbered.count()
+    return numbered
 
 
 def account_for_rows(version: Version, source: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.operators.joins import lookup
+from studyloom.operators.skew import keys_to_salt, salted_lookup
 from studyloom.sources.scratch import materialize
 
 # Under one order of the nodes a star collapses in two passes; a new order breaks up slow chains.
@@ -19,7 +19,7 @@ def link_within_groups(rows: DataFrame, node: str, group: Sequence[str]) -> Data
     Each node is tied to the group's least one, which takes ``n - 1`` edges instead of all pairs.
     """
     hubs = rows.groupBy(*group).agg(F.min(node).alias("peer"), F.count("*").alias("members"))
-    edges = lookup(rows, hubs.where(F.col("members") > 1), group)
+    edges = salted_lookup(rows, hubs.where(F.col("members") > 1), group, spread_by=[node])
     return edges.select(F.col(node).alias("node"), "peer").where(F.col("node") != F.col("peer"))
 
 
@@ -36,7 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for number in itertools.count():
         merge = _first_neighbours(edges, seed=number // _PASSES_PER_ORDER)
         merges.append(merge)
-        edges = materialize(_both_ways(_relabel(_relabel(edges, "node", merge), "peer", merge)))
+        # Edges run both ways, so the same nodes are hot at either end.
+        hubs = keys_to_salt(edges, F.col("node"), merge)
+        for end in ("node", "peer"):
+            edges = _relabel(edges, end, merge, hubs)
+        edges = materialize(_both_ways(edges))
         if edges.isEmpty():
             break
     components = merges.pop()
@@ -66,7 +70,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return edges.groupBy("node").agg(F.min(F.least(*ends))["name"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    renames = merge.withColumnRenamed("component", "_merged")
-    merged = lookup(rows, renames, {column: "node"}, "left")
+def _relabel(
+    rows: DataFrame, column: str, merge: DataFrame, hot: Sequence | None = None
+) -> DataFrame:
+    renames = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
+    merged = salted_lookup(rows, renames, column, rows.columns, "left", hot)
     return merged.withColumn(column, F.coalesce("_merged", column)).drop("_merged")

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.operators.joins import attach_statistics, lookup
+from studyloom.operators.joins import attach_statistics
+from studyloom.operators.skew import keys_to_salt, salted_lookup
 
 Estimator = Callable[[Sequence[str]], DataFrame]
 
@@ -25,7 +26,8 @@ def with_backoff_estimate(
         candidate = f"_estimate_{number}"
         known = estimate_by(level).where(F.col("support") >= MIN_SUPPORT)
         estimates = known.select(*level, F.col("estimate").alias(candidate))
-        result = lookup(result, estimates, level, "left")
+        hot = keys_to_salt(rows, F.xxhash64(*level), estimates)
+        result = salted_lookup(result, estimates, level, rows.columns, "left", hot)
         candidates.append(candidate)
     result = attach_statistics(result, estimate_by([]).select("estimate"))
     return result.select(*rows.columns, F.coalesce(*candidates, "estimate").alias("estimate"))

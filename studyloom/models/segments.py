@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from studyloom.operators.joins import lookup
 from studyloom.operators.ordering import top_rows
+from studyloom.operators.skew import salted_lookup
 from studyloom.operators.statistics import value_counts
 from studyloom.sources.scratch import materialize
 
-MAX_ITERATIONS = 20
 # Iterating stops once it lowers the sum of squared distances by less than this share.
 TOLERANCE = 0.01
 
@@ -28,7 +28,7 @@ def learner_segments(master: DataFrame, segments: int = 6) -> DataFrame:
     learners = materialize(_category_mixes(master))
     mixes = materialize(value_counts(learners, ["mix"]))
     assigned = _seed_segments(mixes, segments)
-    for _ in range(MAX_ITERATIONS):
+    while True:
         scored = materialize(_distances_to_means(assigned, segments))
         cost, improved = scored.agg(_total(_own_distance()), _total(F.array_min("squares"))).first()
         if not cost or improved >= cost * (1 - TOLERANCE):
@@ -36,7 +36,7 @@ def learner_segments(master: DataFrame, segments: int = 6) -> DataFrame:
         nearest = F.array_position("squares", F.array_min("squares")) - 1
         assigned = scored.select("mix", "row_count", nearest.cast("int").alias("segment"))
     outcome = scored.select("mix", "segment", F.sqrt(_own_distance()).alias("distance"))
-    return lookup(learners, outcome, ["mix"]).drop("mix")
+    return salted_lookup(learners, outcome, ["mix"], spread_by=["learner_id"]).drop("mix")
 
 
 def _category_mixes(master: DataFrame) -> DataFrame:

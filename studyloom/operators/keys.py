@@ -26,10 +26,19 @@ def check_primary_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def require_primary_key(df: DataFrame, key: Sequence[str]) -> None:
-    """Raise ``PrimaryKeyError`` unless ``key`` identifies every row."""
-    violations = check_primary_key(df, key).count()
-    if violations:
-        raise PrimaryKeyError(f"{', '.join(key)} has {violations} null or repeated values")
+    """Raise ``PrimaryKeyError`` unless ``key`` identifies every row.
+
+    Row numbers are checked in bitmaps of 64 neighbours, which shuffles a few bits for each.
+    """
+    if [kind for _, kind in df.select(*key).dtypes] == ["bigint"]:
+        number = F.col(*key)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (number % 64).cast("int"))
+        surplus = (F.count("*") - F.bit_count(F.bit_or(bit))).alias("surplus")
+        violations = df.groupBy(F.shiftright(number, 6)).agg(surplus).where("NOT surplus <=> 0")
+    else:
+        violations = check_primary_key(df, key)
+    if not violations.isEmpty():
+        raise PrimaryKeyError(f"{', '.join(key)} has null or repeated values")
 
 
 def summarize_keys(df: DataFrame, key: str) -> DataFrame:
@@ -47,8 +56,20 @@ def summarize_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def undisputed_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row for each non-null key whose rows are all equal, which makes ``key`` a primary key."""
-    return summarize_keys(df, key).where("agree").select(key, "row.*").select(*df.columns)
+    """One row for each non-null key whose rows are all equal, which makes ``key`` a primary key.
+
+    Rows are compared by their digests, so columns that the reader does not use are not shuffled.
+    """
+    others = [column for column in df.columns if column != key]
+    agree = all_of(F.min(half) == F.max(half) for half in ("_digest.high", "_digest.low"))
+    return (
+        keep_not_null(df, key)
+        .withColumn("_digest", row_digest(others))
+        .groupBy(key)
+        .agg(agree.alias("_agree"), *(F.first(column).alias(column) for column in others))
+        .where("_agree")
+        .select(*df.columns)
+    )
 
 
 def duplicate_groups(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -87,9 +108,3 @@ def row_digest(columns: Sequence[str]) -> Column:
     # The hash skips nulls, so where they lie is hashed too.
     parts = [*columns, *(F.isnull(column) for column in columns)]
     return F.struct(*(F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")))
-
-
-def fingerprint(df: DataFrame) -> str:
-    """A short text that identifies a bag of rows, whatever their order or file layout."""
-    checksum = F.sum(row_digest(df.columns)["low"].cast("decimal(38,0)"))
-    return df.agg(F.concat_ws("/", F.count("*"), checksum)).first()[0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from studyloom.operators.joins import lookup
 from studyloom.operators.statistics import frequent_items
+from studyloom.sources.scratch import is_known_small
 
 # Only this many keys are salted. They are the most frequent; Spark still splits any others by size.
 MAX_HOT_KEYS = 100
@@ -26,36 +27,45 @@ def hot_keys(df: DataFrame, key: Column) -> list:
     """
     inspected, value = df.sample(_INSPECTED_SHARE, seed=0).select(key.alias("key")), F.col("key")
     leaders, rows = inspected.agg(frequent_items(value, MAX_HOT_KEYS), F.count("*")).first()
-    threshold = max(rows / _shuffle_partitions(df) / 2, MIN_HOT_ROWS * _INSPECTED_SHARE)
+    threshold = max(rows / shuffle_partitions(df) / 2, MIN_HOT_ROWS * _INSPECTED_SHARE)
     return [leader for leader, frequency in leaders if frequency > threshold]
 
 
+def keys_to_salt(facts: DataFrame, key: Column, table: DataFrame) -> list:
+    """The hot keys of ``facts``, or none if Spark is going to broadcast ``table`` anyway."""
+    return [] if is_known_small(table) else hot_keys(facts, key)
+
+
 def salted_lookup(
     facts: DataFrame,
     table: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
     hot: Sequence | None = None,
+    match_nulls: bool = False,
 ) -> DataFrame:
     """``lookup`` with the rows of each hot key spread over all partitions.
 
     Only the hot keys' rows of ``table`` are copied, and without hot keys nothing changes. A row's
     salt comes from its ``spread_by`` columns and its input partition, so copies spread too and a
     retried task salts alike. Unless ``hot`` is given, finding the keys takes a pass over ``facts``.
-    The result never depends on them.
+    The result never depends on them. A key of several columns is recognised by its hash.
     """
-    hot = hot_keys(facts, F.col(key)) if hot is None else hot
+    keys = [key] if isinstance(key, str) else list(key)
+    identity = F.col(key) if isinstance(key, str) else F.xxhash64(*keys)
+    hot = keys_to_salt(facts, identity, table) if hot is None else hot
     if not hot:
-        return lookup(facts, table, [key], how)
-    is_hot = F.isnull(key) | F.col(key).isin(*hot)
-    salts = _SALTS_PER_PARTITION * _shuffle_partitions(facts)
+        return lookup(facts, table, keys, how, match_nulls)
+    is_hot = identity.isNull() | identity.isin(*hot)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts)
     own_salt = F.pmod(F.hash(*spread_by, F.spark_partition_id()), F.lit(salts))
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     spread = facts.withColumn("_salt", F.when(is_hot, own_salt).otherwise(0))
     copied = table.withColumn("_salt", F.explode(all_salts))
-    return lookup(spread, copied, [key, "_salt"], how).drop("_salt")
+    return lookup(spread, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

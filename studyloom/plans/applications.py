@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.predicates import has_text
-from studyloom.operators.joins import lookup
 from studyloom.operators.skew import salted_lookup
 from studyloom.sources.schemas import RAW_APPLICATIONS
 
@@ -29,7 +28,8 @@ def name_opportunity(applications: DataFrame) -> DataFrame:
 def in_catalogue(applications: DataFrame, opportunities: DataFrame) -> DataFrame:
     """The applications to a listed opportunity, with its ``opportunity_id`` and ``category``."""
     catalogue = opportunities.select("opportunity_id", "category")
-    return lookup(name_opportunity(applications), catalogue, ["opportunity_id"])
+    keyed = name_opportunity(applications)
+    return salted_lookup(keyed, catalogue, "opportunity_id", spread_by=["apply_date"])
 
 
 def with_applicant(

@@ -2,17 +2,18 @@
 
 Keys match exactly, case and spaces included, and repeated applications stay repeated. The cohort
 and opportunity catalogues are usually small enough for Spark to broadcast. The learners never are,
-so that join is the one shuffle of the applications, and very active learners are salted in it.
+so that join is the one shuffle of the applications. Every join that shuffles salts its hot keys.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.operators.joins import lookup
-from studyloom.operators.skew import salted_lookup
+from studyloom.operators.ordering import add_surrogate_key
+from studyloom.operators.skew import keys_to_salt, salted_lookup
 from studyloom.sources.schemas import MASTER_SCHEMA
 
 MASTER_KEY = "index_no"
@@ -78,14 +79,14 @@ def join_applications(
 
 def join_cohorts(applications: DataFrame, cohorts: DataFrame, how: str = "inner") -> DataFrame:
     """Put the cohort beside each application, whose keys have been named."""
-    return lookup(applications, cohorts, ["cohort_code"], how)
+    return _join_catalogues(applications, {"cohort_code": cohorts}, how, applications)
 
 
 def join_opportunities(
     applications: DataFrame, opportunities: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Put the opportunity beside each application, whose keys have been named."""
-    return lookup(applications, opportunities, ["opportunity_id"], how)
+    return _join_catalogues(applications, {"opportunity_id": opportunities}, how, applications)
 
 
 def master_rows(tables: LearnerTables) -> DataFrame:
@@ -94,6 +95,20 @@ def master_rows(tables: LearnerTables) -> DataFrame:
     return _join_partners(learners, tables, "inner").select(*MASTER_COLUMNS)
 
 
+def numbered_master(tables: LearnerTables) -> DataFrame:
+    """The whole master. Numbering writes the rows, so the catalogues' columns come after it."""
+    learners = join_accounts(tables.profiles, tables.accounts)
+    rows = join_applications(learners, tables.applications, "inner", tables.busy_learners)
+    applications = name_application_keys(tables.applications)
+    matched = _join_catalogues(rows, _catalogues(tables), "left_semi", applications)
+    own_columns = [name for name in matched.columns if name in (*MASTER_COLUMNS, "opportunity_id")]
+    # Time order within each file lets a date filter skip most of it, and needs no shuffle.
+    in_time_order = matched.select(*own_columns).sortWithinPartitions("apply_date")
+    numbered = add_surrogate_key(in_time_order, MASTER_KEY)
+    complete = _join_catalogues(numbered, _catalogues(tables), "inner", numbered)
+    return complete.select(*MASTER_SCHEMA.names)
+
+
 def match_partners(tables: LearnerTables) -> DataFrame:
     """Every application with the partners that it has, and a flag for each of the four."""
     found = F.lit(True)
@@ -109,4 +124,19 @@ def match_partners(tables: LearnerTables) -> DataFrame:
 
 def _join_partners(learners: DataFrame, tables: LearnerTables, how: str) -> DataFrame:
     rows = join_applications(learners, tables.applications, how, tables.busy_learners)
-    return join_opportunities(join_cohorts(rows, tables.cohorts, how), tables.opportunities, how)
+    applications = name_application_keys(tables.applications)
+    return _join_catalogues(rows, _catalogues(tables), how, applications)
+
+
+def _catalogues(tables: LearnerTables) -> dict[str, DataFrame]:
+    return {"cohort_code": tables.cohorts, "opportunity_id": tables.opportunities}
+
+
+def _join_catalogues(
+    rows: DataFrame, catalogues: Mapping[str, DataFrame], how: str, applications: DataFrame
+) -> DataFrame:
+    """Hot keys are looked for in ``applications``, which are cheaper to read than joined rows."""
+    for key, catalogue in catalogues.items():
+        hot = keys_to_salt(applications, F.col(key), catalogue)
+        rows = salted_lookup(rows, catalogue, key, ["learner_id", "apply_date"], how, hot)
+    return rows

@@ -22,9 +22,19 @@ AGE_BANDS = ((0, 17), (18, 24), (25, 34), (35, 99))
 
 def learner_kpis(master: DataFrame) -> DataFrame:
     """The dashboard's headline figures, exact, in one row."""
-    return master.agg(
-        F.count("*").alias("applications"),
-        F.count_distinct("learner_id").alias("learners"),
+    of_learner, of_offer = ["country", "institution"], ["opportunity_name", "cohort_code"]
+    # Each distinct count multiplies its input, so the rows are first reduced to these combinations.
+    grains = [["learner_id", *of_learner], of_offer]
+    is_offer = F.grouping("learner_id") == 1
+    combinations = (
+        master.groupingSets(grains, "learner_id", *of_learner, *of_offer)
+        .agg(F.when(is_offer, F.count("*")).alias("applications"))
+        .groupBy(*of_learner, *of_offer)
+        .agg(*sums("applications"), F.count("learner_id").alias("learners"))
+    )
+    return combinations.agg(
+        sum_or_zero("applications").alias("applications"),
+        sum_or_zero("learners").alias("learners"),
         F.count_distinct("country").alias("countries"),
         F.count_distinct("opportunity_name").alias("opportunities"),
         F.count_distinct("institution").alias("institutions"),

@@ -55,9 +55,13 @@ def with_known_size(df: DataFrame) -> DataFrame:
     Spark takes an aggregate to be as large as its input. By the time it knows better, it has
     shuffled the other side of the join.
     """
+    return df if is_known_small(df) else materialize(df)
+
+
+def is_known_small(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within its limit for broadcasts."""
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df if estimate <= threshold else materialize(df)
+    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -47,8 +47,8 @@ class StoredTable:
 class Version:
     """One consistent state of all tables.
 
-    ``loads`` holds the last batch that each named load or stream has published, so that a repeated
-    one can be recognised.
+    ``loads`` holds how far each named load, stream or numbering has come, so that a later run can
+    recognise a repeat and carry on.
     """
 
     spark: SparkSession
@@ -99,15 +99,18 @@ class Draft(Version):
         """Add an empty table unless it exists."""
         self.tables.setdefault(name, StoredTable(schema.jsonValue()))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written."""
         self.tables[name] = StoredTable(rows.schema.jsonValue(), [self._write(name, rows)])
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, creating it if it is absent, and return them as written."""
-        table = self._accepting(name, rows)
-        parts = [*table.parts, self._write(name, rows)]
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), parts, table.key, table.patches)
+        if self._accepting(name, rows).patches:
+            # An earlier patch would hide the new rows that have one of its keys.
+            self.compact(name)
+        parts = [*self.tables[name].parts, self._write(name, rows)]
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), parts)
         return self._scan(self.tables[name], parts[-1:])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -143,12 +143,12 @@ def test_only_newer_versions_are_merged(spark):
     assert rows(winners) == newer
 
 
-def test_a_fingerprint_depends_on_the_rows_but_not_their_order(spark):
-    def of(*records):
-        return keys.fingerprint(frame(spark, records, "one int, two int"))
-
-    assert of((1, None), (2, 2)) == of((2, 2), (1, None))
-    assert len({of((1, None)), of((None, 1)), of((1, None), (1, None)), of()}) == 4
+@pytest.mark.parametrize("extra", [[-1], [63], [64], [None], [None, None]])
+def test_one_null_or_repeated_row_number_is_noticed(spark, extra):
+    numbers = [(number,) for number in [*range(-70, 200), 2**62]]
+    keys.require_primary_key(frame(spark, numbers, "id bigint"), ["id"])
+    with pytest.raises(keys.PrimaryKeyError):
+        keys.require_primary_key(frame(spark, numbers + [*zip(extra)], "id bigint"), ["id"])
 
 
 def test_conforming_casts_by_name_and_refuses_long_text(spark):
