@@ -1,136 +1,157 @@
 """Free-text institution answers, whose many spellings inflate the institution count."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import ratio
-from studyloom.functions.text import normalize_case, recode_values
+from studyloom.matching import institution_words as words
 from studyloom.matching.components import link_within_groups, with_component
 from studyloom.matching.spelling import CONTEXT, one_edit_groups
 from studyloom.operators.filters import keep_not_null
 from studyloom.operators.joins import lookup
 from studyloom.operators.ordering import add_surrogate_key
-from studyloom.operators.projection import union_all
+from studyloom.operators.skew import salted_lookup
 from studyloom.operators.statistics import most_frequent, sums
-from studyloom.plans.better_fills import NON_ANSWERS
 from studyloom.sources.scratch import materialize
 
 # Among shorter names, one edit is as likely to give another name as a typo.
 MIN_NAME_LENGTH = 10
 
-# Common short forms of the words in institution names.
-ABBREVIATIONS = {
-    "ACAD": "ACADEMY",
-    "AND": "&",
-    "COLL": "COLLEGE",
-    "INST": "INSTITUTE",
-    "POLY": "POLYTECHNIC",
-    "SAINT": "ST",
-    "SCH": "SCHOOL",
-    "TECH": "TECHNOLOGY",
-    "UNI": "UNIVERSITY",
-    "UNIV": "UNIVERSITY",
-}
-# An answer with more words than this, or that opens with one of these, is a sentence.
-MAX_NAME_WORDS = 8
-SENTENCE_OPENERS = ("AT", "CURRENTLY", "I", "IM", "MY", "STUDIED", "STUDYING")
-
 
 def institution_name_clusters(profiles: DataFrame) -> DataFrame:
     """Merge the names that chains of single-character typos connect, under the most used one."""
     named = profiles.where(F.col("institution") != "")
-    return _cluster_spellings(named.groupBy("institution").agg(F.count("*").alias("profiles")))
+    counted = named.groupBy("institution").agg(F.count("*").alias("profiles"))
+    return _cluster_spellings(counted).drop("name_id")
 
 
 def resolve_institutions(raw_profiles: DataFrame) -> DataFrame:
     """Map each distinct raw answer to the ``entity`` that it means, and say by which ``method``.
 
-    - ``name``: it is the entity's name, apart from case, punctuation and abbreviations.
-    - ``typo``: single-character edits lead from it to that name.
-    - ``mention``: it is a sentence that contains the name; the longest such name wins.
-    - ``initials``: it is the initials of a name that has most of the profiles with those initials.
-      ``confidence`` is that share, and 1 for the methods above.
+    - ``name``: it is the entity's name, of any length, apart from case, punctuation and
+      abbreviations.
+    - ``typo``: single-character edits that change no number lead from it to that name.
+    - ``mention``: it is prose around the name; the longest such name wins.
+    - ``initials``: it is the initials, with or without the small words, of a name that has most of
+      the profiles with those initials. ``confidence`` is that share, and 1 for the methods above.
     - ``ambiguous``, ``unresolved`` and ``no answer`` have no entity: initials without such a
-      majority, sentences that mention no known name, and placeholders.
+      majority, prose or bare words like "university" without a known name, and placeholders.
     """
     stated = keep_not_null(raw_profiles, "institution").withColumnRenamed("institution", "answer")
     answers = stated.groupBy("answer").agg(F.count("*").alias("profiles"))
-    answers = materialize(answers.withColumn("institution", _standard_form(F.col("answer"))))
-    form, no_answer = F.col("institution"), F.col("institution").isin(*NON_ANSWERS)
-    forms = answers.where(~no_answer).groupBy(form).agg(*sums("profiles"))
-
-    words = _words(form)
-    is_sentence = (F.size(words) > MAX_NAME_WORDS) | words[0].isin(*SENTENCE_OPENERS)
-    names = materialize(_cluster_spellings(forms.where(~is_sentence)))
-    readings = union_all([_read_names(names), _read_sentences(forms.where(is_sentence), names)])
-    method = F.coalesce("method", F.when(no_answer, "no answer").otherwise("unresolved"))
-    return lookup(answers, readings, ["institution"], "left").select(
+    answers = materialize(answers.withColumn("institution", words.standard_form(F.col("answer"))))
+    form = F.col("institution")
+    forms = answers.where(~words.is_no_answer(form)).groupBy(form).agg(*sums("profiles"))
+    forms = _cluster_spellings(forms.withColumn("numbers", words.numbers_in(form)), ["numbers"])
+    forms = materialize(forms.withColumn("is_name", words.could_be_name(form)))
+
+    mentions = materialize(_mentions(forms))
+    sentences = mentions.select(F.col("sentence_id").alias("name_id"))
+    names = materialize(forms.where("is_name").join(sentences, "name_id", "left_anti"))
+    readings = materialize(_read_names(names))
+    readings = readings.unionByName(_read_sentences(mentions, readings))
+    readings = materialize(readings.join(forms.select("name_id", "institution"), "name_id"))
+
+    unread = F.when(words.is_no_answer(form), "no answer").otherwise("unresolved")
+    return salted_lookup(answers, readings, "institution", ["answer"], "left").select(
         F.col("answer").alias("institution"),
         "profiles",
         "entity",
-        method.alias("method"),
+        F.coalesce("method", unread).alias("method"),
         "confidence",
     )
 
 
-def _cluster_spellings(counted: DataFrame) -> DataFrame:
+def _cluster_spellings(counted: DataFrame, alike_in: Sequence[str] = ()) -> DataFrame:
     names = add_surrogate_key(counted, "name_id")
     long_enough = names.where(F.length("institution") >= MIN_NAME_LENGTH)
-    groups = one_edit_groups(long_enough, "name_id", "institution")
-    edges = link_within_groups(groups, "name_id", CONTEXT)
-    members = materialize(with_component(names, "name_id", edges).drop("name_id"))
+    keyed = long_enough.withColumn("name", F.struct("name_id", *alike_in))
+    groups = one_edit_groups(keyed, "name", "institution").select("name.*", *CONTEXT)
+    edges = link_within_groups(groups, "name_id", [*CONTEXT, *alike_in])
+    members = materialize(with_component(names, "name_id", edges))
     clusters = members.groupBy("component").agg(
         most_frequent(F.col("institution"), "profiles").alias("canonical_name"),
         F.count("*").alias("cluster_names"),
         F.sum("profiles").alias("cluster_profiles"),
     )
-    return lookup(members, clusters, ["component"]).drop("component")
+    return salted_lookup(members, clusters, "component", ["name_id"]).drop("component")
 
 
 def _read_names(names: DataFrame) -> DataFrame:
-    """Resolve each short answer by its spelling, unless it is the initials of longer names."""
+    """Resolve each name by its spelling, unless it is the initials of longer names."""
     entity = F.col("canonical_name")
     entities = names.where((F.col("institution") == entity) & entity.contains(" "))
-    initials = F.array_join(F.transform(_words(entity), lambda word: F.substring(word, 1, 1)), "")
-    expansions = entities.groupBy(initials.alias("initials")).agg(
-        most_frequent(entity, "cluster_profiles").alias("expansion"),
-        ratio(F.max("cluster_profiles"), F.sum("cluster_profiles")).alias("share"),
+    expansions = (
+        entities.withColumn("initials", F.explode(words.initials_of(entity)))
+        .groupBy("initials")
+        .agg(
+            most_frequent(entity, "cluster_profiles").alias("expansion"),
+            ratio(F.max("cluster_profiles"), F.sum("cluster_profiles")).alias("share"),
+        )
     )
     spelt_out, clear = F.isnull("expansion"), F.col("share") > 0.5
     spelling = F.when(F.col("institution") == entity, "name").otherwise("typo")
     return lookup(names, expansions, {"institution": "initials"}, "left").select(
-        "institution",
+        "name_id",
         F.when(spelt_out, entity).when(clear, F.col("expansion")).alias("entity"),
         F.when(spelt_out, spelling).when(clear, "initials").otherwise("ambiguous").alias("method"),
         F.when(spelt_out, 1.0).when(clear, F.col("share")).alias("confidence"),
     )
 
 
-def _read_sentences(sentences: DataFrame, names: DataFrame) -> DataFrame:
-    """Look up every run of two or more words in each sentence among the known spellings."""
-    sentences = sentences.select("institution", F.sha2("institution", 256).alias("digest"))
-    words, start, length = F.col("words"), F.col("start"), F.col("length")
-    phrases = (
-        sentences.select("digest", _words(F.col("institution")).alias("words"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words))))
-        .withColumn("length", F.explode(F.sequence(F.lit(2), F.lit(MAX_NAME_WORDS))))
-        .where(start + length - 1 <= F.size(words))
-        .select("digest", length, F.array_join(F.slice(words, start, length), " ").alias("phrase"))
-    )
-    preference = F.struct(length, "cluster_profiles", "canonical_name")
-    mentions = lookup(phrases, names, {"phrase": "institution"}).groupBy("digest")
-    best = mentions.agg(F.max(preference)["canonical_name"].alias("entity"))
-    return sentences.join(best, "digest").select(
-        "institution", "entity", F.lit("mention").alias("method"), F.lit(1.0).alias("confidence")
-    )
+def _mentions(forms: DataFrame) -> DataFrame:
+    """Which answers are prose around which names.
 
+    An answer meets only the names whose rarest word it has, and is then searched for them.
+    """
+    form = F.col("institution")
+    uses = forms.withColumn("word", F.explode(F.array_distinct(words.words_of(form))))
+    frequencies = materialize(uses.groupBy("word").count())
+    rarest = (
+        salted_lookup(uses.where("is_name"), frequencies, "word", ["name_id"])
+        .groupBy("name_id")
+        .agg(F.min(F.struct("count", "word"))["word"].alias("word"))
+    )
+    wordy = forms.where(words.count_of((*words.PROSE, *words.LEAD_INS), form) > 0)
+    sentences = wordy.select(F.col("name_id").alias("sentence_id"), F.struct("*").alias("sentence"))
+    own_words = F.array_distinct(words.words_of(F.col("sentence.institution")))
+    probes = sentences.select("sentence_id", F.explode(own_words).alias("word"))
+    met = materialize(salted_lookup(probes, materialize(rarest), "word", ["sentence_id"]))
+    compared = salted_lookup(met, forms, "name_id", ["sentence_id"]).join(sentences, "sentence_id")
+    preference = F.struct(F.size(words.words_of(form)).alias("size"), "cluster_profiles", form)
+    return compared.where(_is_mention()).select("sentence_id", "name_id", preference.alias("rank"))
 
-def _standard_form(answer: Column) -> Column:
-    """Upper-case words without punctuation, with abbreviations in one agreed form."""
-    joined = F.regexp_replace(answer, r"['’]|(?<=\b\p{L})\.(?=\p{L}\b)", "")
-    words = _words(normalize_case(F.regexp_replace(joined, r"[^\p{L}\p{M}\p{Nd}&]+", " ")))
-    return F.array_join(F.transform(words, lambda word: recode_values(word, ABBREVIATIONS)), " ")
 
+def _is_mention() -> Column:
+    """Whether ``sentence`` holds the name, and is not itself a longer name of something else.
 
-def _words(text: Column) -> Column:
-    return F.split(text, " ")
+    One stray word of prose is too little to let a rare name absorb a better supported answer.
+    """
+    name, sentence = (
+        F.format_string(" %s ", text) for text in ("institution", "sentence.institution")
+    )
+    around = F.replace(sentence, name, F.lit(" "))
+    before = F.left(sentence, F.position(name, sentence))
+    introduced = before.rlike(rf" ({'|'.join(words.LEAD_INS)})( THE)? \z")
+    hinted = (words.count_of(words.PROSE, around) > 0) | (
+        introduced & (words.count_of(words.KINDS, before) == 0)
+    )
+    supported = F.col("cluster_profiles") >= F.col("sentence.cluster_profiles")
+    surely_prose = ~F.col("sentence.is_name") | (
+        hinted & words.has_only((*words.PROSE, *words.FILLERS), around)
+    )
+    # At the end of a name, "I" is a number.
+    numbered = F.col("sentence.is_name") & sentence.endswith(" I ")
+    return sentence.contains(name) & ~numbered & (surely_prose | (hinted & supported))
+
+
+def _read_sentences(mentions: DataFrame, readings: DataFrame) -> DataFrame:
+    known = salted_lookup(mentions, keep_not_null(readings, "entity"), "name_id", ["sentence_id"])
+    best = F.max(F.struct("rank", "entity", "confidence"))
+    return known.groupBy(F.col("sentence_id").alias("name_id")).agg(
+        best["entity"].alias("entity"),
+        F.lit("mention").alias("method"),
+        best["confidence"].alias("confidence"),
+    )

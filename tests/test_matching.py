@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -97,6 +97,77 @@ def test_answers_are_resolved_to_the_institution_that_they_mean(spark):
     assert [row[-1] for row in resolved if row[0] == "U.o.V."] == [pytest.approx(11 / 12)]
 
 
+def entities_of(spark, answers):
+    records = [(answer,) for answer, count in answers.items() for _ in range(count)]
+    resolved = resolve_institutions(frame(spark, records, "institution string"))
+    return dict(rows(resolved.select("institution", "entity")))
+
+
+def test_long_numbered_and_nested_names_stay_apart_and_are_found_in_prose(spark):
+    # The institutions are made up for the test.
+    royal = "The Royal Tarn College of Arts and Applied Sciences"
+    names = {
+        royal: 30,
+        "Veldra State University of Science and Technology North Campus": 50,
+        "State University": 1,
+        "I K Orin Technical University": 20,
+        "University of Vosk": 2,
+        "University of Vosk at Veldra": 1,
+        "Secondary School No 12": 9,
+        "Secondary School No 13": 1,
+        "Tessik Lyceum": 9,
+        "Tessik Lyceum I": 1,
+        "Tessik Lyceum II": 5,
+        "Tarn Institute of Technology": 3,
+        "Veldra": 1,
+    }
+    references = {
+        "Student at University of Vosk": "University of Vosk",
+        f"Evening classes at {royal}": royal,
+        f"I take evening classes at {royal} as my hobby": royal,
+        "Secondary Schol No 13": "Secondary School No 13",
+        "TIT": "Tarn Institute of Technology",
+        "TIoT": "Tarn Institute of Technology",
+        "I study at TIoT": "Tarn Institute of Technology",
+        "I study at Veldra": "Veldra",
+    }
+    junk = ["asdf", "xxxx", "123", "University", "Student", "I study at Nowhere College"]
+    entity = entities_of(spark, {**names, **dict.fromkeys([*references, *junk], 3)})
+    assert len({entity[name] for name in names} - {None}) == len(names)
+    assert {answer: entity[answer] for answer in references} == {
+        answer: entity[name] for answer, name in references.items()
+    }
+    assert {entity[answer] for answer in junk} == {None}
+
+
+def test_generated_answers_are_resolved_precisely_and_almost_completely(spark):
+    # The institutions are made up for the test.
+    pick, syllables = random.Random(9), "ka lo mir ne su tar vel dor bin os qua".split()
+    patterns = ["{} College", "University of {}", "{} Institute of Technology", "School No {n} {}"]
+    patterns.append("The Royal {} Academy of Arts and Applied Sciences South Campus")
+    truth, counts = {}, Counter()
+    for number in range(200):
+        place = "".join(pick.choices(syllables, k=5)).title()
+        name = patterns[number % len(patterns)].format(place, n=number)
+        cut = name.index(place) + pick.randrange(len(place))
+        variants = [
+            name.upper(),
+            name.replace("University", "Univ.").replace("Institute", "Inst"),
+            name[:cut] + "x" + name[cut + pick.randrange(2) :],
+            pick.choice(["I study at {}, evenings only", "Graduated from {}", "{} student"]),
+            "".join(word[0] for word in name.split()) if number % 20 == 4 else name,
+        ]
+        for answer in [name, name, *(variant.format(name) for variant in variants)]:
+            truth[answer] = name
+            counts[answer] += 1
+    entity = entities_of(spark, counts)
+    assert len({entity[name] for name in truth.values()}) == len(set(truth.values()))
+    others = [answer for answer, name in truth.items() if answer != name]
+    right = sum(entity[answer] == entity[truth[answer]] for answer in others)
+    assert right >= 0.99 * sum(entity[answer] is not None for answer in others)
+    assert right >= 0.98 * len(others)
+
+
 @pytest.mark.parametrize("source", ["sample_source", "awkward_source", "empty_source"])
 def test_every_answer_is_resolved_once(spark, request, source):
     folder = request.getfixturevalue(source)
