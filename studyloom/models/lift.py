@@ -1,4 +1,4 @@
-"""An estimate of the sign-ups and applications that advertising caused.
+"""An estimate of the sign-ups and applications that each campaign caused.
 
 No record ties a learner to an ad, so the effect can only be read from timing. Advertising and
 demand both follow growth and the academic calendar, and a plain correlation would credit all of
@@ -6,80 +6,163 @@ that to the ads. Days are therefore compared only with the same weekdays of the
 an observational estimate: anything else that moves with the ads from week to week still biases it.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import ratio
 from studyloom.functions.dates import month_start
 from studyloom.operators.filters import keep_not_null
-from studyloom.operators.joins import attach_statistics
+from studyloom.operators.joins import attach_statistics, lookup
 from studyloom.operators.projection import union_all
+from studyloom.operators.skew import salted_lookup
 from studyloom.operators.statistics import sum_or_zero, sums
 from studyloom.plans.applications import with_stated_date
 from studyloom.sources.scratch import materialize
 
 OUTCOMES = ("signups", "applications")
-# The share of a click's effect that shows on its own day and on each of the following ones.
-CARRY_OVER = (0.5, 0.25, 0.125, 0.0625, 0.0625)
+# A click may act on its own day and on the following ones, this many in all, in any proportion.
+EFFECT_DAYS = 7
 # Half the width of a 95% interval, in standard errors.
 MARGIN_ERRORS = 1.96
 
+_LAGS = tuple(f"clicks_{delay}" for delay in range(EFFECT_DAYS))
+
 
 def campaign_lift_on_applications(
     campaigns: DataFrame, accounts: DataFrame, applications: DataFrame
 ) -> DataFrame:
     """Per campaign: the extra sign-ups and applications that its clicks are estimated to cause.
 
-    One effect per click is fitted for all campaigns. Each estimate comes with the margin of its
-    95% interval, and ``cost_per_extra_application`` is null unless that interval lies above zero.
+    Each outcome is regressed on the campaign's recent clicks, with those of all other campaigns as
+    a control. Where a campaign's own days say little, its effect per click is drawn towards that of
+    all clicks, and its margin widens to how much campaigns differ. Margins are those of 95%
+    intervals, and ``cost_per_extra_application`` is null unless its interval lies above zero.
     """
     figures = sums("amount_spent", "outbound_clicks")
     report_day = F.to_date("reporting_starts").alias("day")
     campaign_days = materialize(campaigns.groupBy("campaign_name", report_day).agg(*figures))
-    effects = _effects_per_click(_daily_series(campaign_days, accounts, applications))
+    recent = materialize(_recent_clicks(campaign_days))
+    own, pooled = _effects_per_click(recent, _daily_deviations(recent, accounts, applications))
 
     totals = campaign_days.groupBy("campaign_name").agg(*figures)
-    scaled = {name: F.col(name) * F.col("outbound_clicks") for name in effects.columns}
-    proven = F.col("extra_applications") > F.abs("extra_applications_margin")
+    estimates = lookup(totals, own, ["campaign_name"], "left", match_nulls=True)
+    lifts = attach_statistics(estimates, pooled).select(
+        *totals.columns, *(figure for outcome in OUTCOMES for figure in _shrunken_lift(outcome))
+    )
+    proven = F.col("extra_applications") > F.col("extra_applications_margin")
     cost = F.when(proven, ratio("amount_spent", "extra_applications"))
-    estimates = attach_statistics(totals, effects).withColumns(scaled)
-    return estimates.withColumn("cost_per_extra_application", cost)
+    return lifts.withColumn("cost_per_extra_application", cost)
 
 
-def _daily_series(
-    campaign_days: DataFrame, accounts: DataFrame, applications: DataFrame
-) -> DataFrame:
-    """The ``exposure`` to clicks and the outcomes of every day in the months that have any."""
-    carried = F.posexplode(F.lit(list(CARRY_OVER))).alias("delay", "weight")
-    exposure = campaign_days.select("*", carried).select(
-        F.date_add("day", "delay").alias("day"),
-        (F.col("outbound_clicks") * F.col("weight")).alias("exposure"),
+def _recent_clicks(campaign_days: DataFrame) -> DataFrame:
+    """Per campaign and day: its clicks on that day and on each of the days before."""
+    delays = F.explode(F.sequence(F.lit(0), F.lit(EFFECT_DAYS - 1))).alias("delay")
+    by_delay = (
+        sum_or_zero(F.when(F.col("delay") == delay, F.col("outbound_clicks"))).alias(name)
+        for delay, name in enumerate(_LAGS)
     )
+    dated = keep_not_null(campaign_days, "day").select("*", delays)
+    return dated.groupBy("campaign_name", F.date_add("day", "delay").alias("day")).agg(*by_delay)
+
+
+def _daily_deviations(recent: DataFrame, accounts: DataFrame, applications: DataFrame) -> DataFrame:
+    """For every day of the months with any event: how far its totals are from those of its peers.
+
+    Its ``peers`` are the days of its ``cell``, which is one weekday of one month. Days before the
+    first or after the last recorded outcome are left out, since their outcomes are unknown, not 0.
+    """
     signups = accounts.select(F.to_date("user_create_date").alias("day"), F.lit(1).alias("signups"))
     applied = with_stated_date(applications).select(
         F.to_date("apply_date").alias("day"), F.lit(1).alias("applications")
     )
-    totals = [sum_or_zero(name).alias(name) for name in ("exposure", *OUTCOMES)]
-    events = keep_not_null(union_all([exposure, signups, applied]), "day")
+    series = (*_LAGS, *OUTCOMES)
+    totals = [sum_or_zero(name).alias(name) for name in series]
+    events = keep_not_null(union_all([recent, signups, applied]), "day")
     busy_days = materialize(events.groupBy("day").agg(*totals))
     months = busy_days.select(month_start("day").alias("month")).distinct()
     all_days = months.select(F.explode(F.sequence("month", F.last_day("month"))).alias("day"))
-    return union_all([busy_days, all_days]).groupBy("day").agg(*totals)
+    recorded = busy_days.where(F.greatest(*OUTCOMES) > 0)
+    first, last = (recorded.select(end("day")).scalar() for end in (F.min, F.max))
+    days = union_all([busy_days, all_days]).groupBy("day").agg(*totals)
+    days = days.where(F.col("day").between(first, last))
+
+    cell = F.unix_date(month_start("day")) + F.dayofweek("day")
+    alike = Window.partitionBy("cell")
+    deviations = F.array(*(F.col(name) - F.avg(name).over(alike) for name in series))
+    columns = ["day", "cell", F.count("*").over(alike).alias("peers"), deviations.alias("totals")]
+    return materialize(days.withColumn("cell", cell).select(*columns))
+
 
+def _effects_per_click(recent: DataFrame, days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each campaign's own effects with their variances, and one row of the pooled ones.
 
-def _effects_per_click(days: DataFrame) -> DataFrame:
-    """Regress each outcome on exposure, with a fixed effect for each weekday of each month."""
-    alike = Window.partitionBy(month_start("day"), F.dayofweek("day"))
-    deviations = days.select(
-        *((F.col(name) - F.avg(name).over(alike)).alias(name) for name in ("exposure", *OUTCOMES)),
-        (1 - 1 / F.count("*").over(alike)).alias("freedom"),
+    All campaigns share the products of the daily totals, so a campaign's regression needs only the
+    days on which it had recent clicks: one row for each.
+    """
+    lags, size = EFFECT_DAYS, EFFECT_DAYS + len(OUTCOMES)
+    total = F.col("totals")
+    products = F.array(*(sum_or_zero(total[i] * total[j]) for i, j in np.ndindex(size, size)))
+    products, freedom = days.select(products, sum_or_zero(1 - 1 / F.col("peers"))).first()
+    shared = np.reshape(products, (size, size))
+    names = [f"{figure}_{outcome}" for figure in ("effect", "variance") for outcome in OUTCOMES]
+
+    # Nested, so that they are sent to the executors by value and those need not have this package.
+    def regress(products: np.ndarray) -> list[float | None]:
+        """The summed coefficients of the first ``lags`` columns; None if the data cannot tell."""
+        inputs = len(products) - len(OUTCOMES)
+        gram, moments = products[:inputs, :inputs], products[:inputs, inputs:]
+        inverse, own = np.linalg.pinv(gram, 1e-11, hermitian=True), np.arange(inputs) < lags
+        spare_days = freedom - np.trace(inverse @ gram)
+        if spare_days < 1 or not np.allclose(gram @ inverse @ own, own, atol=1e-3):
+            return [None] * len(names)
+        slopes = inverse @ moments
+        residual = np.abs(np.diag(products[inputs:, inputs:] - moments.T @ slopes))
+        return [*map(float, own @ slopes), *map(float, own @ inverse @ own * residual / spare_days)]
+
+    def fit_campaign(table: pa.Table) -> pa.Table:
+        own = np.column_stack([table[name] for name in _LAGS]).astype(float)
+        totals = table["totals"].combine_chunks().flatten().to_numpy().reshape(-1, size)
+        cells, cell = np.unique(table["cell"], return_inverse=True)
+        cell_sums = np.zeros((len(cells), lags))
+        np.add.at(cell_sums, cell, own / np.sqrt(table["peers"].to_numpy())[:, None])
+        own_products, mixed = own.T @ own - cell_sums.T @ cell_sums, own.T @ totals
+        # The clicks of the other campaigns are the totals less the campaign's own.
+        to_others = np.eye(lags + size)
+        to_others[lags : 2 * lags, :lags] = -np.eye(lags)
+        products = to_others @ np.block([[own_products, mixed], [mixed.T, shared]]) @ to_others.T
+        figures = [pa.array([figure], pa.float64()) for figure in regress(products)]
+        return pa.table([table["campaign_name"][:1], *figures], names=["campaign_name", *names])
+
+    columns = ", ".join(["campaign_name string", *(f"{name} double" for name in names)])
+    campaign_days = salted_lookup(recent, days, "day", spread_by=["campaign_name"])
+    own = materialize(campaign_days.groupBy("campaign_name").applyInArrow(fit_campaign, columns))
+    pooled = dict(zip(names, regress(shared), strict=True))
+    return own, own.agg(*(figure for outcome in OUTCOMES for figure in _prior(outcome, pooled)))
+
+
+def _prior(outcome: str, pooled: dict[str, float | None]) -> tuple[Column, Column]:
+    """The pooled effect, and the variance of the campaigns' true effects around it.
+
+    That variance is what their estimates show beyond their errors. It is taken to be at least so
+    large that a campaign without evidence of its own may well have no effect.
+    """
+    mean, error = (
+        F.lit(pooled[f"{figure}_{outcome}"]).cast("double") for figure in ("effect", "variance")
     )
-    figures = (figure for outcome in OUTCOMES for figure in _slope_and_margin(outcome))
-    return deviations.agg(*figures)
+    precision = ratio(F.lit(1), f"variance_{outcome}")
+    excess = F.sum((F.col(f"effect_{outcome}") - mean) ** 2 * precision - 1)
+    spread = F.greatest(ratio(excess, F.sum(precision)), mean * mean + error)
+    return mean.alias(f"pooled_{outcome}"), spread.alias(f"spread_{outcome}")
 
 
-def _slope_and_margin(outcome: str) -> tuple[Column, Column]:
-    slope, spread = F.regr_slope(outcome, "exposure"), F.regr_sxx(outcome, "exposure")
-    residual = F.abs(F.regr_syy(outcome, "exposure") - slope * slope * spread)
-    error = F.sqrt(ratio(residual, (F.sum("freedom") - 1) * spread))
-    return slope.alias(f"extra_{outcome}"), (MARGIN_ERRORS * error).alias(f"extra_{outcome}_margin")
+def _shrunken_lift(outcome: str) -> tuple[Column, Column]:
+    own, variance, pooled, spread = (
+        F.col(f"{figure}_{outcome}") for figure in ("effect", "variance", "pooled", "spread")
+    )
+    clicks = F.col("outbound_clicks")
+    trust = F.coalesce(ratio(spread, spread + variance), F.lit(0.0))
+    effect = pooled + trust * (F.coalesce(own, pooled) - pooled)
+    margin = MARGIN_ERRORS * F.sqrt(spread * (1 - trust)) * F.abs(clicks)
+    return (effect * clicks).alias(f"extra_{outcome}"), margin.alias(f"extra_{outcome}_margin")

@@ -2,18 +2,24 @@
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import ratio
 from studyloom.operators.joins import attach_statistics, lookup
-from studyloom.operators.ordering import top_rows
+from studyloom.operators.ordering import running_total, top_rows
 from studyloom.operators.overlap import collect_baskets, count_members, count_shared_members
 from studyloom.operators.projection import union_all
+from studyloom.operators.skew import keys_to_salt, salted_lookup, shuffle_partitions
 from studyloom.operators.statistics import row_count
 from studyloom.plans.applications import in_catalogue, with_known_learner, with_stated_date
 from studyloom.sources.scratch import materialize
 
+# The audience of all learners. No listed opportunity has a blank id.
+_EVERYONE = ""
+# How much deeper into a ranking each further look goes.
+_DEEPENING = 16
+
 
 def recommend_opportunities(
     applications: DataFrame, opportunities: DataFrame, cutoff: datetime.date, count: int = 5
@@ -21,47 +27,72 @@ def recommend_opportunities(
     """Suggest ``count`` new opportunities to each learner who applied before ``cutoff``.
 
     An opportunity's score is the greatest share that it has among the applicants of any of the
-    learner's own opportunities, or among all learners. A learner with ``n`` opportunities can have
-    at most ``n`` of them at the top of any such ranking, so its first ``n + count`` entries are
-    sure to hold the best suggestions, and learners are never scored against the whole catalogue.
+    learner's own opportunities, or among all learners. The best are therefore among the first
+    ``count`` new ones in each of those rankings. Learners with equal baskets are scored once.
     """
     rows = in_catalogue(with_known_learner(with_stated_date(applications)), opportunities)
     earlier = rows.where(F.col("apply_date") < cutoff)
-    baskets = collect_baskets(earlier, "enrollment_id", "opportunity_id")
-
-    audiences = F.explode(F.array_append("items", F.lit(None).cast("string"))).alias("audience")
-    # Partitioned by learner now, so that the far more numerous candidates need no shuffle.
-    requests = baskets.repartition("enrollment_id").select("*", audiences)
-    consulted = lookup(requests, _rankings(baskets), ["audience"], match_nulls=True)
-    leaders = F.inline(F.slice("ranking", 1, F.size("items") + count))
-    scores = (
-        consulted.select("enrollment_id", "items", leaders)
-        .where(~F.array_contains("items", F.col("opportunity_id")))
-        .groupBy("enrollment_id", "opportunity_id")
-        .agg(F.max("score").alias("score"))
-    )
-    best_first = [F.desc("score"), F.desc("opportunity_id")]
-    best = top_rows(scores, best_first, count, by=["enrollment_id"])
-    return best.select("enrollment_id", "rank_no", "opportunity_id", "score")
+    learners = collect_baskets(earlier, "enrollment_id", "opportunity_id")
+    learners = learners.withColumn("basket", F.md5(F.to_json("items")))
+    owned = materialize(learners.select("basket", F.explode("items").alias("item")).distinct())
 
+    candidates = _leading_new_items(owned, _rankings(learners), count)
+    scores = candidates.groupBy("basket", "item").agg(F.max("score").alias("score"))
+    best = materialize(top_rows(scores, _best_first(), count, by=["basket"]))
+    suggested = salted_lookup(learners.drop("items"), best, "basket", spread_by=["enrollment_id"])
+    suggested = suggested.withColumnRenamed("item", "opportunity_id")
+    return suggested.select("enrollment_id", "rank_no", "opportunity_id", "score")
 
-def _rankings(baskets: DataFrame) -> DataFrame:
-    """Rank the opportunities for the ``audience`` of each opportunity, and for everyone (null).
 
-    A ranking is no longer than the catalogue.
+def read_rankings(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each request its audience's ``entries``; one basket's requests go to all tasks."""
+    spread = requests.repartition(shuffle_partitions(requests), "basket", "audience")
+    hot = keys_to_salt(requests, F.col("audience"), entries)
+    return salted_lookup(spread, entries, "audience", ["basket"], hot=hot)
+
+
+def _leading_new_items(owned: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
+    """At least the first ``count`` items that a basket lacks, from each ranking that it consults.
+
+    Most requests find them among the first few entries. Only the others look deeper.
     """
+    audience = F.explode(F.array("item", F.lit(_EVERYONE))).alias("audience")
+    requests = owned.select("basket", audience, F.lit(count).alias("wanted")).distinct()
+    found, seen, depth = [], 0, 2 * count
+    longest = rankings.agg(F.max("place")).first()[0] or 0
+    while True:
+        entries = rankings.where(F.col("place").between(seen + 1, depth))
+        new = read_rankings(requests, entries).join(owned, ["basket", "item"], "left_anti")
+        found.append(materialize(new.select("basket", "audience", "item", "score")))
+        if depth >= longest:
+            return union_all(found)
+        gains = found[-1].groupBy("basket", "audience").count()
+        progress = requests.join(gains, ["basket", "audience"], "left")
+        wanted = (F.col("wanted") - F.coalesce("count", F.lit(0))).alias("wanted")
+        requests = materialize(progress.select("basket", "audience", wanted).where("wanted > 0"))
+        seen, depth = depth, depth * _DEEPENING
+
+
+def _rankings(baskets: DataFrame) -> DataFrame:
+    """The ``place`` and ``score`` of each ``item`` for the ``audience`` of each other item."""
     both_ways = [
         F.struct(F.col(own).alias("audience"), F.col(other).alias("item"))
         for own, other in (("item_a", "item_b"), ("item_b", "item_a"))
     ]
     pairs = count_shared_members(baskets).select(F.inline(F.array(*both_ways)), "shared")
+    overall = attach_statistics(count_members(baskets, "shared"), row_count(baskets, "learners"))
     shares = union_all(
         [
             lookup(pairs, count_members(baskets, "learners"), {"audience": "item"}),
-            attach_statistics(count_members(baskets, "shared"), row_count(baskets, "learners")),
+            overall.withColumn("audience", F.lit(_EVERYONE)),
         ]
     )
     score = ratio("shared", "learners").alias("score")
-    entry = F.struct(score, F.col("item").alias("opportunity_id"))
-    ranking = F.sort_array(F.collect_list(entry), asc=False).alias("ranking")
-    return materialize(shares.groupBy("audience").agg(ranking))
+    scored = materialize(shares.select("audience", "item", score, F.lit(1).alias("entries")))
+    ranked = running_total(scored, "entries", _best_first(), by=["audience"])
+    place = (F.col("total_before") + 1).alias("place")
+    return materialize(ranked.select("audience", "item", "score", place))
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("score"), F.desc("item")]

@@ -16,6 +16,7 @@ from studyloom.models.lift import campaign_lift_on_applications
 from studyloom.models.predictions import predict_application_status, predict_landing_page_views
 from studyloom.models.queries import FORECAST_CUTOFF, TRAINING_CUTOFF
 from studyloom.models.segments import learner_segments
+from studyloom.models.suggestions import recommend_opportunities
 from studyloom.plans.source import Source
 from tests.support import assert_same_rows, frame, in_order, rows, run_sql, select_from
 
@@ -216,3 +217,46 @@ def test_lift_finds_a_planted_effect_and_is_not_misled_by_the_season(spark):
     assert abs(lift.extra_applications - planted) < lift.extra_applications_margin
     assert abs(lift.extra_signups) < lift.extra_signups_margin
     assert lift.cost_per_extra_application == pytest.approx(7300 / planted, rel=0.1)
+
+
+def test_lift_tells_an_effective_campaign_from_a_useless_and_a_thin_one(spark):
+    pick, start = random.Random(8), datetime.datetime(2023, 1, 1)
+    reports, applied, effective = [("thin", start, Decimal(1), 3)], [], []
+    for number in range(730):
+        day, season = start + datetime.timedelta(days=number), 1 + number // 91 % 4
+        effective.append(50 * season + pick.randrange(200))
+        # The useless campaign runs hardest on the same days as the effective one.
+        useless = effective[-1] // 2 + pick.randrange(200)
+        reports += [("good", day, Decimal(10), effective[-1]), ("idle", day, Decimal(10), useless)]
+        recent = zip(reversed(effective), (0, 0.1, 0.2, 0.3, 0.3, 0.1), strict=False)
+        exposure = sum(clicks * weight for clicks, weight in recent)
+        applied += [(day, False)] * round(day.month + 0.1 * exposure + pick.randrange(5))
+    columns = "reporting_starts timestamp_ntz, amount_spent decimal(28,10), outbound_clicks int"
+    good, idle, thin = sorted(
+        campaign_lift_on_applications(
+            frame(spark, reports, f"campaign_name string, {columns}"),
+            frame(spark, [], "user_create_date timestamp_ntz"),
+            frame(spark, applied, "apply_date timestamp_ntz, date_filled boolean"),
+        ).collect()
+    )
+    planted = 0.1 * good.outbound_clicks
+    assert abs(good.extra_applications - planted) < good.extra_applications_margin < 0.2 * planted
+    assert abs(idle.extra_applications) < idle.extra_applications_margin < 0.2 * planted
+    assert abs(thin.extra_applications) < thin.extra_applications_margin
+    assert good.cost_per_extra_application == pytest.approx(7300 / planted, rel=0.1)
+    assert idle.cost_per_extra_application is thin.cost_per_extra_application is None
+
+
+def test_a_learner_who_has_nearly_everything_gets_what_is_left(spark):
+    items = [f"O{number:03}" for number in range(300)]
+    chosen = {"keen": items[3:], "other": items[:4], "third": items[2:4]}
+    applied = datetime.datetime(2024, 1, 1)
+    records = [(learner, item, applied, False) for learner, own in chosen.items() for item in own]
+    columns = "enrollment_id string, learner_id string, apply_date timestamp, date_filled boolean"
+    catalogue = frame(spark, zip(items, items), "opportunity_id string, category string")
+    result = recommend_opportunities(frame(spark, records, columns), catalogue, TRAINING_CUTOFF)
+    assert rows(result.where("enrollment_id = 'keen'")) == [
+        ("keen", 1, "O002", 2 / 3),
+        ("keen", 2, "O001", 1 / 3),
+        ("keen", 3, "O000", 1 / 3),
+    ]
