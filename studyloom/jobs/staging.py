@@ -1,17 +1,19 @@
 """Load raw learner tables into typed, keyed staging tables.
 
 Beside each table ``<name>`` lie ``<name>_quarantine``, the rows that were rejected and why, and
-``<name>_fills``, the values that filled its gaps, which later merges and streams use too.
+``<name>_fills``, the values that filled its gaps, which later merges and streams use too. A
+table without a key also lists the files that it came from, so that no stream adds them again.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studyloom.operators.cleaning import Cleaning
 from studyloom.operators.imputation import FillValues
-from studyloom.operators.joins import as_literals
+from studyloom.operators.joins import as_literals, lookup
 from studyloom.operators.projection import constant_row, named, union_labelled
 from studyloom.operators.statistics import sum_or_zero, sums
 from studyloom.plans.learner_rules import STAGING_RULES
@@ -19,6 +21,8 @@ from studyloom.session import in_parallel
 from studyloom.sources.tables import read_input
 from studyloom.sources.warehouse import Draft, Version, Warehouse
 
+_SOURCE_FILE = "source_file"
+
 
 class RejectedRowsError(RuntimeError):
     """A strict load met rows that it would have to reject, and published nothing."""
@@ -87,6 +91,18 @@ def stored_fills(version: Version, table: str) -> FillValues:
     return as_literals(version.read(f"{table}_fills"))
 
 
+def with_source_file(raw: DataFrame) -> DataFrame:
+    """Note on each row of a table or stream which file it was read from."""
+    return raw.withColumn(_SOURCE_FILE, F.input_file_name())
+
+
+def not_yet_staged(version: Version, table: str, rows: DataFrame) -> DataFrame:
+    """The rows, given ``with_source_file``, whose files the table's last full load did not read."""
+    if f"{table}_files" in version:
+        rows = lookup(rows, version.read(f"{table}_files"), [_SOURCE_FILE], "left_anti")
+    return rows.drop(_SOURCE_FILE)
+
+
 def _stage_table(draft: Draft, source: str, table: str) -> None:
     raw, rules = read_input(draft.spark, source, f"raw_{table}"), STAGING_RULES[table]
     fills = rules.fill_values(raw)
@@ -96,4 +112,7 @@ def _stage_table(draft: Draft, source: str, table: str) -> None:
         lambda: draft.replace(quarantine_of(table), rejected),
         lambda: store_fills(draft, table, fills),
     ]
+    if not rules.key:
+        files = with_source_file(raw).select(_SOURCE_FILE).distinct()
+        writes.append(lambda: draft.replace(f"{table}_files", files))
     in_parallel(draft.spark, writes)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from studyloom.session import configure
 from studyloom.sources.files import Folder
 from studyloom.sources.schemas import INPUT_SCHEMAS
-from studyloom.sources.warehouse import Warehouse
+from studyloom.sources.warehouse import MissingTableError, Warehouse
 
 
 def scan_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -28,7 +28,9 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, source: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """Read one input table of a source folder as a stream of its files."""
+    """Read one input table of a source folder as a stream of its files; it must exist."""
+    if f"{name}.parquet" not in Folder(spark, source):
+        raise MissingTableError(f"there is no {name}.parquet in {source} to stream from")
     reader = configure(spark).readStream.schema(INPUT_SCHEMAS[name])
     # The file source refuses a plain path to a single file, but takes a glob that matches it.
     pattern = f"{source}/{{{name}}}.parquet"

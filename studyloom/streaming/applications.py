@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from studyloom.functions.dates import epoch_micros
 from studyloom.functions.predicates import all_of, has_text
 from studyloom.jobs.refresh import MASTER, number_new_master_rows, staged_tables
-from studyloom.jobs.staging import quarantine_of, stored_fills
+from studyloom.jobs.staging import not_yet_staged, quarantine_of, stored_fills, with_source_file
 from studyloom.operators.cleaning import Cleaning, TableRules
 from studyloom.operators.keys import latest_per_key
 from studyloom.plans.applications import name_opportunity, with_known_learner, with_stated_date
 from studyloom.plans.learner_rules import ACCOUNTS, APPLICATIONS
-from studyloom.plans.master import PARTNER_FLAGS, master_rows, match_partners, only_learners
+from studyloom.plans.master import MASTER_COLUMNS, PARTNER_FLAGS, match_partners, only_learners
 from studyloom.session import in_parallel
 from studyloom.sources.schemas import MASTER_SCHEMA
 from studyloom.sources.scratch import materialize
@@ -33,12 +33,11 @@ def append_master_rows(
     """Add arriving applications to their staging table and, where they match, to the master.
 
     The warehouse must hold the other four staging tables and the applications' fills. Every batch
-    sees their newest version. Rejected and unmatched applications go to side tables. Applications
-    have no key, so the stream must carry only those that the last refresh did not load.
+    sees their newest version. Rejected and unmatched applications go to side tables. Files that the
+    last refresh has read are skipped, so refreshes and the stream can share one source.
     """
-    return publish_batches(
-        raw_applications, target, MASTER, _append_applications, MASTER_SCHEMA, every=every
-    )
+    rows = with_source_file(raw_applications)
+    return publish_batches(rows, target, MASTER, _append_applications, MASTER_SCHEMA, every=every)
 
 
 def keep_current_applications(
@@ -62,42 +61,57 @@ def match_early_applications(
     every: str | None = None,
     within: datetime.timedelta = datetime.timedelta(days=7),
     max_delay: str | None = None,
+    salts: int = 8,
 ) -> StreamingQuery:
     """Append each distinct application made ``within`` its learner's sign-up, whichever came first.
 
     By default both sides are remembered for good. A ``max_delay`` such as ``"90 days"`` bounds the
-    state instead, at the price of ignoring rows that arrive later than that.
+    state instead, at the price of ignoring rows that arrive later than that. Each sign-up is
+    remembered once for each of the ``salts``, which cannot change after the stream's first run.
     """
 
     def prepared(stream: DataFrame, time: str) -> DataFrame:
         thinned = thin_copies(stream)
         return thinned.withWatermark(time, max_delay) if max_delay else thinned
 
-    def period(time: str) -> Column:
-        return F.floor(epoch_micros(time) / (within // datetime.timedelta(microseconds=1)))
-
     signups = prepared(_signups(raw_accounts), "created").dropDuplicates()
     applications = _dated_applications(raw_applications)
     applications = applications.select("enrollment_id", "opportunity_id", "apply_date")
-    # A match lies in the sign-up's period or the next. Joining on it as well spreads a very active
-    # learner over many partitions and keeps each row from meeting the learner's whole history.
-    periods = F.explode(F.array(period("created"), period("created") + 1))
-    matches = signups.withColumn("period", periods).join(
-        prepared(applications, "apply_date"),
-        [
-            F.col("user_id") == F.col("enrollment_id"),
-            F.col("period") == period("apply_date"),
-            F.col("apply_date") >= F.col("created"),
-            F.col("apply_date") < F.col("created") + within,
-        ],
-    )
+    matches = join_within(signups, prepared(applications, "apply_date"), within, salts)
     rows = matches.select("user_id", "user_create_date", "opportunity_id", "apply_date")
     # Repeated applications are removed here, where only the few that match need to be remembered.
     return append_stream(rows.dropDuplicates(), target, EARLY_APPLICATIONS, every)
 
 
+def join_within(
+    signups: DataFrame, applications: DataFrame, within: datetime.timedelta, salts: int
+) -> DataFrame:
+    """Pair each sign-up with its learner's applications of the time ``within`` after it.
+
+    A match lies in the sign-up's period or the next. Joining on it keeps a row from meeting its
+    learner's whole history. Streams have no skew join, so a salt also spreads one busy period.
+    """
+
+    def period(time: str) -> Column:
+        return F.floor(epoch_micros(time) / (within // datetime.timedelta(microseconds=1)))
+
+    periods = F.explode(F.array(period("created"), period("created") + 1))
+    all_salts = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    own_salt = F.pmod(F.hash("opportunity_id", "apply_date"), F.lit(salts))
+    conditions = [
+        F.col("user_id") == F.col("enrollment_id"),
+        F.col("period") == period("apply_date"),
+        F.col("salt") == own_salt,
+        F.col("apply_date") >= F.col("created"),
+        F.col("apply_date") < F.col("created") + within,
+    ]
+    copies = signups.withColumn("period", periods).withColumn("salt", all_salts)
+    return copies.join(applications, conditions)
+
+
 def _append_applications(draft: Draft, batch: DataFrame) -> None:
-    loaded, rejected = Cleaning(batch, APPLICATIONS, stored_fills(draft, "applications")).split()
+    new = not_yet_staged(draft, "applications", batch)
+    loaded, rejected = Cleaning(new, APPLICATIONS, stored_fills(draft, "applications")).split()
     writes = [
         lambda: _append_matches(draft, draft.append("applications", loaded)),
         lambda: draft.append(quarantine_of("applications"), rejected),
@@ -111,9 +125,11 @@ def _append_matches(draft: Draft, applications: DataFrame) -> None:
     tables = partners._replace(applications=applications)
     complete = all_of(F.col(flag) for flag in PARTNER_FLAGS)
     shown = ["learner_id", "opportunity_id", "cohort_code", "apply_date", "status", *PARTNER_FLAGS]
+    joined = materialize(match_partners(tables).select(*dict.fromkeys([*MASTER_COLUMNS, *shown])))
+    matched = joined.where(complete).select(*MASTER_COLUMNS)
     writes = [
-        lambda: draft.append(MASTER, number_new_master_rows(draft, master_rows(tables))),
-        lambda: draft.append(UNMATCHED, match_partners(tables).where(~complete).select(*shown)),
+        lambda: draft.append(MASTER, number_new_master_rows(draft, matched)),
+        lambda: draft.append(UNMATCHED, joined.where(~complete).select(*shown)),
     ]
     in_parallel(draft.spark, writes)
 

@@ -8,6 +8,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from studyloom.jobs.refresh import number_new_master_rows
+from studyloom.matching.components import link_within_groups, with_component
+from studyloom.models.segments import learner_segments
+from studyloom.models.suggestions import read_rankings
 from studyloom.operators.cleaning import Cleaning
 from studyloom.operators.filters import keep_selection
 from studyloom.operators.joins import lookup
@@ -15,9 +19,12 @@ from studyloom.operators.keys import undisputed_rows
 from studyloom.operators.ordering import add_surrogate_key, global_row_number, top_rows
 from studyloom.operators.skew import hot_keys, salted_lookup
 from studyloom.plans.learner_rules import PROFILES
+from studyloom.plans.master import join_cohorts, numbered_master
 from studyloom.plans.source import Source
+from studyloom.reports.cohorts import cohort_trend
 from studyloom.reports.learners import learner_kpis
 from studyloom.sources.warehouse import Warehouse
+from studyloom.streaming.applications import join_within
 from tests.support import assert_matches_definition, deliver, final_plan, rows
 
 ROWS = 60_000
@@ -79,6 +86,56 @@ def test_rows_without_a_key_are_spread_in_an_outer_lookup(skewed, set_conf):
     assert largest_partition(salted) < ROWS / 5
 
 
+def hot_segments(skewed):
+    category = F.concat(F.lit("c"), F.col("key") % 97).alias("category")
+    return learner_segments(skewed.select(F.col("payload").alias("learner_id"), category))
+
+
+def hot_group_links(skewed):
+    pairs = skewed.withColumns({"key": F.ceil(F.col("key") / 30), "other": F.lit("same")})
+    return link_within_groups(pairs, "payload", ["key", "other"])
+
+
+def hot_component(skewed):
+    edges = skewed.where("key < 9").select(F.col("key").alias("node"), F.lit(1).alias("peer"))
+    return with_component(skewed, "key", edges)
+
+
+def hot_cohort(skewed):
+    applications = skewed.toDF("cohort_code", "learner_id").withColumn("apply_date", F.lit(0))
+    return join_cohorts(applications, applications.groupBy("cohort_code").count())
+
+
+def hot_first_week(skewed):
+    start = F.lit(datetime.datetime(2024, 1, 1))
+    signups = skewed.select(F.col("key").alias("user_id"), start.alias("created")).distinct()
+    applications = skewed.toDF("enrollment_id", "opportunity_id").withColumn("apply_date", start)
+    return join_within(signups, applications, datetime.timedelta(days=7), salts=8)
+
+
+def hot_basket_and_audience(skewed):
+    basket = F.when(F.col("key") == 0, F.col("payload")).otherwise("large").alias("basket")
+    requests = skewed.select(basket, F.col("key").alias("audience"))
+    return read_rankings(requests, requests.groupBy("audience").count())
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "step",
+    [
+        hot_segments,
+        hot_group_links,
+        hot_component,
+        hot_cohort,
+        hot_first_week,
+        hot_basket_and_audience,
+    ],
+)
+def test_no_task_gets_a_fifth_of_the_rows_without_broadcasts(skewed, set_conf, step):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"})
+    assert ROWS / 20 < largest_partition(step(skewed)) < ROWS / 5
+
+
 def test_a_very_active_learner_is_salted_in_the_master(spark, example_source):
     deliver(example_source, "raw_applications", [("L#u2", "O#1", "C1", None, "10")] * 2000)
     master = Source(spark, example_source).master()
@@ -137,6 +194,35 @@ def test_the_master_forces_no_broadcast_and_scans_each_table_once(spark, sample_
     assert len(re.findall("FileScan", plan)) == 5
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_a_report_from_raw_tables_shuffles_no_column_that_it_does_not_use(spark, example_source):
+    plan = final_plan(cohort_trend(Source(spark, example_source).master()))
+    aggregates = "".join(re.findall(r"functions=\[.*", plan))
+    assert "size" in aggregates
+    assert not re.search("email|major|tracking_questions", aggregates)
+
+
+def test_distinct_counts_multiply_only_reduced_rows(spark, example_source):
+    plan = final_plan(learner_kpis(Source(spark, example_source).master()))
+    *_, on_master_rows = re.findall(r"Expand \[(\[.*\])\],", plan)
+    assert on_master_rows.count("], [") == 1
+
+
+def test_the_master_is_numbered_before_it_gets_the_catalogues_columns(spark, example_source):
+    master = numbered_master(Source(spark, example_source).learner_tables())
+    frozen = [file for file in master.inputFiles() if example_source not in file]
+    assert not {"size", "start_date", "category"} & set(spark.read.parquet(*frozen).columns)
+
+
+def test_later_master_rows_are_numbered_without_reading_the_master(spark, target, monkeypatch):
+    with Warehouse(spark, target).publish() as draft:
+        draft.replace("master", add_surrogate_key(spark.range(3), "index_no"))
+        draft.append("master", number_new_master_rows(draft, spark.range(2)))
+    with Warehouse(spark, target).publish() as draft:
+        monkeypatch.setattr(draft, "read", None)
+        assert rows(number_new_master_rows(draft, spark.range(1))) == [(6, 0)]
+
+
 def test_dashboard_filters_and_columns_reach_the_stored_master(spark, sample_source, target):
     with Warehouse(spark, target).publish() as draft:
         draft.replace("master", Source(spark, sample_source).master())

@@ -102,6 +102,21 @@ def test_arriving_applications_extend_a_refreshed_master(spark, example_source,
     assert current.read("applications").count() == 9
 
 
+def test_refreshes_and_the_stream_can_share_a_source(spark, example_source, target):
+    def stream_and_compare():
+        stream = stream_input(spark, example_source, "raw_applications")
+        applications.append_master_rows(stream, target).awaitTermination()
+        master = Warehouse(spark, target).current().read("master")
+        assert_matches_definition(master.drop("index_no"), example_source, "master_rows")
+        return [number for (number,) in rows(master.select("index_no"))]
+
+    for size in (6, 8):
+        deliver(example_source, "raw_applications", [("L#u2", "O#1", "C1", "2024-01-01", "10")])
+        refresh_learners(spark, example_source, target)
+        deliver(example_source, "raw_applications", [("L#u2", "O#1", "C1", "2024-01-01", "10")])
+        assert stream_and_compare() == list(range(1, size + 1))
+
+
 @pytest.mark.parametrize(("max_delay", "learners"), [(None, ["late", "u1"]), ("30 days", ["u1"])])
 def test_only_a_maximum_delay_lets_late_matches_go(spark, tmp_path, target, max_delay, learners):
     source = write_source(tmp_path / "arriving")
