@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from studyloom.catalog import all_queries, all_reports, tables_read_by
 from studyloom.jobs import campaigns, dashboard, exports, landing, refresh, sketches, updates
+from studyloom.jobs.catalog_names import publish_to_catalog
 from studyloom.jobs.staging import RejectedRowsError, load_staging
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.session import build_session
@@ -21,10 +22,12 @@ from studyloom.streaming.exports import keep_export_quality, load_arriving_expor
 
 JOBS = {
     "land": landing.land_extracts,
+    "land-reports": landing.land_reports,
     "stage": load_staging,
     "refresh": refresh.refresh_learners,
     "load-campaigns": campaigns.load_campaigns,
     "dashboard": dashboard.publish_dashboard,
+    "catalog": publish_to_catalog,
     "ingest-exports": exports.ingest_exports,
     "merge-restatements": exports.merge_restatements,
     "merge-accounts": updates.merge_account_updates,
@@ -54,6 +57,8 @@ _ARGUMENTS = {
     "--tables": {"nargs": "+", "required": True, "choices": list(STAGING_RULES)},
     "--source": {"help": "the folder of any input tables that the warehouse does not hold"},
     "--strict": {"action": "store_true", "help": "publish nothing if any row is rejected"},
+    "--restated": {"action": "store_true", "help": "use the rows of 'merge-restatements'"},
+    "--namespace": {"required": True, "help": "the catalog namespace that gets the names"},
     "--load-id": {"help": "skip the load if one with this id has been published"},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing a few"},

@@ -1,16 +1,24 @@
-"""Land the learner sources' CSV extracts as the raw tables of a new source folder."""
+"""Land delivered CSV files as the raw tables of a new source folder."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from studyloom.jobs.staging import RejectedRowsError, quarantine_of
 from studyloom.operators.profiling import control_totals
 from studyloom.operators.projection import union_labelled
 from studyloom.session import in_parallel
+from studyloom.sources.ad_reports import read_report_files
 from studyloom.sources.extracts import read_extract
-from studyloom.sources.schemas import LEARNER_SOURCES
+from studyloom.sources.schemas import LEARNER_SOURCES, RAW_CAMPAIGNS
 from studyloom.sources.warehouse import Version, Warehouse
 
+RAW_REPORTS = "raw_campaigns"
+
+_log = logging.getLogger(__name__)
+
 
 def land_extracts(spark: SparkSession, source: str, target: str) -> Version:
     """Replace the five raw tables with the CSV folders ``<source>/<table>``, changing no value.
@@ -26,6 +34,24 @@ def land_extracts(spark: SparkSession, source: str, target: str) -> Version:
     return draft
 
 
+def land_reports(spark: SparkSession, source: str, target: str, strict: bool = False) -> Version:
+    """Replace the raw report rows with the ad report CSV files in ``source``, changing no value.
+
+    Malformed records, and files with a wrong header, go to a quarantine with their file and reason.
+    With ``strict``, they raise ``RejectedRowsError`` instead and nothing is landed. Afterwards
+    ``target`` can itself be given as the source of the campaign load.
+    """
+    records, accepted = read_report_files(spark, source), F.isnull("reason")
+    rejected = records.where(~accepted).select("file", "record", "reason")
+    with Warehouse(spark, target).publish() as draft:
+        if lost := draft.replace(quarantine_of(RAW_REPORTS), rejected).count():
+            if strict:
+                raise RejectedRowsError({RAW_REPORTS: lost})
+            _log.warning("%d records are not landed; see %s", lost, quarantine_of(RAW_REPORTS))
+        draft.replace(RAW_REPORTS, records.where(accepted).select(*RAW_CAMPAIGNS.names))
+    return draft
+
+
 def landed_totals(version: Version) -> DataFrame:
     """Control totals of every landed column, to set against those of the sending system."""
     totals = {name: control_totals(version.read(name)) for name in LEARNER_SOURCES}

@@ -1,8 +1,11 @@
 """Each batch job run from a source folder into a scratch warehouse, with its outcome read back."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studyloom.jobs import campaigns, dashboard, exports, refresh, staging, updates
+from studyloom.jobs import campaigns, catalog_names, dashboard, exports, refresh, staging, updates
 from studyloom.plans.applications import APPLICATION_COLUMNS
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.sources.schemas import RAW_CAMPAIGNS
@@ -95,6 +98,20 @@ def publish_dashboard_extracts(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.extract_totals(published)
 
 
+def publish_catalog_tables(spark: SparkSession, source: str) -> DataFrame:
+    """Publish under catalog names, then again with restated reports, as a new session sees it."""
+    target, namespace = scratch_folder(spark), f"studyloom_{uuid.uuid4().hex}"
+
+    def publish_and_measure(run_no: int, restated: bool) -> DataFrame:
+        catalog_names.publish_to_catalog(spark, source, target, namespace, restated=restated)
+        totals = catalog_names.catalog_totals(spark.newSession(), namespace)
+        return spark.createDataFrame(totals.select(F.lit(run_no).alias("run_no"), "*").toArrow())
+
+    first = publish_and_measure(1, restated=False)
+    exports.merge_restatements(spark, source, target)
+    return first.union(publish_and_measure(2, restated=True))
+
+
 def upsert_accounts(spark: SparkSession, source: str) -> DataFrame:
     """The staged accounts after merging their updates, with the update that each row came from."""
     target = scratch_folder(spark)

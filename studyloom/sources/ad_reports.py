@@ -1,18 +1,43 @@
-"""Delivered ad report files, one CSV text per row, turned into typed and numbered records.
+"""Ad reports, delivered as CSV files or as one CSV text per row, turned into typed records.
 
-Spark's ``from_csv`` repairs broken quoting and reads ``12,400`` as a number. A report with such a
-line must be set aside instead, so the fields are cut out by a pattern and converted strictly.
+By default Spark repairs broken quoting and reads ``12,400`` as a number. A report with such a line
+must be set aside instead, so the fields are taken as text and converted strictly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
-
-from studyloom.functions.parsing import parse_decimal, parse_integer, parse_iso_date
-from studyloom.operators.projection import with_pinned_columns
+from pyspark.sql.types import DataType, StructField, StructType
+
+from studyloom.functions.parsing import (
+    parse_decimal,
+    parse_integer,
+    parse_iso_date,
+    parse_wall_clock,
+)
+from studyloom.operators.joins import lookup
+from studyloom.operators.projection import named, with_pinned_columns
+from studyloom.sources.extracts import FILE_PATH, exact_reader
 from studyloom.sources.schemas import COUNT, MONEY, RAW_CAMPAIGNS, TEXT
+from studyloom.sources.scratch import materialize
+
+# The column titles that the ad platform writes, in the order of ``RAW_CAMPAIGNS``.
+REPORT_HEADER = (
+    "Ad Account Name",
+    "Campaign name",
+    "Delivery status",
+    "Delivery level",
+    "Reach",
+    "Outbound clicks",
+    "Landing page views",
+    "Result type",
+    "Results",
+    "Cost per result",
+    "Amount spent (AED)",
+    "CPC (cost per link click)",
+    "Reporting starts",
+)
 
 # A quoted or a bare field with its comma, starting where the previous one ended. The quantifiers
 # are possessive, so a field of any length needs no stack.
@@ -28,10 +53,7 @@ def parse_exports(exports: DataFrame, required: Sequence[str] = ()) -> DataFrame
     line, fields = F.col("line"), F.col("_fields")
     cut = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     field_of = {name: F.get(fields, index) for index, name in enumerate(RAW_CAMPAIGNS.names)}
-    values = {
-        column.name: _convert(_unquote(field_of[column.name]), column.dataType)
-        for column in RAW_CAMPAIGNS
-    }
+    values = _convert_all({name: _unquote(field) for name, field in field_of.items()})
     typed = [column.name for column in RAW_CAMPAIGNS if column.dataType != TEXT]
     reason = F.coalesce(
         F.when(F.array_join(fields, ",") != line, "broken quoting"),
@@ -55,6 +77,59 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("export_id", "line_no", "line", "reason")
 
 
+def read_report_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row per record of a folder of CSV files, with the ``file`` that it came from.
+
+    Lines may end in LF or CRLF, and a file may start with a byte order mark. A record with the
+    wrong field count or a bad value has a ``reason`` and keeps its text in ``record``, and so has
+    every line of a file with a wrong header. Broken quoting leaves it open where the following
+    records begin, so it fails the job, with the name of the file.
+    """
+    *names, last = RAW_CAMPAIGNS.names
+    schema = StructType([StructField(name, TEXT) for name in (*names, last, "_corrupt_record")])
+    reader = exact_reader(spark, schema).option("columnNameOfCorruptRecord", "_corrupt_record")
+    lines = reader.csv(location, header=False, unescapedQuoteHandling="RAISE_ERROR")
+
+    # Only LF ends a record here, so a CR sticks to the last field. That is a time, which has none.
+    fields = {name: F.col(name) for name in names}
+    fields[last] = F.when(F.col(last) != "\r", F.regexp_replace(last, r"\r\z", ""))
+    values = _convert_all(fields) | {last: parse_wall_clock(fields[last])}
+    misshapen = F.btrim(F.col("_corrupt_record"), F.lit("\r\n"))
+    reason = F.coalesce(
+        F.when(misshapen.isNotNull(), "wrong field count"),
+        *(
+            F.when(values[name].isNull() & field.isNotNull(), f"invalid {name}")
+            for name, field in fields.items()
+        ),
+    )
+    titles = F.array(F.btrim(F.col(names[0]), F.lit('\ufeff"')), *names[1:], fields[last])
+    parsed = materialize(
+        lines.where(~misshapen.eqNullSafe("") | F.isnotnull(names[1])).select(
+            F.col(FILE_PATH).alias("file"),
+            F.monotonically_increasing_id().alias("position"),
+            (misshapen.isNull() & (titles == F.lit(list(REPORT_HEADER)))).alias("is_header"),
+            *named(values),
+            reason.alias("reason"),
+            F.when(reason.isNotNull(), F.coalesce(misshapen, _as_text(fields))).alias("record"),
+        )
+    )
+    files = parsed.groupBy("file").agg(
+        F.when(F.min_by("is_header", "position"), F.min("position")).alias("header_at")
+    )
+    headless = F.isnull("header_at")
+    as_read = F.when(headless, _as_text({name: F.col(name) for name in fields}))
+    return (
+        lookup(parsed, materialize(files), ["file"])
+        .where(headless | (F.col("position") > F.col("header_at")))
+        .withColumn("reason", F.when(headless, "wrong header").otherwise(F.col("reason")))
+        .select("file", *fields, "reason", F.coalesce("record", as_read).alias("record"))
+    )
+
+
+def _as_text(fields: Mapping[str, Column]) -> Column:
+    return F.to_json(F.array(*(field.cast("string") for field in fields.values())))
+
+
 def _record_lines(exports: DataFrame) -> DataFrame:
     """The lines after the header that are not empty.
 
@@ -74,6 +149,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
+def _convert_all(texts: Mapping[str, Column]) -> dict[str, Column]:
+    return {field.name: _convert(texts[field.name], field.dataType) for field in RAW_CAMPAIGNS}
+
+
 def _convert(text: Column, target: DataType) -> Column:
     if target == TEXT:
         return text

@@ -1,16 +1,19 @@
 """CSV extracts of all-text tables that come back without any value changed.
 
-The dialect is RFC 4180 with LF line ends and a header. An unquoted empty field is null, and a
-quoted one is the empty text.
+The dialect is RFC 4180 with a header, and a file's lines end in either LF or CRLF. An unquoted
+empty field is null, and a quoted one is the empty text.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studyloom.session import configure
 
+FILE_PATH = "_metadata.file_path"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -30,12 +33,39 @@ def write_extract(df: DataFrame, location: str) -> None:
 def read_extract(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a folder of CSV files; a wrong header or field count fails the job.
 
+    Spark's own detection of line ends would change the line breaks within values, so the files of
+    each kind are read by themselves.
+    """
+
+    def read(line_end: str) -> DataFrame:
+        reader = exact_reader(spark, schema)
+        return reader.csv(location, lineSep=line_end, enforceSchema=False, mode="FAILFAST")
+
+    crlf_files = _files_with_crlf(spark, location)
+    if not crlf_files:
+        return read("\n")
+    has_crlf = F.col(FILE_PATH).isin(crlf_files)
+    return read("\n").where(~has_crlf).union(read("\r\n").where(has_crlf))
+
+
+def exact_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    """A reader of the dialect.
+
     Values may span lines, so each file is read by one task. Deliver large tables as many files.
     """
     # Spark reads every field that equals its null marker as null, quoted or not, and by default
     # that is the empty text. A marker that no file holds leaves only unquoted empty fields null.
     unused_marker = uuid.uuid4().hex
-    reader = configure(spark).read.schema(schema).options(**_DIALECT)
-    return reader.csv(
-        location, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=unused_marker
+    reader = configure(spark).read.schema(schema)
+    return reader.options(**_DIALECT, multiLine=True, nullValue=unused_marker)
+
+
+def _files_with_crlf(spark: SparkSession, location: str) -> list[str]:
+    lines = spark.read.text(location, lineSep="\n").where("_metadata.file_block_start = 0")
+    endings = lines.select(
+        F.col(FILE_PATH).alias("file"),
+        F.col("value").endswith("\r").alias("crlf"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    headers = endings.groupBy("file").agg(F.min_by("crlf", "position").alias("crlf"))
+    return [header.file for header in headers.where("crlf").collect()]

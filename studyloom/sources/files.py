@@ -20,6 +20,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._child(name))
 
+    def absolute_location(self) -> str:
+        """The location with its file system, which means the same in any session."""
+        return self._files.makeQualified(self._path).toString()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in the folder that matches a glob, if any does."""
         matches = self._files.globStatus(self._child(pattern))
@@ -42,6 +46,7 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(final) or not self._files.rename(pending, final):
+            self._files.delete(pending, False)
             raise FileExistsError(f"{self.location}/{name} was created by another writer")
 
     def make_temporary_folder(self) -> str:

@@ -1,17 +1,30 @@
 """What the batch jobs promise beyond their rows: reruns, restarts, strictness and merge order."""
 
+import datetime
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
-from studyloom.jobs import campaigns, dashboard, exports, refresh, updates
-from studyloom.jobs.landing import land_extracts, landed_totals
+from studyloom.jobs import campaigns, catalog_names, dashboard, exports, queries, refresh, updates
+from studyloom.jobs.landing import land_extracts, land_reports, landed_totals
 from studyloom.jobs.staging import RejectedRowsError, load_staging
+from studyloom.plans.master import master_rows
+from studyloom.sources.ad_reports import REPORT_HEADER
 from studyloom.sources.extracts import write_extract
 from studyloom.sources.schemas import LEARNER_SOURCES, MASTER_SCHEMA, RAW_CAMPAIGNS
 from studyloom.sources.tables import read_input
 from studyloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.examples import EXAMPLE_TABLES, account, report
-from tests.support import assert_matches_definition, deliver, in_order, rows, write_source
+from tests.support import (
+    assert_matches_definition,
+    deliver,
+    in_order,
+    rows,
+    select_from,
+    write_source,
+)
 
 ANOTHER_APPLICATION = ("L#u2", "O#2", "C2", "2024-01-01", "10")
 
@@ -120,6 +133,96 @@ def test_the_dashboard_job_appends_campaigns_once_across_stops_and_reruns(
         ]
 
 
+def test_catalog_names_follow_a_changed_source_and_survive_a_stop(
+    spark, example_source, tmp_path, monkeypatch
+):
+    reader, target = spark.newSession(), str(tmp_path / "it's a warehouse")
+
+    def publish_and_compare():
+        catalog_names.publish_to_catalog(spark, example_source, target, "shown")
+        for page in dashboard.PAGES:
+            extract = reader.sql(f"SELECT * FROM shown.{page.extract}")
+            assert_matches_definition(extract, example_source, page.extract)
+        return rows(catalog_names.catalog_totals(reader, "shown"))
+
+    before = publish_and_compare()
+    deliver(example_source, "raw_campaigns", [report("autumn", "active", 11, 3, "1.01")])
+    deliver(example_source, "raw_applications", [ANOTHER_APPLICATION])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(refresh, "require_primary_key", stop)
+        publish_and_compare()
+    assert rows(catalog_names.catalog_totals(reader, "shown")) == before
+    assert before[-2:] == [("marketing_campaigns_table", 4, 43), ("master_table", 4, 340)]
+    after = publish_and_compare()
+    assert after[-2:] == [("marketing_campaigns_table", 5, 54), ("master_table", 5, 380)]
+    assert reader.table("shown.master_table").schema == MASTER_SCHEMA
+
+
+def test_a_second_catalog_run_gives_what_it_would_on_an_empty_target(
+    spark, awkward_source, tmp_path
+):
+    restated = select_from(awkward_source, "upsert_campaign_restatements", "* EXCLUDE (export_id)")
+    later = write_source(tmp_path, **{**awkward_tables(), "raw_campaigns": restated})
+    definitions = {"master_table": "master_rows", "marketing_campaigns_table": "clean_campaigns"}
+    expected = [
+        (run, name, *totals)
+        for run, source in enumerate([awkward_source, later], start=1)
+        for name, (_, column) in catalog_names.CATALOG_NAMES.items()
+        for totals in select_from(source, definitions.get(name, name), f"count(*), sum({column})")
+    ]
+    assert rows(queries.publish_catalog_tables(spark, awkward_source)) == in_order(expected)
+
+
+def test_report_files_are_landed_once_and_their_faults_are_named(spark, tmp_path, target):
+    # The damaged files are made up for the test.
+    folder, header = tmp_path / "reports", ",".join(REPORT_HEADER)
+    quoted_header = ",".join(f'"{title}"' for title in REPORT_HEADER)
+    good = '"","a ""b"",\r\nc\n",NULL, x ,-1,,,,,0.0000000001,,,"2024-02-29 10:11:12.5"'
+    files = {
+        "lf.csv": f"{header}\n{good}\n\ntoo,short\n{header}\n{',' * 12}",
+        "crlf.csv": f"\ufeff{quoted_header}\r\n{good}\r\n\r\n{',' * 12}\r\n,,,,1.5{',' * 8}\r\n",
+        "other.csv": f"{header.replace('Reach', 'Impressions')}\n{good}\n",
+        "empty.csv": f"{header}\r\n",
+    }
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    with pytest.raises(RejectedRowsError):
+        land_reports(spark, str(folder), target, strict=True)
+    for _ in range(2):
+        published = land_reports(spark, str(folder), target)
+
+    moment = datetime.datetime(2024, 2, 29, 10, 11, 12, 500_000)
+    figures = (-1, None, None, None, None, Decimal("1e-10"), None, None, moment)
+    records = [("", 'a "b",\r\nc\n', "NULL", " x ", *figures), (None,) * 13]
+    assert rows(read_input(spark, target, "raw_campaigns")) == in_order(records * 2)
+    quarantine = published.read("raw_campaigns_quarantine")
+    assert rows(quarantine.select(F.substring_index("file", "/", -1), "reason")) == [
+        ("crlf.csv", "invalid reach"),
+        ("lf.csv", "invalid reach"),
+        ("lf.csv", "wrong field count"),
+        *[("other.csv", "wrong header")] * 2,
+    ]
+
+    (folder / "broken.csv").write_text(f'{header}\n"a"b{"," * 12}\n')
+    with pytest.raises(Exception, match="broken.csv"):
+        land_reports(spark, str(folder), target)
+    assert Warehouse(spark, target).current().number == published.number
+
+
+def test_rare_letters_and_date_forms_pass_through_the_loads(spark, tmp_path):
+    times = [" 20240201", "20240201T100000Z", "2024-02-01T10:00:00,5Z", "2024-02-01T11Z"]
+    source = write_source(
+        tmp_path,
+        raw_campaigns=[{"campaign_name": "ßeta ǆungla ﬁn აბ"}],
+        raw_applications=[("L#u", "O#1", "C1", time, "10") for time in times],
+    )
+    assert queries.clean_campaigns(spark, source).first().campaign_name == "SSeta Ǆungla FIn Აბ"
+    loaded = rows(queries.clean_applications(spark, source).select("apply_date"))
+    seconds = [(time - datetime.datetime(2024, 2, 1)).total_seconds() for (time,) in loaded]
+    assert seconds == [0, 36_000, 36_000.5, 39_600]
+
+
 def test_landed_extracts_equal_their_originals_and_serve_as_a_source(
     spark, awkward_source, tmp_path, target
 ):
@@ -154,7 +257,7 @@ def test_account_updates_give_a_full_rebuild_in_any_order_and_however_often(
     assert 0 < len(rejected) == len(set(rejected))
 
     after = merged.read("master")
-    assert rows(after.drop("index_no")) == rows(refresh.master_rows(refresh.staged_tables(merged)))
+    assert rows(after.drop("index_no")) == rows(master_rows(refresh.staged_tables(merged)))
     assert rows(after.select("index_no")) == [(number + 1,) for number in range(after.count())]
     identity = ["index_no", "learner_id", "apply_date", "cohort_code"]
     assert set(rows(before.select(*identity))) < set(rows(after.select(*identity)))

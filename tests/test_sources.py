@@ -14,6 +14,7 @@ from studyloom.sources import scratch, warehouse
 from studyloom.sources.ad_reports import parse_exports, rejected_lines, valid_records
 from studyloom.sources.extracts import read_extract, write_extract
 from studyloom.sources.schemas import CAMPAIGN_EXPORTS
+from studyloom.sources.tables import stream_input
 from studyloom.sources.warehouse import MissingTableError, Warehouse
 from tests.support import frame, in_order, rows
 
@@ -61,12 +62,13 @@ def test_a_reader_keeps_its_version_while_others_are_published(store, table):
     assert rows(earlier) == [("a", 1)]
 
 
-def test_the_later_of_two_writers_fails_instead_of_undoing_the_other(store, table):
+def test_the_later_of_two_writers_fails_instead_of_undoing_the_other(store, table, target):
     with pytest.raises(FileExistsError), store.publish() as slow:
         slow.replace("numbers", table(("slow", 1)))
         with store.publish() as fast:
             fast.replace("numbers", table(("fast", 1)))
     assert rows(store.current().read("numbers")) == [("fast", 1)]
+    assert not list(Path(target, "_versions").glob("_pending*"))
 
 
 @pytest.mark.parametrize("max_patches", [2, 16])
@@ -82,6 +84,19 @@ def test_upserts_replace_all_rows_of_their_keys(store, table, monkeypatch, max_p
     assert len(current.tables["numbers"].patches) == 3 % max_patches
 
 
+def test_rows_appended_after_an_upsert_are_not_hidden_by_it(store, table):
+    with store.publish() as draft:
+        draft.append("numbers", table(("a", 1)))
+        draft.upsert("numbers", table(("a", 2)), ["id"])
+        draft.append("numbers", table(("a", 3), ("b", 4)))
+    assert rows(store.current().read("numbers")) == [("a", 2), ("a", 3), ("b", 4)]
+
+
+def test_a_stream_refuses_a_source_that_is_not_there(spark, tmp_path):
+    with pytest.raises(MissingTableError):
+        stream_input(spark, str(tmp_path), "raw_applications")
+
+
 def test_added_rows_may_bring_new_columns_but_not_lose_or_retype_any(store, table):
     with store.publish() as draft:
         draft.append("numbers", table(("a", 1)).drop("value"))
@@ -102,6 +117,15 @@ def test_csv_extracts_come_back_unchanged(spark, tmp_path):
     assert rows(read_extract(spark, location, original.schema)) == in_order(records)
 
 
+def test_extracts_may_mix_line_ends_and_keep_those_within_values(spark, tmp_path):
+    lines = ["one,two", "a,b", '"c\r\nd\ne","f\r"', ",", '"",""', "last,line"]
+    for name, line_end in (("lf", "\n"), ("crlf", "\r\n")):
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(lines).encode())
+    records = [("a", "b"), ("c\r\nd\ne", "f\r"), (None, None), ("", ""), ("last", "line")]
+    schema = frame(spark, [], "one string, two string").schema
+    assert rows(read_extract(spark, str(tmp_path), schema)) == in_order(records * 2)
+
+
 @pytest.mark.parametrize("content", ["value,id\n1,a\n", "id,value\na,1,extra\n", "id,value\na\n"])
 def test_an_extract_with_the_wrong_columns_fails(spark, tmp_path, table, content):
     (tmp_path / "part.csv").write_text(content)
