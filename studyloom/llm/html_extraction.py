@@ -36,7 +36,7 @@ class StyleTreeSettings:
     min_node_share: float = 0.01
     min_fixture_pages: int = 5
     fixture_share: float = 0.8
-    noise_ratio: float = 0.35
+    noise_ratio: float = 0.6
 
 
 def extract_main_text(
@@ -72,7 +72,7 @@ def _style_trees(pages: DataFrame, settings: StyleTreeSettings) -> DataFrame:
     template = checkpoint(
         join_totals(nodes, roots, "site", ["path"])
         .where(F.col("pages") >= settings.min_node_share * F.col("n_rows"))
-        .select(F.xxhash64("site", "path").alias("node"), *nodes.columns)
+        .withColumns({"node": F.xxhash64("site", "path"), **_importance(F.col("n_rows"))})
     )
     recurring = features.where(
         (F.col("chars") > 0) & (F.col("holders") >= settings.min_fixture_pages)
@@ -91,11 +91,7 @@ def _style_trees(pages: DataFrame, settings: StyleTreeSettings) -> DataFrame:
 
 
 def _nodes(features: DataFrame) -> DataFrame:
-    """The importance of every node that several pages have, with entropies to the base of those.
-
-    Presentation importance is the entropy of the node's layouts. Content importance is one less
-    the mean entropy of its blocks over the pages, weighted by their length.
-    """
+    """Every node that several pages have, and how widely its layouts and blocks are shared."""
     holders, is_layout = F.col("holders"), F.col("chars") == 0
     mass = holders * F.col("chars")
     totals = features.groupBy("site", "path").agg(
@@ -104,15 +100,21 @@ def _nodes(features: DataFrame) -> DataFrame:
         F.sum(F.when(is_layout, holders * F.ln(holders))).alias("layout_spread"),
         F.try_divide(F.sum(mass * F.ln(holders)), F.sum(mass)).alias("block_spread"),
     )
+    return totals.where(F.col("pages") > 1)
+
+
+def _importance(site_pages: Column) -> dict[str, Column]:
+    """The entropy of a node's layouts, and one less the mean entropy of its blocks over the pages.
+
+    Blocks weigh by their length. Their entropy is scaled by the size of the site as well as that of
+    the node, since a quotation that two articles share is no sign of a template.
+    """
     pages = F.col("pages")
-    return totals.where(pages > 1).select(
-        "site",
-        "path",
-        "pages",
-        "layouts",
-        (1 - F.col("layout_spread") / pages / F.ln(pages)).alias("presentation"),
-        F.coalesce(1 - F.col("block_spread") / F.ln(pages), F.lit(0.0)).alias("content"),
-    )
+    block_entropy = F.col("block_spread") / F.ln(F.sqrt(pages) * F.sqrt(site_pages))
+    return {
+        "presentation": 1 - F.col("layout_spread") / pages / F.ln(pages),
+        "content": F.coalesce(1 - block_entropy, F.lit(0.0)),
+    }
 
 
 def _list_features(block: pa.RecordBatch) -> list:

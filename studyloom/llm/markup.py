@@ -144,4 +144,7 @@ class Page(HTMLParser):
 
 
 def _names_furniture(names: str) -> bool:
-    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    if not words.isdisjoint(("article", "entry", "post", "story")):
+        words.discard("header")
+    return not words.isdisjoint(_FURNITURE_WORDS)

@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Set
 from typing import NamedTuple
 
-from studyloom.llm.markup import Block, Page, digest
+from studyloom.llm.markup import Block, Element, Page, digest
 
 # The weight of a node's children against its own presentation falls by this with each layout.
 _ATTENUATION = 0.9
@@ -34,20 +34,22 @@ def block_feature(page: Page, block: Block) -> int:
 def declared_furniture(page: Page) -> list[bool]:
     """For each element, whether markup declares it, or one around it, to be no part of the article.
 
-    That is not believed of a wrapper around the headline and most of the text, such as a form
-    around the whole page, nor of the header that holds an article's own headline.
+    That is not believed of a wrapper around the headline and more text than would remain, such as
+    a form around the whole page, nor of the header that holds an article's own headline.
     """
     chars = _sum_upwards(page, ((block.element, len(block.text)) for block in page.blocks))
     headlines = [block.element for block in page.blocks if block.tag == "h1"]
     mains = [at for at, element in enumerate(page.elements) if element.tag in ("main", "article")]
     leads = _sum_upwards(page, ((at, 1) for at in headlines or mains[:1]))
-    furniture, in_article = [False], [False]
-    for at, element in enumerate(page.elements[1:], 1):
-        wraps = 2 * chars[at] > chars[0] and element.tag not in ("header", "nav", "aside", "footer")
-        excused = leads[at] > 0 and (wraps or in_article[element.parent])
-        furniture.append(furniture[element.parent] or (element.furniture and not excused))
-        in_article.append(in_article[element.parent] or element.tag == "article")
-    return furniture
+    declared = _inherited(page, [element.furniture for element in page.elements])
+    remaining = sum(len(block.text) for block in page.blocks if not declared[block.element])
+    in_article = _inherited(page, [element.tag == "article" for element in page.elements])
+
+    def is_believed(at: int, element: Element) -> bool:
+        wraps = chars[at] > remaining and element.tag not in ("header", "nav", "aside", "footer")
+        return element.furniture and not (leads[at] and (wraps or in_article[at]))
+
+    return _inherited(page, [is_believed(*numbered) for numbered in enumerate(page.elements)])
 
 
 def main_blocks(
@@ -70,10 +72,12 @@ def main_blocks(
     core = max(weights, key=weights.get)
     noise = _noisy_branches(page, blocks, nodes, core, noise_ratio * nodes[core].content)
     blocks = [block for block in blocks if not noise[block.element]]
-    if fixtures:
-        blocks = [block for block in blocks if block_feature(page, block) not in fixtures] or blocks
-    inside = _below(page, regions[core] or _article_branch(page, blocks, core))
-    return [block for block in blocks if inside[block.element]]
+    article = regions[core] or _article_branch(page, blocks, core)
+    inside = _inherited(page, [at == article for at in range(len(nodes))])
+    blocks = [block for block in blocks if inside[block.element]]
+    if not fixtures:
+        return blocks
+    return [block for block in blocks if block_feature(page, block) not in fixtures] or blocks
 
 
 def _noisy_branches(
@@ -96,9 +100,9 @@ def _noisy_branches(
         low[at] = composite < threshold or is_menu
         weighted[element.parent] += composite * chars[at]
 
-    spine, cut = set(_ancestry(page, core)), [False]
-    for at, element in enumerate(page.elements[1:], 1):
-        cut.append(at not in spine and (low[at] or cut[element.parent]))
+    for at in _ancestry(page, core):
+        low[at] = False
+    cut = _inherited(page, low)
     return [cut[at] or (at != core and node.content < threshold) for at, node in enumerate(nodes)]
 
 
@@ -131,10 +135,11 @@ def _ancestry(page: Page, element: int) -> list[int]:
     return chain
 
 
-def _below(page: Page, top: int) -> list[bool]:
-    inside = [top == 0]
+def _inherited(page: Page, marked: list[bool]) -> list[bool]:
+    """For each element, whether it or one around it is marked."""
+    inside = marked[:1]
     for at, element in enumerate(page.elements[1:], 1):
-        inside.append(at == top or inside[element.parent])
+        inside.append(marked[at] or inside[element.parent])
     return inside
 
 

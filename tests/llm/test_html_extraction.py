@@ -75,6 +75,18 @@ def test_two_pages_reveal_boilerplate_that_one_cannot(spark):
     assert_extracted(spark, cases)
 
 
+def test_what_few_articles_share_stays_and_a_page_of_fixtures_keeps_them(spark):
+    quote = prose("quote", 20)
+    cases = list(site("bare", range(40)))
+    for at in (0, 1):
+        (number, url, page), text = cases[at]
+        quoting = page.replace("<div>Tell", f"<blockquote>{quote}</blockquote><div>Tell")
+        cases[at] = (number, url, quoting), f"{text}\n{quote}"
+    thanks = "Thank you for reading."
+    only_thanks = (99, "https://flat.example/", f"<p>{thanks}<div><a href=x>Home</a></div>"), thanks
+    assert_extracted(spark, [*cases, *site("flat", range(8)), only_thanks])
+
+
 def test_a_hot_site_with_a_mass_of_copies_without_broadcasts(spark, set_conf):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_extracted(spark, [*site("flat", [*range(10), *[5] * 1500]), *site("declared", [1, 1])])
