@@ -58,14 +58,16 @@ def write_token_files(
     and rows that share an id, such as the epochs of a mix, follow each other in a repeatable order.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, written = None, 0
+        # A worker keeps a broadcast between tasks, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"], end_id)
+        encoder, written = shared.value["encoder"], 0
         for block in blocks(batches, block_bytes=_BLOCK_BYTES):
-            encoder = encoder or Encoder(definition.value, end_id)
             ids = encoder.encode(block["text"])
             sizes = pc.list_value_length(ids).cast(pa.int64())
             *starts, written = written + offsets(sizes.to_numpy())

@@ -1,5 +1,7 @@
 """Turning texts into token ids with the ``tokenizers`` library, inside a task."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,16 +10,17 @@ from tokenizers import Tokenizer, pre_tokenizers
 from studyloom.llm.words import offsets, utf8
 
 # The remembered pieces are forgotten when they and their ids outgrow this.
-_MEMORY_BYTES = 1 << 25
+_MEMORY_BYTES = 1 << 26
 _PIECES_PER_CALL = 10_000
 _IDS = pa.list_(pa.int32())
+_WORD_END = re.compile(r"[\s,.]")
 
 
 class Encoder:
     """Encodes texts as the tokenizer does, but asks it only once about a word that recurs.
 
-    A byte-level tokenizer never merges a word with the white space after it, so a text can be cut
-    there into pieces that encode independently. For any other tokenizer a piece is a whole text.
+    A byte-level tokenizer never merges a word with the white space, comma or full stop after it, so
+    a text can be cut there into independent pieces. For any other tokenizer it stays in one piece.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -46,16 +49,24 @@ class Encoder:
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        known = len(self._pieces)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        self._pieces, learned = coded.dictionary, [self._ids]
-        for start in range(known, len(self._pieces), _PIECES_PER_CALL):
-            new = self._pieces[start : start + _PIECES_PER_CALL].to_pylist()
-            texts = [piece.decode(errors="replace") for piece in new]
+        coded = pc.dictionary_encode(pieces)
+        # The remembered pieces are searched for among the wanted ones, which are far fewer.
+        wanted = pc.index_in(self._pieces, coded.dictionary)
+        slots = np.full(len(coded.dictionary), -1)
+        slots[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._pieces) + np.arange(len(new))
+        self._learn(coded.dictionary.take(new))
+        return self._ids.take(slots).take(coded.indices)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        ids = [self._ids]
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[start : start + _PIECES_PER_CALL].to_pylist()
+            texts = [piece.decode(errors="replace") for piece in some]
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            learned.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        self._ids = pa.concat_arrays(learned)
-        return self._ids.take(coded.indices[known:])
+            ids.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, pieces]), pa.concat_arrays(ids)
 
     def _forget(self) -> None:
         self._pieces, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
@@ -69,16 +80,19 @@ def _parts_words(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and not any(token.rstrip or _WORD_END.search(token.content) for token in added)
     )
 
 
 def _word_ends(data: bytes) -> np.ndarray:
     """The places where a space or line feed follows a character that is surely not white space.
 
-    Those are the visible ASCII characters, and the two-byte ones from U+00C0 on.
+    Those are the visible ASCII characters, and the two-byte ones from U+00C0 on. A comma or a full
+    stop ends a word too, but only after an ASCII letter.
     """
     octets = np.frombuffer(b"\0\0" + data + b"\0", np.uint8)
     second_last, last, following = octets[:-2], octets[1:-1], octets[2:]
     visible = ((last > 0x20) & (last < 0x7F)) | ((second_last >= 0xC3) & (second_last <= 0xDF))
-    return visible & ((following == 0x20) | (following == 0x0A))
+    letter = (last | np.uint8(0x20)) - np.uint8(ord("a")) < 26
+    spaced = visible & ((following == ord(" ")) | (following == ord("\n")))
+    return spaced | (letter & ((following == ord(",")) | (following == ord("."))))

@@ -20,7 +20,9 @@ from studyloom.llm.token_files import OrcLayout, read_token_files, write_token_f
 from tests.llm.corpora import odd_records
 from tests.support import rows
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'aZ9.é文\U0001f600", "'ll", "  ", "<|endoftext|>"]
+PIECES = [
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000'aZ9.,×éĊ文\U0001f600", "'ll", "  ", "<|endoftext|>"
+]
 
 
 def tokenizer_file(name="byte_bpe_50k.json"):
