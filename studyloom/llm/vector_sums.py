@@ -7,6 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.llm.steps import checkpoint
+from studyloom.sources.scratch import scratch_scope
+
 SLICE_COLUMNS = "start long, values binary"
 
 _SLICE_LENGTH = 1 << 14
@@ -32,8 +35,11 @@ def sum_vectors(slices: DataFrame, length: int) -> np.ndarray:
         .groupBy("start", "tasks")
         .applyInArrow(_add, SLICE_COLUMNS)
     )
+    # Writing the total frees the shuffled vectors, which would otherwise pile up over many sums.
+    with scratch_scope(slices.sparkSession):
+        sums = checkpoint(subtotals.groupBy("start").applyInArrow(_add, SLICE_COLUMNS)).collect()
     total = np.zeros(length)
-    for start, values in subtotals.groupBy("start").applyInArrow(_add, SLICE_COLUMNS).collect():
+    for start, values in sums:
         total[start : start + _SLICE_LENGTH] = np.frombuffer(values, "<f8")
     return total
 
