@@ -20,9 +20,9 @@ from studyloom.operators.imputation import (
     table_fill_values,
     unchanged,
 )
-from studyloom.operators.joins import lookup
 from studyloom.operators.keys import check_primary_key, summarize_keys, undisputed_rows
 from studyloom.operators.projection import constant_row, named, with_pinned_columns
+from studyloom.operators.skew import keys_to_salt, salted_lookup
 from studyloom.sources.scratch import materialize, with_known_size
 
 SHARED_KEY = "shared key"
@@ -171,14 +171,18 @@ class Cleaning:
         """
         raw_keys = self._raw.select(self._key_of_raw_row.alias(key))
         repeated = with_known_size(check_primary_key(raw_keys, [key]).select(key))
-        rows = self.convertible()
-        compared = materialize(summarize_keys(lookup(rows, repeated, [key], "left_semi"), key))
+        rows, hot = self.convertible(), keys_to_salt(raw_keys, F.col(key), repeated)
+
+        def join(facts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+            return salted_lookup(facts, table, key, rows.columns, how, hot)
+
+        compared = materialize(summarize_keys(join(rows, repeated, "left_semi"), key))
 
         settled = compared.where("agree").select(key, "row.*")
-        loaded = lookup(rows, repeated, [key], "left_anti").unionByName(settled)
+        loaded = join(rows, repeated, "left_anti").unionByName(settled)
         verdict = F.when(~F.col("agree"), SHARED_KEY).when(F.col("row_count") > 1, SURPLUS_COPY)
         verdicts = compared.select(key, verdict.alias("_verdict"))
-        keyed = lookup(self._checked, verdicts, [key], "left")
+        keyed = join(self._checked, verdicts, "left")
         keyed = keyed.withColumn("_fault", F.coalesce("_fault", "_verdict"))
         return Outcome(loaded, _quarantine(keyed, F.col(key)))
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studyloom.operators.joins import lookup
 from studyloom.operators.keys import latest_per_key
 from studyloom.operators.projection import union_all
+from studyloom.operators.skew import salted_lookup
 from studyloom.session import configure
 from studyloom.sources.files import Folder
 
@@ -70,7 +70,7 @@ class Version:
         if not table.patches:
             return rows
         patched_keys = self._scan(table, table.patches).select(*table.key)
-        untouched = lookup(rows, patched_keys, table.key, "left_anti", match_nulls=True)
+        untouched = salted_lookup(rows, patched_keys, table.key, [], "left_anti", match_nulls=True)
         return untouched.unionByName(self._newest_patch_rows(table))
 
     def create_views(self) -> None:

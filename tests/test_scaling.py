@@ -174,6 +174,20 @@ def test_a_keyed_load_too_large_to_broadcast_shuffles_no_whole_rows(spark, sampl
     assert_matches_definition(loaded, sample_source, "clean_profiles")
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_null_keys_are_salted_in_a_keyed_load_and_under_a_patch(spark, example_source, target):
+    deliver(example_source, "raw_profiles", [(None, "BSc", "North", "Math", "India")] * 3000)
+    raw = Source(spark, example_source).raw("raw_profiles")
+    loaded, rejected = Cleaning(raw, PROFILES, PROFILES.fill_values(raw)).split()
+    assert_matches_definition(loaded, example_source, "clean_profiles")
+    assert rows(rejected.select("reason", "row_count")) == [("missing learner_id", 3000)]
+    with Warehouse(spark, target).publish() as draft:
+        draft.replace("raw", raw)
+        draft.upsert("raw", raw.where("learner_id IS NULL").distinct(), ["learner_id"])
+    assert rows(draft.read("raw")) == rows(raw.distinct())
+    assert "_salt" in final_plan(rejected) and "_salt" in final_plan(draft.read("raw"))
+
+
 def test_the_rows_of_a_key_are_merged_before_the_shuffle(skewed):
     plan = final_plan(undisputed_rows(skewed, "key"))
     assert len(re.findall("Exchange ", plan)) == 1
