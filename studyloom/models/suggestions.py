@@ -88,7 +88,9 @@ def _rankings(baskets: DataFrame) -> DataFrame:
         ]
     )
     score = ratio("shared", "learners").alias("score")
-    scored = materialize(shares.select("audience", "item", score, F.lit(1).alias("entries")))
+    # What a whole audience has already is new to none of them.
+    useful = shares.where(F.col("shared") < F.col("learners"))
+    scored = materialize(useful.select("audience", "item", score, F.lit(1).alias("entries")))
     ranked = running_total(scored, "entries", _best_first(), by=["audience"])
     place = (F.col("total_before") + 1).alias("place")
     return materialize(ranked.select("audience", "item", "score", place))
