@@ -28,8 +28,6 @@ from studyloom.llm.vector_sums import (
 )
 from studyloom.llm.words import Words, blocks, map_blocks, mix, offsets, utf8
 
-# Added to every token's count, so that a word that was never seen has some probability.
-_PSEUDO_COUNT = 0.01
 _TOKEN = np.dtype([("row", np.int32), ("word_class", np.int32), ("log_share", np.float32)])
 
 
@@ -148,17 +146,21 @@ def _count_tokens(texts: DataFrame, settings: WindowSettings) -> np.ndarray:
 
 
 def _vocabulary(counts: np.ndarray, settings: WindowSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's input row, class and share of that class, and the count of each class."""
-    counts = counts + _PSEUDO_COUNT
+    """Each token's input row, class and share of that class, and the count of each class.
+
+    One occurrence of every token is taken off and spread over all. So a hidden word does not vouch
+    for itself through the counts, and a word that was never seen has some probability.
+    """
+    spread = max(np.count_nonzero(counts), 1) / len(counts)
+    discounted = np.maximum(counts - 1, 0) + spread
     shape = np.arange(len(counts)) // settings.tokens_per_shape
     rank = np.argsort(np.argsort(-counts, kind="stable"))
     vocabulary = np.empty(len(counts), _TOKEN)
     vocabulary["row"] = np.where(rank < settings.embedded_tokens, settings.shapes + rank, shape)
     classes = np.where(rank < settings.predicted_tokens, settings.shapes + rank, shape)
-    class_counts = np.bincount(classes, counts)
     vocabulary["word_class"] = classes
-    vocabulary["log_share"] = np.log(counts / class_counts[classes])
-    return vocabulary, class_counts
+    vocabulary["log_share"] = np.log(discounted / np.bincount(classes, discounted)[classes])
+    return vocabulary, np.bincount(classes, counts + spread)
 
 
 def _initial_weights(class_counts: np.ndarray, settings: WindowSettings) -> np.ndarray:

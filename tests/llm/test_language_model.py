@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from studyloom.llm import language_model
+from studyloom.llm.corpus import read_table
 from studyloom.llm.language_model import WindowSettings, score_documents, train_window_model
 from studyloom.llm.queries import pseudo_likelihoods
 from tests.llm.corpora import by_id, documents, odd_records, words_of
@@ -75,6 +76,17 @@ def test_every_sample_document_gets_a_finite_score(spark, sample_source):
     assert all(1 < row.perplexity < np.inf for row in scored.values() if row.n_tokens)
 
 
+def test_gibberish_within_the_corpus_scores_worse_than_prose(spark, sample_source):
+    draw = random.Random(5)
+    noise = [(-n, "".join(draw.choices("abcdefghijklmnop   ", k=900))) for n in range(1, 6)]
+    sample = read_table(spark, sample_source, "documents").where("n_chars > 500")
+    docs = sample.unionByName(documents(spark, noise))
+    scored = by_id(score_documents(docs, train_window_model(docs)))
+    labels = read_table(spark, sample_source, "labels").where("quality = 1").collect()
+    prose = [scored[row.doc_id].perplexity for row in labels if row.doc_id in scored]
+    assert min(scored[doc_id].perplexity for doc_id, _ in noise) > max(prose)
+
+
 def test_odd_rows(odd_docs):
     scored = score_documents(odd_docs, train_window_model(odd_docs, SMALL)).collect()
     assert sorted(row.n_tokens for row in scored) == sorted(
