@@ -45,8 +45,8 @@ def extract_main_text(
     """Give every row its ``page_id``, ``url`` and main ``text``, one block of the article per line.
 
     Null or empty ``html``, or a page that is all furniture, gives an empty text. A page without a
-    host is a site of its own, and is judged by its markup alone. Copies of a page count once in
-    the tree, and each gets its row.
+    host is judged by its markup alone. Copies of a page count once in the tree, and each gets its
+    row.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _site().alias("site"))
     trees = checkpoint_result(pages.sparkSession, lambda: _style_trees(pages, settings))
@@ -57,13 +57,14 @@ def extract_main_text(
 
 def _site() -> Column:
     host = F.lower(F.regexp_extract("url", _HOST, 1))
-    return F.when(host != "", F.xxhash64(host)).otherwise(F.xxhash64("page_id", "html"))
+    return F.when(host != "", F.xxhash64(host))
 
 
 def _style_trees(pages: DataFrame, settings: StyleTreeSettings) -> DataFrame:
     """One row per site: its number of rows, its nodes with their importance, and its fixtures."""
+    hosted = pages.where(F.isnotnull("site")).select("site", "html")
     features = checkpoint(
-        map_blocks(pages.select("site", "html"), _list_features, _FEATURES, "html")
+        map_blocks(hosted, _list_features, _FEATURES, "html")
         .groupBy("site", "path", "feature")
         .agg(F.count_distinct("page").alias("holders"), F.max("chars").alias("chars"))
     )
