@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.llm.corpus import one_row_per_id
-from studyloom.llm.steps import checkpoint
+from studyloom.llm.steps import checkpoint, without_ids
 from studyloom.llm.words import map_blocks, utf8
 
 # An automaton takes some 400 bytes of a Python worker's memory for each byte of benchmark text.
@@ -71,7 +71,7 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, hits: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The documents in which nothing was found: ``doc_id``, ``text`` and ``columns``."""
     contaminated = checkpoint(hits.where(F.col("n_hit") > 0).select("doc_id"))
-    return one_row_per_id(docs, *columns).join(contaminated, "doc_id", "left_anti")
+    return without_ids(one_row_per_id(docs, *columns), contaminated)
 
 
 def _scan(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:

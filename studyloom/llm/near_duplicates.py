@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from studyloom.llm.components import connected_components
 from studyloom.llm.corpus import one_row_per_id
 from studyloom.llm.linking import BlockSize, link_members
-from studyloom.llm.steps import checkpoint, checkpoint_result, join_totals
+from studyloom.llm.steps import checkpoint, checkpoint_result, join_totals, split_by_id, without_ids
 from studyloom.llm.words import Words, enumerate_pieces, map_blocks, mix, offsets, utf8
 
 # A signature keeps 16 bits of each minimum.
@@ -99,7 +99,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id in each component: ``doc_id``, ``text`` and ``columns``."""
     copies = group_near_duplicates(docs, hashing).where(F.col("doc_id") != F.col("component_id"))
-    return one_row_per_id(docs, *columns).join(copies, "doc_id", "left_anti")
+    return without_ids(one_row_per_id(docs, *columns), copies)
 
 
 def _components(docs: DataFrame, hashing: MinHashing) -> DataFrame:
@@ -107,11 +107,13 @@ def _components(docs: DataFrame, hashing: MinHashing) -> DataFrame:
     sketches = checkpoint(map_blocks(docs, hashing.sketch, columns))
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = _exact_copies(worded)
-    clusters = _candidate_clusters(worded.join(copies, "doc_id", "left_anti"), hashing)
+    clusters = _candidate_clusters(without_ids(worded, copies), hashing)
 
     members = clusters.join(worded.select("doc_id", F.col("n_shingles").alias("weight")), "doc_id")
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("payload"))
-    confirmed = link_members(checkpoint(members), texts, hashing.sets_agree, hashing.block)
+    members = checkpoint(members)
+    candidates, _ = split_by_id(docs, members)
+    texts = candidates.select("doc_id", F.col("text").cast("binary").alias("payload"))
+    confirmed = link_members(members, texts, hashing.sets_agree, hashing.block)
     components = connected_components(confirmed.union(copies))
     return sketches.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

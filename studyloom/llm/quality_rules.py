@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from studyloom.llm.corpus import one_row_per_id
 from studyloom.llm.lines import without_lines
-from studyloom.llm.steps import checkpoint, join_totals
+from studyloom.llm.steps import checkpoint, join_totals, split_by_id
 from studyloom.llm.words import Words, map_blocks, utf8
 
 _SYMBOLS = b"#*$%&|<>"
@@ -89,9 +89,10 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, columns: Sequence[str]
     changes = verdicts.where(~F.col("kept") | (F.size("removed_lines") > 0))
     change = F.struct("kept", "removed_lines").alias("_change")
     changes = checkpoint(changes.select("doc_id", change))
-    kept = rows.join(changes, "doc_id", "left").where(F.coalesce("_change.kept", F.lit(True)))
+    affected, untouched = split_by_id(rows, changes)
+    kept = affected.join(changes, "doc_id", "left").where(F.coalesce("_change.kept", F.lit(True)))
     cleaned = without_lines(F.col("text"), F.col("_change.removed_lines"))
-    return kept.withColumn("text", cleaned).select(*rows.columns)
+    return kept.withColumn("text", cleaned).select(*rows.columns).union(untouched)
 
 
 def _boilerplate(measured: DataFrame, limits: QualityLimits) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.operators.skew import MAX_HOT_KEYS, MIN_HOT_ROWS, salted_lookup
-from studyloom.sources.scratch import scratch_folder, scratch_scope
+from studyloom.sources.scratch import is_known_small, scratch_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -35,6 +35,30 @@ def join_totals(
     return salted_lookup(rows, totals, key, spread_by, how, hot)
 
 
+def split_by_id(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` into those that a join with ``listed`` may need and those that it cannot.
+
+    The ids are packed into bitmaps of 64 neighbours. If those are small enough for Spark to
+    broadcast, the second part is all unlisted rows, whose texts are then spared the join's shuffle.
+    Otherwise it is empty. ``listed`` is a checkpoint.
+    """
+    word = F.shiftright("doc_id", 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("doc_id") % 64).cast("int"))
+    bitmaps = listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    bitmaps = checkpoint(bitmaps)
+    if not is_known_small(bitmaps):
+        return rows, rows.limit(0)
+    marked = rows.join(F.broadcast(bitmaps), word == F.col("_word"), "left")
+    is_listed = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tuple(marked.where(side).select(*rows.columns) for side in (is_listed, ~is_listed))
+
+
+def without_ids(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` the checkpoint ``listed`` does not have."""
+    doubtful, unlisted = split_by_id(rows, listed)
+    return rows.join(listed, "doc_id", "left_anti") if doubtful is rows else unlisted
+
+
 def _write(df: DataFrame, folder: str) -> DataFrame:
     spark, location = df.sparkSession, f"{folder}/rows"
     undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None

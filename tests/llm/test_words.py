@@ -2,13 +2,15 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from studyloom.llm.corpus import one_row_per_id
+from studyloom.llm.steps import without_ids
 from studyloom.llm.words import Words, blocks
 from tests.llm.corpora import identified, odd_records
-from tests.support import rows
+from tests.support import final_plan, frame, rows
 
 TEXTS = st.lists(st.text("ab\x00é \t\n\x0b\x1c\u00a0", max_size=40).map(str.encode), max_size=6)
 
@@ -37,3 +39,13 @@ def test_blocks_keep_every_row_whole_and_in_order():
 
 def test_rows_without_an_id_go_and_the_least_text_stands_for_its_id(odd_docs):
     assert rows(one_row_per_id(odd_docs)) == list(identified(odd_records()).items())
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_listed_ids_are_removed_with_or_without_broadcast_bitmaps(spark, set_conf, threshold):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    ids = [-(2**63), *range(-130, 130), 2**63 - 1]
+    listed = frame(spark, zip(ids[::3] * 2), "doc_id long")
+    left = without_ids(frame(spark, zip(ids), "doc_id long"), listed)
+    assert rows(left) == sorted(zip(set(ids) - set(ids[::3])))
+    assert ("hashpartitioning" in final_plan(left)) == (threshold == "-1")
