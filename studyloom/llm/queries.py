@@ -19,6 +19,7 @@ from studyloom.llm.quality_classifier import classify, train_classifier
 from studyloom.llm.quality_rules import judge_documents
 from studyloom.llm.substring_dedup import remove_repeated_passages
 from studyloom.llm.token_files import read_token_files, write_token_files
+from studyloom.llm.words import release_memory
 from studyloom.sources.scratch import scratch_folder
 
 FOLDS, HELD_OUT_FOLD = 4, 2
@@ -124,3 +125,4 @@ def _checksum_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         sums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in batch["ids"]]
         yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
+    release_memory()

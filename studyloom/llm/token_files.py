@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyloom.llm.tokenizing import Encoder
-from studyloom.llm.words import blocks, offsets
+from studyloom.llm.words import blocks, offsets, prefer_small_batches
 from studyloom.operators.ordering import running_total
 
 _ENCODED = "doc_id long, offset long, n_tokens long, ids array<int>"
@@ -58,6 +58,7 @@ def write_token_files(
     and rows that share an id, such as the epochs of a mix, follow each other in a repeatable order.
     """
     spark = docs.sparkSession
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

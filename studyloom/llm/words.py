@@ -1,15 +1,19 @@
 """Finding and hashing the words of many texts at once, inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from studyloom.session import prefer_settings
+
 # Array work takes some tens of bytes for each byte of text, so it is done on this much at a time.
 BLOCK_BYTES = 1 << 21
 
@@ -28,12 +32,26 @@ def blocks(
         starts = np.flatnonzero(np.diff(block, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's Arrow batches of 64 MB would be held both off the executor's heap and in Python."""
+    prefer_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": f"{2 * BLOCK_BYTES}b"})
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, since Spark keeps idle workers beside later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def map_blocks(
     df: DataFrame, work: Callable[[pa.RecordBatch], Sequence], columns: str, column: str = "text"
 ) -> DataFrame:
     """Apply ``work`` to every block; it returns one sequence for each of the declared columns."""
+    prefer_small_batches(df.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
