@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyloom.functions.predicates import all_of
 from studyloom.llm.corpus import one_row_per_id
-from studyloom.llm.lines import code_points, within_edits, without_lines
+from studyloom.llm.lines import code_points, count_points, slice_points, within_edits, without_lines
 from studyloom.llm.steps import checkpoint, checkpoint_result, join_totals
+from studyloom.operators.projection import with_pinned_columns
 
 # Lines of one length class are cut alike. It is wider than twice the edits, so that the lines near
 # a given one lie in two classes at most.
 _CLASS_WIDTH = 16
+_PADDING = " \t\v\f\r"
 _PLACE = ["doc_id", "line_no"]
 
 
@@ -39,9 +42,9 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
     """Remove every line that matches an earlier one: in a smaller ``doc_id``, or above it.
 
     Lines are judged on the input, without the white space at their ends. Blank lines stay. Returns
-    ``doc_id``, the ``text`` that is left, ``n_lines`` that are not blank, and the ``removed_lines``,
-    numbered from 0. A null text stays null and has no lines. Null and repeated ids are settled by
-    ``one_row_per_id``.
+    ``doc_id``, the ``text`` that is left, ``n_lines`` that are not blank, and the numbers of the
+    ``removed_lines``, from 0. A null text stays null and has no lines. Null and repeated ids are
+    settled by ``one_row_per_id``.
     """
     docs = one_row_per_id(docs)
     originals = checkpoint_result(docs.sparkSession, lambda: _original_lines(docs, matching))
@@ -58,18 +61,15 @@ def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching
 
 def _original_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """Per document, the numbers of the lines that match no earlier one."""
-    lines = (
-        docs.select("doc_id", F.posexplode(_split()).alias("line_no", "line"))
-        .withColumn("line", _trim(F.col("line")))
-        .where(F.col("line") != "")
-        .withColumn("length", F.length("line"))
-    )
+    lines = docs.select("doc_id", F.posexplode(_split()).alias("line_no", "line"))
+    lines = with_pinned_columns(lines, {"line": _trim(F.col("line"))}).where(F.col("line") != "")
     # Equal lines fall together here, before the shuffle, and only their 128-bit hash travels.
     firsts = checkpoint(
-        lines.select(
+        _with_segment_keys(lines, matching)
+        .select(
             F.xxhash64("line").alias("high"),
             F.xxhash64("length", "line").alias("low"),
-            F.struct(*_PLACE, _segment_keys(matching).alias("keys")).alias("first"),
+            F.struct(*_PLACE, "keys").alias("first"),
         )
         .groupBy("high", "low")
         .agg(F.min("first").alias("first"))
@@ -80,34 +80,29 @@ def _original_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return originals.groupBy("doc_id").agg(F.collect_list("line_no").alias("originals"))
 
 
-def _segment_keys(matching: LineMatching) -> Column:
-    """The keys that a line probes. The first ``max_edits + 1`` are also its entries in the index."""
+def _with_segment_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Add the ``keys`` that a line probes. The first ``max_edits + 1`` are also its own entries."""
     edits, length = matching.max_edits, F.col("length")
-
-    def length_class(size: Column) -> Column:
-        return F.floor(size / _CLASS_WIDTH).cast("int")
-
-    def key(in_class: Column, segment: int, shift: int) -> Column:
-        shortest = F.greatest(in_class * _CLASS_WIDTH, F.lit(matching.min_length))
-        size = F.floor(shortest / (edits + 1))
-        from_start = segment <= edits - segment
-        start = size * segment if from_start else length - size * (edits + 1 - segment)
-        piece = F.substring("line", (start + shift + 1).cast("int"), size.cast("int"))
-        return F.xxhash64(in_class, F.lit(segment), piece)
-
     # Some segment is untouched and has no more edits before or after it than segments. So a segment
     # that is placed from the nearer end of the line moves by at most its distance from that end.
     reaches = [(segment, min(segment, edits - segment)) for segment in range(edits + 1)]
     places = [(segment, shift) for segment, far in reaches for shift in range(-far, far + 1)]
     places.sort(key=lambda place: place[1] != 0)
 
-    def probes(in_class: Column) -> Column:
-        return F.array(*(key(in_class, *place) for place in places))
+    def segment_size(line_length: Column) -> Column:
+        shortest = F.greatest(line_length - line_length % _CLASS_WIDTH, F.lit(matching.min_length))
+        return (shortest / (edits + 1)).cast("int")
+
+    def key(size: Column, segment: int, shift: int) -> Column:
+        from_start = segment <= edits - segment
+        start = size * segment if from_start else length - size * (edits + 1 - segment)
+        return F.xxhash64(F.lit(segment), slice_points(F.col("points"), start + shift, size))
 
-    own = length_class(length)
-    neighbour = length_class(length - edits) + length_class(length + edits) - own
-    keys = F.concat(probes(own), F.when(neighbour != own, probes(neighbour)).otherwise(F.array()))
-    return F.when(length >= matching.min_length, F.array_distinct(keys))
+    sizes = F.array_distinct(F.array(*(segment_size(length + gap) for gap in (0, -edits, edits))))
+    probes = F.transform(sizes, lambda size: F.array(*(key(size, *place) for place in places)))
+    keys = F.when(length >= matching.min_length, F.array_distinct(F.flatten(probes)))
+    encoded = with_pinned_columns(lines, {"points": code_points(F.col("line"))})
+    return encoded.withColumn("length", count_points(F.col("points"))).withColumn("keys", keys)
 
 
 def _meeting_lines(firsts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
@@ -141,15 +136,15 @@ def _near_repeats(meeting: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _with_earlier_match(probes: DataFrame, index: DataFrame, matching: LineMatching) -> DataFrame:
     def side(rows: DataFrame, name: str) -> DataFrame:
-        place, points = F.struct(*_PLACE).alias("place"), code_points(F.col("line")).alias("points")
-        return rows.select("key", "block", "length", place, points).alias(name)
+        length, place = F.length("line").alias("length"), F.struct(*_PLACE).alias("place")
+        return rows.select("key", "block", "line", length, place).alias(name)
 
     matches = [
         F.col("probe.key") == F.col("entry.key"),
         F.col("probe.block") == F.col("entry.block"),
         F.abs(F.col("probe.length") - F.col("entry.length")) <= matching.max_edits,
         F.col("entry.place") < F.col("probe.place"),
-        within_edits(F.col("probe.points"), F.col("entry.points"), matching.max_edits),
+        within_edits(F.col("probe.line"), F.col("entry.line"), matching.max_edits),
     ]
     return side(probes, "probe").join(side(index, "entry"), matches, "left_semi").select("place.*")
 
@@ -159,4 +154,6 @@ def _split() -> Column:
 
 
 def _trim(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    """Trimming by a set of characters walks the whole line, so it is done only where needed."""
+    bare = all_of(~line.startswith(space) & ~line.endswith(space) for space in _PADDING)
+    return F.when(bare, line).otherwise(F.btrim(line, F.lit(_PADDING)))

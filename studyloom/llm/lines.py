@@ -27,22 +27,38 @@ def code_points(text: Column) -> Column:
     return F.encode(F.make_valid_utf8(text), "UTF-32")
 
 
+def count_points(points: Column) -> Column:
+    """The number of characters in some ``code_points``."""
+    return (F.length(points) / _UTF32_BYTES).cast("int")
+
+
+def slice_points(points: Column, start: Column, count: Column) -> Column:
+    """``count`` characters of some ``code_points``, from a place that is counted from 0."""
+    return F.substring(points, start * _UTF32_BYTES + 1, count * _UTF32_BYTES)
+
+
 def within_edits(left: Column, right: Column, edits: int) -> Column:
-    """Whether two ``code_points`` are at most ``edits`` insertions, deletions or changes apart.
+    """Whether two texts are at most ``edits`` insertions, deletions or changes apart.
 
     Their common start and end are skipped. The rest runs through a bit-parallel automaton that
     follows only the diagonals within ``edits`` of the main one.
     """
     if not 0 <= edits <= MAX_EDITS:
         raise ValueError(f"edits must be between 0 and {MAX_EDITS}")
-    size, other_size = _size(left), _size(right)
+    both = F.array(code_points(left), code_points(right))
+    return _let(both, lambda points: _points_within(points[0], points[1], edits))
+
+
+def _points_within(left: Column, right: Column, edits: int) -> Column:
+    size, other_size = count_points(left), count_points(right)
     shorter, gap = F.least(size, other_size), other_size - size
 
     def same_start(count: Column) -> Column:
-        return _part(left, F.lit(0), count) == _part(right, F.lit(0), count)
+        return slice_points(left, F.lit(0), count) == slice_points(right, F.lit(0), count)
 
     def same_end(count: Column) -> Column:
-        return _part(left, size - count, count) == _part(right, other_size - count, count)
+        own_end = slice_points(left, size - count, count)
+        return own_end == slice_points(right, other_size - count, count)
 
     def differing_places(start: Column) -> Column:
         end = size - _longest(same_end, shorter - start)
@@ -66,9 +82,9 @@ def _accepts(left: Column, right: Column, places: Column, gap: Column, edits: in
         return _any_bits(*(F.shiftleft(state, (row + 1) * count) for count in range(edits + 1)))
 
     def read(state: Column, place: Column) -> Column:
-        own = _part(left, place, F.lit(1))
+        own = slice_points(left, place, F.lit(1))
         matches = sum(
-            F.when(own == _part(right, place + bit - edits, F.lit(1)), in_all_rows << bit)
+            F.when(own == slice_points(right, place + bit - edits, F.lit(1)), in_all_rows << bit)
             .otherwise(0)
             .cast("long")
             for bit in range(row - 1)
@@ -101,13 +117,5 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _size(points: Column) -> Column:
-    return (F.length(points) / _UTF32_BYTES).cast("int")
-
-
-def _part(points: Column, start: Column, count: Column) -> Column:
-    return F.substring(points, start * _UTF32_BYTES + 1, count * _UTF32_BYTES)
-
-
 def _any_bits(*values: Column) -> Column:
     return reduce(lambda bits, more: bits.bitwiseOR(more), values)

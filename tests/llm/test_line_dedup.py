@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyloom.llm.line_dedup import LineMatching, remove_repeated_lines
-from studyloom.llm.lines import MAX_EDITS, code_points, within_edits
+from studyloom.llm.lines import MAX_EDITS, within_edits
 from studyloom.llm.queries import deduplicated_lines
 from tests.llm.corpora import by_id, documents, identified, odd_records, prose
 from tests.support import final_plan, frame, rows
@@ -30,7 +30,9 @@ def distance(one, other):
 def edited(draw, text, edits):
     for _ in range(edits):
         at = draw.choice([0, len(text), *draw.choices(range(len(text) + 1), k=5)])
-        text = text[:at] + draw.choice(["", *LETTERS[:2], LETTERS[-1]]) + text[at + draw.randint(0, 1) :]
+        text = text[:at] + draw.choice(["", *LETTERS[:2], LETTERS[-1]]) + text[
+            at + draw.randint(0, 1) :
+        ]
     return text
 
 
@@ -38,11 +40,15 @@ def test_bit_parallel_distance_equals_the_recurrence(spark):
     draw = random.Random(3)
     short = ["".join(letters) for size in range(5) for letters in product("ab", repeat=size)]
     bases = ["".join(draw.choices(LETTERS, k=draw.randint(1, 70))) for _ in range(600)]
-    pairs = [*product(short, short), *((base, edited(draw, base, draw.randint(0, 7))) for base in bases)]
-    sides = code_points(F.col("one")), code_points(F.col("other"))
+    pairs = [
+        *product(short, short), *((base, edited(draw, base, draw.randint(0, 7))) for base in bases)
+    ]
+    sides = F.col("one"), F.col("other")
     limits = range(MAX_EDITS + 1)
     verdicts = F.array(*(within_edits(*sides, edits) for edits in limits))
-    for one, other, found in frame(spark, pairs, "one string, other string").select("*", verdicts).collect():
+    for one, other, found in frame(spark, pairs, "one string, other string").select(
+        "*", verdicts
+    ).collect():
         assert found == [distance(one, other) <= edits for edits in limits], (one, other)
 
 
@@ -50,7 +56,9 @@ def test_bit_parallel_distance_equals_the_recurrence(spark):
 def test_edited_lines_across_length_classes_and_blocks_equal_brute_force(spark, edits):
     draw = random.Random(4)
     bases = ["".join(draw.choices(LETTERS, k=size)) for size in (3, 19, 20, 31, 32, 33, 47, 48)]
-    lines = [edited(draw, base, draw.randint(0, 4)) for base in [*bases, "a" * 32] for _ in range(16)]
+    lines = [
+        edited(draw, base, draw.randint(0, 4)) for base in [*bases, "a" * 32] for _ in range(16)
+    ]
     draw.shuffle(lines)
 
     def matches(one, other):
@@ -61,7 +69,8 @@ def test_edited_lines_across_length_classes_and_blocks_equal_brute_force(spark,
     docs = documents(spark, [(at, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)])
     found = remove_repeated_lines(docs, LineMatching(edits, min_length=20, block_lines=2))
     assert rows(found.select("doc_id", "removed_lines")) == [
-        (at, [number for number in range(4) if repeats[at + number]]) for at in range(0, len(lines), 4)
+        (at, [number for number in range(4) if repeats[at + number]])
+        for at in range(0, len(lines), 4)
     ]
 
 
@@ -75,14 +84,16 @@ def test_blank_lines_stay_and_short_lines_must_be_equal(spark):
 
 
 def test_a_crowd_of_near_lines_leaves_its_first(spark):
-    docs = documents(spark, [(n, f"You are visitor number {n:04} of this fine site") for n in range(3000)])
+    docs = documents(
+        spark, [(n, f"You are visitor number {n:04} of this fine site") for n in range(3000)]
+    )
     assert set(by_id(remove_repeated_lines(docs).where("text != ''"))) == {0}
 
 
 def test_the_sample_loses_lines_without_python(spark, sample_source):
     cleaned = deduplicated_lines(spark, sample_source)
     kept = [line for row in cleaned.collect() for line in row.text.split("\n") if line.strip()]
-    assert len(kept) == len(set(kept)) == cleaned.select(F.sum(F.expr("n_lines - n_removed"))).first()[0]
+    assert len(kept) == len(set(kept)) == cleaned.selectExpr("sum(n_lines - n_removed)").first()[0]
     assert not any(word in final_plan(cleaned) for word in ("Python", "Arrow", "NestedLoop"))
 
 
