@@ -88,8 +88,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     lone = anchors.groupBy("key").agg(F.count("*").alias("n"), *only_place).where(F.col("n") == 1)
     anchored = docs.join(_starts_by_document(lone, "lone"), "doc_id", "left")
 
+    # No window comes first in a later copy of a whole text, so those need not be compared.
+    same_text = [F.xxhash64(F.lit(half), "text") for half in ("high", "low")]
+    first_copies = docs.groupBy(*same_text).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    originals = anchored.join(first_copies, "doc_id", "left_semi")
     columns = f"{_PLACE}, high long, low long"
-    windows = map_blocks(anchored, partial(_hash_windows, anchoring), columns)
+    windows = map_blocks(originals, partial(_hash_windows, anchoring), columns)
     firsts = windows.groupBy("high", "low").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     firsts = _starts_by_document(firsts.select("first.*"), "firsts")
     return map_blocks(anchored.join(firsts, "doc_id", "left"), partial(_cut, anchoring), _RESULT)
