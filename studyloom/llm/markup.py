@@ -1,9 +1,9 @@
 """Reading a web page into a tree of layout elements and the blocks of text that they hold."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import xxhash
@@ -22,14 +22,14 @@ _UNSEEN = frozenset(
     "video".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# The open tags that a start tag ends, besides a paragraph.
+# The open tags that a start tag ends. Any other block ends only a paragraph.
 _ENDED_BY = {
-    "dd": ("dd", "dt"),
-    "dt": ("dd", "dt"),
-    "li": ("li",),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+    "dd": ("p", "dd", "dt"),
+    "dt": ("p", "dd", "dt"),
+    "li": ("p", "li"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 # Tags, and words in ids, classes or roles, by which markup declares what is not the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -40,6 +40,22 @@ _FURNITURE_WORDS = frozenset(
     "pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_BLOCKS = _CONTAINERS | _PARAGRAPHS
+
+# Whatever is left open runs to the end of the page, so no input makes the pattern backtrack.
+_IN_TAG = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_MARKUP = re.compile(
+    rf"""
+    <(?: !--.*?(?:-->|\Z)
+       | [!?][^>]*+>?
+       | (?P<raw>script|style|textarea|title)(?=[\s>]){_IN_TAG}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
+       | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert a number with thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -79,34 +95,38 @@ class _Open(NamedTuple):
     linked: bool
 
 
-class Page(HTMLParser):
+class Page:
     """The ``elements`` of a page, each after its parent, and its ``blocks`` in reading order."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements, self.blocks = [Element("body", "body", 0)], []
-        self._open, self._open_tags = [_Open("", "", 0, False, False)], Counter()
-        self._pieces, self._linked, self._namesakes = [], 0, Counter()
-        # Marked sections are comments in HTML, but some versions of the parser raise on them.
-        self.feed(html.removeprefix("\ufeff").replace("<![", "<!?["))
-        self.close()
+        self._open, self._open_tags = [_Open("", "", 0, False, False)], defaultdict(int)
+        self._pieces, self._linked, self._namesakes = [], 0, defaultdict(int)
+        position = int(html.startswith("\ufeff"))
+        for match in _MARKUP.finditer(html):
+            if match.start() > position:
+                self._add_text(html[position : match.start()])
+            position, (_, closing, tag, attributes) = match.end(), match.groups()
+            if tag and not closing:
+                self._start(tag.lower(), attributes)
+            if tag and (closing or (attributes.endswith("/") and tag != "a")):
+                self._end(tag.lower())
+        self._add_text(html[position:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in _CONTAINERS or tag in _PARAGRAPHS
-        if (is_block or tag in ("br", "hr")) and not self._open[-1].unseen:
+    def _start(self, tag: str, attributes: str) -> None:
+        is_block = tag in _BLOCKS
+        if (is_block or tag in ("br", "hr")) and self._pieces and not self._open[-1].unseen:
             self._end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        while is_block and self._open[-1].block_tag in ("p", *_ENDED_BY.get(tag, ())):
-            self.handle_endtag(self._open[-1].block_tag)
+        while is_block and self._open[-1].block_tag in _ENDED_BY.get(tag, ("p",)):
+            self._end(self._open[-1].block_tag)
 
-        outer, values = self._open[-1], dict(attrs)
-        names = " ".join(filter(None, map(values.get, ("id", "class", "role"))))
-        furniture = tag in _FURNITURE_TAGS or _names_furniture(names)
-        hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
+        outer = self._open[-1]
+        names, hidden, link = _read_attributes(attributes) if attributes else ("", False, False)
+        furniture = tag in _FURNITURE_TAGS or bool(names and _names_furniture(names))
         unseen = tag in _UNSEEN or hidden or (furniture and not is_block)
-        link = tag == "a" and "href" in values
         if is_block or unseen or link or self._open_tags[tag]:
             branches = tag in _CONTAINERS or (is_block and names)
             element = self._add_element(tag, names, furniture) if branches else outer.element
@@ -115,17 +135,20 @@ class Page(HTMLParser):
             self._open.append(_Open(tag, block_tag, element, *state))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if (tag in _CONTAINERS or tag in _PARAGRAPHS) and not self._open[-1].unseen:
+    def _end(self, tag: str) -> None:
+        if tag in _BLOCKS and self._pieces and not self._open[-1].unseen:
             self._end_block()
-        still_open = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(still_open, 0):
-            self._open_tags[self._open.pop().tag] -= 1
+        while self._open_tags[tag]:
+            closed = self._open.pop().tag
+            self._open_tags[closed] -= 1
+            if closed == tag:
+                break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._open[-1].linked else 0
+            text = unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+            self._pieces.append(text)
+            self._linked += len(text.strip()) if self._open[-1].linked else 0
 
     def _add_element(self, tag: str, names: str, furniture: bool) -> int:
         parent, label = self._open[-1].element, f"{tag} {_SERIAL_NUMBER.sub('', names)}".strip()
@@ -143,6 +166,14 @@ class Page(HTMLParser):
         self._pieces, self._linked = [], 0
 
 
+def _read_attributes(attributes: str) -> tuple[str, bool, bool]:
+    """A tag's id, classes and role, whether it is hidden, and whether it is a link."""
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(filter(None, map(values.get, ("id", "class", "role"))))
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return names, hidden, "href" in values
+
+
 def _names_furniture(names: str) -> bool:
     words = {word.lower() for word in _NAME_WORD.findall(names)}
     if not words.isdisjoint(("article", "entry", "post", "story")):

@@ -13,7 +13,6 @@ from studyloom.llm.markup import Block, Element, Page, digest
 # The weight of a node's children against its own presentation falls by this with each layout.
 _ATTENUATION = 0.9
 _MAX_LINKED_SHARE = 0.6
-_WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
 
 
 class Node(NamedTuple):
@@ -26,7 +25,7 @@ class Node(NamedTuple):
 
 def block_feature(page: Page, block: Block) -> int:
     """Identifies a block at its node. Wording that differs only in dates or counts is the same."""
-    wording = block.text.translate(_WITHOUT_DIGITS)
+    wording = block.text.encode(errors="replace").translate(None, b"0123456789").decode()
     mostly_words = 2 * len(wording) > len(block.text)
     return digest(wording if mostly_words else block.text, page.elements[block.element].path + 1)
 

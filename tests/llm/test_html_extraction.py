@@ -113,8 +113,10 @@ def test_a_hot_site_with_a_mass_of_copies_without_broadcasts(spark, set_conf):
             ["Title", "Some text"],
         ),
         ('<nav><a href="/">Home</a></nav><div class="ad">Buy</div><article></article>', []),
+        ("<P>a<svg/>b &#" + "9" * 5000 + ";</P><a href='", ["ab \ufffd"]),
         ("<div>" * 5000 + "deep", ["deep"]),
     ],
+    ids=lambda value: ascii(value)[:20],
 )
 def test_markup_becomes_blocks(markup, blocks):
     assert alone(markup) == blocks
