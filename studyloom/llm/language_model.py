@@ -1,9 +1,9 @@
 """Scoring documents by the masked pseudo-likelihood of a bidirectional window network.
 
-Every word is hashed to a token, and tokens fall into classes: the most frequent have one each, and
-the rest are classed by their shape. The network sees the words on both sides of a hidden word and
-predicts its class; the token's share of that class comes from counts over the whole corpus. A
-document's score is the sum of these conditional log-probabilities.
+Words fall into classes: the most frequent have one each, and the rest are classed by their shape.
+The network sees the words on both sides of a hidden word and predicts its class; the word's share
+of that class comes from its own count in the whole corpus, however rare it is. A document's score
+is the sum of these conditional log-probabilities.
 
 Training reads every word of the corpus once. Each task descends from the same weights on its own
 documents, and the results are averaged several times on the way.
@@ -19,31 +19,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyloom.llm.vector_sums import (
-    SLICE_COLUMNS,
-    as_slices,
-    mean_vector,
-    sum_vectors,
-    weighted_slices,
-)
-from studyloom.llm.words import Words, blocks, map_blocks, mix, offsets, utf8
+from studyloom.llm.steps import checkpoint
+from studyloom.llm.vector_sums import SLICE_COLUMNS, mean_vector, weighted_slices
+from studyloom.llm.vocabulary import WordClasses, WordCounts, count_corpus_words
+from studyloom.llm.words import Words, blocks, map_blocks, offsets, utf8
+from studyloom.operators.skew import salted_lookup
 
-_TOKEN = np.dtype([("row", np.int32), ("word_class", np.int32), ("log_share", np.float32)])
+_SCORES = "doc_id long, n_tokens long, log_likelihood double, rare array<long>"
+# The probability that a class starts with if the corpus has too few words to fill it.
+_EMPTY_CLASS = 1e-12
 
 
 @dataclass(frozen=True)
-class WindowSettings:
-    """The shape of the model and how it is trained.
-
-    A word's shape is whether it begins with a capital, and a hash of its last two bytes. The
-    ``embedded_tokens`` most frequent tokens have an input vector, and the others use their shape's.
-    """
+class WindowSettings(WordClasses):
+    """The shape of the network, which sees ``reach`` words on each side, and how it is trained."""
 
     reach: int = 2
-    endings: int = 24
-    tokens_per_shape: int = 1 << 14
-    embedded_tokens: int = 2048
-    predicted_tokens: int = 48
     dimensions: int = 16
     hidden_units: int = 32
     batch_words: int = 1024
@@ -51,10 +42,6 @@ class WindowSettings:
     learning_rate: float = 0.01
     seed: int = 0
 
-    @property
-    def shapes(self) -> int:
-        return 2 * self.endings
-
     @property
     def layer_shapes(self) -> list[tuple[int, ...]]:
         """Embeddings, whose last row is the border of a text, then two layers with their biases."""
@@ -75,10 +62,10 @@ class WindowSettings:
 
 @dataclass(frozen=True)
 class WindowModel:
-    """A trained model. Its size depends on the settings alone."""
+    """A trained network, and the counts of all words of its corpus."""
 
     settings: WindowSettings
-    vocabulary: np.ndarray
+    counts: WordCounts
     weights: np.ndarray
 
 
@@ -87,14 +74,14 @@ def train_window_model(docs: DataFrame, settings: WindowSettings = WindowSetting
 
     A corpus without words gives a model that finds all tokens equally likely.
     """
-    vocabulary, class_counts = _vocabulary(_count_tokens(docs.select("text"), settings), settings)
-    weights = _initial_weights(class_counts, settings)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    counts = count_corpus_words(docs, settings)
+    weights = _initial_weights(counts.class_counts, settings)
+    shared = docs.sparkSession.sparkContext.broadcast(counts.vocabulary)
     share = F.pmod(F.xxhash64("text", F.lit(settings.seed)), F.lit(settings.averagings))
     for turn in range(settings.averagings):
         weights = _train(docs.where(share == turn).select("text"), shared, weights, turn, settings)
     shared.destroy()
-    return WindowModel(settings, vocabulary, weights)
+    return WindowModel(settings, counts, weights)
 
 
 def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
@@ -104,63 +91,37 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     by one, whatever their ids.
     """
     settings, weights = model.settings, model.weights
-    vocabulary = docs.sparkSession.sparkContext.broadcast(model.vocabulary)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(model.counts.vocabulary)
 
     def score(block: pa.RecordBatch) -> list:
         words, layers = Words(utf8(block["text"])), settings.layers(weights)
-        tokens = vocabulary.value.take(_tokens(words, settings))
-        contexts = _contexts(words, tokens["row"], settings)
-        scores = tokens["log_share"].astype(np.float64)
+        tokens = settings.tokens(words)
+        entries, is_rare = vocabulary.value.look_up(tokens)
+        contexts = _contexts(words, entries["row"], settings)
+        scores = entries["log_share"].astype(np.float64)
         for start in range(0, len(tokens), settings.batch_words):
             batch = slice(start, start + settings.batch_words)
             *_, probabilities = _forward(layers, contexts[batch])
-            classes = tokens["word_class"][batch]
+            classes = entries["word_class"][batch]
             scores[batch] += np.log(probabilities[classes, np.arange(len(classes))])
-        return [block["doc_id"], words.counts, words.sum_by_text(scores)]
+        rare = pa.ListArray.from_arrays(offsets(is_rare)[words.first], tokens[is_rare])
+        return [block["doc_id"], words.counts, words.sum_by_text(scores), rare]
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    scored = map_blocks(texts, score, "doc_id long, n_tokens long, log_likelihood double")
+    scored = map_blocks(docs.select(F.col("doc_id").cast("long"), "text"), score, _SCORES)
+    scored = _with_rare_words(scored, model.counts.rare)
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def _tokens(words: Words, settings: WindowSettings) -> np.ndarray:
-    octets, places = np.frombuffer(words.data, np.uint8), np.arange(len(words.starts))
-    capital = octets[words.starts] - np.uint8(ord("A")) < 26
-    last_two = octets[words.ends - 2].astype(np.uint64) << np.uint64(8) | octets[words.ends - 1]
-    shape = (mix(last_two) % settings.endings).astype(np.int64) + capital * settings.endings
-    slot = (words.hashes(places, places + 1) % settings.tokens_per_shape).astype(np.int64)
-    return shape * settings.tokens_per_shape + slot
-
-
-def _count_tokens(texts: DataFrame, settings: WindowSettings) -> np.ndarray:
-    size = settings.shapes * settings.tokens_per_shape
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for block in blocks(batches):
-            counts += np.bincount(_tokens(Words(utf8(block["text"])), settings), minlength=size)
-        if counts.any():
-            yield as_slices(counts)
-
-    return sum_vectors(texts.mapInArrow(count, SLICE_COLUMNS), size)
-
-
-def _vocabulary(counts: np.ndarray, settings: WindowSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's input row, class and share of that class, and the count of each class.
-
-    One occurrence of every token is taken off and spread over all. So a hidden word does not vouch
-    for itself through the counts, and a word that was never seen has some probability.
-    """
-    spread = max(np.count_nonzero(counts), 1) / len(counts)
-    discounted = np.maximum(counts - 1, 0) + spread
-    shape = np.arange(len(counts)) // settings.tokens_per_shape
-    rank = np.argsort(np.argsort(-counts, kind="stable"))
-    vocabulary = np.empty(len(counts), _TOKEN)
-    vocabulary["row"] = np.where(rank < settings.embedded_tokens, settings.shapes + rank, shape)
-    classes = np.where(rank < settings.predicted_tokens, settings.shapes + rank, shape)
-    vocabulary["word_class"] = classes
-    vocabulary["log_share"] = np.log(discounted / np.bincount(classes, discounted)[classes])
-    return vocabulary, np.bincount(classes, counts + spread)
+def _with_rare_words(scored: DataFrame, gains: DataFrame) -> DataFrame:
+    """Raise each score by the gains of its ``rare`` words. Only their hashes are shuffled."""
+    # Ids may be null or repeated, so rows get a number, which writing them makes final.
+    scored = checkpoint(scored.withColumn("row_no", F.monotonically_increasing_id()))
+    uses = scored.select("row_no", F.explode("rare").alias("token"))
+    by_row = salted_lookup(uses, gains, "token", ["row_no"]).groupBy("row_no")
+    raised = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return scored.join(by_row.agg(F.sum("gain").alias("gain")), "row_no", "left").select(
+        "doc_id", "n_tokens", raised.alias("log_likelihood")
+    )
 
 
 def _initial_weights(class_counts: np.ndarray, settings: WindowSettings) -> np.ndarray:
@@ -170,7 +131,7 @@ def _initial_weights(class_counts: np.ndarray, settings: WindowSettings) -> np.n
     random = np.random.default_rng(settings.seed)
     embeddings[:] = random.normal(0, 0.1, embeddings.shape)
     hidden[:] = random.normal(0, hidden.shape[1] ** -0.5, hidden.shape)
-    output_bias[:, 0] = np.log(class_counts / class_counts.sum())
+    output_bias[:, 0] = np.log(np.maximum(class_counts / class_counts.sum(), _EMPTY_CLASS))
     return weights
 
 
@@ -226,16 +187,16 @@ def _train(
         layers, random = settings.layers(weights), np.random.default_rng([settings.seed, turn])
         for block in blocks(batches):
             words = Words(utf8(block["text"]))
-            tokens = vocabulary.value.take(_tokens(words, settings))
-            contexts, classes = _contexts(words, tokens["row"], settings), tokens["word_class"]
-            order = random.permutation(len(tokens))
+            entries, _ = vocabulary.value.look_up(settings.tokens(words))
+            contexts, classes = _contexts(words, entries["row"], settings), entries["word_class"]
+            order = random.permutation(len(entries))
             for at in range(0, len(order), settings.batch_words):
                 batch = order[at : at + settings.batch_words]
                 gradient = _gradient(layers, contexts.take(batch, axis=0), classes[batch])
                 # The floor keeps rarely seen rows from taking huge steps.
                 mean_square += 0.05 * (gradient * gradient + 0.01 - mean_square)
                 weights -= rate * gradient / np.sqrt(mean_square)
-            seen += len(tokens)
+            seen += len(entries)
         if seen:
             yield weighted_slices(weights, seen)
 

@@ -1,4 +1,4 @@
-"""Adding up one fixed-length vector per task, such as counts or the weights of a model."""
+"""Adding up one fixed-length vector per task, such as the weights of a model."""
 
 from collections.abc import Iterator
 

@@ -120,7 +120,7 @@ class Words:
         powers = np.cumprod(np.full(total, base))
         inverse_powers = np.cumprod(np.full(total, pow(int(base), -1, 1 << 64), np.uint64))
         running = np.zeros(total + 1, np.uint64)
-        np.cumsum(self._word_hashes(base) * powers, out=running[1:])
+        np.cumsum(self.word_hashes(lane) * powers, out=running[1:])
         return mix((running[ends] - running[starts]) * inverse_powers[starts])
 
     def in_repeated_window(self, width: int) -> np.ndarray:
@@ -136,9 +136,9 @@ class Words:
         """Add up one value per word within each text."""
         return np.diff(np.concatenate([[0], np.cumsum(values)])[self.first])
 
-    def _word_hashes(self, base: np.uint64) -> np.ndarray:
-        """Words are read in limbs of eight bytes, each keyed by its distance from the end."""
-        lengths = self.ends - self.starts
+    def word_hashes(self, lane: int = 0) -> np.ndarray:
+        """A 64-bit hash of each word, from limbs of eight bytes keyed by their place."""
+        base, lengths = _LANES[lane], self.ends - self.starts
         word, limb = enumerate_pieces((lengths + 7) >> 3)
         remaining = lengths[word] - 8 * limb
         at_any_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))

@@ -1,6 +1,8 @@
 """The window network: its gradient, its probabilities, and what it learns."""
 
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -9,9 +11,11 @@ from studyloom.llm import language_model
 from studyloom.llm.corpus import read_table
 from studyloom.llm.language_model import WindowSettings, score_documents, train_window_model
 from studyloom.llm.queries import pseudo_likelihoods
+from studyloom.llm.vocabulary import count_corpus_words
+from studyloom.llm.words import Words
 from tests.llm.corpora import by_id, documents, odd_records, words_of
 
-SMALL = WindowSettings(tokens_per_shape=256, embedded_tokens=64, batch_words=64)
+SMALL = WindowSettings(unseen_tokens=256, embedded_tokens=64, batch_words=64)
 
 
 def phrases(seed):
@@ -19,6 +23,11 @@ def phrases(seed):
     return " ".join(f"open{n} close{n}" for n in random.Random(seed).choices(range(10), k=40))
 
 
+def long_tail(count):
+    """Made-up texts of three common words and of names that occur once or in two texts each."""
+    return [f"the name{n} of the name{n + 1} and of only{n} and the" for n in range(count)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return train_window_model(
@@ -39,9 +48,7 @@ def test_a_score_is_the_sum_of_each_hidden_words_log_probability(spark, model):
     embeddings, hidden, hidden_bias, output, output_bias = SMALL.layers(model.weights)
     scored = by_id(score_documents(documents(spark, enumerate(texts)).coalesce(1), model))
     for doc_id, text in enumerate(texts):
-        tokens = model.vocabulary[
-            language_model._tokens(language_model.Words([text.encode()]), SMALL)
-        ]
+        tokens, _ = model.counts.vocabulary.look_up(SMALL.tokens(Words([text.encode()])))
         padded, expected = [-1, -1, *tokens["row"], -1, -1], 0
         for at, token in enumerate(tokens):
             window = embeddings[padded[at : at + 2] + padded[at + 3 : at + 5]].reshape(-1, 1)
@@ -50,9 +57,44 @@ def test_a_score_is_the_sum_of_each_hidden_words_log_probability(spark, model):
         assert scored[doc_id].log_likelihood == pytest.approx(expected, rel=1e-4)
 
 
-def test_the_shares_of_every_class_add_up_to_one(model):
-    shares = np.bincount(model.vocabulary["word_class"], np.exp(model.vocabulary["log_share"]))
-    assert shares == pytest.approx(1, rel=1e-4)
+@pytest.mark.parametrize("frequent_tokens", [20, 1 << 20])
+def test_the_shares_of_every_class_add_up_to_one(spark, frequent_tokens):
+    settings, texts = replace(SMALL, frequent_tokens=frequent_tokens), long_tail(100)
+    counts = count_corpus_words(documents(spark, enumerate(texts)).coalesce(2), settings)
+    gains = dict(counts.rare.collect())
+    seen = np.unique(settings.tokens(Words([" ".join(texts).encode()])))
+    tokens = np.append(seen, np.arange(settings.shapes * settings.unseen_tokens))
+    entries, _ = counts.vocabulary.look_up(tokens)
+    shares = np.exp(entries["log_share"] + [gains.get(token, 0) for token in tokens])
+    totals = np.bincount(entries["word_class"], shares)
+    assert totals == pytest.approx(1, rel=1e-4)
+
+
+@pytest.mark.parametrize("size", [30, 300])
+def test_the_counts_grow_with_the_corpus_and_the_broadcast_does_not(spark, size):
+    texts = long_tail(size)
+    docs = documents(spark, enumerate(texts)).coalesce(2)
+    counts = count_corpus_words(docs, replace(SMALL, frequent_tokens=20))
+    repeated = sum(uses > 1 for uses in Counter(" ".join(texts).split()).values())
+    assert len(counts.vocabulary.frequent) == 3
+    assert counts.rare.count() == repeated - 3 == size - 1
+
+
+def test_a_word_scores_alike_from_the_broadcast_and_from_the_table(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    extra = [(None, "name3 name3 name4"), (None, "name5"), (7, "name8 the"), (8, None)]
+    docs = documents(spark, [*enumerate(long_tail(60)), *extra]).coalesce(1)
+
+    def scores(frequent_tokens):
+        settings = replace(
+            SMALL, frequent_tokens=frequent_tokens, embedded_tokens=3, predicted_tokens=3
+        )
+        scored = score_documents(docs, train_window_model(docs, replace(settings, averagings=1)))
+        return {(row.doc_id, row.n_tokens): row.log_likelihood for row in scored.collect()}
+
+    joined = scores(20)
+    assert len(joined) == 64
+    assert joined == pytest.approx(scores(1 << 20), rel=1e-5)
 
 
 def test_the_gradient_is_the_slope_of_the_loss(model):
@@ -99,4 +141,4 @@ def test_an_empty_corpus_finds_all_tokens_equally_likely(spark, no_docs):
     model = train_window_model(no_docs, SMALL)
     assert score_documents(no_docs, model).count() == 0
     scored = score_documents(documents(spark, [(1, "any words")]), model).first()
-    assert scored.perplexity == pytest.approx(SMALL.shapes * SMALL.tokens_per_shape, rel=1e-3)
+    assert scored.perplexity == pytest.approx(SMALL.shapes * SMALL.unseen_tokens, rel=1e-3)
