@@ -84,6 +84,22 @@ def test_upserts_replace_all_rows_of_their_keys(store, table, monkeypatch, max_p
     assert len(current.tables["numbers"].patches) == 3 % max_patches
 
 
+def test_appended_parts_are_merged_without_rewriting_the_base(store, table, monkeypatch):
+    monkeypatch.setattr(warehouse, "PARTS_PER_MERGE", 2)
+    with store.publish() as draft:
+        draft.replace("numbers", table(("a", 0)))
+    [base], versions = draft.tables["numbers"].parts, []
+    for number in range(1, 6):
+        with store.publish() as draft:
+            assert rows(draft.append("numbers", table(("a", number)))) == [("a", number)]
+        versions.append(store.current())
+    parts = [version.tables["numbers"].parts for version in versions]
+    assert [len(folders) for folders in parts] == [2, 2, 3, 2, 3]
+    assert {folders[0] for folders in parts} == {base}
+    for last, version in enumerate(versions, 1):
+        assert rows(version.read("numbers")) == [("a", number) for number in range(last + 1)]
+
+
 def test_rows_appended_after_an_upsert_are_not_hidden_by_it(store, table):
     with store.publish() as draft:
         draft.append("numbers", table(("a", 1)))
