@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.operators.skew import keys_to_salt, salted_lookup
-from studyloom.sources.scratch import materialize
+from studyloom.sources.scratch import materialize, materialize_result
 
 # Under one order of the nodes a star collapses in two passes; a new order breaks up slow chains.
 _PASSES_PER_ORDER = 4
@@ -29,8 +29,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node merges into its first neighbour in a hashed order, and the edges are
     redrawn between the merged nodes. The graph never grows and is expected to vanish in a
     logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). The passes' merges are then composed from the last to the first.
+    analysis", 2020). The passes' merges are then composed from the last to the first, and only
+    that result stays on disk.
     """
+    return materialize_result(edges.sparkSession, lambda: _contract(edges))
+
+
+def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``; a node without edges is its own."""
+    alone = rows.withColumn("component", F.col(node))
+    return _relabel(alone, "component", connected_components(edges))
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(_both_ways(edges))
     for number in itertools.count():
@@ -49,12 +60,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add the ``component`` of each row's ``node``; a node without edges is its own."""
-    alone = rows.withColumn("component", F.col(node))
-    return _relabel(alone, "component", connected_components(edges))
-
-
 def _both_ways(edges: DataFrame) -> DataFrame:
     node, peer = F.col("node"), F.col("peer")
     directions = F.array(F.struct(node, peer), F.struct(peer.alias("node"), node.alias("peer")))

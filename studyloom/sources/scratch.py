@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,10 +43,14 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage and freezes values that a recomputation could change. Unlike a row
     checkpoint, the table lets later steps prune columns and choose joins by its true size.
     """
-    spark = df.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(location)
-    return spark.read.schema(df.schema).parquet(location)
+    return _write(df, scratch_folder(df.sparkSession))
+
+
+def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run ``steps``, keep their result as a written table and remove their own intermediates."""
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return _write(steps(), folder)
 
 
 def with_known_size(df: DataFrame) -> DataFrame:
@@ -64,6 +68,12 @@ def is_known_small(df: DataFrame) -> bool:
     return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _write(df: DataFrame, folder: str) -> DataFrame:
+    location = f"{folder}/rows"
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

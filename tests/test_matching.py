@@ -3,12 +3,15 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from studyloom.matching.components import connected_components
 from studyloom.matching.institutions import institution_name_clusters, resolve_institutions
 from studyloom.matching.spelling import one_edit_groups
+from studyloom.sources.scratch import scratch_folder
 from studyloom.sources.tables import read_input
 from tests.support import frame, rows, run_sql
 
@@ -45,6 +48,14 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert groups_of(found) == set(component_of.values())
 
 
+def test_components_leave_only_their_result_on_disk(spark):
+    shared = Path(urlparse(scratch_folder(spark)).path).parent
+    before = set(shared.rglob("_SUCCESS"))
+    found = connected_components(frame(spark, [(1, 2), (2, 3), (7, 8)], "node int, peer int"))
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+    assert groups_of(rows(found)) == {frozenset({1, 2, 3}), frozenset({7, 8})}
+
+
 def test_groups_hold_exactly_the_texts_that_are_one_edit_apart(spark):
     pick, alphabet = random.Random(6), "ab é\U0001f600"
     texts = {"".join(word) for size in range(5) for word in itertools.product("ab", repeat=size)}
