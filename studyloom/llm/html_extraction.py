@@ -4,6 +4,11 @@ The pages of a host are merged node by node, by aggregating over the paths of th
 is important if it varies: in its presentation, which is the sequence of its children, or in its
 content. Both are measured as entropies over the pages that have the node. Each page is then read
 against its site's tree, and loses the branches of low importance.
+
+The trees are one table with a row for every node that two or more pages of a site share. A page is
+joined with its own nodes and their fixtures only, so no row grows with the size of a site. Pages of
+one outline, which is the set of their nodes, share that row: where outlines are few enough to be
+broadcast, no HTML is shuffled.
 """
 
 from dataclasses import dataclass
@@ -18,22 +23,24 @@ from studyloom.llm.markup import Page, digest
 from studyloom.llm.pruning import Node, block_feature, declared_furniture, main_blocks
 from studyloom.llm.steps import checkpoint, checkpoint_result, join_totals
 from studyloom.llm.words import map_blocks, utf8
+from studyloom.operators.skew import salted_lookup
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_FEATURES = "site long, page long, path long, feature long, chars long"
+_FEATURES = "site long, outline long, page long, path long, feature long, chars long"
+_OUTLINED = "page_id long, url string, html string, outline long"
+_NODE = ["site", "path"]
+# The feature of an element that has text of its own. No digest is negative.
+_HAS_TEXT = -1
 
 
 @dataclass(frozen=True)
 class StyleTreeSettings:
-    """Which nodes belong to a site's template, and which branches are noise.
+    """Which blocks belong to a site's templates, and which branches are noise.
 
-    A node is in the tree if at least two pages and ``min_node_share`` of the site have it. That
-    bounds a tree by a multiple of the site's mean page; rarer nodes are unique enough to count as
-    fully important. A block is a fixture if at least ``min_fixture_pages`` and ``fixture_share`` of
-    its node's pages have it. A branch is noise below ``noise_ratio`` of the article's importance.
+    A block is a fixture if at least ``min_fixture_pages`` and ``fixture_share`` of the pages with
+    text at its node have it. A branch is noise below ``noise_ratio`` of the article's importance.
     """
 
-    min_node_share: float = 0.01
     min_fixture_pages: int = 5
     fixture_share: float = 0.8
     noise_ratio: float = 0.6
@@ -49,8 +56,9 @@ def extract_main_text(
     row.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html", _site().alias("site"))
-    trees = checkpoint_result(pages.sparkSession, lambda: _style_trees(pages, settings))
-    beside_trees = join_totals(pages, trees, "site", ["page_id", "url"], "left")
+    trees = checkpoint_result(pages.sparkSession, lambda: _outline_trees(pages, settings))
+    outlined = map_blocks(pages, _add_outlines, _OUTLINED, "html")
+    beside_trees = join_totals(outlined, trees, "outline", ["page_id", "url"], "left")
     columns = "page_id long, url string, text string"
     return map_blocks(beside_trees, partial(_extract, settings), columns, "html")
 
@@ -60,90 +68,109 @@ def _site() -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
-def _style_trees(pages: DataFrame, settings: StyleTreeSettings) -> DataFrame:
-    """One row per site: its number of rows, its nodes with their importance, and its fixtures."""
+def _outline_trees(pages: DataFrame, settings: StyleTreeSettings) -> DataFrame:
+    """One row per outline: its number of rows, its shared nodes and the fixtures of its pages."""
     hosted = pages.where(F.isnotnull("site")).select("site", "html")
+    listed = checkpoint(map_blocks(hosted, _list_features, _FEATURES, "html"))
     features = checkpoint(
-        map_blocks(hosted, _list_features, _FEATURES, "html")
-        .groupBy("site", "path", "feature")
-        .agg(F.count_distinct("page").alias("holders"), F.max("chars").alias("chars"))
+        listed.groupBy(*_NODE, "feature").agg(
+            F.count_distinct("page").alias("holders"), F.max("chars").alias("chars")
+        )
     )
     nodes = checkpoint(_nodes(features))
-    roots = nodes.where(F.col("path") == 0).select("site", F.col("pages").alias("n_rows"))
-    template = checkpoint(
-        join_totals(nodes, roots, "site", ["path"])
-        .where(F.col("pages") >= settings.min_node_share * F.col("n_rows"))
-        .withColumns({"node": F.xxhash64("site", "path"), **_importance(F.col("n_rows"))})
-    )
-    recurring = features.where(
-        (F.col("chars") > 0) & (F.col("holders") >= settings.min_fixture_pages)
-    ).withColumn("node", F.xxhash64("site", "path"))
-    sizes = template.select("node", F.col("pages").alias("n_rows"))
-    fixtures = (
-        join_totals(recurring, sizes, "node", ["feature"])
-        .where(F.col("holders") >= settings.fixture_share * F.col("n_rows"))
-        .groupBy("site")
-        .agg(F.collect_list("feature").alias("fixtures"))
-    )
+    fixtures = checkpoint(_fixtures(features, nodes, settings))
+
+    elements = listed.where(_is_layout()).select("outline", *_NODE)
+    own_nodes = salted_lookup(elements.distinct(), nodes, _NODE, ["outline"])
+    texts = listed.where(F.col("chars") > 0).select("outline", "site", "feature")
+    own_fixtures = salted_lookup(texts, fixtures, ["site", "feature"], ["outline"])
+    hostless = pages.where(F.isnull("site")).select(F.col("site").alias("outline"))
+    rows = elements.where(F.col("path") == 0).select("outline").union(hostless)
+
+    sizes = rows.groupBy("outline").agg(F.count("*").alias("n_rows"))
     node = F.struct("path", *Node._fields)
-    trees = template.groupBy("site").agg(F.collect_list(node).alias("nodes"))
-    sites = pages.groupBy("site").agg(F.count("*").alias("n_rows"))
-    return sites.join(trees, "site", "left").join(fixtures, "site", "left")
+    trees = own_nodes.groupBy("outline").agg(F.collect_list(node).alias("nodes"))
+    fixed = own_fixtures.groupBy("outline").agg(F.collect_set("feature").alias("fixtures"))
+    return sizes.join(trees, "outline", "left").join(fixed, "outline", "left")
 
 
 def _nodes(features: DataFrame) -> DataFrame:
-    """Every node that several pages have, and how widely its layouts and blocks are shared."""
-    holders, is_layout = F.col("holders"), F.col("chars") == 0
+    """Every node that several pages have, and how much its layouts and its blocks vary.
+
+    ``presentation`` is the entropy of the layouts. In ``block_spread``, blocks weigh by length.
+    """
+    holders, pages, is_layout = F.col("holders"), F.col("pages"), _is_layout()
     mass = holders * F.col("chars")
-    totals = features.groupBy("site", "path").agg(
+    totals = features.groupBy(*_NODE).agg(
         F.sum(F.when(is_layout, holders)).alias("pages"),
+        F.sum(F.when(F.col("feature") == _HAS_TEXT, holders).otherwise(0)).alias("text_pages"),
         F.count_if(is_layout).alias("layouts"),
         F.sum(F.when(is_layout, holders * F.ln(holders))).alias("layout_spread"),
-        F.try_divide(F.sum(mass * F.ln(holders)), F.sum(mass)).alias("block_spread"),
+        (F.sum(mass * F.ln(holders)) / F.greatest(F.sum(mass), F.lit(1))).alias("block_spread"),
+    )
+    presentation = 1 - F.col("layout_spread") / pages / F.ln(pages)
+    shared = totals.where(pages > 1).withColumn("presentation", presentation)
+    return shared.select(*_NODE, *Node._fields)
+
+
+def _fixtures(features: DataFrame, nodes: DataFrame, settings: StyleTreeSettings) -> DataFrame:
+    """The blocks that most of the pages with text at their node have."""
+    holders = F.col("holders")
+    recurring = features.where((F.col("chars") > 0) & (holders >= settings.min_fixture_pages))
+    return (
+        salted_lookup(recurring, nodes.select(*_NODE, "text_pages"), _NODE, ["feature"])
+        .where(holders >= settings.fixture_share * F.col("text_pages"))
+        .select("site", "feature")
     )
-    return totals.where(F.col("pages") > 1)
 
 
-def _importance(site_pages: Column) -> dict[str, Column]:
-    """The entropy of a node's layouts, and one less the mean entropy of its blocks over the pages.
+def _is_layout() -> Column:
+    return (F.col("chars") == 0) & (F.col("feature") != _HAS_TEXT)
 
-    Blocks weigh by their length. Their entropy is scaled by the size of the site as well as that of
-    the node, since a quotation that two articles share is no sign of a template.
-    """
-    pages = F.col("pages")
-    block_entropy = F.col("block_spread") / F.ln(F.sqrt(pages) * F.sqrt(site_pages))
-    return {
-        "presentation": 1 - F.col("layout_spread") / pages / F.ln(pages),
-        "content": F.coalesce(1 - block_entropy, F.lit(0.0)),
-    }
+
+def _outline(site: int, page: Page, furniture: list[bool]) -> int:
+    """Identifies the set of nodes that a page has in its site's tree."""
+    paths = (element.path for element, out in zip(page.elements, furniture, strict=True) if not out)
+    return digest(f"{site} {sorted(paths)}")
+
+
+def _add_outlines(block: pa.RecordBatch) -> list:
+    def outline(site: int, html: bytes) -> int:
+        page = Page(html.decode(errors="replace"))
+        return _outline(site, page, declared_furniture(page))
+
+    pages = zip(block["site"].to_pylist(), utf8(block["html"]), strict=True)
+    outlines = [None if site is None else outline(site, html) for site, html in pages]
+    return [block["page_id"], block["url"], block["html"], outlines]
 
 
 def _list_features(block: pa.RecordBatch) -> list:
-    """A row for each element's layout, which has no characters, and for each block of text."""
+    """A row for each block of text and, without characters, each layout and element with text."""
     rows = []
     for site, html in zip(block["site"].to_pylist(), utf8(block["html"]), strict=True):
         page = Page(html.decode(errors="replace"))
         furniture = declared_furniture(page)
         texts = [text for text in page.blocks if not furniture[text.element]]
-        identity = digest("\n".join(text.text for text in texts))
+        wording = digest("\n".join(text.text for text in texts))
+        identity = site, _outline(site, page, furniture), wording
         rows += [
-            (site, identity, element.path, digest("<".join(element.layout)), 0)
+            (*identity, element.path, digest("<".join(element.layout)), 0)
             for element, skipped in zip(page.elements, furniture, strict=True)
             if not skipped
         ]
-        for text in texts:
-            path = page.elements[text.element].path
-            rows.append((site, identity, path, block_feature(page, text), len(text.text)))
+        paths = [page.elements[text.element].path for text in texts]
+        rows += [(*identity, path, _HAS_TEXT, 0) for path in set(paths)]
+        for path, text in zip(paths, texts, strict=True):
+            rows.append((*identity, path, block_feature(page, text), len(text.text)))
     return list(np.array(rows, np.int64).T)
 
 
 def _extract(settings: StyleTreeSettings, block: pa.RecordBatch) -> list:
-    trees, texts = {}, []
-    pages = zip(block["site"].to_pylist(), utf8(block["html"]), strict=True)
-    for row, (site, html) in enumerate(pages):
-        if site not in trees:
-            nodes = {node.pop("path"): Node(**node) for node in block["nodes"][row].as_py() or []}
-            trees[site] = nodes, set(block["fixtures"][row].as_py() or [])
-        kept = main_blocks(Page(html.decode(errors="replace")), *trees[site], settings.noise_ratio)
+    texts = []
+    known = block["nodes"].to_pylist(), block["fixtures"].to_pylist()
+    for html, nodes, fixtures in zip(utf8(block["html"]), *known, strict=True):
+        page = Page(html.decode(errors="replace"))
+        tree = {node.pop("path"): Node(**node) for node in nodes or []}
+        kept = main_blocks(page, tree, set(fixtures or []), settings.noise_ratio)
         texts.append("\n".join(text.text for text in kept))
     return [block["page_id"], block["url"], texts]

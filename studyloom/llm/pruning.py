@@ -6,6 +6,7 @@ a branch that its markup declares to be furniture, or that is mostly links, has
 
 from collections import Counter
 from collections.abc import Iterable, Mapping, Set
+from math import log
 from typing import NamedTuple
 
 from studyloom.llm.markup import Block, Element, Page, digest
@@ -16,11 +17,26 @@ _MAX_LINKED_SHARE = 0.6
 
 
 class Node(NamedTuple):
-    """What a site's tree knows of a node. The defaults are those of a node on one page only."""
+    """What a site's tree knows of a node. The defaults are those of a node on one page only.
 
+    ``text_pages`` of its ``pages`` have text at the node itself. ``block_spread`` is the mean
+    logarithm of the number of pages that have one of its blocks.
+    """
+
+    pages: int = 1
+    text_pages: int = 1
     layouts: int = 1
     presentation: float = 1.0
-    content: float = 1.0
+    block_spread: float = 0.0
+
+    def content(self, template_pages: int = 1) -> float:
+        """One less the mean entropy of the node's blocks over the pages.
+
+        The entropy is scaled by the size of the template as well as that of the node, since a
+        quotation that two of many articles share is no sign of boilerplate.
+        """
+        scale = log(self.pages * max(self.pages, template_pages)) / 2
+        return 1 - self.block_spread / scale if scale else 1.0
 
 
 def block_feature(page: Page, block: Block) -> int:
@@ -62,14 +78,15 @@ def main_blocks(
         blocks = [block for block in blocks if regions[block.element]]
     nodes = [tree.get(element.path, Node()) for element in page.elements]
 
-    weights = Counter()
+    unlinked = Counter()
     for block in blocks:
-        importance = max(nodes[block.element].content, 1e-3)
-        weights[block.element] += (len(block.text) - block.linked) * importance**2
-    if not any(weights.values()):
+        unlinked[block.element] += len(block.text) - block.linked
+    if not any(unlinked.values()):
         return []
-    core = max(weights, key=weights.get)
-    noise = _noisy_branches(page, blocks, nodes, core, noise_ratio * nodes[core].content)
+    template_pages = _template_pages(page, nodes, unlinked)
+    content = [node.content(template_pages) for node in nodes]
+    core = _weightiest(unlinked, content)
+    noise = _noisy_branches(page, blocks, nodes, content, core, noise_ratio * content[core])
     blocks = [block for block in blocks if not noise[block.element]]
     article = regions[core] or _article_branch(page, blocks, core)
     inside = _inherited(page, [at == article for at in range(len(nodes))])
@@ -79,15 +96,38 @@ def main_blocks(
     return [block for block in blocks if block_feature(page, block) not in fixtures] or blocks
 
 
+def _weightiest(chars: Mapping[int, int], content: list[float]) -> int:
+    """The element with the most text, once that is weighed by its importance."""
+    return max(chars, key=lambda at: chars[at] * max(content[at], 1e-3) ** 2)
+
+
+def _template_pages(page: Page, nodes: list[Node], chars: Mapping[int, int]) -> int:
+    """How many pages have text where this one has its most distinctive text, or text around it.
+
+    Pages of the site's other templates do not count, however many they are. If no other page has
+    text there, it is the pages of the nearest shared branch.
+    """
+    around = _ancestry(page, _weightiest(chars, [node.content() for node in nodes]))
+    alike = max(nodes[at].text_pages for at in around if at in chars)
+    if alike > 1:
+        return alike
+    return next((nodes[at].pages for at in around if nodes[at].pages > 1), 1)
+
+
 def _noisy_branches(
-    page: Page, blocks: list[Block], nodes: list[Node], core: int, threshold: float
+    page: Page,
+    blocks: list[Block],
+    nodes: list[Node],
+    content: list[float],
+    core: int,
+    threshold: float,
 ) -> list[bool]:
     """For each element, whether its text goes, by its own or an ancestor's importance."""
     chars = _sum_upwards(page, ((block.element, len(block.text)) for block in blocks))
     linked = _sum_upwards(page, ((block.element, block.linked) for block in blocks))
     weighted = [0.0] * len(nodes)
     for block in blocks:
-        weighted[block.element] += len(block.text) * nodes[block.element].content
+        weighted[block.element] += len(block.text) * content[block.element]
 
     low = [False] * len(nodes)
     for at in range(len(nodes) - 1, 0, -1):
@@ -102,7 +142,7 @@ def _noisy_branches(
     for at in _ancestry(page, core):
         low[at] = False
     cut = _inherited(page, low)
-    return [cut[at] or (at != core and node.content < threshold) for at, node in enumerate(nodes)]
+    return [cut[at] or (at != core and content[at] < threshold) for at in range(len(nodes))]
 
 
 def _declared_regions(page: Page, furniture: list[bool]) -> list[int]:

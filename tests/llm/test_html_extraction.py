@@ -92,6 +92,15 @@ def test_a_hot_site_with_a_mass_of_copies_without_broadcasts(spark, set_conf):
     assert_extracted(spark, [*site("flat", [*range(10), *[5] * 1500]), *site("declared", [1, 1])])
 
 
+@pytest.mark.parametrize(("name", "count"), [("bare", 8), ("bare", 30), ("flat", 8)])
+def test_a_rare_template_on_a_large_host_is_cleaned_as_if_alone(spark, set_conf, name, count):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cases = [*site(name, range(count)), *site("declared", range(100, 1100))]
+    assert_extracted(
+        spark, [((n, f"https://large.example/{n}", page), text) for (n, _, page), text in cases]
+    )
+
+
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
