@@ -34,8 +34,9 @@ class QualityLimits:
     """When a document fails by itself, when a line is boilerplate, and when too little is left.
 
     A line is boilerplate if more than ``max_line_documents`` of a host's documents have it, and
-    also more than ``max_line_share`` of them. Exact copies of a text count as one document, since
-    removing them is the job of de-duplication, which keeps one.
+    also more than ``max_line_share`` of them. A phrase, which is a line of ``min_phrase_words`` or
+    more, is boilerplate above ``max_phrase_documents`` whatever its share. Exact copies of a text
+    count as one document, since removing them is the job of de-duplication, which keeps one.
     """
 
     min_words: int = 10
@@ -44,6 +45,8 @@ class QualityLimits:
     max_line_documents: int = 5
     max_line_share: float = 0.01
     max_removed_percent: int = 50
+    min_phrase_words: int = 3
+    max_phrase_documents: int = 100
 
 
 def judge_documents(
@@ -96,20 +99,24 @@ def apply_verdicts(docs: DataFrame, verdicts: DataFrame, columns: Sequence[str]
 
 
 def _boilerplate(measured: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The occurrences of the lines that are above both limits. A line's hash includes its host."""
+    """The occurrences of the lines that are above the limits. A line's hash includes its host."""
     lines = measured.select("doc_id", "host", "text_hash", F.inline("lines"))
     hosts = measured.groupBy("host").agg(F.count_distinct("text_hash").alias("n_rows"))
+    documents = F.col("documents")
     shared = (
         lines.groupBy("host", "line")
         .agg(F.count_distinct("text_hash").alias("documents"), F.count("*").alias("occurrences"))
-        .where(F.col("documents") > limits.max_line_documents)
+        .where(documents > min(limits.max_line_documents, limits.max_phrase_documents))
     )
+    limit = F.greatest(F.lit(limits.max_line_documents), limits.max_line_share * F.col("n_rows"))
     frequent = (
         join_totals(shared, checkpoint(hosts), "host", ["line"])
-        .where(F.col("documents") > limits.max_line_share * F.col("n_rows"))
-        .select("line", F.col("occurrences").alias("n_rows"))
+        .withColumn("at_any_length", documents > limit)
+        .where(F.col("at_any_length") | (documents > limits.max_phrase_documents))
+        .select("line", "at_any_length", F.col("occurrences").alias("n_rows"))
     )
-    return join_totals(lines, checkpoint(frequent), "line", ["doc_id"])
+    found = join_totals(lines, checkpoint(frequent), "line", ["doc_id"])
+    return found.where(F.col("at_any_length") | (F.col("line_words") >= limits.min_phrase_words))
 
 
 def _measure(block: pa.RecordBatch, limits: QualityLimits) -> list:

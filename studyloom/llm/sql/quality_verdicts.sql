@@ -30,7 +30,8 @@ WITH docs AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines,
            sum(line_words) FILTER (removed) AS n_removed_words, count(*) FILTER (removed) AS n_removed_lines
     FROM (
-        SELECT *, normal <> '' AND line_documents > greatest(5, 0.01 * host_documents) AS removed
+        SELECT *, normal <> '' AND (line_documents > greatest(5, 0.01 * host_documents)
+                                    OR (line_documents > 100 AND line_words >= 3)) AS removed
         FROM counted
     )
     GROUP BY doc_id

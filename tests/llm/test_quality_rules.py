@@ -58,6 +58,15 @@ def test_a_line_in_thousands_of_documents_goes_from_all(spark, set_conf):
     ]
 
 
+def test_a_common_phrase_goes_from_a_hot_source_whatever_its_share(spark):
+    endings = [*["All rights reserved."] * 101, *["See you soon."] * 100, *["Thank you."] * 101]
+    texts = [prose(n, 20) for n in range(11_000)]
+    given = [f"{text}\n{end}" for text, end in zip(texts, endings)] + texts[len(endings) :]
+    docs = documents(spark, enumerate(given))
+    cleaned = apply_verdicts(docs, judge_documents(docs))
+    assert rows(cleaned) == list(enumerate(texts[:101] + given[101:]))
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     verdicts, texts = judge_documents(odd_docs), identified(odd_records())
     assert set(by_id(verdicts)) == set(texts)
