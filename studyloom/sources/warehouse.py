@@ -25,8 +25,8 @@ from studyloom.sources.files import Folder
 
 # Every patch costs readers a little, so a table with this many is rewritten in one piece.
 MAX_PATCHES = 16
-# So many appended parts are merged into one, and so many merged parts again.
-PARTS_PER_MERGE = 16
+# The same holds for appended parts, though each costs less.
+MAX_PARTS = 64
 
 _log = logging.getLogger(__name__)
 
@@ -37,16 +37,12 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows of ``parts``, in which each patch replaces the rows that have one of its keys.
-
-    ``appends`` counts the loads since the table was last written in one piece.
-    """
+    """The rows of ``parts``, in which each patch replaces the rows that have one of its keys."""
 
     schema: dict
     parts: Sequence[str] = ()
     key: Sequence[str] = ()
     patches: Sequence[str] = ()
-    appends: int = 0
 
 
 @dataclass
@@ -116,9 +112,10 @@ class Draft(Version):
             # An earlier patch would hide the new rows that have one of its keys.
             self.compact(name)
         parts = [*self.tables[name].parts, self._write(name, rows)]
-        grown = StoredTable(rows.schema.jsonValue(), parts, appends=self.tables[name].appends + 1)
-        self.tables[name] = self._merge_newest_parts(name, grown)
-        return self._scan(grown, parts[-1:])
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), parts)
+        if len(parts) >= MAX_PARTS:
+            self.compact(name)
+        return self._scan(self.tables[name], parts[-1:])
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows``, one per key, replace all stored rows of their keys; null is a key too.
@@ -140,15 +137,6 @@ class Draft(Version):
         """Rewrite a table that many appends or upserts have left in small pieces."""
         self.replace(name, self.read(name))
 
-    def _merge_newest_parts(self, name: str, table: StoredTable) -> StoredTable:
-        """Merge as a counter carries, so that parts and rewrites are logarithmic in the appends."""
-        parts, appends = list(table.parts), table.appends
-        while appends % PARTS_PER_MERGE == 0:
-            newest = self._scan(table, parts[-PARTS_PER_MERGE:])
-            parts[-PARTS_PER_MERGE:] = [self._write(name, newest)]
-            appends //= PARTS_PER_MERGE
-        return StoredTable(table.schema, parts, appends=table.appends)
-
     def _accepting(self, name: str, rows: DataFrame) -> StoredTable:
         """The table, once ``rows`` are known to have all its columns; new ones are null so far."""
         self.create(name, rows.schema)
@@ -179,7 +167,10 @@ class Warehouse:
         if newest is None:
             return Version(self._spark, self._location)
         manifest = json.loads(self._manifests.read_text(newest))
-        tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+        tables = {
+            name: StoredTable(table["schema"], table["parts"], table["key"], table["patches"])
+            for name, table in manifest["tables"].items()
+        }
         return Version(self._spark, self._location, manifest["number"], tables, manifest["loads"])
 
     @contextmanager

@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import json
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -84,8 +85,8 @@ def test_upserts_replace_all_rows_of_their_keys(store, table, monkeypatch, max_p
     assert len(current.tables["numbers"].patches) == 3 % max_patches
 
 
-def test_appended_parts_are_merged_without_rewriting_the_base(store, table, monkeypatch):
-    monkeypatch.setattr(warehouse, "PARTS_PER_MERGE", 2)
+def test_a_table_is_rewritten_only_once_it_has_too_many_parts(store, table, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PARTS", 4)
     with store.publish() as draft:
         draft.replace("numbers", table(("a", 0)))
     [base], versions = draft.tables["numbers"].parts, []
@@ -94,12 +95,24 @@ def test_appended_parts_are_merged_without_rewriting_the_base(store, table, monk
             assert rows(draft.append("numbers", table(("a", number)))) == [("a", number)]
         versions.append(store.current())
     parts = [version.tables["numbers"].parts for version in versions]
-    assert [len(folders) for folders in parts] == [2, 2, 3, 2, 3]
-    assert {folders[0] for folders in parts} == {base}
+    assert [len(folders) for folders in parts] == [2, 3, 1, 2, 3]
+    assert [folders[0] for folders in parts] == [base] * 2 + parts[2] * 3
     for last, version in enumerate(versions, 1):
         assert rows(version.read("numbers")) == [("a", number) for number in range(last + 1)]
 
 
+def test_a_manifest_that_counts_appends_is_still_read(spark, target, table):
+    store = Warehouse(spark, target)
+    with store.publish() as draft:
+        draft.append("numbers", table(("a", 1)))
+    [first] = Path(target, "_versions").glob("*.json")
+    manifest = json.loads(first.read_text()) | {"number": 2}
+    manifest["tables"]["numbers"]["appends"] = 1
+    first.with_name(f"{2:012d}.json").write_text(json.dumps(manifest))
+    assert store.current().number == 2
+    assert rows(store.current().read("numbers")) == [("a", 1)]
+
+
 def test_rows_appended_after_an_upsert_are_not_hidden_by_it(store, table):
     with store.publish() as draft:
         draft.append("numbers", table(("a", 1)))
