@@ -6,6 +6,7 @@ length class of their line. Every line probes that index with its own substrings
 and the lines that meet are verified by banded bit-parallel edit distance.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,8 @@ from studyloom.llm.steps import checkpoint, checkpoint_result, join_totals
 from studyloom.operators.projection import with_pinned_columns
 
 # Lines of one length class are cut alike. It is wider than twice the edits, so that the lines near
-# a given one lie in two classes at most.
+# a given one lie in two classes at most. Short lines are cut by their exact length instead, since
+# shorter segments would be shared by too many.
 _CLASS_WIDTH = 16
 _PADDING = " \t\v\f\r"
 _PLACE = ["doc_id", "line_no"]
@@ -28,9 +30,10 @@ _PLACE = ["doc_id", "line_no"]
 class LineMatching:
     """When two lines are the same but for noise.
 
-    Lines under ``min_length`` characters match only if equal, since a few edits would make another
-    sentence of them. ``block_lines`` changes no result: it is how many of the lines that share a
-    segment are indexed in one task.
+    Two lines may be ``max_edits`` apart if the longer has ``min_length`` characters. Below that the
+    edits shrink in proportion, rounded down, since a few would make another sentence of a short
+    line. ``block_lines`` changes no result: it is how many of the lines that share a segment are
+    indexed in one task.
     """
 
     max_edits: int = 2
@@ -69,7 +72,7 @@ def _original_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .select(
             F.xxhash64("line").alias("high"),
             F.xxhash64("length", "line").alias("low"),
-            F.struct(*_PLACE, "keys").alias("first"),
+            F.struct(*_PLACE, "keys", "n_entries").alias("first"),
         )
         .groupBy("high", "low")
         .agg(F.min("first").alias("first"))
@@ -81,34 +84,58 @@ def _original_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 
 def _with_segment_keys(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """Add the ``keys`` that a line probes. The first ``max_edits + 1`` are also its own entries."""
-    edits, length = matching.max_edits, F.col("length")
+    """Add the ``keys`` that a line probes. The first ``n_entries`` are also its own entries."""
+    most, length = matching.max_edits, F.col("length")
+
+    def reach(line_length: Column) -> Column:
+        """The most edits between a line and any match, which may be longer by as many."""
+        edits = line_length * most / max(matching.min_length - most, 1)
+        return F.least(edits.cast("int"), F.lit(most))
+
+    def cut(gap: int) -> Column:
+        """How a line longer by ``gap`` is cut, or null if it cannot be a near match."""
+        other, edits = length + gap, reach(length + gap)
+        in_class = F.greatest(other - other % _CLASS_WIDTH, F.lit(matching.min_length))
+        size = (F.least(other, in_class) / (edits + 1)).cast("int")
+        is_near = F.least(edits, reach(length)) >= max(abs(gap), 1)
+        return F.when(is_near, F.struct(edits.alias("edits"), size.alias("size")))
+
+    def probes(way: Column) -> Column:
+        return _by_edits(way["edits"], most, lambda edits: _segment_keys(way["size"], edits))
+
+    gaps = sorted(range(-most, most + 1), key=abs)
+    cuts = F.array_distinct(F.array_compact(F.array(*map(cut, gaps))))
+    keys = F.array_distinct(F.flatten(F.transform(cuts, probes)))
+    encoded = with_pinned_columns(lines, {"points": code_points(F.col("line"))})
+    measured = encoded.withColumn("length", count_points(F.col("points")))
+    return measured.withColumns({"keys": keys, "n_entries": reach(length) + 1})
+
+
+def _segment_keys(size: Column, edits: int) -> Column:
+    """A line's probes for lines that are cut for ``edits``, the unshifted ones first."""
     # Some segment is untouched and has no more edits before or after it than segments. So a segment
     # that is placed from the nearer end of the line moves by at most its distance from that end.
     reaches = [(segment, min(segment, edits - segment)) for segment in range(edits + 1)]
     places = [(segment, shift) for segment, far in reaches for shift in range(-far, far + 1)]
     places.sort(key=lambda place: place[1] != 0)
 
-    def segment_size(line_length: Column) -> Column:
-        shortest = F.greatest(line_length - line_length % _CLASS_WIDTH, F.lit(matching.min_length))
-        return (shortest / (edits + 1)).cast("int")
-
-    def key(size: Column, segment: int, shift: int) -> Column:
+    def key(segment: int, shift: int) -> Column:
         from_start = segment <= edits - segment
-        start = size * segment if from_start else length - size * (edits + 1 - segment)
+        start = size * segment if from_start else F.col("length") - size * (edits + 1 - segment)
         return F.xxhash64(F.lit(segment), slice_points(F.col("points"), start + shift, size))
 
-    sizes = F.array_distinct(F.array(*(segment_size(length + gap) for gap in (0, -edits, edits))))
-    probes = F.transform(sizes, lambda size: F.array(*(key(size, *place) for place in places)))
-    keys = F.when(length >= matching.min_length, F.array_distinct(F.flatten(probes)))
-    encoded = with_pinned_columns(lines, {"points": code_points(F.col("line"))})
-    return encoded.withColumn("length", count_points(F.col("points"))).withColumn("keys", keys)
+    return F.array(*(key(*place) for place in places))
+
+
+def _by_edits(edits: Column, most: int, value: Callable[[int], Column]) -> Column:
+    """Choose among expressions that are each built for a fixed number of edits."""
+    return F.coalesce(*(F.when(edits == count, value(count)) for count in range(most, -1, -1)))
 
 
 def _meeting_lines(firsts: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
     """The probes that find another line in the index, and what they find, with their texts."""
-    probes = firsts.select(*_PLACE, F.posexplode("keys").alias("rank", "key")).select(
-        *_PLACE, "key", (F.col("rank") <= matching.max_edits).alias("indexed")
+    probes = firsts.select(*_PLACE, "n_entries", F.posexplode("keys").alias("rank", "key")).select(
+        *_PLACE, "key", (F.col("rank") < F.col("n_entries")).alias("indexed")
     )
     blocks = F.ceil(F.count_if("indexed") / matching.block_lines)
     shared = checkpoint(
@@ -139,12 +166,15 @@ def _with_earlier_match(probes: DataFrame, index: DataFrame, matching: LineMatch
         length, place = F.length("line").alias("length"), F.struct(*_PLACE).alias("place")
         return rows.select("key", "block", "line", length, place).alias(name)
 
+    most, longer = matching.max_edits, F.greatest("probe.length", "entry.length")
+    allowed = F.least((longer * most / max(matching.min_length, 1)).cast("int"), F.lit(most))
+    texts = F.col("probe.line"), F.col("entry.line")
     matches = [
         F.col("probe.key") == F.col("entry.key"),
         F.col("probe.block") == F.col("entry.block"),
-        F.abs(F.col("probe.length") - F.col("entry.length")) <= matching.max_edits,
+        F.abs(F.col("probe.length") - F.col("entry.length")) <= allowed,
         F.col("entry.place") < F.col("probe.place"),
-        within_edits(F.col("probe.line"), F.col("entry.line"), matching.max_edits),
+        _by_edits(allowed, most, lambda edits: within_edits(*texts, edits)),
     ]
     return side(probes, "probe").join(side(index, "entry"), matches, "left_semi").select("place.*")
 

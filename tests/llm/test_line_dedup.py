@@ -62,8 +62,8 @@ def test_edited_lines_across_length_classes_and_blocks_equal_brute_force(spark,
     draw.shuffle(lines)
 
     def matches(one, other):
-        comparable = min(len(one), len(other)) >= 20 and abs(len(one) - len(other)) <= edits
-        return one == other or (comparable and distance(one, other) <= edits)
+        allowed = min(edits, max(len(one), len(other)) * edits // 20)
+        return abs(len(one) - len(other)) <= allowed and distance(one, other) <= allowed
 
     repeats = [any(matches(line, other) for other in lines[:at]) for at, line in enumerate(lines)]
     docs = documents(spark, [(at, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)])
@@ -74,6 +74,23 @@ def test_edited_lines_across_length_classes_and_blocks_equal_brute_force(spark,
     ]
 
 
+def test_the_allowed_edits_follow_the_length_of_the_longer_line(spark):
+    pairs = [
+        ("Yes, we are open now.", "Yes. we are open now.", True),
+        ("a" * 15, "a" * 16, True),
+        ("b" * 16, "b" * 15, True),
+        ("c" * 15, "c" * 14 + "!", False),
+        ("d" * 31, "d" * 32, True),
+        ("e" * 31, "e" * 33, True),
+        ("f" * 32, "f" * 30, True),
+        ("g" * 31, "g" * 29 + "!!", False),
+    ]
+    docs = documents(spark, [(n, f"{one}\n{other}") for n, (one, other, _) in enumerate(pairs)])
+    assert rows(remove_repeated_lines(docs).select("doc_id", "removed_lines")) == [
+        (n, [1] if near else []) for n, (*_, near) in enumerate(pairs)
+    ]
+
+
 def test_blank_lines_stay_and_short_lines_must_be_equal(spark):
     long = prose(1, 3000)
     docs = documents(spark, [(2, f"Yes.\r\n\nYet.\n {long[1:]}!\n\nYet."), (1, f"{long}\n\nYes.")])
