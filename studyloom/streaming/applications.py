@@ -1,10 +1,12 @@
 """Streams over arriving applications: the master, the latest state, and first-week matches."""
 
 import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from studyloom.functions.dates import epoch_micros
 from studyloom.functions.predicates import all_of, has_text
@@ -12,6 +14,8 @@ from studyloom.jobs.refresh import MASTER, number_new_master_rows, staged_tables
 from studyloom.jobs.staging import not_yet_staged, quarantine_of, stored_fills, with_source_file
 from studyloom.operators.cleaning import Cleaning, TableRules
 from studyloom.operators.keys import latest_per_key
+from studyloom.operators.projection import union_all
+from studyloom.operators.skew import keys_to_salt, salted_lookup
 from studyloom.plans.applications import name_opportunity, with_known_learner, with_stated_date
 from studyloom.plans.learner_rules import ACCOUNTS, APPLICATIONS
 from studyloom.plans.master import MASTER_COLUMNS, PARTNER_FLAGS, match_partners, only_learners
@@ -24,8 +28,18 @@ from studyloom.streaming.sinks import append_stream, publish_batches, upsert_str
 
 CURRENT_APPLICATIONS = "current_applications"
 EARLY_APPLICATIONS = "early_applications"
+ARRIVALS = "early_applications_arrivals"
 UNMATCHED = "unmatched_applications"
 
+_MATCH_SCHEMA = (
+    StructType()
+    .add("user_id", "string")
+    .add("user_create_date", "timestamp_ntz")
+    .add("opportunity_id", "string")
+    .add("apply_date", "timestamp")
+)
+_MICROSECOND = datetime.timedelta(microseconds=1)
+
 
 def append_master_rows(
     raw_applications: DataFrame, target: str, every: str | None = None
@@ -65,20 +79,20 @@ def match_early_applications(
 ) -> StreamingQuery:
     """Append each distinct application made ``within`` its learner's sign-up, whichever came first.
 
-    By default both sides are remembered for good. A ``max_delay`` such as ``"90 days"`` bounds the
-    state instead, at the price of ignoring rows that arrive later than that. Each sign-up is
-    remembered once for each of the ``salts``, which cannot change after the stream's first run.
+    By default both sides are remembered for good, in a table that is published with the matches.
+    A ``max_delay`` such as ``"90 days"`` keeps them in bounded streaming state instead, at the
+    price of ignoring rows that arrive later than that. That state holds each sign-up for each of
+    the ``salts``. Neither they nor the choice of memory can change after the stream's first run.
     """
-
-    def prepared(stream: DataFrame, time: str) -> DataFrame:
-        thinned = thin_copies(stream)
-        return thinned.withWatermark(time, max_delay) if max_delay else thinned
-
-    signups = prepared(_signups(raw_accounts), "created").dropDuplicates()
+    signups = thin_copies(_signups(raw_accounts))
     applications = _dated_applications(raw_applications)
-    applications = applications.select("enrollment_id", "opportunity_id", "apply_date")
-    matches = join_within(signups, prepared(applications, "apply_date"), within, salts)
-    rows = matches.select("user_id", "user_create_date", "opportunity_id", "apply_date")
+    applications = thin_copies(applications.select("enrollment_id", "opportunity_id", "apply_date"))
+    if not max_delay:
+        rows, write = _arrivals(signups, applications), partial(_match_arrivals, within, salts)
+        return publish_batches(rows, target, EARLY_APPLICATIONS, write, _MATCH_SCHEMA, every=every)
+    signups = signups.withWatermark("created", max_delay).dropDuplicates()
+    applications = applications.withWatermark("apply_date", max_delay)
+    rows = join_within(signups, applications, within, salts).select(*_MATCH_SCHEMA.names)
     # Repeated applications are removed here, where only the few that match need to be remembered.
     return append_stream(rows.dropDuplicates(), target, EARLY_APPLICATIONS, every)
 
@@ -89,15 +103,20 @@ def join_within(
     """Pair each sign-up with its learner's applications of the time ``within`` after it.
 
     A match lies in the sign-up's period or the next. Joining on it keeps a row from meeting its
-    learner's whole history. Streams have no skew join, so a salt also spreads one busy period.
+    learner's whole history, and a salt spreads one busy period. A table shows which learners need
+    that; in a stream, any of them may.
     """
 
     def period(time: str) -> Column:
-        return F.floor(epoch_micros(time) / (within // datetime.timedelta(microseconds=1)))
+        return F.floor(epoch_micros(time) / (within // _MICROSECOND))
 
     periods = F.explode(F.array(period("created"), period("created") + 1))
-    all_salts = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    last_salt = F.lit(salts - 1)
     own_salt = F.pmod(F.hash("opportunity_id", "apply_date"), F.lit(salts))
+    if not applications.isStreaming:
+        busy = keys_to_salt(applications, F.col("enrollment_id"), signups)
+        last_salt = F.when(F.col("user_id").isin(busy), last_salt).otherwise(0)
+        own_salt = F.when(F.col("enrollment_id").isin(busy), own_salt).otherwise(0)
     conditions = [
         F.col("user_id") == F.col("enrollment_id"),
         F.col("period") == period("apply_date"),
@@ -105,10 +124,61 @@ def join_within(
         F.col("apply_date") >= F.col("created"),
         F.col("apply_date") < F.col("created") + within,
     ]
+    all_salts = F.explode(F.sequence(F.lit(0), last_salt))
     copies = signups.withColumn("period", periods).withColumn("salt", all_salts)
     return copies.join(applications, conditions)
 
 
+def _arrivals(signups: DataFrame, applications: DataFrame) -> DataFrame:
+    """Both sides as one stream. Times are numbers, by which Parquet can skip in any session."""
+
+    def shared(learner: str, time: str, is_signup: bool) -> list[Column]:
+        side = F.lit(is_signup).alias("is_signup")
+        return [side, F.col(learner).alias("learner"), epoch_micros(time).alias("micros")]
+
+    return union_all(
+        [
+            signups.select(*shared("user_id", "created", True)),
+            applications.select(*shared("enrollment_id", "apply_date", False), "opportunity_id"),
+        ]
+    )
+
+
+def _match_arrivals(within: datetime.timedelta, salts: int, draft: Draft, batch: DataFrame) -> None:
+    """Remember a batch, and append the matches that no two earlier rows have made."""
+    history = draft.read(ARRIVALS) if ARRIVALS in draft else None
+    rows = draft.append(ARRIVALS, batch).withColumn("seen", F.lit(False))
+    if history is not None:
+        rows = rows.unionByName(_in_reach(history, rows, within).withColumn("seen", F.lit(True)))
+    learner, time = F.col("learner"), F.timestamp_micros("micros")
+    signups = (
+        rows.where("is_signup")
+        .groupBy(learner.alias("user_id"), time.alias("created"))
+        .agg(F.max("seen").alias("signup_seen"))
+    )
+    applications = rows.where("NOT is_signup").select(
+        learner.alias("enrollment_id"), "opportunity_id", time.alias("apply_date"), "seen"
+    )
+    matches = (
+        join_within(signups, applications, within, salts)
+        .withColumn("user_create_date", F.col("created").cast("timestamp_ntz"))
+        .groupBy(*_MATCH_SCHEMA.names)
+        .agg(F.max(F.col("signup_seen") & F.col("seen")).alias("seen"))
+    )
+    draft.append(EARLY_APPLICATIONS, matches.where("NOT seen").drop("seen"))
+
+
+def _in_reach(history: DataFrame, arrived: DataFrame, within: datetime.timedelta) -> DataFrame:
+    """The earlier rows of the learners who ``arrived``, from around the times that arrived."""
+    first, last = arrived.agg(F.min("micros"), F.max("micros")).first()
+    if first is None:
+        return history.limit(0)
+    reach = within // _MICROSECOND
+    near = history.where(F.col("micros").between(first - reach, last + reach))
+    learners = materialize(arrived.select("learner").distinct())
+    return salted_lookup(near, learners, "learner", ["micros"], "left_semi")
+
+
 def _append_applications(draft: Draft, batch: DataFrame) -> None:
     new = not_yet_staged(draft, "applications", batch)
     loaded, rejected = Cleaning(new, APPLICATIONS, stored_fills(draft, "applications")).split()

@@ -101,6 +101,17 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df):
+    """Run a frame, with adaptive execution off, and count the rows that all its shuffles wrote."""
+    df.collect()
+    total, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime.datetime) else value
 

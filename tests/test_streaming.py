@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from studyloom.jobs.campaigns import load_campaigns
 from studyloom.jobs.refresh import refresh_learners
@@ -15,7 +16,7 @@ from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming import applications, exports, totals
 from studyloom.streaming.copies import thin_copies
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, deliver, rows, write_source
+from tests.support import assert_matches_definition, deliver, rows, shuffled_rows, write_source
 
 FILES, APPLICATIONS = ["campaign_exports"], ["raw_applications"]
 STREAMS = {
@@ -147,3 +148,34 @@ def test_only_a_maximum_delay_lets_late_matches_go(spark, tmp_path, target, max_
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     copies = spark.range(0, 9000, numPartitions=3).selectExpr("nullif(id % 2, 0) AS value")
     assert rows(thin_copies(copies)) == [(None,)] * 3 + [(1,)] * 3
+
+
+def test_only_a_busy_learners_signup_is_copied_to_every_salt(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    start, learners = F.lit(datetime.datetime(2024, 1, 1)), 5000
+    signups = spark.range(learners).select("id", start).toDF("user_id", "created")
+    learner = F.when(F.col("id") < learners, F.col("id")).otherwise(0)
+    later = start + F.make_dt_interval(mins="id")
+    applied = spark.range(2 * learners).select(learner, "id", later)
+    applied = applied.toDF("enrollment_id", "opportunity_id", "apply_date")
+    matches = applications.join_within(signups, applied, datetime.timedelta(days=7), salts=8)
+    assert shuffled_rows(matches) == 2 * learners + 2 * (learners - 1 + 8)
+    assert len(rows(matches)) == 2 * learners
+
+
+def test_either_side_may_come_first_and_repeats_add_no_match(spark, tmp_path, target):
+    source = write_source(tmp_path / "arriving")
+    created, applied = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 1, 7, 23, 59, 59)
+    steps = [("a", "", ""), ("", "ab", "a"), ("ab", "", "ab"), ("", "", "ab"), ("aab", "abb", "ab")]
+    for signed_up, applying, matched in steps:
+        signup = {"user_create_date": f"{created.isoformat()}Z"}
+        deliver(source, "raw_accounts", [{"user_id": key, **signup} for key in signed_up])
+        application = {"apply_date": applied.isoformat()}
+        arriving = [{"enrollment_id": f"L#{key}", **application} for key in applying]
+        deliver(source, "raw_applications", arriving)
+        streams = [stream_input(spark, source, name) for name in ("raw_accounts", *APPLICATIONS)]
+        query = applications.match_early_applications(*streams, target)
+        query.awaitTermination()
+        matches = Warehouse(spark, target).current().read("early_applications")
+        assert rows(matches) == [(key, created, None, applied) for key in matched]
+        assert not query.lastProgress.stateOperators
