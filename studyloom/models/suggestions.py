@@ -1,13 +1,14 @@
 """Suggestions of the kind "learners who applied to this also applied to that"."""
 
 import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyloom.functions.arithmetic import ratio
 from studyloom.operators.joins import attach_statistics, lookup
-from studyloom.operators.ordering import running_total, top_rows
+from studyloom.operators.ordering import global_row_number, running_total, top_rows
 from studyloom.operators.overlap import collect_baskets, count_members, count_shared_members
 from studyloom.operators.projection import union_all
 from studyloom.operators.skew import keys_to_salt, salted_lookup, shuffle_partitions
@@ -15,8 +16,10 @@ from studyloom.operators.statistics import row_count
 from studyloom.plans.applications import in_catalogue, with_known_learner, with_stated_date
 from studyloom.sources.scratch import materialize
 
-# The audience of all learners. No listed opportunity has a blank id.
-_EVERYONE = ""
+# The audience of all learners. Opportunities are numbered from 1.
+_EVERYONE = 0
+# Baskets up to each of these sizes are scored together, against equally long heads of the rankings.
+_SHORT_SIZES = (16, 256)
 # How much deeper into a ranking each further look goes.
 _DEEPENING = 16
 
@@ -28,19 +31,20 @@ def recommend_opportunities(
 
     An opportunity's score is the greatest share that it has among the applicants of any of the
     learner's own opportunities, or among all learners. The best are therefore among the first
-    ``count`` new ones in each of those rankings. Learners with equal baskets are scored once.
+    ``count`` new ones in each of those rankings. Learners with equal baskets are scored once, and
+    opportunities travel as numbers that keep the order of their ids.
     """
     rows = in_catalogue(with_known_learner(with_stated_date(applications)), opportunities)
-    earlier = rows.where(F.col("apply_date") < cutoff)
-    learners = collect_baskets(earlier, "enrollment_id", "opportunity_id")
-    learners = learners.withColumn("basket", F.md5(F.to_json("items")))
-    owned = materialize(learners.select("basket", F.explode("items").alias("item")).distinct())
-
-    candidates = _leading_new_items(owned, _rankings(learners), count)
-    scores = candidates.groupBy("basket", "item").agg(F.max("score").alias("score"))
-    best = materialize(top_rows(scores, _best_first(), count, by=["basket"]))
-    suggested = salted_lookup(learners.drop("items"), best, "basket", spread_by=["enrollment_id"])
-    suggested = suggested.withColumnRenamed("item", "opportunity_id")
+    earlier, numbers = rows.where(F.col("apply_date") < cutoff), _item_numbers(opportunities)
+    numbered = salted_lookup(earlier, numbers, "opportunity_id", spread_by=["enrollment_id"])
+    learners = collect_baskets(numbered, "enrollment_id", "item")
+    learners = learners.withColumn("basket", F.unhex(F.md5(F.to_json("items"))))
+    baskets = materialize(learners.select("basket", "items").distinct())
+
+    candidates = _candidates(baskets, _rankings(learners), count)
+    best = materialize(union_all(_best_items(part, count) for part in candidates))
+    suggested = salted_lookup(learners.drop("items"), best, ["basket"], spread_by=["enrollment_id"])
+    suggested = salted_lookup(suggested, numbers, "item", spread_by=["enrollment_id"])
     return suggested.select("enrollment_id", "rank_no", "opportunity_id", "score")
 
 
@@ -51,6 +55,58 @@ def read_rankings(requests: DataFrame, entries: DataFrame) -> DataFrame:
     return salted_lookup(spread, entries, "audience", ["basket"], hot=hot)
 
 
+def _item_numbers(opportunities: DataFrame) -> DataFrame:
+    ids = opportunities.select("opportunity_id").distinct()
+    numbered = global_row_number(ids, ["opportunity_id"], "item")
+    return numbered.withColumn("item", F.col("item").cast("int"))
+
+
+def _candidates(baskets: DataFrame, rankings: DataFrame, count: int) -> list[DataFrame]:
+    """Scored new items that include each basket's best; a basket is in just one of the frames.
+
+    A long basket would make each of its requests long, so it is taken apart into rows instead.
+    """
+    size, candidates = F.size("items"), []
+    for shorter, longest in pairwise((0, *_SHORT_SIZES)):
+        heads = _heads(rankings, longest + count)
+        short = baskets.where(size.between(shorter + 1, longest))
+        candidates.append(_new_head_items(short, heads, count))
+    owned = baskets.where(size > _SHORT_SIZES[-1])
+    owned = owned.select("basket", F.explode("items").alias("item"))
+    if not owned.isEmpty():
+        candidates.append(_leading_new_items(materialize(owned), rankings, count))
+    return candidates
+
+
+def _heads(rankings: DataFrame, depth: int) -> DataFrame:
+    """One row per audience with its first ``depth`` items, ``ranked``, and their ``scores``."""
+    head = F.sort_array(F.collect_list(F.struct("place", "item", "score"))).alias("head")
+    heads = rankings.where(F.col("place") <= depth).groupBy("audience").agg(head)
+    columns = [F.col("head.item").alias("ranked"), F.col("head.score").alias("scores")]
+    return materialize(heads.select("audience", *columns))
+
+
+def _new_head_items(baskets: DataFrame, heads: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` items that a basket lacks, from each ranking that it consults.
+
+    A basket hides no more entries than it has items, so one look is enough. Where ``heads`` are
+    broadcast, a basket's candidates stay in its task until the best are chosen.
+    """
+    audience = F.explode(F.array_append("items", _EVERYONE)).alias("audience")
+    spread = baskets.repartition(shuffle_partitions(baskets), "basket")
+    hot = keys_to_salt(baskets.select(audience), F.col("audience"), heads)
+    answered = salted_lookup(spread.select("*", audience), heads, "audience", ["basket"], hot=hot)
+    new = F.array_except(F.slice("ranked", 1, F.size("items") + count), "items")
+    leading = answered.withColumn("item", F.explode(F.slice(new, 1, count)))
+    score = F.element_at("scores", F.array_position("ranked", F.col("item")).cast("int"))
+    return leading.select("basket", "item", score.alias("score"))
+
+
+def _best_items(candidates: DataFrame, count: int) -> DataFrame:
+    scores = candidates.groupBy("basket", "item").agg(F.max("score").alias("score"))
+    return top_rows(scores, _best_first(), count, by=["basket"])
+
+
 def _leading_new_items(owned: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """At least the first ``count`` items that a basket lacks, from each ranking that it consults.
 

@@ -4,6 +4,7 @@ import datetime
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 from decimal import Decimal
 
 import numpy as np
@@ -18,6 +19,7 @@ from studyloom.models.queries import FORECAST_CUTOFF, TRAINING_CUTOFF
 from studyloom.models.segments import learner_segments
 from studyloom.models.suggestions import recommend_opportunities
 from studyloom.plans.source import Source
+from studyloom.sources.scratch import materialize
 from tests.support import assert_same_rows, frame, in_order, rows, run_sql, select_from
 
 BEFORE_ALL_DATA = datetime.date(2000, 1, 1)
@@ -260,3 +262,41 @@ def test_a_learner_who_has_nearly_everything_gets_what_is_left(spark):
         ("keen", 2, "O001", 1 / 3),
         ("keen", 3, "O000", 1 / 3),
     ]
+
+
+def suggest(spark, chosen):
+    applied, items = datetime.datetime(2024, 1, 1), set().union(*chosen.values())
+    records = [(learner, item, applied, False) for learner, own in chosen.items() for item in own]
+    columns = "enrollment_id string, learner_id string, apply_date timestamp, date_filled boolean"
+    catalogue = frame(spark, zip(items, items), "opportunity_id string, category string")
+    return recommend_opportunities(frame(spark, records, columns), catalogue, TRAINING_CUTOFF)
+
+
+def test_baskets_of_every_length_get_their_best_items_without_broadcasts(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    items = [f"O{number}" for number in range(280)]
+    chosen = {f"u{size}": set(items[:size]) for size in (1, 2, 16, 17, 21, 256, 257, 261, 280)}
+    audience = {item: {key for key, own in chosen.items() if item in own} for item in items}
+    expected = []
+    for learner, own in chosen.items():
+        groups = [set(chosen), *(audience[item] for item in own)]
+        scored = [
+            (max(len(group & audience[item]) / len(group) for group in groups), item)
+            for item in set(items) - own
+        ]
+        best = enumerate(sorted(scored, reverse=True)[:5], start=1)
+        expected += [(learner, rank, item, score) for rank, (score, item) in best]
+    assert_same_rows(rows(suggest(spark, chosen)), expected)
+
+
+def test_the_candidates_of_short_baskets_are_never_written(spark, monkeypatch):
+    sizes = []
+
+    def counted(df):
+        written = materialize(df)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr("studyloom.models.suggestions.materialize", counted)
+    chosen = {"".join(own): own for own in combinations("ABCDEFGHIJKL", 4)}
+    assert suggest(spark, chosen).count() == max(sizes) == 5 * len(chosen)
