@@ -4,11 +4,13 @@ import datetime
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from studyloom.jobs.refresh import number_new_master_rows
+from studyloom.jobs.refresh import number_new_master_rows, staged_tables
+from studyloom.jobs.staging import load_staging
 from studyloom.matching.components import link_within_groups, with_component
 from studyloom.models.segments import learner_segments
 from studyloom.models.suggestions import read_rankings
@@ -18,14 +20,14 @@ from studyloom.operators.joins import lookup
 from studyloom.operators.keys import undisputed_rows
 from studyloom.operators.ordering import add_surrogate_key, global_row_number, top_rows
 from studyloom.operators.skew import hot_keys, salted_lookup
-from studyloom.plans.learner_rules import PROFILES
+from studyloom.plans.learner_rules import PROFILES, STAGING_RULES
 from studyloom.plans.master import join_cohorts, numbered_master
 from studyloom.plans.source import Source
 from studyloom.reports.cohorts import cohort_trend
 from studyloom.reports.learners import learner_kpis
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.applications import join_within
-from tests.support import assert_matches_definition, deliver, final_plan, rows
+from tests.support import assert_matches_definition, deliver, final_plan, rows, shuffled_rows
 
 ROWS = 60_000
 
@@ -228,6 +230,43 @@ def test_the_master_is_numbered_before_it_gets_the_catalogues_columns(spark, exa
     assert not {"size", "start_date", "category"} & set(spark.read.parquet(*frozen).columns)
 
 
+def test_the_master_shuffles_each_row_once_and_sorts_no_joined_rows(
+    spark, sample_source, target, set_conf, monkeypatch
+):
+    tables = staged_tables(load_staging(spark, sample_source, target, list(STAGING_RULES)))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    catalogues = {name: F.broadcast(getattr(tables, name)) for name in ("cohorts", "opportunities")}
+    joined = []
+
+    def noted(df, name):
+        joined.append(df)
+        return add_surrogate_key(df, name)
+
+    monkeypatch.setattr("studyloom.plans.master.add_surrogate_key", noted)
+    numbered_master(tables._replace(busy_learners=["nobody"], **catalogues))
+    sides = (tables.accounts, tables.profiles, tables.applications)
+    assert 0 < shuffled_rows(joined[0]) <= sum(side.count() for side in sides)
+    assert "Sort " not in final_plan(joined[0]).partition("SortMergeJoin")[0]
+
+
+def test_keys_that_share_a_hash_are_told_apart(spark, awkward_source, monkeypatch):
+    raw = Source(spark, awkward_source).raw("raw_profiles")
+    cleaning = Cleaning(raw, PROFILES, PROFILES.fill_values(raw))
+    expected = [rows(part) for part in cleaning.split()]
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.hash(key) % 3)
+    assert [rows(part) for part in cleaning.split()] == expected
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_compressed_by_zstd_unless_the_session_chooses(spark, target, chosen, codec):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    with Warehouse(session, target).publish() as draft:
+        [file] = draft.replace("numbers", session.range(3, numPartitions=1)).inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == codec
+
+
 def test_later_master_rows_are_numbered_without_reading_the_master(spark, target, monkeypatch):
     with Warehouse(spark, target).publish() as draft:
         draft.replace("master", add_surrogate_key(spark.range(3), "index_no"))
