@@ -18,6 +18,7 @@ from studyloom.operators.projection import constant_row, named, union_labelled
 from studyloom.operators.statistics import sum_or_zero, sums
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.session import in_parallel
+from studyloom.sources.sifting import kept_folder
 from studyloom.sources.tables import read_input
 from studyloom.sources.warehouse import Draft, Version, Warehouse
 
@@ -105,10 +106,10 @@ def not_yet_staged(version: Version, table: str, rows: DataFrame) -> DataFrame:
 
 def _stage_table(draft: Draft, source: str, table: str) -> None:
     raw, rules = read_input(draft.spark, source, f"raw_{table}"), STAGING_RULES[table]
-    fills = rules.fill_values(raw)
-    loaded, rejected = Cleaning(raw, rules, fills).split()
+    fills, folder = rules.fill_values(raw), draft.new_folder(table)
+    loaded, rejected = Cleaning(raw, rules, fills).split(f"{draft.location}/{folder}")
+    draft.replace(table, loaded, written=kept_folder(folder))
     writes = [
-        lambda: draft.replace(table, loaded),
         lambda: draft.replace(quarantine_of(table), rejected),
         lambda: store_fills(draft, table, fills),
     ]

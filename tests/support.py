@@ -3,6 +3,7 @@
 import datetime
 import math
 import uuid
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -112,6 +113,21 @@ def shuffled_rows(df):
     return total
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that after the block holds the physical plan of each action that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    yield plans
+    executions = map(store.execution, range(before + 1, last_id() + 1))
+    plans += [each.get().physicalPlanDescription() for each in executions if each.isDefined()]
+
+
 def _naive(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime.datetime) else value
 
