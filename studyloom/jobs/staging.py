strict_refresh_rollback: stop staging once a strict load is blocked

Symptom: A strict refresh filled, cleaned and wrote all five tables before it looked at their rejects, and then threw all of that away.
Evidence: At 10 x sf0.1 the aborted run scanned raw_applications four times (6.5 million rows) and wrote 65 MB of tables that nobody could read.
Fix: A strict load stages tables in turn. After the first that rejects a row, the others only have their rejects counted, in full, with just the fills that can decide a rejection. A load that passes repeats no pass, but its tables no longer overlap in time.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1274 -> 1096 s, shuffle 1.65 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 3.20 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 4997 -> 3636 s, shuffle 9.64 -> 9.61 GB, spill 0.00 -> 0.00 GB, read 33.06 -> 19.21 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1315 -> 1204 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 3.17 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -49,14 +49,15 @@ def load_staging(
 
 
 def stage_tables(draft: Draft, source: str, tables: Sequence[str], strict: bool = False) -> None:
-    """Clean the raw tables behind ``tables`` side by side and write them with their quarantines.
+    """Clean the raw tables behind ``tables`` and write them with their quarantines.
 
     With ``strict``, a single rejected or surplus row raises ``RejectedRowsError``, so that the
     draft is never published.
     """
-    in_parallel(draft.spark, [partial(_stage_table, draft, source, table) for table in tables])
     if strict:
-        require_no_rejects({table: draft.read(quarantine_of(table)) for table in tables})
+        _stage_strictly(draft, source, tables)
+    else:
+        in_parallel(draft.spark, [partial(_stage_table, draft, source, table) for table in tables])
 
 
 def require_no_rejects(quarantines: Mapping[str, DataFrame]) -> None:
@@ -104,6 +105,28 @@ def not_yet_staged(version: Version, table: str, rows: DataFrame) -> DataFrame:
     return rows.drop(_SOURCE_FILE)
 
 
+def _stage_strictly(draft: Draft, source: str, tables: Sequence[str]) -> None:
+    """Stage tables in turn until one rejects a row, and only count the rejects of the others.
+
+    Tables without a key come last, as counting saves most of their work.
+    """
+    quarantines = {}
+    for table in sorted(tables, key=lambda name: not STAGING_RULES[name].key):
+        _stage_table(draft, source, table)
+        quarantines[table] = draft.read(quarantine_of(table))
+        if not quarantines[table].isEmpty():
+            break
+    others = [table for table in tables if table not in quarantines]
+    searches = [partial(_find_rejects, draft.spark, source, table) for table in others]
+    quarantines.update(zip(others, in_parallel(draft.spark, searches), strict=True))
+    require_no_rejects({table: quarantines[table] for table in tables})
+
+
+def _find_rejects(spark: SparkSession, source: str, table: str) -> DataFrame:
+    raw, rules = read_input(spark, source, f"raw_{table}"), STAGING_RULES[table]
+    return Cleaning(raw, rules, rules.fill_values(raw, rules.deciding_fills)).split().rejected
+
+
 def _stage_table(draft: Draft, source: str, table: str) -> None:
     raw, rules = read_input(draft.spark, source, f"raw_{table}"), STAGING_RULES[table]
     fills, folder = rules.fill_values(raw), draft.new_folder(table)

@@ -89,6 +89,18 @@ class TableRules:
         """The columns that every loaded row has a value in."""
         return [self.key, *self.required] if self.key else [*self.required]
 
+    @property
+    def deciding_fills(self) -> list[str]:
+        """The columns whose computed fill can decide whether a row is rejected.
+
+        With a key any of them can, since the rows of a key are compared once they are filled.
+        """
+        return [
+            name
+            for name in self.statistics
+            if self.key or name in self.required or self[name].max_length is not None
+        ]
+
     def fill_values(self, raw: DataFrame, only: Collection[str] | None = None) -> FillValues:
         """Compute the fills from all raw rows, dropped and rejected ones included."""
         wanted = self.statistics if only is None else {name: self[name].fill for name in only}

@@ -4,10 +4,13 @@ import pytest
 
 from studyloom.functions.parsing import parse_integer
 from studyloom.functions.text import trim_text
-from studyloom.jobs.staging import load_staging
+from studyloom.jobs.staging import RejectedRowsError, load_staging
 from studyloom.operators.cleaning import Cleaning, ColumnRule, TableRules
+from studyloom.operators.imputation import Mode
+from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.sources.sifting import kept_folder
-from tests.support import assert_matches_definition, executed_plans, frame, in_order, rows
+from tests.examples import EXAMPLE_TABLES
+from tests.support import assert_matches_definition, deliver, executed_plans, frame, in_order, rows
 
 COLUMNS = [ColumnRule("id", trim_text), ColumnRule("hours", parse_integer, converts=True)]
 # The faulty rows are made up for the test.
@@ -83,3 +86,24 @@ def test_a_table_that_keeps_no_row_is_still_readable(spark, target, key, records
     loaded, rejected = odd_cleaning(spark, records, key=key).split(target)
     assert rows(loaded) == rows(spark.read.schema(loaded.schema).parquet(kept_folder(target))) == []
     assert rows(rejected) == in_order((*record, "invalid hours", 1) for record in records)
+
+
+def test_a_blocked_strict_load_only_counts_the_other_tables(spark, example_source, target):
+    # The faulty rows are made up for the test. The first profile is a copy only once it is filled.
+    profiles = [("L#u1", None, "North", "Math", "India"), (None,) * 5]
+    deliver(example_source, "raw_accounts", EXAMPLE_TABLES["raw_accounts"][:1])
+    deliver(example_source, "raw_profiles", profiles)
+    deliver(example_source, "raw_applications", [(None, "O#1", "", "soon", None)] * 3)
+    with executed_plans(spark) as plans, pytest.raises(RejectedRowsError) as abort:
+        load_staging(spark, example_source, target, list(STAGING_RULES), strict=True)
+    counts = {"accounts": 1, "profiles": 2, "applications": 3, "cohorts": 0, "opportunities": 0}
+    assert abort.value.blocking_rows == counts
+    assert len(having(plans, "raw_applications.parquet")) == 1
+    assert not having(plans, f"{target}/profiles") + having(plans, f"{target}/applications")
+
+
+def test_without_a_key_only_required_and_limited_columns_need_their_fill_to_be_judged():
+    limits = {"free": None, "required": None, "limited": 5}
+    columns = [ColumnRule(name, fill=Mode(), max_length=limit) for name, limit in limits.items()]
+    assert TableRules(columns, required=["required"]).deciding_fills == ["required", "limited"]
+    assert TableRules(columns, key="id").deciding_fills == list(limits)
