stream_master_rows: read and clean each batch once

Symptom: Every batch was read and parsed twice, for the staging table and for the quarantine.
Evidence: At 10 x sf0.1 both writes scanned all 1.63 million arriving rows; the quarantine's took 6.5 CPU seconds to write 0.1 MB.
Fix: One pass appends the sound rows and sets the faulty ones aside, as a refresh does. The quarantine is built from those.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1033 -> 1029 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.12 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 4341 -> 3900 s, shuffle 14.52 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 30.42 -> 18.75 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1254 -> 965 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.09 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -115,12 +115,12 @@ class Draft(Version):
         self.tables[name] = StoredTable(rows.schema.jsonValue(), parts)
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, written: str | None = None) -> DataFrame:
         """Add ``rows`` to the table, creating it if it is absent, and return them as written."""
         if self._accepting(name, rows).patches:
             # An earlier patch would hide the new rows that have one of its keys.
             self.compact(name)
-        parts = [*self.tables[name].parts, self._write(name, rows)]
+        parts = [*self.tables[name].parts, written or self._write(name, rows)]
         self.tables[name] = StoredTable(rows.schema.jsonValue(), parts)
         if len(parts) >= MAX_PARTS:
             self.compact(name)

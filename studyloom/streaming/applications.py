@@ -22,6 +22,7 @@ from studyloom.plans.master import MASTER_COLUMNS, PARTNER_FLAGS, match_partners
 from studyloom.session import in_parallel
 from studyloom.sources.schemas import MASTER_SCHEMA
 from studyloom.sources.scratch import materialize
+from studyloom.sources.sifting import kept_folder
 from studyloom.sources.warehouse import Draft
 from studyloom.streaming.copies import thin_copies
 from studyloom.streaming.sinks import append_stream, publish_batches, upsert_stream
@@ -181,9 +182,11 @@ def _in_reach(history: DataFrame, arrived: DataFrame, within: datetime.timedelta
 
 def _append_applications(draft: Draft, batch: DataFrame) -> None:
     new = not_yet_staged(draft, "applications", batch)
-    loaded, rejected = Cleaning(new, APPLICATIONS, stored_fills(draft, "applications")).split()
+    fills, folder = stored_fills(draft, "applications"), draft.new_folder("applications")
+    loaded, rejected = Cleaning(new, APPLICATIONS, fills).split(f"{draft.location}/{folder}")
+    appended = draft.append("applications", loaded, written=kept_folder(folder))
     writes = [
-        lambda: _append_matches(draft, draft.append("applications", loaded)),
+        lambda: _append_matches(draft, appended),
         lambda: draft.append(quarantine_of("applications"), rejected),
     ]
     in_parallel(draft.spark, writes)

@@ -4,11 +4,15 @@ import pytest
 
 from studyloom.functions.parsing import parse_integer
 from studyloom.functions.text import trim_text
+from studyloom.jobs.refresh import refresh_learners
 from studyloom.jobs.staging import RejectedRowsError, load_staging
 from studyloom.operators.cleaning import Cleaning, ColumnRule, TableRules
 from studyloom.operators.imputation import Mode
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.sources.sifting import kept_folder
+from studyloom.sources.tables import stream_input
+from studyloom.sources.warehouse import Warehouse
+from studyloom.streaming.applications import append_master_rows
 from tests.examples import EXAMPLE_TABLES
 from tests.support import assert_matches_definition, deliver, executed_plans, frame, in_order, rows
 
@@ -107,3 +111,26 @@ def test_without_a_key_only_required_and_limited_columns_need_their_fill_to_be_j
     columns = [ColumnRule(name, fill=Mode(), max_length=limit) for name, limit in limits.items()]
     assert TableRules(columns, required=["required"]).deciding_fills == ["required", "limited"]
     assert TableRules(columns, key="id").deciding_fills == list(limits)
+
+
+def test_the_master_stream_takes_each_step_of_a_batch_once(spark, example_source, target):
+    refresh_learners(spark, example_source, target)
+    # The faulty rows are made up for the test.
+    arriving = [
+        ("L#u2", "O#2", "C2", "2025-01-01", "10"),
+        (None, "O#2", "C2", "2025-01-01", "10"),
+        ("L#u2", "O#2", "C2", "soon", "10"),
+        (None,) * 5,
+    ]
+    deliver(example_source, "raw_applications", arriving * 2)
+    with executed_plans(spark) as plans:
+        stream = stream_input(spark, example_source, "raw_applications")
+        append_master_rows(stream, target).awaitTermination()
+    assert len(having(plans, "Scan ExistingRDD")) == 1
+
+    current = Warehouse(spark, target).current()
+    assert current.read("applications").count() == 11
+    assert rows(current.read("master").select("index_no")) == [(number,) for number in range(1, 7)]
+    assert rows(current.read("unmatched_applications").select("learner_id")) == [(None,)] * 2
+    quarantine = current.read("applications_quarantine")
+    assert rows(quarantine) == [(*arriving[2], "invalid apply_date", 2)]
