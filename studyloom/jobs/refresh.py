stream_master_rows: number the joined rows in their first write

Symptom: A batch's joined rows were written to scratch, copied to scratch again to be numbered, and scanned whole for the few unmatched ones.
Evidence: At 10 x sf0.1 the copy read 1.62 million rows, wrote 37 MB and took 11.7 CPU seconds; the side table read 1.62 million rows to keep 0.28 million.
Fix: The write that fixes the row numbers also sets the unmatched rows aside, so the copy is gone and each table reads only its own rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1033 -> 1029 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.12 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 4341 -> 3900 s, shuffle 14.52 -> 14.51 GB, spill 0.00 -> 0.00 GB, read 30.42 -> 18.75 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1254 -> 965 s, shuffle 2.43 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.09 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -10,6 +10,7 @@ from studyloom.operators.projection import union_all, union_labelled
 from studyloom.operators.statistics import row_count, sum_or_zero
 from studyloom.plans.learner_rules import STAGING_RULES
 from studyloom.plans.master import MASTER_KEY, LearnerTables, numbered_master
+from studyloom.sources.sifting import ASIDE
 from studyloom.sources.tables import read_input
 from studyloom.sources.warehouse import Draft, Version, Warehouse
 
@@ -44,15 +45,16 @@ def staged_tables(version: Version) -> LearnerTables:
     return LearnerTables(**{name: version.read(name) for name in STAGING_RULES})
 
 
-def number_new_master_rows(draft: Draft, rows: DataFrame) -> DataFrame:
+def number_new_master_rows(draft: Draft, rows: DataFrame, sifted: bool = False) -> DataFrame:
     """Give ``rows`` the row numbers that follow those of the stored master.
 
     The last number is published with the draft. After a refresh it is the master's row count, which
-    Parquet knows without reading a column.
+    Parquet knows without reading a column. With ``sifted``, rows flagged ``ASIDE`` get no number.
     """
     last = draft.loads[_LAST_NUMBER] if _LAST_NUMBER in draft.loads else draft.read(MASTER).count()
-    numbered = add_surrogate_key(rows, MASTER_KEY, first=last + 1)
-    draft.loads[_LAST_NUMBER] = last + numbered.count()
+    numbered = add_surrogate_key(rows, MASTER_KEY, first=last + 1, sifted=sifted)
+    added = numbered.where(~F.col(ASIDE)) if sifted else numbered
+    draft.loads[_LAST_NUMBER] = last + added.count()
     return numbered
 
 

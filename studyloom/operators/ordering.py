@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from studyloom.session import compact_codec
-from studyloom.sources.scratch import materialize
+from studyloom.sources.scratch import materialize, scratch_folder
+from studyloom.sources.sifting import ASIDE, write_sifted
 
 Order = Sequence[Column | str]
 
@@ -27,8 +28,15 @@ def global_row_number(df: DataFrame, order: Order, name: str = "row_no") -> Data
     return _number_rows(_sorted_slices(df, order), name, first=1)
 
 
-def add_surrogate_key(df: DataFrame, name: str, first: int = 1) -> DataFrame:
-    """Number all rows from ``first`` without gaps, in no particular order and with no shuffle."""
+def add_surrogate_key(df: DataFrame, name: str, first: int = 1, sifted: bool = False) -> DataFrame:
+    """Number all rows from ``first`` without gaps, in no particular order and with no shuffle.
+
+    With ``sifted``, rows whose flag ``ASIDE`` is set get no number. ``df`` is still computed and
+    written once, and a filter on the flag reads only its own rows.
+    """
+    if sifted:
+        kept, aside = _freeze_kept_positions(df)
+        return _number_rows(kept, name, first).unionByName(aside, allowMissingColumns=True)
     return _number_rows(_freeze_positions(df, compact_codec(df.sparkSession)), name, first)
 
 
@@ -125,6 +133,15 @@ def _freeze_positions(df: DataFrame, codec: str | None = None) -> DataFrame:
     return materialize(df.withColumns(positions), codec)
 
 
+def _freeze_kept_positions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``_freeze_positions`` of the kept rows, and from the same pass the rows set aside."""
+    # The id advances only where it is evaluated, so the rows set aside leave no gaps.
+    position = F.when(~F.col(ASIDE), F.monotonically_increasing_id())
+    placed = df.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
+    frozen = write_sifted(placed, f"{scratch_folder(df.sparkSession)}/rows")
+    return frozen.where(~F.col(ASIDE)), frozen.where(ASIDE).select(*df.columns)
+
+
 def _number_rows(sliced: DataFrame, name: str, first: int) -> DataFrame:
     """Positions are consecutive within a slice, so one shift per slice closes the gaps."""
     sizes = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*"))

@@ -22,7 +22,7 @@ from studyloom.plans.master import MASTER_COLUMNS, PARTNER_FLAGS, match_partners
 from studyloom.session import in_parallel
 from studyloom.sources.schemas import MASTER_SCHEMA
 from studyloom.sources.scratch import materialize
-from studyloom.sources.sifting import kept_folder
+from studyloom.sources.sifting import ASIDE, kept_folder
 from studyloom.sources.warehouse import Draft
 from studyloom.streaming.copies import thin_copies
 from studyloom.streaming.sinks import append_stream, publish_batches, upsert_stream
@@ -198,11 +198,11 @@ def _append_matches(draft: Draft, applications: DataFrame) -> None:
     tables = partners._replace(applications=applications)
     complete = all_of(F.col(flag) for flag in PARTNER_FLAGS)
     shown = ["learner_id", "opportunity_id", "cohort_code", "apply_date", "status", *PARTNER_FLAGS]
-    joined = materialize(match_partners(tables).select(*dict.fromkeys([*MASTER_COLUMNS, *shown])))
-    matched = joined.where(complete).select(*MASTER_COLUMNS)
+    joined = match_partners(tables).select(*dict.fromkeys([*MASTER_COLUMNS, *shown]))
+    rows = number_new_master_rows(draft, joined.withColumn(ASIDE, ~complete), sifted=True)
     writes = [
-        lambda: draft.append(MASTER, number_new_master_rows(draft, matched)),
-        lambda: draft.append(UNMATCHED, joined.where(~complete).select(*shown)),
+        lambda: draft.append(MASTER, rows.where(~F.col(ASIDE)).select(*MASTER_SCHEMA.names)),
+        lambda: draft.append(UNMATCHED, rows.where(ASIDE).select(*shown)),
     ]
     in_parallel(draft.spark, writes)
 

@@ -1,6 +1,7 @@
 """Loads and streams go over their rows no more often than they must, and lose none by it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from studyloom.functions.parsing import parse_integer
 from studyloom.functions.text import trim_text
@@ -8,8 +9,9 @@ from studyloom.jobs.refresh import refresh_learners
 from studyloom.jobs.staging import RejectedRowsError, load_staging
 from studyloom.operators.cleaning import Cleaning, ColumnRule, TableRules
 from studyloom.operators.imputation import Mode
+from studyloom.operators.ordering import add_surrogate_key
 from studyloom.plans.learner_rules import STAGING_RULES
-from studyloom.sources.sifting import kept_folder
+from studyloom.sources.sifting import ASIDE, kept_folder
 from studyloom.sources.tables import stream_input
 from studyloom.sources.warehouse import Warehouse
 from studyloom.streaming.applications import append_master_rows
@@ -127,6 +129,8 @@ def test_the_master_stream_takes_each_step_of_a_batch_once(spark, example_source
         stream = stream_input(spark, example_source, "raw_applications")
         append_master_rows(stream, target).awaitTermination()
     assert len(having(plans, "Scan ExistingRDD")) == 1
+    # The joined rows are written for their numbering, and then to the master.
+    assert len(having(plans, "InsertInto", "opportunity_name", "institution")) == 2
 
     current = Warehouse(spark, target).current()
     assert current.read("applications").count() == 11
@@ -134,3 +138,19 @@ def test_the_master_stream_takes_each_step_of_a_batch_once(spark, example_source
     assert rows(current.read("unmatched_applications").select("learner_id")) == [(None,)] * 2
     quarantine = current.read("applications_quarantine")
     assert rows(quarantine) == [(*arriving[2], "invalid apply_date", 2)]
+
+
+@pytest.mark.parametrize("compiled", [True, False])
+@pytest.mark.parametrize(
+    ("size", "aside"), [(90, "id % 3 = 0 OR id < 30"), (9, "true"), (9, "false"), (0, "id > 1")]
+)
+def test_rows_set_aside_leave_no_gaps_in_the_numbers(spark, set_conf, compiled, size, aside):
+    if not compiled:
+        set_conf({"spark.sql.codegen.wholeStage": "false"})
+        set_conf({"spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+    flagged = spark.range(size, numPartitions=4).withColumn(ASIDE, F.expr(aside))
+    numbered = add_surrogate_key(flagged, "number", first=11, sifted=True)
+    kept = flagged.where(~F.col(ASIDE)).count()
+    expected = [(None, True)] * (size - kept) + [(11 + place, False) for place in range(kept)]
+    assert rows(numbered.select("number", ASIDE)) == expected
+    assert rows(numbered.drop("number")) == rows(flagged)
