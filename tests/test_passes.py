@@ -1,5 +1,7 @@
 """Loads and streams go over their rows no more often than they must, and lose none by it."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +78,14 @@ def test_null_and_repeated_keys_are_judged_alike_in_one_pass_or_two(
     ]
 
 
+def test_the_quarantine_sorts_no_second_copy_of_a_raw_row(spark, target):
+    _, rejected = odd_cleaning(spark, ODD_ROWS, key="id").split(target)
+    with executed_plans(spark) as plans:
+        rejected.collect()
+    sorted_columns = re.findall(r"\) Sort\b.*\nInput.*", plans[0])
+    assert sorted_columns and not having(sorted_columns, "_raw#")
+
+
 def test_one_pass_keeps_the_repeats_and_nulls_of_a_table_without_a_key(spark, target):
     cleaning = odd_cleaning(spark, ODD_ROWS)
     loaded, rejected = cleaning.split(target)
